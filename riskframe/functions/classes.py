@@ -1,11 +1,12 @@
-"""Class labels, their codes, and predictions made from one value per class."""
+"""Class labels, their codes, and predictions made from an array with one value per class."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import reported
+from riskframe.functions.numbers import REPORTED_DECIMALS
+from riskframe.functions.sql import sql_texts
 from riskframe.schema import CLASSES, LABEL, PROBABILITIES
 
 
@@ -14,42 +15,38 @@ def has_valid_label() -> Column:
     return F.col(LABEL).isin(*CLASSES)
 
 
-def position_among(value: Column, choices: Sequence[Column | str]) -> Column:
-    """The position, from 0, of the first choice that equals the value; null if none does."""
-    position = F.when(value == choices[0], 0)
-    for index, choice in enumerate(choices[1:], start=1):
-        position = position.when(value == choice, index)
-    return position
+def class_code(label: str = LABEL) -> Column:
+    """The code of the class that a column names; null for any other label."""
+    codes = " ".join(f"WHEN '{name}' THEN {code}" for code, name in enumerate(CLASSES))
+    return F.expr(f"CASE {label} {codes} END")
 
 
-def class_code(label: Column) -> Column:
-    """The code of a class name; null for any other label."""
-    return position_among(label, CLASSES)
+def class_name(code: str) -> Column:
+    """The name of the class whose code a column holds."""
+    return F.expr(f"{sql_texts(CLASSES)}[{code}]")
 
 
-def class_name(code: Column) -> Column:
-    """The class name of a code."""
-    return F.get(F.lit(list(CLASSES)), code)
+def softmax(scores: Collection[str]) -> Column:
+    """The class probabilities for columns of finite scores, however large these are."""
+    names = ", ".join(scores)
+    total = " + ".join(f"exp({name} - own)" for name in scores)
+    return F.expr(f"transform(array({names}), own -> 1 / ({total}))")
 
 
-def best_code(values: Sequence[Column]) -> Column:
-    """The code of the class with the highest value. Ties go to the lowest code."""
-    return position_among(F.greatest(*values), values)
+def with_prediction(table: DataFrame, probabilities: str, ranking: str | None = None) -> DataFrame:
+    """Add the class that ranks highest, the confidence and the rounded probabilities.
 
-
-def softmax(scores: Sequence[Column]) -> list[Column]:
-    """Class probabilities from finite class scores, however large these are."""
-    highest = F.greatest(*scores)
-    odds = [F.exp(score - highest) for score in scores]
-    total = sum(odds[1:], odds[0])
-    return [value / total for value in odds]
-
-
-def reported_probabilities(probabilities: Sequence[Column]) -> dict[str, Column]:
-    """The rounded probability columns by name."""
-    return {name: reported(value) for name, value in zip(PROBABILITIES, probabilities)}
-
-
-def confidence() -> Column:
-    """The highest of a row's class probabilities."""
-    return F.greatest(*PROBABILITIES)
+    Classes rank by their unrounded probabilities unless a finer ranking is given. Ties go to the
+    lowest code.
+    """
+    ranking = ranking or probabilities
+    best = f"array_position({ranking}, array_max({ranking})) - 1"
+    shown = {name: f"{probabilities}[{code}]" for code, name in enumerate(PROBABILITIES)}
+    rounded = ", ".join(
+        f"round({value}, {REPORTED_DECIMALS}) AS {name}"
+        for name, value in {"confidence": f"array_max({probabilities})", **shown}.items()
+    )
+    prediction = f"struct({sql_texts(CLASSES)}[{best}] AS predicted_class, {rounded})"
+    # Catalyst pushes a filter down by copying the formulas of its columns into it, which for a
+    # prediction would be the whole model many times over. It stops at generated columns.
+    return table.selectExpr("*", f"inline(array({prediction}))")

@@ -8,14 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskframe.functions.numbers import finite
+
 # What the source systems write into a category field that has no value.
 JUNK_TOKENS = ("", "_", "_______", "!@9#%8", "NM", "nan")
 
 # What a CSV file may hold in a cell that has no value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _SPACE = r"\p{IsWhite_Space}"
-_PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PADDED_DECIMAL = rf"\A{_SPACE}*+({_DECIMAL}){_SPACE}*+\z"
 _DURATION_ANYWHERE = (
@@ -24,13 +31,15 @@ _DURATION_ANYWHERE = (
 _DURATION_ALONE = r"\A([0-9]{1,9}) Years and ([0-9]{1,9}) Months\z"
 
 
-def _captured(text: Column, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+def _captured_number(text: Column, pattern: str, group: int) -> Column:
+    """A group of the first match as a finite number. The costly match is mentioned only once."""
+    numbers = F.regexp_extract_all(text, F.lit(pattern), group).cast("array<double>")
+    return F.get(F.transform(numbers, finite), 0)
 
 
 def strip(text: Column) -> Column:
-    """Trim all Unicode white space. Spark's ``trim`` removes only the ordinary space."""
-    return F.regexp_replace(text, _PADDING, "")
+    """Trim all Unicode white space. By default Spark trims only the ordinary space."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def null_if_among(text: Column, tokens: Sequence[str]) -> Column:
@@ -39,18 +48,17 @@ def null_if_among(text: Column, tokens: Sequence[str]) -> Column:
 
 
 def dirty_number(text: Column) -> Column:
-    """The plain decimal that is left without underscores and padding, or else null.
+    """The finite plain decimal that is left without underscores and padding, or else null.
 
-    The pattern keeps out what a cast alone would accept, such as ``8d`` or ``inf``. A decimal too
-    large for a double gives infinity.
+    The pattern keeps out what a cast alone would accept, such as ``8d`` or ``inf``.
     """
-    return _captured(F.replace(text, F.lit("_")), _PADDED_DECIMAL, 1).cast("double")
+    return _captured_number(F.replace(text, F.lit("_")), _PADDED_DECIMAL, 1)
 
 
 def find_duration(text: Column) -> tuple[Column, Column]:
     """Years and months of the first 'Y Years and M Months' in a text, in any case and spacing."""
-    years, months = (_captured(text, _DURATION_ANYWHERE, group) for group in (1, 2))
-    return years.cast("double"), months.cast("double")
+    years, months = (_captured_number(text, _DURATION_ANYWHERE, group) for group in (1, 2))
+    return years, months
 
 
 def duration_months(text: Column) -> Column:
@@ -68,7 +76,7 @@ def format_duration(years: Column, months: Column) -> Column:
 
 def exact_duration(text: Column) -> tuple[Column, Column]:
     """Years and months of a text that is spelled exactly as ``format_duration`` spells it."""
-    years, months = (_captured(text, _DURATION_ALONE, group) for group in (1, 2))
+    years, months = (_captured_number(text, _DURATION_ALONE, group) for group in (1, 2))
     return years.cast("int"), months.cast("int")
 
 
@@ -89,11 +97,6 @@ def mentions(text: Column, phrase: str) -> Column:
     return text.rlike(rf"(?i)\Q{phrase}\E")
 
 
-def says_yes(text: Column) -> Column:
-    """Whether the text is the word 'yes' in any case."""
-    return text.rlike(r"(?i)\Ayes\z")
-
-
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

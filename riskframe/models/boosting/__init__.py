@@ -5,11 +5,11 @@ histograms of binned features. Rows stay partitioned on the executors, and Spark
 histograms of all partitions, so every split and leaf is decided by all rows.
 
 Growing one tree after another would cost a pass over the data per level, class and round: 5,400
-passes at the default settings. Here the trees of all classes, and of consecutive rounds, grow in the
-same passes, staggered: while one round gets its leaves, the next gets its last splits, and so on up
-to a round that gets its roots. That takes one pass per round. Upper splits are thereby chosen from
-gradients a few rounds old, but leaf values always come from current ones.
+passes at the default settings. Here the trees of all classes, and of consecutive rounds, grow in
+the same passes, staggered: while one round gets its leaves, the next gets its last splits, and so
+on up to a round that gets its roots. That takes one pass per round. Upper splits are thereby chosen
+from gradients a few rounds old, but leaf values come from current ones.
 
-``trees`` is the model, ``histograms`` runs in the tasks, ``growth`` turns their sums into splits and
-leaves, and ``classifier`` is the Spark job.
+``trees`` is the model, ``histograms`` runs in the tasks, ``growth`` turns their sums into splits
+and leaves, and ``classifier`` is the Spark job.
 """

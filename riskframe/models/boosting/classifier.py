@@ -1,26 +1,28 @@
 """The Spark job that boosts trees, and scoring with its result."""
 
+import io
 import math
 import pickle
 from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.boosting.growth import Saplings, TreeSettings
 from riskframe.models.boosting.histograms import Block, Request, Tally, tally
-from riskframe.models.boosting.trees import N_CLASSES, Binning, Level, Trees, log_softmax
+from riskframe.models.boosting.trees import N_CLASSES, Level, Trees, log_softmax, to_bins
 from riskframe.models.classifiers import PROBABILITY, Classifier, FittedClassifier
 from riskframe.models.preprocessing import LABEL_CODE, WEIGHT, TrainingSet
 from riskframe.operators.encoding import Encoder
+from riskframe.operators.quantiles import column_quantiles, estimated_quantiles
 from riskframe.operators.splitting import shuffle_key
 from riskframe.session import ship_package
 from riskframe.sources import files
@@ -28,46 +30,47 @@ from riskframe.sources import files
 _PASSES_PER_REFRESH = 4
 _REFRESHES_PER_CHECKPOINT = 10
 _TALLIES_PER_REDUCER = 16
-_CUT_POINT_ERROR = 0.001
+_TREES_FILE = "trees.npz"
 
 
 @dataclass(frozen=True)
 class BoostedTrees(FittedClassifier):
-    """Trained trees. After early stopping, also the validation loss of every round that was run."""
+    """Trained trees, and the cuts [feature, cut] between their bins.
 
-    binning: Binning
+    After early stopping, also the validation loss of every round that was run.
+    """
+
+    cuts: np.ndarray
     trees: Trees
     valid_losses: Sequence[float] = ()
     n_valid: int = 0
 
     def with_probabilities(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
         ship_package(encoded.sparkSession)
-        binning = self.binning
-        # The settings bound the size of the trees: 11 bytes per possible leaf.
+        cuts = self.cuts
+        # The settings bound the size of the trees: 10 bytes per possible leaf.
         trees = encoded.sparkSession.sparkContext.broadcast(self.trees)
 
         @F.arrow_udf("array<double>")
         def class_probabilities(inputs: pa.Array) -> pa.Array:
-            margins = trees.value.margins(_binned(inputs, binning))
+            margins = trees.value.margins(_binned(inputs, cuts))
             offsets = np.arange(len(inputs) + 1, dtype=np.int32) * N_CLASSES
             return pa.ListArray.from_arrays(offsets, np.exp(log_softmax(margins)).T.ravel())
 
         return encoded.withColumn(PROBABILITY, class_probabilities(_inputs(encoder)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        document = {
-            "binning": asdict(self.binning),
-            "levels": [[values.tolist() for values in level] for level in self.trees.levels],
-            "leaves": self.trees.leaves.tolist(),
-        }
-        files.write_json(spark, f"{path}/trees.json", document, indent=None)
+        content = io.BytesIO()
+        levels = {f"level_{depth:02d}": level for depth, level in enumerate(self.trees.levels)}
+        np.savez_compressed(content, cuts=self.cuts, leaves=self.trees.leaves, **levels)
+        files.write_bytes(spark, f"{path}/{_TREES_FILE}", content.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
-        files.require(spark, f"{path}/trees.json", "the saved trees")
-        document = files.read_json(spark, f"{path}/trees.json")
-        levels = [Level(*np.array(level, np.uint8)) for level in document["levels"]]
-        return cls(Binning(**document["binning"]), Trees(levels, np.array(document["leaves"])))
+        files.require(spark, f"{path}/{_TREES_FILE}", "the saved trees")
+        saved = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_TREES_FILE}")))
+        levels = [Level(*saved[name]) for name in sorted(saved) if name.startswith("level_")]
+        return cls(saved["cuts"], Trees(levels, saved["leaves"]))
 
 
 @dataclass(frozen=True)
@@ -83,15 +86,15 @@ class Boosted(TreeSettings, Classifier):
 
     def fit(self, data: TrainingSet) -> BoostedTrees:
         ship_package(data.rows.sparkSession)
-        binning = _learn_binning(data, self.max_bins)
+        cuts = _learn_cuts(data, self.max_bins)
         rows = data.rows if self.patience else data.fit_rows
-        rounds, stride = range(self.n_estimators), self.rounds_per_pass(binning.n_features)
+        rounds, stride = range(self.n_estimators), self.rounds_per_pass(len(cuts))
         waiting = deque(rounds[start : start + stride] for start in rounds[::stride])
         growing: deque[Saplings] = deque()
-        with closing(_Passes(_blocks(rows, data.encoder, binning, self.seed))) as passes:
+        with closing(_Passes(_blocks(rows, data.encoder, cuts, self.seed))) as passes:
             while (waiting or growing or self.patience) and not self._last_round(passes.losses):
                 if waiting:
-                    growing.append(Saplings(waiting.popleft(), self, binning))
+                    growing.append(Saplings(waiting.popleft(), self, len(cuts)))
                 answers = passes.run([saplings.request() for saplings in growing])
                 for saplings, sums in zip(growing, answers):
                     saplings.grow(sums)
@@ -99,10 +102,10 @@ class Boosted(TreeSettings, Classifier):
                     passes.finished.append(growing.popleft().trees)
         trees = Trees.join(passes.finished)
         if not passes.n_valid:
-            return BoostedTrees(binning, trees)
+            return BoostedTrees(cuts, trees)
         losses = passes.losses[: self._last_round(passes.losses)]
         best_round = int(np.argmin(losses)) + 1
-        return BoostedTrees(binning, trees.first_rounds(best_round), losses, passes.n_valid)
+        return BoostedTrees(cuts, trees.first_rounds(best_round), losses, passes.n_valid)
 
     def _last_round(self, losses: Sequence[float]) -> int | None:
         """The round, from 1, at which boosting ends, if these validation losses reach it."""
@@ -161,35 +164,31 @@ class _Passes:
 
 
 def _inputs(encoder: Encoder) -> Column:
-    """The encoded columns as one array, with -1 for the slot of an unseen category."""
-    slots = (f"double(nvl({name}, -1))" for name in encoder.slot_columns)
-    return F.expr(f"array({', '.join([*encoder.scales, *slots])})")
+    return F.expr(f"array({', '.join(encoder.tree_inputs)})")
 
 
-def _binned(inputs: pa.Array, binning: Binning) -> np.ndarray:
-    return binning.apply(inputs.flatten().to_numpy().reshape(len(inputs), binning.n_features))
+def _binned(inputs: pa.Array, cuts: np.ndarray) -> np.ndarray:
+    return to_bins(cuts, inputs.flatten().to_numpy().reshape(len(inputs), len(cuts)))
 
 
-def _learn_binning(data: TrainingSet, n_bins: int) -> Binning:
-    """Cut numbers at their quantiles, and give the commonest categories a bin each."""
-    shares = [step / n_bins for step in range(1, n_bins)]
-    quantiles = data.fit_rows.approxQuantile(list(data.encoder.scales), shares, _CUT_POINT_ERROR)
-    by_frequency = Window.partitionBy("feature_name").orderBy(F.desc("n_rows"), "slot_no")
-    vocabulary = data.encoder.vocabulary
-    ranked = vocabulary.slots.table.withColumn("rank", F.row_number().over(by_frequency))
-    commonest = ranked.where(F.col("rank") < n_bins).select("feature_name", "slot_no").collect()
-    return Binning(
-        [sorted(set(cuts)) for cuts in quantiles],
-        [sorted(slot for of, slot in commonest if of == name) for name in vocabulary.blocks],
-    )
+def _learn_cuts(data: TrainingSet, n_bins: int) -> np.ndarray:
+    """Cut each input at its quantiles. A value that fills more than a bin gets one to itself."""
+    names = data.encoder.columns
+    inputs = data.fit_rows.selectExpr(*data.encoder.tree_inputs).toDF(*names)
+    shares = {f"cut_{step}": step / n_bins for step in range(1, n_bins)}
+    quantiles = column_quantiles(inputs, names, shares, estimated_quantiles)
+    by_name = {name: values for name, *values in quantiles.select("feature_name", *shares).collect()}
+    cuts = np.array([by_name[name] for name in names])
+    is_repeated = np.diff(cuts, append=np.inf) == 0
+    return np.where(is_repeated, np.nextafter(cuts, -np.inf), cuts)
 
 
-def _blocks(rows: DataFrame, encoder: Encoder, binning: Binning, seed: int) -> RDD:
+def _blocks(rows: DataFrame, encoder: Encoder, cuts: np.ndarray, seed: int) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for inputs, *others in (batch.columns for batch in batches):
             labels, weights, keys = (column.to_numpy() for column in others)
             margins = np.zeros((N_CLASSES, len(inputs)))
-            block = Block(_binned(inputs, binning), labels, weights, keys.view(np.uint64), margins)
+            block = Block(_binned(inputs, cuts), labels, weights, keys.view(np.uint64), margins)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     weight = F.coalesce(WEIGHT, F.lit(0.0))

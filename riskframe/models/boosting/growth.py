@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from riskframe.models.boosting.histograms import Request
-from riskframe.models.boosting.trees import N_CLASSES, Binning, Level, Trees
+from riskframe.models.boosting.trees import N_CLASSES, NO_SPLIT, Level, Trees
 
 _MIN_GAIN = 1e-6
 _MIN_HESSIAN = 1e-6
@@ -40,8 +40,12 @@ class TreeSettings:
             raise ValueError("n_estimators and learning_rate must be positive.")
         if not (1 <= self.max_depth <= 12 and 2 <= self.max_bins <= 255):
             raise ValueError("max_depth must be from 1 to 12, and max_bins from 2 to 255.")
+        by_column = self.colsample_bytree, self.colsample_bylevel, self.colsample_bynode
+        if not all(0 < share <= 1 for share in (self.subsample, *by_column)):
+            raise ValueError("The shares of rows and columns must be above 0 and at most 1.")
 
     def rounds_per_pass(self, n_features: int) -> int:
+        """How many consecutive rounds grow from the same gradients."""
         n_candidates = max(1, n_features * self.colsample_bytree * self.colsample_bylevel)
         cells = N_CLASSES * 2**self.max_depth * n_candidates * self.max_bins
         affordable = _MAX_SHARED_HISTOGRAM_BYTES / (cells * np.complex64().nbytes)
@@ -51,13 +55,12 @@ class TreeSettings:
 class Saplings:
     """The trees of one or a few rounds while they grow, by one level per pass."""
 
-    def __init__(self, rounds: range, settings: TreeSettings, binning: Binning) -> None:
+    def __init__(self, rounds: range, settings: TreeSettings, n_features: int) -> None:
         n_trees = len(rounds) * N_CLASSES
         self._settings = settings
-        self._n_numbers = len(binning.number_cuts)
         self._random = np.random.default_rng([settings.seed, rounds.start])
         self._lottery = self._random.integers(2**64, size=n_trees, dtype=np.uint64) | np.uint64(1)
-        all_features = np.tile(np.arange(binning.n_features), (n_trees, 1))
+        all_features = np.tile(np.arange(n_features), (n_trees, 1))
         self._tree_features = self._draw(all_features, settings.colsample_bytree)
         self._features = self._draw(self._tree_features, settings.colsample_bylevel)
         self._levels: list[Level] = []
@@ -79,13 +82,13 @@ class Saplings:
     def grow(self, sums: np.ndarray) -> None:
         """Add the next level, or finish ``trees``, from the answer to the last request."""
         if self._lacks_only_leaves:
-            steps, _ = self._steps_and_gains(sums.real, sums.imag)
+            steps, _ = self._steps_and_gains(sums)
             leaves = -np.sign(sums.real) * steps * self._settings.learning_rate
             self.trees = Trees(self._levels, leaves)
             return
         level = self._best_splits(sums)
         self._levels.append(level)
-        self._is_open = np.repeat(level.n_bins > 0, 2)
+        self._is_open = np.repeat(level.threshold != NO_SPLIT, 2)
         self._features = self._draw(self._tree_features, self._settings.colsample_bylevel)
 
     @property
@@ -96,40 +99,37 @@ class Saplings:
         """A random share of each row's choices, at least one."""
         return self._random.permuted(choices, axis=1)[:, : max(1, int(choices.shape[1] * share))]
 
-    def _steps_and_gains(
-        self, gradient: np.ndarray, hessian: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _steps_and_gains(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The size of the best regularised step for some rows, and twice the loss that it saves."""
         settings = self._settings
-        pull = np.maximum(np.abs(gradient) - settings.reg_alpha, 0)
-        resistance = np.maximum(hessian + settings.reg_lambda, _MIN_HESSIAN)
-        steps = np.minimum(pull / resistance, settings.max_delta_step or np.inf)
+        pull = np.maximum(np.abs(sums.real) - settings.reg_alpha, 0)
+        resistance = np.maximum(sums.imag + settings.reg_lambda, _MIN_HESSIAN)
+        if not settings.max_delta_step:
+            steps = pull / resistance
+            return steps, steps * pull
+        steps = np.minimum(pull / resistance, settings.max_delta_step)
         return steps, steps * (2 * pull - resistance * steps)
 
     def _best_splits(self, histograms: np.ndarray) -> Level:
         """Pick for each open node the feature and bin that gain most, if that gain is enough."""
         settings = self._settings
-        nodes = np.flatnonzero(self._is_open)
-        features = self._features[nodes >> len(self._levels)].T
-        is_category = features >= self._n_numbers
-
-        right = histograms[:, :, ::-1].cumsum(axis=2)[:, :, ::-1].copy()
-        whole = right[:, :, :1].copy()
-        right[is_category] = histograms[is_category]
-        gains = -self._steps_and_gains(whole.real, whole.imag)[1]
-        for side in (right, whole - right):
-            is_heavy_enough = side.imag >= max(settings.min_child_weight, _MIN_HESSIAN)
-            side_gains = self._steps_and_gains(side.real, side.imag)[1]
-            gains = np.where(is_heavy_enough, gains + side_gains, -np.inf)
+        left = histograms.cumsum(axis=2)
+        whole = left[:, :, -1]
+        right = whole[:, :, None] - left
+        gains = self._steps_and_gains(left)[1] + self._steps_and_gains(right)[1]
+        gains *= np.minimum(left.imag, right.imag) >= max(settings.min_child_weight, _MIN_HESSIAN)
+        thresholds = gains.argmax(axis=2)
+        net_gains = gains.max(axis=2) - self._steps_and_gains(whole)[1]
 
+        nodes = np.flatnonzero(self._is_open)
         places = np.arange(len(nodes))
-        all_candidates = np.tile(np.arange(len(features)), (len(nodes), 1))
+        all_candidates = np.tile(np.arange(len(histograms)), (len(nodes), 1))
         drawn = self._draw(all_candidates, settings.colsample_bynode)
-        best = drawn[places, gains.max(axis=2)[drawn, places[:, None]].argmax(axis=1)]
-        first_bin = gains[best, places].argmax(axis=1)
-        is_worthwhile = gains[best, places, first_bin] > max(settings.gamma, _MIN_GAIN)
-        n_bins = np.where(is_category[best, places], 1, settings.max_bins - first_bin)
-
-        level = np.zeros((len(Level._fields), len(self._is_open)), np.uint8)
-        level[:, nodes] = features[best, places], first_bin, n_bins * is_worthwhile
-        return Level(*level)
+        best = drawn[places, net_gains[drawn, places[:, None]].argmax(axis=1)]
+        is_worthwhile = net_gains[best, places] > max(settings.gamma, _MIN_GAIN)
+
+        n_nodes = len(self._is_open)
+        level = Level(np.zeros(n_nodes, np.uint8), np.full(n_nodes, NO_SPLIT, np.uint8))
+        level.feature[nodes] = self._features[nodes >> len(self._levels), best]
+        level.threshold[nodes] = np.where(is_worthwhile, thresholds[best, places], NO_SPLIT)
+        return level

@@ -10,43 +10,26 @@ from riskframe.schema import CLASSES
 
 N_CLASSES = len(CLASSES)
 
-_ROUNDS_PER_STEP = 8
+# No bin is higher, so a node with this threshold sends all its rows left.
+NO_SPLIT = 255
 
+_ROUNDS_PER_STEP = 4
 
-@dataclass(frozen=True)
-class Binning:
-    """How encoded records become one byte per feature.
-
-    A number's bin counts the cuts below it. A category's bin is its place, from 1, in the sorted
-    list of slots that have their own bin. All other categories share bin 0.
-    """
-
-    number_cuts: Sequence[Sequence[float]]
-    category_slots: Sequence[Sequence[int]]
-
-    @property
-    def n_features(self) -> int:
-        return len(self.number_cuts) + len(self.category_slots)
 
-    def apply(self, matrix: np.ndarray) -> np.ndarray:
-        """Turn values [row, feature] into bins [feature, row]."""
-        numbers, slots = np.split(matrix.T, [len(self.number_cuts)])
-        bins = [np.searchsorted(cuts, values) for cuts, values in zip(self.number_cuts, numbers)]
-        for own, values in zip(self.category_slots, slots):
-            bins.append(np.where(np.isin(values, own), np.searchsorted(own, values) + 1, 0))
-        return np.array(bins, dtype=np.uint8)
+def to_bins(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Turn values [row, feature] into bytes [feature, row] that count the cuts below them."""
+    bins = [np.searchsorted(own_cuts, column) for own_cuts, column in zip(cuts, values.T)]
+    return np.array(bins, dtype=np.uint8)
 
 
 class Level(NamedTuple):
     """The splits at one depth of all trees. Node i has the children 2i and 2i + 1 one level down.
 
-    A row goes right if its bin is one of the ``n_bins`` from ``first_bin`` on. That covers a
-    threshold, a single category, and, with no bins at all, a node that does not split.
+    A row goes right if its bin of the node's feature is above the node's threshold.
     """
 
     feature: np.ndarray
-    first_bin: np.ndarray
-    n_bins: np.ndarray
+    threshold: np.ndarray
 
 
 def route(levels: Sequence[Level], trees: range, bins: np.ndarray) -> np.ndarray:
@@ -56,9 +39,7 @@ def route(levels: Sequence[Level], trees: range, bins: np.ndarray) -> np.ndarray
     nodes = np.repeat(np.array(trees, dtype=np.intp)[:, None], n_rows, axis=1)
     for level in levels:
         values = bins.take(level.feature.take(nodes) * np.intp(n_rows) + rows)
-        # Bytes wrap around, so a bin before the first one counts as far beyond the last.
-        goes_right = values - level.first_bin.take(nodes) < level.n_bins.take(nodes)
-        nodes += nodes + goes_right
+        nodes += nodes + (values > level.threshold.take(nodes))
     return nodes
 
 

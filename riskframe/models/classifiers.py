@@ -12,17 +12,18 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.catalog import SCHEMAS
 from riskframe.functions import classes
+from riskframe.functions.sql import quoted
 from riskframe.models.deployed import INTERCEPT, WEIGHTS
 from riskframe.models.preprocessing import LABEL_CODE, WEIGHT, TrainingSet
 from riskframe.operators.encoding import VECTOR, Encoder, Scale
-from riskframe.schema import CLASSES, PREDICTION
+from riskframe.schema import PREDICTION
 from riskframe.sources.local import local_table
-from riskframe.sources.tables import SCHEMAS
 
 PROBABILITY = "_probability"
 
@@ -56,14 +57,8 @@ class FittedClassifier(ABC):
 
     def predict(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
         """Add the predicted class, the confidence and the rounded class probabilities."""
-        values = [F.col(PROBABILITY)[code] for code in range(len(CLASSES))]
-        prediction = {
-            "predicted_class": classes.class_name(classes.best_code(values)),
-            **classes.reported_probabilities(values),
-        }
-        predicted = self.with_probabilities(encoded, encoder).withColumns(prediction)
-        confident = predicted.withColumn("confidence", classes.confidence())
-        return confident.selectExpr(*encoded.columns, *PREDICTION)
+        predicted = classes.with_prediction(self.with_probabilities(encoded, encoder), PROBABILITY)
+        return predicted.selectExpr(*map(quoted, encoded.columns), *PREDICTION)
 
 
 class Classifier(ABC):
@@ -81,12 +76,17 @@ class Classifier(ABC):
 
 @dataclass(frozen=True)
 class SparkMlClassifier(FittedClassifier):
-    """A trained Spark ML model over the encoder's vectors."""
+    """A trained Spark ML model."""
 
     model: ProbabilisticClassificationModel
 
+    @staticmethod
+    @abstractmethod
+    def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
+        """Add the vector that this kind of model takes."""
+
     def with_probabilities(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
-        predicted = self.model.transform(encoder.with_vector(encoded))
+        predicted = self.model.transform(self.with_vector(encoded, encoder))
         return predicted.withColumn(PROBABILITY, vector_to_array(PROBABILITY))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -97,6 +97,23 @@ class SparkMlClassifier(FittedClassifier):
         return cls(PipelineModel.load(path).stages[0])
 
 
+class FittedLogistic(SparkMlClassifier):
+    """A logistic regression over the numbers and one-hot blocks."""
+
+    @staticmethod
+    def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
+        return encoder.with_vector(encoded)
+
+
+class FittedForest(SparkMlClassifier):
+    """A forest over the numbers and category slots."""
+
+    @staticmethod
+    def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
+        inputs = F.expr(f"array({', '.join(encoder.tree_inputs)})")
+        return encoded.withColumn(VECTOR, array_to_vector(inputs))
+
+
 @dataclass(frozen=True)
 class Logistic(Classifier):
     """Multinomial logistic regression.
@@ -109,7 +126,7 @@ class Logistic(Classifier):
     max_iter: int = 1000
     penalty: float = 1.0
 
-    def fit(self, data: TrainingSet) -> SparkMlClassifier:
+    def fit(self, data: TrainingSet) -> FittedLogistic:
         # Spark minimises the mean loss, and balanced weights add up to the number of rows.
         estimator = LogisticRegression(
             **_COLUMNS,
@@ -118,7 +135,7 @@ class Logistic(Classifier):
             regParam=self.penalty / data.n_fit,
             standardization=False,
         )
-        return SparkMlClassifier(estimator.fit(data.encoder.with_vector(data.fit_rows)))
+        return FittedLogistic(estimator.fit(data.encoder.with_vector(data.fit_rows)))
 
 
 @dataclass(frozen=True)
@@ -130,7 +147,7 @@ class Forest(Classifier):
     max_depth: int = 12
     seed: int = 42
 
-    def fit(self, data: TrainingSet) -> SparkMlClassifier:
+    def fit(self, data: TrainingSet) -> FittedForest:
         # Cached node ids keep the growing trees out of every task's closure.
         estimator = RandomForestClassifier(
             **_COLUMNS,
@@ -139,7 +156,7 @@ class Forest(Classifier):
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return SparkMlClassifier(estimator.fit(data.encoder.with_vector(data.fit_rows)))
+        return FittedForest(estimator.fit(FittedForest.with_vector(data.fit_rows, data.encoder)))
 
 
 def logistic_terms(model: LogisticRegressionModel, encoder: Encoder) -> DataFrame:

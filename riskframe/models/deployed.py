@@ -6,17 +6,20 @@ terms, whose number has no bound, are looked up, and a record meets only the ter
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import classes
+from riskframe.functions.sql import sql_double, with_formulas
 from riskframe.models.scorer import Scorer
-from riskframe.operators.encoding import Scale, sql_double
+from riskframe.operators.encoding import Scale
 from riskframe.operators.features import make_features
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.statistics import Statistics
 from riskframe.schema import CATEGORY_FEATURES, CLASSES, NUMBER_FEATURES
+from riskframe.session import side_by_side
 from riskframe.sources.tables import read_table
 
 INTERCEPT = "intercept"
@@ -49,8 +52,13 @@ class DeployedModel(Scorer):
             F.expr(_per_class("sum({w} * -centre / spread)")).alias("if_unmatched"),
             F.expr(_per_class("sum({w} * (fill_value - centre) / spread)")).alias("if_null"),
         )
-        feature_terms = {row.feature: row for row in summary.collect()}
-        return cls(Statistics.from_table(stats), feature_terms, Lookup.pin(bonuses))
+        statistics, rows, category_bonuses = side_by_side(
+            terms.sparkSession,
+            partial(Statistics.from_table, stats),
+            summary.collect,
+            partial(Lookup.pin, bonuses),
+        )
+        return cls(statistics, {row.feature: row for row in rows}, category_bonuses)
 
     @property
     def info(self) -> dict:
@@ -65,31 +73,19 @@ class DeployedModel(Scorer):
                 F.col("bonus").alias(f"_bonus_{feature}"),
             )
             table = bonuses.attach(table, [feature])
-        values = (
-            f"{self._standardised(feature)} AS _x_{feature}"
-            for feature in self._present((INTERCEPT, *NUMBER_FEATURES))
-        )
-        sums = (f"{self._class_score(code)} AS _score_{code}" for code in range(len(CLASSES)))
-        scores = [F.col(f"_score_{code}") for code in range(len(CLASSES))]
-        prediction = {
-            "predicted_class": classes.class_name(classes.best_code(scores)),
-            **classes.reported_probabilities(classes.softmax(scores)),
-        }
-        scored = table.selectExpr("*", *values).selectExpr("*", *sums).withColumns(prediction)
-        return scored.withColumn("confidence", classes.confidence())
+        scores = {f"_score_{code}": self._class_score(code) for code in range(len(CLASSES))}
+        weighed = with_formulas(table, scores).withColumn("_probabilities", classes.softmax(scores))
+        return classes.with_prediction(weighed, "_probabilities", f"array({', '.join(scores)})")
 
     def _present(self, features: tuple[str, ...]) -> list[str]:
         return [feature for feature in features if feature in self.feature_terms]
 
-    def _standardised(self, feature: str) -> str:
-        scale = Scale(*self.feature_terms[feature].scale)
-        return scale.standardised("1D" if feature == INTERCEPT else feature)
-
     def _class_score(self, code: int) -> str:
-        parts = [
-            f"{sql_double(self.feature_terms[feature].weights[code])} * _x_{feature}"
-            for feature in self._present((INTERCEPT, *NUMBER_FEATURES))
-        ]
+        parts = []
+        for feature in self._present((INTERCEPT, *NUMBER_FEATURES)):
+            term = self.feature_terms[feature]
+            value = Scale(*term.scale).standardised("1D" if feature == INTERCEPT else feature)
+            parts.append(f"{sql_double(term.weights[code])} * {value}")
         for feature in self._present(CATEGORY_FEATURES):
             terms = self.feature_terms[feature]
             given = f"{sql_double(terms.if_unmatched[code])} + nvl(_bonus_{feature}[{code}], 0D)"

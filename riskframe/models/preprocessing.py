@@ -3,19 +3,20 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.classes import class_code
-from riskframe.operators.encoding import Encoder
+from riskframe.operators.encoding import Encoder, Scale, Vocabulary, number_scales
 from riskframe.operators.features import make_features
 from riskframe.operators.learning import StatisticsLearner
 from riskframe.operators.splitting import ClassSizes, balanced_weight
 from riskframe.operators.statistics import Statistics
 from riskframe.schema import CATEGORY_FEATURES, CLASSES, LABEL, NUMBER_FEATURES, ROW_ID
-from riskframe.session import checkpoint
+from riskframe.session import checkpoint, side_by_side
 
 LABEL_CODE, WEIGHT = "label_code", "sample_weight"
 
@@ -24,6 +25,14 @@ _MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
+def lay_out_for_training(records: DataFrame, n_rows: int) -> DataFrame:
+    """Deal records evenly by their row numbers alone, which makes seeded sampling repeatable."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    tasks = max(2, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    return records.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
+
+
 class PreprocessorModel(Model):
     """Turns clean records into encoded columns and a ``features`` vector."""
 
@@ -55,10 +64,22 @@ class Preprocessor(Estimator):
         self.approximate = approximate
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
-        statistics = StatisticsLearner(dataset, self.approximate).learn()
-        features = make_features(dataset, statistics)
-        encoder = Encoder.learn(features, self.numbers, self.categories, self.approximate)
-        return PreprocessorModel(statistics, encoder)
+        learner = StatisticsLearner(dataset, self.approximate)
+        (statistics, scales), vocabulary = side_by_side(
+            dataset.sparkSession,
+            partial(self._learn_numbers, dataset, learner),
+            partial(Vocabulary.learn, dataset, self.categories),
+        )
+        return PreprocessorModel(statistics, Encoder(scales, vocabulary))
+
+    def _learn_numbers(
+        self, clean: DataFrame, learner: StatisticsLearner
+    ) -> tuple[Statistics, dict[str, Scale]]:
+        statistics = learner.learn()
+        features = make_features(clean, statistics)
+        rows = number_scales(features, learner.quantiles, self.numbers).collect()
+        scales = {row.feature_name: Scale(row.fill_value, row.centre, row.spread) for row in rows}
+        return statistics, {name: scales[name] for name in self.numbers}
 
 
 @dataclass(frozen=True)
@@ -81,16 +102,11 @@ class TrainingSet:
         rows = preprocessor.encode(clean).select(
             ROW_ID,
             LABEL,
-            class_code(F.col(LABEL)).alias(LABEL_CODE, metadata=nominal),
+            class_code().alias(LABEL_CODE, metadata=nominal),
             F.when(is_fit, balanced_weight(sizes)).alias(WEIGHT),
             *preprocessor.encoder.columns,
         )
-        cores = clean.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(n_fit / _MIN_ROWS_PER_TASK))
-        tasks = max(2, busy_cores, math.ceil(n_fit / _MAX_ROWS_PER_TASK))
-        # A layout that depends on the row numbers alone makes seeded sampling repeatable.
-        laid_out = rows.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
-        return cls(preprocessor, checkpoint(laid_out), n_fit)
+        return cls(preprocessor, checkpoint(rows), n_fit)
 
     @property
     def encoder(self) -> Encoder:

@@ -4,9 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.operators.cleaning import align_inputs, clean, quoted
-from riskframe.schema import CLASSES, INPUT_FIELDS, PREDICTION, PROBABILITIES
+from riskframe.functions.sql import quoted
+from riskframe.operators.cleaning import align_inputs, clean
+from riskframe.schema import CLASSES, INPUT_FIELDS, OK, PREDICTION, PROBABILITIES
 from riskframe.sources.local import local_table
 
 
@@ -29,11 +31,16 @@ class Scorer(ABC):
         """
         if keep is None:
             keep = [name for name in records.columns if name not in PREDICTION]
-        # Cleaning replaces the inputs, so kept columns travel beside them under other names.
-        aliases = {quoted(name): f"_kept_{index}" for index, name in enumerate(keep)}
-        inputs = align_inputs(records, (f"{name} AS {alias}" for name, alias in aliases.items()))
-        restored = (f"{alias} AS {name}" for name, alias in aliases.items())
-        return self.predict(clean(inputs)).selectExpr(*restored, *PREDICTION)
+        # Cleaning replaces the inputs, so the kept columns travel beside them in a struct.
+        kept = f"struct({', '.join(map(quoted, keep))}) AS _kept"
+        return self.predict(clean(align_inputs(records, [kept]))).selectExpr("_kept.*", *PREDICTION)
+
+    def score_accepted(self, records: DataFrame, keep: Sequence[str], source: str) -> DataFrame:
+        """Score the records whose ``status`` is ok. Only the others keep their source text."""
+        is_ok = F.col("status") == OK
+        outcome = {name: F.when(is_ok, F.col(name)) for name in PREDICTION}
+        outcome[source] = F.when(~is_ok, F.col(source))
+        return self.score(records, keep).withColumns(outcome)
 
     def score_one(self, spark: SparkSession, record: Mapping[str, object]) -> dict:
         """Score a single record, given by input headers or field names."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.boosting.classifier import BoostedTrees
-from riskframe.models.classifiers import FittedClassifier, SparkMlClassifier
+from riskframe.models.classifiers import FittedClassifier, FittedForest, FittedLogistic
 from riskframe.models.deployed import DeployedModel
 from riskframe.models.preprocessing import PreprocessorModel
 from riskframe.models.scorer import Scorer
@@ -22,7 +22,7 @@ _METADATA, _STATISTICS, _CATEGORIES, _CLASSIFIER = _PIECES = (
     "categories.parquet",
     "classifier",
 )
-_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (SparkMlClassifier, BoostedTrees)}
+_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (FittedLogistic, FittedForest, BoostedTrees)}
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 Every step is a projection, works on streams, and skips a rule whose columns are absent.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import text
 from riskframe.functions.numbers import at_least, at_most, finite, or_default
+from riskframe.functions.sql import quoted
 from riskframe.schema import (
     CATEGORY_FIELDS,
     CLEAN_FIELDS,
@@ -72,9 +73,8 @@ def _without_junk(category: Column) -> Column:
     return text.null_if_among(category, text.JUNK_TOKENS)
 
 
-def quoted(name: str) -> str:
-    """A column name as SQL, safe for names with dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
+def _payday_flag(loans: Column) -> Column:
+    return text.flag(text.mentions(loans, "payday loan"))
 
 
 def align_inputs(records: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
@@ -90,12 +90,14 @@ def align_inputs(records: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     return records.selectExpr(*extra, *inputs)
 
 
-def read_numbers(records: DataFrame, fields: Iterable[str] = NUMBER_FIELDS) -> DataFrame:
+def read_numbers(records: DataFrame, fields: Sequence[str] = NUMBER_FIELDS) -> DataFrame:
     """Make number fields finite doubles or null, whether they come as text or as numbers."""
-    types = {name: kind for name, kind in records.dtypes if name in fields}
-    texts = [name for name, kind in types.items() if kind == "string"]
-    parsed = _apply(records, dict.fromkeys(texts, text.dirty_number))
-    return _apply(parsed, dict.fromkeys(types, _finite_double))
+    readers = {
+        name: text.dirty_number if kind == "string" else _finite_double
+        for name, kind in records.dtypes
+        if name in fields
+    }
+    return _apply(records, readers)
 
 
 def clean_categories(records: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def summarise_loans(records: DataFrame) -> DataFrame:
         return records
     summary = {
         "count_loan_types": _expression(text.list_length, "type_of_loan"),
-        "has_payday_loan": text.flag(text.mentions(F.col("type_of_loan"), "payday loan")),
+        "has_payday_loan": _expression(_payday_flag, "type_of_loan"),
     }
     return records.withColumns(summary).drop("type_of_loan")
 

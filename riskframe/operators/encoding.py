@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import or_default
+from riskframe.functions.sql import quoted, sql_double, with_formulas
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import with_position
-from riskframe.operators.quantiles import VALUE, column_quantiles, quantile_method
+from riskframe.operators.quantiles import VALUE, QuantileMethod, column_quantiles
 from riskframe.schema import CATEGORY_FEATURES, NUMBER_FEATURES
 from riskframe.session import checkpoint
 
@@ -45,18 +46,13 @@ class Block(NamedTuple):
     fill_category: str | None = None
 
 
-def sql_double(number: float) -> str:
-    """A double as SQL, to the last bit."""
-    return f"double('{number!r}')"
-
-
 def slot_column(feature: str) -> str:
     """The column that holds the position of the 1 in a feature's one-hot block."""
     return f"{feature}_slot"
 
 
 def number_scales(
-    features: DataFrame, names: Sequence[str] = NUMBER_FEATURES, approximate: bool = False
+    features: DataFrame, quantiles: QuantileMethod, names: Sequence[str] = NUMBER_FEATURES
 ) -> DataFrame:
     """Each feature's median, and its mean and population deviation once that fills its nulls.
 
@@ -66,7 +62,7 @@ def number_scales(
         features,
         names,
         {"fill_value": 0.5},
-        quantile_method(features, approximate),
+        quantiles,
         F.avg(VALUE).alias("mean"),
         F.var_pop(VALUE).alias("variance"),
         (F.min(VALUE) == F.max(VALUE)).alias("is_constant"),
@@ -146,19 +142,6 @@ class Encoder:
     scales: Mapping[str, Scale]
     vocabulary: Vocabulary
 
-    @classmethod
-    def learn(
-        cls,
-        features: DataFrame,
-        numbers: Sequence[str] = NUMBER_FEATURES,
-        categories: Sequence[str] = CATEGORY_FEATURES,
-        approximate: bool = False,
-    ) -> "Encoder":
-        """Learn the encoding of the listed features from a feature table."""
-        rows = number_scales(features, numbers, approximate).collect()
-        scales = {row.feature_name: Scale(row.fill_value, row.centre, row.spread) for row in rows}
-        return cls({name: scales[name] for name in numbers}, Vocabulary.learn(features, categories))
-
     @property
     def slot_columns(self) -> list[str]:
         return [slot_column(name) for name in self.vocabulary.blocks]
@@ -168,6 +151,15 @@ class Encoder:
         """The encoded columns: the numbers, then the slots."""
         return [*self.scales, *self.slot_columns]
 
+    @property
+    def tree_inputs(self) -> list[str]:
+        """SQL for the encoded columns as doubles, with -1 for the slot of an unseen category.
+
+        Trees keep a dense copy of every row, so they split on a category's slot instead of on a
+        one-hot block whose width grows with the data.
+        """
+        return [*self.scales, *(f"double(nvl({name}, -1))" for name in self.slot_columns)]
+
     @property
     def vector_size(self) -> int:
         return len(self.scales) + sum(block.size for block in self.vocabulary.blocks.values())
@@ -175,9 +167,10 @@ class Encoder:
     def encode(self, features: DataFrame) -> DataFrame:
         """Replace all features by the encoded columns. Other columns pass through, first."""
         replaced = NUMBER_FEATURES + CATEGORY_FEATURES
-        others = [name for name in features.columns if name not in replaced]
-        numbers = (f"{scale.standardised(name)} AS {name}" for name, scale in self.scales.items())
-        return self.vocabulary.encode(features).selectExpr(*others, *numbers, *self.slot_columns)
+        others = [quoted(name) for name in features.columns if name not in replaced]
+        numbers = {name: scale.standardised(name) for name, scale in self.scales.items()}
+        encoded = with_formulas(self.vocabulary.encode(features), numbers)
+        return encoded.selectExpr(*others, *self.columns)
 
     def with_vector(self, encoded: DataFrame) -> DataFrame:
         """Add one vector per row: the numbers, then the one-hot blocks, stored sparsely."""

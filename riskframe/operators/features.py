@@ -3,111 +3,79 @@
 All steps work on streams. They are projections, but for one lookup of the occupation's balance.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.classes import position_among
-from riskframe.functions.numbers import at_least, at_most, or_default
-from riskframe.functions.text import flag, says_yes
+from riskframe.functions.sql import quoted, sql_double, with_formulas
 from riskframe.operators.statistics import CAPPED_INPUTS, INCOME_BRACKETS, Statistics
-from riskframe.schema import DERIVED_FEATURES, FEATURES
+from riskframe.schema import CLEAN_FIELDS, DERIVED_FEATURES, FEATURES
+
+_KNOWN_MIX = "CASE credit_mix WHEN 'Bad' THEN 0D WHEN 'Standard' THEN 1D WHEN 'Good' THEN 2D END"
+_MIX = f"nvl({_KNOWN_MIX}, {{usual_mix}})"
+_PAYS_ONLY_MINIMUM = "lower(payment_of_min_amount) = 'yes'"
+
+# Each derived feature before its cap. Names in braces are learned stand-ins for missing values.
+# Adding one to a divisor keeps a ratio defined for customers without income or history.
+FORMULAS = {
+    "debt_to_income_ratio": "try_divide(outstanding_debt, annual_income + 1)",
+    "emi_to_income_ratio": "try_divide(total_emi_per_month, monthly_inhand_salary + 1)",
+    "invest_to_income_ratio": "try_divide(amount_invested_monthly, monthly_inhand_salary + 1)",
+    "financial_stress_index": "nvl(delay_from_due_date, 0) * nvl(num_of_delayed_payment, 0)",
+    "credit_hunger_score": """try_divide(
+        nvl(num_credit_card, 0) + nvl(num_credit_inquiries, 0),
+        nvl(credit_history_age_months, {usual_history}) + 1)""",
+    "struggling_flag": f"if({_PAYS_ONLY_MINIMUM} AND num_of_delayed_payment > 2, 1, 0)",
+    "high_risk_utilization": "if(credit_utilization_ratio > 35, 1, 0)",
+    "credit_start_age": """if(
+        age < credit_history_age_months / 12, 0, age - credit_history_age_months / 12)""",
+    "credit_mix_ordinal": _MIX,
+    "creditmix_x_payment": f"if({_PAYS_ONLY_MINIMUM}, {_MIX}, 0)",
+    "creditmix_x_debt": _MIX + " * nvl(outstanding_debt, {usual_debt})",
+    "creditmix_x_interest": _MIX + " * nvl(interest_rate, {usual_interest})",
+}
 
-# Credit mixes from worst to best. A mix's position is its ordinal.
-CREDIT_MIXES = ("Bad", "Standard", "Good")
 
-STRUGGLING_ABOVE_DELAYED_PAYMENTS = 2
-HIGH_UTILIZATION_ABOVE_PERCENT = 35
+def inputs_of(names: Sequence[str]) -> list[str]:
+    """The clean fields that the named derived features are made from."""
+    words = {word for name in names for word in re.findall(r"\w+", FORMULAS[name])}
+    return [field for field in CLEAN_FIELDS if field in words]
 
 
 def known_mix_ordinal() -> Column:
-    """The ordinal of a record's credit mix; null if that is missing or unlisted."""
-    return position_among(F.col("credit_mix"), CREDIT_MIXES).cast("double")
-
-
-def _mix(statistics: Statistics) -> Column:
-    return or_default(known_mix_ordinal(), statistics.mix_mode)
-
-
-def _or_median(field: str, statistics: Statistics) -> Column:
-    return or_default(field, statistics.median(field))
-
-
-def _or_zero(field: str) -> Column:
-    return or_default(field, 0.0)
-
-
-def _per(amount: Column, base: Column) -> Column:
-    """Adding one to the base keeps the ratio defined for customers without income or history."""
-    return F.try_divide(amount, base + 1)
-
-
-def _per_salary(field: str) -> Column:
-    return _per(F.col(field), F.col("monthly_inhand_salary"))
-
-
-def _pays_only_minimum() -> Column:
-    return says_yes(F.col("payment_of_min_amount"))
-
-
-# Each derived feature before its cap.
-FORMULAS: Mapping[str, Callable[[Statistics], Column]] = {
-    "debt_to_income_ratio": lambda _: _per(F.col("outstanding_debt"), F.col("annual_income")),
-    "emi_to_income_ratio": lambda _: _per_salary("total_emi_per_month"),
-    "invest_to_income_ratio": lambda _: _per_salary("amount_invested_monthly"),
-    "financial_stress_index": lambda _: (
-        _or_zero("delay_from_due_date") * _or_zero("num_of_delayed_payment")
-    ),
-    "credit_hunger_score": lambda statistics: _per(
-        _or_zero("num_credit_card") + _or_zero("num_credit_inquiries"),
-        _or_median("credit_history_age_months", statistics),
-    ),
-    "struggling_flag": lambda _: flag(
-        _pays_only_minimum() & (F.col("num_of_delayed_payment") > STRUGGLING_ABOVE_DELAYED_PAYMENTS)
-    ),
-    "high_risk_utilization": lambda _: flag(
-        F.col("credit_utilization_ratio") > HIGH_UTILIZATION_ABOVE_PERCENT
-    ),
-    "credit_start_age": lambda _: at_least(
-        F.col("age") - F.col("credit_history_age_months") / 12, 0.0
-    ),
-    "credit_mix_ordinal": _mix,
-    "creditmix_x_payment": lambda statistics: _mix(statistics) * flag(_pays_only_minimum()),
-    "creditmix_x_debt": lambda statistics: (
-        _mix(statistics) * _or_median("outstanding_debt", statistics)
-    ),
-    "creditmix_x_interest": lambda statistics: (
-        _mix(statistics) * _or_median("interest_rate", statistics)
-    ),
-}
+    """The rank of a record's credit mix, from 0 for the worst; null if it is missing or unlisted."""
+    return F.expr(_KNOWN_MIX)
 
 
 def apply_caps(
     table: DataFrame, statistics: Statistics, columns: Sequence[str] = CAPPED_INPUTS
 ) -> DataFrame:
-    """Lower each of the columns that has a learned cap to that cap."""
-    capped = [name for name in columns if statistics.cap(name) is not None]
-    return table.withColumns({name: at_most(F.col(name), statistics.cap(name)) for name in capped})
+    """Lower each of the columns that has a learned cap to that cap. Nulls stay."""
+    caps = {name: sql_double(cap) for name in columns if (cap := statistics.cap(name)) is not None}
+    lowered = {name: f"if({name} > {cap}, {cap}, {name})" for name, cap in caps.items()}
+    return with_formulas(table, lowered)
 
 
-def by_income_bracket(statistics: Statistics, choices: Sequence[object]) -> Column:
-    """Pick one of four constants by a record's income bracket; null if it has no bracket.
+def _by_income_bracket(statistics: Statistics, choices: Sequence[str]) -> str:
+    """SQL that picks one of four values by a record's income bracket; null if it has none.
 
     Brackets include their upper edge, and the outer two are open-ended.
     """
     if not statistics.income_quartiles:
-        return F.lit(None)
-    income = F.col("annual_income")
-    choice = F.when(income.isNull(), None)
-    for edge, value in zip(statistics.income_quartiles, choices):
-        choice = choice.when(income <= edge, value)
-    return choice.otherwise(choices[-1])
+        return "NULL"
+    bounded = " ".join(
+        f"WHEN annual_income <= {sql_double(edge)} THEN {choice}"
+        for edge, choice in zip(statistics.income_quartiles, choices)
+    )
+    return f"CASE {bounded} WHEN annual_income IS NOT NULL THEN {choices[-1]} END"
 
 
 def income_bracket(statistics: Statistics) -> Column:
     """The name of a record's income bracket."""
-    return by_income_bracket(statistics, INCOME_BRACKETS).cast("string")
+    names = [f"'{bracket}'" for bracket in INCOME_BRACKETS]
+    return F.expr(f"string({_by_income_bracket(statistics, names)})")
 
 
 def fill_balance(clean: DataFrame, statistics: Statistics) -> DataFrame:
@@ -116,30 +84,38 @@ def fill_balance(clean: DataFrame, statistics: Statistics) -> DataFrame:
         joined = clean.withColumn("occupation_balance", F.lit(None))
     else:
         joined = statistics.occupation_balances.attach(clean, ["occupation"])
-    bracket_medians = [statistics.bracket_balance(bracket) for bracket in INCOME_BRACKETS]
+    bracket_medians = [sql_double(statistics.bracket_balance(name)) for name in INCOME_BRACKETS]
     sources = {
-        "own": F.col("monthly_balance"),
-        "occupation": F.col("occupation_balance"),
-        "bracket": by_income_bracket(statistics, bracket_medians),
-        "global": F.lit(statistics.overall_balance),
+        "own": "monthly_balance",
+        "occupation": "occupation_balance",
+        "bracket": _by_income_bracket(statistics, bracket_medians),
+        "global": sql_double(statistics.overall_balance),
     }
-    known = (F.when(value.isNotNull(), name) for name, value in sources.items())
-    return joined.withColumns(
-        {"monthly_balance": F.coalesce(*sources.values()), "balance_source": F.coalesce(*known)}
-    ).drop("occupation_balance")
+    known = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in sources.items())
+    filled = {
+        "monthly_balance": f"coalesce({', '.join(sources.values())})",
+        "balance_source": f"CASE {known} END",
+    }
+    return with_formulas(joined, filled).drop("occupation_balance")
 
 
 def derive_features(
     clean: DataFrame, statistics: Statistics, names: Sequence[str] = DERIVED_FEATURES
 ) -> DataFrame:
     """Cap the outlying inputs, then add the named derived features, each within its own cap."""
-    formulas = {name: FORMULAS[name](statistics) for name in names}
-    return apply_caps(apply_caps(clean, statistics).withColumns(formulas), statistics, names)
+    stand_ins = {
+        "usual_mix": sql_double(statistics.mix_mode),
+        "usual_history": sql_double(statistics.median("credit_history_age_months")),
+        "usual_debt": sql_double(statistics.median("outstanding_debt")),
+        "usual_interest": sql_double(statistics.median("interest_rate")),
+    }
+    formulas = {name: FORMULAS[name].format(**stand_ins) for name in names}
+    return apply_caps(with_formulas(apply_caps(clean, statistics), formulas), statistics, names)
 
 
 def make_features(clean: DataFrame, statistics: Statistics) -> DataFrame:
     """Turn the clean fields into the 34 features. Other columns pass through and come first."""
-    others = [name for name in clean.columns if name not in (*FEATURES, "credit_mix")]
+    others = [quoted(name) for name in clean.columns if name not in (*FEATURES, "credit_mix")]
     featured = derive_features(fill_balance(clean, statistics), statistics)
     return featured.selectExpr(*others, *FEATURES)
 

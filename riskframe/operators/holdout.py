@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import classes
 from riskframe.functions.numbers import finite, reported
-from riskframe.operators.metrics import confusion_counts, with_metrics
+from riskframe.operators.metrics import confusion_counts, reported_metrics
 from riskframe.operators.splitting import labelled
-from riskframe.schema import CLASSES, LABEL, METRICS, PROBABILITIES, ROW_ID
+from riskframe.schema import CLASSES, PREDICTION, PROBABILITIES, ROW_ID
 
 _KEYS = ("run_id", ROW_ID)
+_PER_CLASS = f"array({', '.join(PROBABILITIES)})"
 
 
 def _probabilities() -> list[Column]:
@@ -28,16 +29,10 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 def decode_scores(scores: DataFrame) -> DataFrame:
     """The predicted class, its code, the confidence and the rounded probabilities of each score."""
-    code = classes.best_code(_probabilities())
-    rounded = classes.reported_probabilities(_probabilities())
-    decoded = usable_scores(scores).withColumns({"label_code": code, **rounded})
-    return decoded.select(
-        *_KEYS,
-        "label_code",
-        classes.class_name(F.col("label_code")).alias("predicted_class"),
-        classes.confidence().alias("confidence"),
-        *PROBABILITIES,
-    )
+    given = usable_scores(scores).selectExpr(*_KEYS, f"{_PER_CLASS} AS given")
+    decoded = classes.with_prediction(given, "given")
+    code = classes.class_code("predicted_class")
+    return decoded.select(*_KEYS, code.alias("label_code"), *PREDICTION)
 
 
 def rank_classes(scores: DataFrame) -> DataFrame:
@@ -59,12 +54,13 @@ def rank_classes(scores: DataFrame) -> DataFrame:
 
 def judged_pairs(scores: DataFrame, records: DataFrame) -> DataFrame:
     """The usable scores of validly labelled records, with ``truth`` and ``predicted`` codes."""
+    highest = f"greatest({', '.join(PROBABILITIES)})"
     predictions = usable_scores(scores).select(
         *_KEYS,
-        classes.best_code(_probabilities()).alias("predicted"),
-        reported(classes.confidence()).alias("confidence"),
+        F.expr(f"array_position({_PER_CLASS}, {highest}) - 1").alias("predicted"),
+        reported(F.expr(highest)).alias("confidence"),
     )
-    truths = labelled(records).select(ROW_ID, classes.class_code(F.col(LABEL)).alias("truth"))
+    truths = labelled(records).select(ROW_ID, classes.class_code().alias("truth"))
     return predictions.join(truths, ROW_ID)
 
 
@@ -75,8 +71,7 @@ def run_confusions(scores: DataFrame, records: DataFrame) -> DataFrame:
 
 def run_metrics(scores: DataFrame, records: DataFrame) -> DataFrame:
     """The number of pairs and the four test metrics of every run. The scores may be a stream."""
-    metrics = with_metrics(run_confusions(scores, records))
-    return metrics.select("run_id", "n_rows", *(reported(F.col(m)).alias(m) for m in METRICS))
+    return reported_metrics(run_confusions(scores, records))
 
 
 def most_confident_hits(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +81,7 @@ def most_confident_hits(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     groups = hits.groupBy(*keys, "truth").agg(best.alias("best"), F.count("*").alias("n_correct"))
     return groups.select(
         *keys,
-        classes.class_name(F.col("truth")).alias("class_name"),
+        classes.class_name("truth").alias("class_name"),
         f"best.{ROW_ID}",
         (-F.col("best.doubt")).alias("confidence"),
         "n_correct",

@@ -1,7 +1,7 @@
 """Learning the caps, medians, quartiles and mode that feature making applies."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,33 +25,36 @@ from riskframe.operators.statistics import (
     MIX_MODE,
     Statistics,
 )
+from riskframe.session import side_by_side
 
 # The upper Tukey fence lies this many interquartile ranges above the third quartile.
 FENCE_WIDTH = 1.5
 
+_PERCENTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
+_PROFILED_INPUTS = (*CAPPED_INPUTS, *MEDIAN_INPUTS, "annual_income")
+
 
 class StatisticsLearner:
     """Learns from a table of clean records, which it reads several times and so is best cached.
 
     The methods named for a statistic return it as a report. The ``learn`` methods gather reports
-    into ``Statistics``: first those of plain inputs, then those that depend on them.
+    into ``Statistics``, and skip a statistic whose column is absent.
     """
 
     def __init__(self, clean: DataFrame, approximate: bool = False) -> None:
+        self.quantiles = quantile_method(clean, approximate)
         self._clean = clean
-        self._quantiles = quantile_method(clean, approximate)
+        self._spark = clean.sparkSession
 
     def outlier_caps(self) -> DataFrame:
         """The cap of each outlier-prone input, with the percentiles that it is made from."""
-        shares = {"q1": 0.25, "q3": 0.75, "p99": 0.99}
-        profile = column_quantiles(self._clean, CAPPED_INPUTS, shares, self._quantiles)
-        fence = F.col("q3") + FENCE_WIDTH * (F.col("q3") - F.col("q1"))
-        cap = F.when(F.col("feature_name").isin(*FENCED_INPUTS), fence).otherwise(F.col("p99"))
-        return profile.select("feature_name", "n_values", *shares, cap.alias("cap"))
+        profile = self._profile(CAPPED_INPUTS)
+        return profile.select("feature_name", "n_values", "q1", "q3", "p99", "cap")
 
     def fallback_values(self) -> DataFrame:
         """The medians and the commonest credit mix, which stand in for missing values."""
-        return self._medians().unionByName(self._mix_mode())
+        medians = self._profile(MEDIAN_INPUTS).select("feature_name", "n_values", "fill_value")
+        return medians.unionByName(self._mix_mode())
 
     def occupation_balances(self) -> DataFrame:
         """The median balance of every occupation."""
@@ -73,44 +76,28 @@ class StatisticsLearner:
     def feature_caps(self, known: Statistics, names: Sequence[str] = CAPPED_FEATURES) -> DataFrame:
         """The caps of derived features, made from inputs that are capped and filled already."""
         derived = features.derive_features(self._clean, known, names)
-        caps = column_quantiles(derived, names, {"cap": 0.99}, self._quantiles)
+        caps = column_quantiles(derived, names, {"cap": _PERCENTILES["p99"]}, self.quantiles)
         return caps.select("feature_name", "n_values", "cap")
 
-    def learn_outlier_caps(self) -> Statistics:
-        """What capping the inputs needs."""
-        return Statistics(_gather(self._input_caps()))
-
-    def learn_income_quartiles(self) -> Statistics:
-        """What the income brackets need."""
-        return Statistics(_gather(self._income_quartiles()))
-
-    def learn_formula_inputs(self) -> Statistics:
-        """What the derived features need before they are capped."""
-        return Statistics(_gather(self._input_caps(), self._stand_ins()))
-
-    def learn_derived(self, names: Sequence[str]) -> Statistics:
-        """What the named capped features need."""
-        known = self.learn_formula_inputs()
-        return Statistics({**known.scalars, **_gather(self._derived_caps(known, names))})
-
-    def learn_balances(self) -> Statistics:
-        """What filling the balance needs."""
-        overall = _named(self._medians(["monthly_balance"]), MEDIAN, "feature_name", "fill_value")
-        known = _gather(overall, self._income_quartiles())
-        by_bracket = _gather(self._bracket_medians(Statistics(known)))
-        return Statistics(known | by_bracket, self._occupation_lookup())
-
-    def learn(self) -> Statistics:
-        """Everything that feature making needs."""
-        known = Statistics(_gather(self._input_caps(), self._stand_ins(), self._income_quartiles()))
-        dependent = _gather(self._derived_caps(known), self._bracket_medians(known))
-        return Statistics({**known.scalars, **dependent}, self._occupation_lookup())
-
-    def _medians(self, columns: Sequence[str] = MEDIAN_INPUTS) -> DataFrame:
-        medians = column_quantiles(self._clean, columns, {"median": 0.5}, self._quantiles)
-        default = F.when(F.col("feature_name") == "monthly_balance", DEFAULT_BALANCE)
-        fill_value = F.coalesce("median", default).alias("fill_value")
-        return medians.select("feature_name", "n_values", fill_value)
+    def learn_inputs(self) -> Statistics:
+        """The statistics that depend on no others: input caps, medians, quartiles and the mode."""
+        percentiles, mode = side_by_side(self._spark, self._input_percentiles, self._input_mode)
+        return Statistics(_known(percentiles | mode))
+
+    def learn(self, capped: Sequence[str] = CAPPED_FEATURES) -> Statistics:
+        """The statistics of the inputs, the balance medians, and the caps of the named features."""
+        scalars, occupations = side_by_side(
+            self._spark, partial(self._scalars, capped), self._occupation_lookup
+        )
+        return Statistics(scalars, occupations)
+
+    def _profile(self, columns: Sequence[str]) -> DataFrame:
+        name, q1, q3 = F.col("feature_name"), F.col("q1"), F.col("q3")
+        fence = F.when(name.isin(*FENCED_INPUTS), q3 + FENCE_WIDTH * (q3 - q1))
+        default = F.when(name == "monthly_balance", DEFAULT_BALANCE)
+        return column_quantiles(self._clean, columns, _PERCENTILES, self.quantiles).withColumns(
+            {"cap": fence.otherwise(F.col("p99")), "fill_value": F.coalesce("median", default)}
+        )
 
     def _mix_mode(self) -> DataFrame:
         ordinals = self._clean.select(features.known_mix_ordinal().alias(VALUE))
@@ -122,38 +109,47 @@ class StatisticsLearner:
 
     def _balance_medians(self, name: str, group: Column) -> DataFrame:
         balances = self._clean.select(group.alias(name), F.col("monthly_balance").alias(VALUE))
-        medians = self._quantiles(balances.dropna(subset=name), name, {"median_balance": 0.5})
+        medians = self.quantiles(balances.dropna(subset=name), name, {"median_balance": 0.5})
         return medians.withColumnRenamed("n_values", "n_balances")
 
-    def _occupation_lookup(self) -> Lookup:
+    def _input_percentiles(self) -> dict[str, float | None]:
+        columns = [name for name in _PROFILED_INPUTS if name in self._clean.columns]
+        scalars = {}
+        for row in self._profile(columns).collect() if columns else ():
+            if row.feature_name in CAPPED_INPUTS:
+                scalars[CAP + row.feature_name] = row.cap
+            elif row.feature_name in MEDIAN_INPUTS:
+                scalars[MEDIAN + row.feature_name] = row.fill_value
+            else:
+                scalars.update(zip(INCOME_QUARTILES, (row.q1, row.median, row.q3)))
+        return scalars
+
+    def _input_mode(self) -> dict[str, float]:
+        if "credit_mix" not in self._clean.columns:
+            return {}
+        return {MIX_MODE: self._mix_mode().first().fill_value}
+
+    def _scalars(self, capped: Sequence[str]) -> dict[str, float]:
+        known = self.learn_inputs()
+
+        def caps() -> dict[str, float | None]:
+            rows = self.feature_caps(known, capped).collect() if capped else ()
+            return {CAP + row.feature_name: row.cap for row in rows}
+
+        def brackets() -> dict[str, float | None]:
+            has_both = known.income_quartiles and "monthly_balance" in self._clean.columns
+            rows = self.bracket_balances(known).collect() if has_both else ()
+            return {BRACKET_BALANCE + row.income_bracket: row.median_balance for row in rows}
+
+        feature_caps, bracket_medians = side_by_side(self._spark, caps, brackets)
+        return _known({**known.scalars, **feature_caps, **bracket_medians})
+
+    def _occupation_lookup(self) -> Lookup | None:
+        if not {"occupation", "monthly_balance"} <= set(self._clean.columns):
+            return None
         balance = F.col("median_balance").alias("occupation_balance")
         return Lookup.pin(self.occupation_balances().select("occupation", balance).dropna())
 
-    def _input_caps(self) -> DataFrame:
-        return _named(self.outlier_caps(), CAP, "feature_name", "cap")
-
-    def _derived_caps(self, known: Statistics, names: Sequence[str] = CAPPED_FEATURES) -> DataFrame:
-        return _named(self.feature_caps(known, names), CAP, "feature_name", "cap")
-
-    def _stand_ins(self) -> DataFrame:
-        medians = _named(self._medians(), MEDIAN, "feature_name", "fill_value")
-        return medians.union(self._mix_mode().select(F.lit(MIX_MODE), "fill_value"))
-
-    def _income_quartiles(self) -> DataFrame:
-        shares = dict(zip(INCOME_QUARTILES, (0.25, 0.5, 0.75)))
-        quartiles = column_quantiles(self._clean, ["annual_income"], shares, self._quantiles)
-        return quartiles.unpivot([], list(shares), "stat_name", "stat_value")
-
-    def _bracket_medians(self, known: Statistics) -> DataFrame:
-        medians = self.bracket_balances(known)
-        return _named(medians, BRACKET_BALANCE, "income_bracket", "median_balance")
-
-
-def _named(report: DataFrame, prefix: str, subject: str, value: str) -> DataFrame:
-    return report.select(F.concat(F.lit(prefix), subject), value)
-
 
-def _gather(*reports: DataFrame) -> dict[str, float]:
-    """Run several reports of a fixed handful of names and values as one query."""
-    rows = reduce(DataFrame.union, reports).collect()
-    return {name: value for name, value in rows if value is not None}
+def _known(scalars: Mapping[str, float | None]) -> dict[str, float]:
+    return {name: value for name, value in scalars.items() if value is not None}

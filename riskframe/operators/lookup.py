@@ -46,3 +46,14 @@ class Lookup:
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
         return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+    def attach_in_pieces(self, rows: DataFrame, keys: Sequence[str], piece: Column) -> DataFrame:
+        """An inner ``attach`` for rows in which an expression cuts each key into bounded pieces.
+
+        That expression is the salt, so a key is copied only as often as it has pieces.
+        """
+        if self.is_small:
+            return self.attach(rows, keys, "inner")
+        salted = rows.withColumn(_SALT, piece)
+        copies = salted.select(*keys, _SALT).distinct().join(self.table.hint("merge"), list(keys))
+        return salted.join(copies, [*keys, _SALT]).drop(_SALT)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.classes import class_code
-from riskframe.functions.numbers import share
-from riskframe.schema import CLASSES, LABEL
+from riskframe.functions.numbers import reported, share
+from riskframe.schema import CLASSES, METRICS
 
 _CODES = range(len(CLASSES))
 _SCORES = ("precision_score", "recall_score", "f1_score")
@@ -19,9 +19,7 @@ _SCORES = ("precision_score", "recall_score", "f1_score")
 
 def class_pairs(scored: DataFrame) -> DataFrame:
     """Add the class codes ``truth`` and ``predicted`` to labelled and scored records."""
-    return scored.withColumns(
-        {"truth": class_code(F.col(LABEL)), "predicted": class_code(F.col("predicted_class"))}
-    )
+    return scored.withColumns({"truth": class_code(), "predicted": class_code("predicted_class")})
 
 
 def confusion_counts(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -91,6 +89,12 @@ def with_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
+def reported_metrics(counts: DataFrame) -> DataFrame:
+    """Replace confusion counts by the four metrics at the precision in which they are reported."""
+    rounded = {name: reported(F.col(name)) for name in METRICS}
+    return with_metrics(counts).withColumns(rounded).drop("confusion")
+
+
 def class_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """A line of scores for each class that occurs, then their plain and their weighted means."""
     averages = (

@@ -1,32 +1,32 @@
 """Exact and estimated quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here a task sorts only a
-bounded number of them. For a larger group, a sketch first finds a bracket of values that is sure to
-hold each quantile. Rows outside the brackets are then only counted, before any shuffle. Each such
-pass makes the brackets over 300 times narrower, so a trillion values take three of them.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here a task sorts a group
+only if a count has shown it to be small. Otherwise the values stay where they are: a pass counts
+them in the cells of a histogram, and the next pass looks only inside the cells that hold a wanted
+rank. Two passes usually settle millions of values, and three a trillion.
 
 All functions read a column named ``value`` and skip its nulls. They return one row per key with
 ``n_rows``, ``n_values``, one column per named share, and any further aggregates asked for.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import or_default
+from riskframe.functions.sql import quoted, sql_double, sql_texts
 from riskframe.operators.lookup import Lookup
 from riskframe.session import max_group_rows
 
 VALUE = "value"
 
-# A sketch misplaces a value by at most 1/_ACCURACY of the rows: a fifth of one grid step.
-_ACCURACY = 10_000
-_GRID_STEPS = 2_000
-_MAX_BRACKET_STEPS = 6
+# An estimate is misplaced by at most 1/_SKETCH_ACCURACY of its group's values.
+_SKETCH_ACCURACY = 2_000
+
+# The first cells are each under 1% wide, at every magnitude. No double has a logarithm below -745.
+_FIRST_CELL = f"rint(128 * signum({VALUE}) * nvl(ln(abs({VALUE})) + 746, 0))"
+_PARTS_PER_CELL = 4_096
 
 Shares = Mapping[str, float]
 QuantileMethod = Callable[..., DataFrame]
@@ -41,141 +41,98 @@ def column_quantiles(
     table: DataFrame, columns: Sequence[str], shares: Shares, method: QuantileMethod, *also: Column
 ) -> DataFrame:
     """Quantiles of whole columns, keyed by ``feature_name``. Every column gets a row."""
-    numbers = table.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-    values = numbers.unpivot([], list(columns), "feature_name", VALUE)
+    numbers = ", ".join(f"double({quoted(name)})" for name in columns)
+    values = table.selectExpr(f"posexplode(array({numbers})) AS (column_no, {VALUE})")
     # One null per column keeps its row in the result when the table is empty.
-    placeholders = table.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None)
+    nulls = table.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id)", "NULL")
+    return method(values.union(nulls), "column_no", shares, *also).selectExpr(
+        f"{sql_texts(columns)}[column_no] AS feature_name",
+        "n_rows - 1 AS n_rows",
+        "* EXCEPT (column_no, n_rows)",
     )
-    quantiles = method(values.union(placeholders), "feature_name", shares, *also)
-    return quantiles.withColumn("n_rows", F.col("n_rows") - 1)
 
 
 def estimated_quantiles(values: DataFrame, key: str, shares: Shares, *also: Column) -> DataFrame:
-    """Quantiles from one pass, each off by at most a ten-thousandth of its group's values."""
-    estimates = F.percentile_approx(VALUE, list(shares.values()), _ACCURACY)
-    named = (estimates[index].alias(name) for index, name in enumerate(shares))
-    return values.groupBy(key).agg(*_counts(), *also, *named)
+    """Quantiles from one pass, each off by at most a two-thousandth of its group's values."""
+    wanted = ", ".join(map(sql_double, shares.values()))
+    estimates = F.expr(f"percentile_approx({VALUE}, array({wanted}), {_SKETCH_ACCURACY}) AS found")
+    named = (f"found[{index}] AS {name}" for index, name in enumerate(shares))
+    groups = values.groupBy(key).agg(*_counts(), *also, estimates)
+    return groups.selectExpr("* EXCEPT (found)", *named)
 
 
 def exact_quantiles(
     values: DataFrame, key: str, shares: Shares, *also: Column, n_rows: int
 ) -> DataFrame:
     """Quantiles interpolated at position (n - 1) * share. No group exceeds ``n_rows`` values."""
-    limit = max_group_rows(values.sparkSession)
-    if n_rows > limit:
-        brackets = _find_brackets(values, key, shares, n_rows / limit)
-        return _quantiles_in_brackets(brackets.attach(values, [key]), key, shares, also)
-    groups = values.groupBy(key).agg(*_counts(), *also, _sorted(F.col(VALUE)))
-    quantiles = {
-        name: _interpolate(share, partial(F.get, "_sorted")) for name, share in shares.items()
-    }
-    return groups.withColumns(quantiles).drop("_sorted")
+    if n_rows <= max_group_rows(values.sparkSession):
+        in_order = F.sort_array(F.collect_list(VALUE)).alias("found")
+        groups = values.groupBy(key).agg(*_counts(), *also, in_order)
+        value_at = "get(found, {rank})"
+    else:
+        cells = F.collect_list(F.struct("n_below", "lower")).alias("found")
+        groups = _find_ranks(values, key, shares).groupBy(key, "n_rows", "n_values").agg(cells)
+        if also:
+            groups = groups.join(values.groupBy(key).agg(*also), key)
+        value_at = "array_max(filter(found, cell -> cell.n_below <= {rank})).lower"
+    quantiles = (f"{_interpolated(share, value_at)} AS {name}" for name, share in shares.items())
+    return groups.selectExpr("* EXCEPT (found)", *quantiles)
 
 
 def _counts() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.count(VALUE).alias("n_values")]
 
 
-def _sorted(value: Column) -> Column:
-    return F.sort_array(F.collect_list(value)).alias("_sorted")
-
-
-def _position(share: float) -> Column:
-    return (F.col("n_values") - 1) * share
+def _position(share: float) -> str:
+    return f"(n_values - 1) * {sql_double(share)}"
 
 
-def _interpolate(share: float, value_at: Callable[[Column], Column]) -> Column:
+def _interpolated(share: float, value_at: str) -> str:
     position = _position(share)
-    rank = F.floor(position)
-    low, high, weight = value_at(rank), value_at(F.ceil(position)), position - rank
-    return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
-
-
-def _open_bracket() -> Column:
-    return F.struct(F.lit(-math.inf).alias("lower"), F.lit(math.inf).alias("upper"))
-
-
-def _is_below(bracket: str) -> Column:
-    return F.col(VALUE) <= F.col(bracket)["lower"]
-
-
-def _is_inside(bracket: str) -> Column:
-    return ~_is_below(bracket) & (F.col(VALUE) < F.col(bracket)["upper"])
-
-
-def _tally(bracket: str, *also: Column) -> Column:
-    """Aggregate a group into its bracket's ends and the counts below and strictly inside it."""
-    return F.struct(
-        F.first(F.col(bracket)["lower"]).alias("lower"),
-        F.first(F.col(bracket)["upper"]).alias("upper"),
-        F.count_if(_is_below(bracket)).alias("n_below"),
-        F.count_if(_is_inside(bracket)).alias("n_inside"),
-        *also,
-    ).alias(bracket)
-
-
-def _find_brackets(values: DataFrame, key: str, shares: Shares, excess: float) -> Lookup:
-    """For each oversized group, one bracket per share that holds under 1/excess of its values."""
-    unbounded = values.withColumns(dict.fromkeys(shares, _open_bracket()))
-    brackets = _narrow_brackets(unbounded, key, shares)
-    for _ in range(math.ceil(math.log(excess, _GRID_STEPS / _MAX_BRACKET_STEPS)) - 1):
-        brackets = _narrow_brackets(brackets.attach(values, [key], "inner"), key, shares)
-    return brackets
-
-
-def _narrow_brackets(bracketed: DataFrame, key: str, shares: Shares) -> Lookup:
-    steps = ",".join(str(step / _GRID_STEPS) for step in range(_GRID_STEPS + 1))
-    grid = F.split(F.lit(steps), ",").cast("array<double>")
-
-    def pivots(bracket: str) -> Column:
-        inside = F.when(_is_inside(bracket), F.col(VALUE))
-        return F.percentile_approx(inside, grid, _ACCURACY).alias("pivots")
-
-    tallies = (_tally(name, pivots(name)) for name in shares)
-    groups = bracketed.groupBy(key).agg(*_counts(), *tallies)
-    oversized = groups.where(F.col("n_values") > max_group_rows(bracketed.sparkSession))
-    narrower = (_narrower(F.col(name), share).alias(name) for name, share in shares.items())
-    return Lookup.pin(oversized.select(key, *narrower))
-
-
-def _narrower(tally: Column, share: float) -> Column:
-    """The pivots around the wanted ranks, one more step out to allow for the sketch's error."""
-    position = _position(share) - tally["n_below"]
-    steps_per_rank = F.try_divide(F.lit(_GRID_STEPS), tally["n_inside"])
-    first = F.floor(F.floor(position) * steps_per_rank) - 1
-    last = F.ceil((F.ceil(position) + 1) * steps_per_rank) + 1
-    lower = F.when(first >= 0, F.get(tally["pivots"], F.least(first, F.lit(_GRID_STEPS))))
-    upper = F.when(last <= _GRID_STEPS, F.get(tally["pivots"], F.greatest(last, F.lit(0))))
-    return F.struct(
-        F.coalesce(lower, tally["lower"]).alias("lower"),
-        F.coalesce(upper, tally["upper"]).alias("upper"),
-    )
-
-
-def _quantiles_in_brackets(
-    bracketed: DataFrame, key: str, shares: Shares, also: Sequence[Column]
-) -> DataFrame:
-    """Sort only the values inside a bracket. A group without brackets is small enough as it is."""
-    bracketed = bracketed.withColumns({name: or_default(name, _open_bracket()) for name in shares})
-    is_kept = reduce(or_, map(_is_inside, shares))
-    tallies = (
-        _tally(name, F.count_if(_is_below(name) & ~is_kept).alias("n_skipped")) for name in shares
-    )
-    groups = bracketed.groupBy(key).agg(
-        *_counts(), *also, _sorted(F.when(is_kept, F.col(VALUE))), *tallies
+    low, high = (value_at.format(rank=f"{nearest}({position})") for nearest in ("floor", "ceil"))
+    weight = f"({position} - floor({position}))"
+    return f"if({low} = {high}, {low}, {low} * (1 - {weight}) + {high} * {weight})"
+
+
+def _find_ranks(values: DataFrame, key: str, shares: Shares) -> DataFrame:
+    """Narrow the cells around the wanted ranks until each holds one distinct value.
+
+    A cell is the ``n_inside`` values from ``lower`` to ``upper``, which come after ``n_below``
+    others of their group. A group keeps at most two cells per share.
+    """
+    group = Window.partitionBy(key)
+    totals = {"n_rows": F.sum("n_rows").over(group), "n_values": F.sum("n_inside").over(group)}
+    histogram = values.groupBy(key, F.expr(_FIRST_CELL)).agg(F.count("*").alias("n_rows"), *_span())
+    cells = _wanted(histogram.withColumns(totals).withColumn("n_below", F.lit(0)), key, shares)
+    is_open = F.col("lower") < F.col("upper")
+    is_crowded = F.col("n_inside") > max_group_rows(values.sparkSession)
+    position = (F.col(VALUE) - F.col("lower")) / (F.col("upper") - F.col("lower"))
+    finer_cell = F.when(is_crowded, F.rint(position * _PARTS_PER_CELL)).otherwise(F.col(VALUE))
+    while True:
+        known = Lookup.pin(cells)
+        candidates = known.part(is_open, "*").attach(values, [key], "inner")
+        inside = candidates.where(F.col(VALUE).between(F.col("lower"), F.col("upper")))
+        histogram = inside.groupBy(key, "n_rows", "n_values", "n_below", finer_cell).agg(*_span())
+        settled = known.table.where(F.col("lower").eqNullSafe(F.col("upper")))
+        cells = settled.unionByName(_wanted(histogram, key, shares))
+        if known.table.where(is_open & is_crowded).isEmpty():
+            return cells
+
+
+def _span() -> list[Column]:
+    lower, upper = F.min(VALUE).alias("lower"), F.max(VALUE).alias("upper")
+    return [F.count(VALUE).alias("n_inside"), lower, upper]
+
+
+def _wanted(histogram: DataFrame, key: str, shares: Shares) -> DataFrame:
+    """Rank the parts into which cells were cut, and keep those next to a wanted position."""
+    in_order = Window.partitionBy(key, "n_below").orderBy("lower")
+    n_below = F.col("n_below") + F.sum("n_inside").over(in_order) - F.col("n_inside")
+    is_near = " OR ".join(
+        f"({_position(share)} > n_below - 1 AND {_position(share)} < n_below + n_inside)"
+        for share in shares.values()
     )
-    quantiles = {
-        name: _interpolate(share, partial(_value_at, F.col(name))) for name, share in shares.items()
-    }
-    return groups.withColumns(quantiles).drop("_sorted")
-
-
-def _value_at(tally: Column, rank: Column) -> Column:
-    """A wanted rank that is not strictly inside its bracket ties with one of the two ends."""
-    return (
-        F.when(F.col("n_values") == 0, None)
-        .when(rank < tally["n_below"], tally["lower"])
-        .when(rank >= tally["n_below"] + tally["n_inside"], tally["upper"])
-        .otherwise(F.get("_sorted", rank - tally["n_skipped"]))
+    ranked = histogram.select(
+        key, "n_rows", "n_values", n_below.alias("n_below"), "n_inside", "lower", "upper"
     )
+    return ranked.where(f"n_values = 0 OR (n_inside > 0 AND ({is_near}))")

@@ -2,24 +2,27 @@
 
 Records are shuffled by a seeded 64-bit hash of their row number, which is different for every row
 number. A side or fold is a stretch of a class in that order, so it is fully described by the hash
-values at its ends. Finding these reads two columns. After that a record's place is a plain
+values at its ends. Finding these reads two columns twice. After that a record's place is a plain
 expression: the records themselves are never sorted or shuffled, and may even be a stream.
 """
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.classes import class_code, has_valid_label
+from riskframe.functions.sql import sql_double
+from riskframe.functions.text import flag
 from riskframe.operators.ordering import with_position
-from riskframe.schema import CLASSES, LABEL, ROW_ID
+from riskframe.schema import CLASSES, LABEL, ROW_ID, require_label
 from riskframe.session import checkpoint
-from riskframe.sources.tables import require_label
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +31,10 @@ TEST_SHARE = 0.2
 N_FOLDS = 5
 TRAIN, TEST = "train", "test"
 
-# A rank is first placed in one of 2**16 equally full hash buckets, and only that bucket is sorted.
-_BUCKET_BITS = 16
+# Keys are uniform, so the key at a rank lies within this many times the root of its class's size
+# of where it is expected: six standard deviations. Only the keys that near are ever sorted.
+_SEARCH_RADIUS = 3
+_LOWEST_KEY, _HIGHEST_KEY = -(2**63), 2**63 - 1
 
 ClassSizes = Mapping[str, int]
 
@@ -71,7 +76,7 @@ def labelled(records: DataFrame) -> DataFrame:
 
 def class_sizes(records: DataFrame) -> ClassSizes:
     """Count the records of each class, and report how many belong to none."""
-    counts = dict(require_label(records).groupBy(class_code(F.col(LABEL))).count().collect())
+    counts = dict(require_label(records).groupBy(class_code()).count().collect())
     if None in counts:
         logger.info("Set aside %d records without a valid label", counts[None])
     return {name: counts.get(code, 0) for code, name in enumerate(CLASSES)}
@@ -79,9 +84,10 @@ def class_sizes(records: DataFrame) -> ClassSizes:
 
 def balanced_weight(sizes: ClassSizes) -> Column:
     """The weight of a record that gives every class the same total: n / (k * its class's size)."""
-    total, n_classes = sum(sizes.values()), sum(size > 0 for size in sizes.values())
-    weights = [total / (n_classes * sizes[name]) if sizes[name] else None for name in CLASSES]
-    return _by_class(weights, "double")
+    present = {name: size for name, size in sizes.items() if size}
+    total, k = sum(present.values()), len(present)
+    weights = {name: sql_double(total / (k * size)) for name, size in present.items()}
+    return _by_class(weights).cast("double")
 
 
 def label_inventory(records: DataFrame) -> DataFrame:
@@ -100,8 +106,7 @@ def label_inventory(records: DataFrame) -> DataFrame:
 
 def stable_side(test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """A side that depends on the row number alone, so that new records never move old ones."""
-    first_training_key = int(test_share * 2**64) - 2**63
-    return F.when(shuffle_key("split", seed) < first_training_key, TEST).otherwise(TRAIN)
+    return F.when(shuffle_key("split", seed) < _key_at_share(test_share), TEST).otherwise(TRAIN)
 
 
 def stratified_split(records: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
@@ -135,43 +140,55 @@ def shuffle_key(purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(ROW_ID).cast("bigint"))
 
 
-def _by_class(values: Sequence[object], kind: str) -> Column:
-    return F.get(F.lit(list(values)).cast(f"array<{kind}>"), class_code(F.col(LABEL)))
+def _key_at_share(share: float) -> int:
+    """The key below which this share of all possible keys lies."""
+    return min(max(_LOWEST_KEY + int(share * 2**64), _LOWEST_KEY), _HIGHEST_KEY)
+
+
+def _by_class(values: Mapping[str, str]) -> Column:
+    """Pick one of several SQL values by a record's class; null for a class without a value."""
+    choices = " ".join(f"WHEN '{name}' THEN {values.get(name, 'NULL')}" for name in CLASSES)
+    return F.expr(f"CASE {LABEL} {choices} END")
 
 
 def _stretch_no(records: DataFrame, key: Column, stretches: Sequence[ClassSizes]) -> Column:
     """The stretch that a record falls in when each class, in key order, is cut to these sizes."""
-    starts = [
-        [sum(stretch[name] for stretch in stretches[:number]) for name in CLASSES]
-        for number in range(1, len(stretches))
-    ]
-    keys = _keys_at_ranks(labelled(records), key, starts)
+    *starts, sizes = accumulate(map(Counter, stretches))
+    cuts = {(name, start[name]) for start in starts for name in sizes if start[name] < sizes[name]}
+    first_keys: dict[tuple[str, int], int] = {}
+    radius = _SEARCH_RADIUS
+    while missing := cuts - first_keys.keys():
+        first_keys |= _keys_at_ranks(records, key, missing, sizes, radius)
+        if radius**2 > max(sizes.values()) and cuts - first_keys.keys():
+            raise RuntimeError("The records changed while they were being split.")
+        radius *= 4
     stretch_no = F.when(has_valid_label(), 0)
-    for ranks in starts:
-        first_key = _by_class([keys.get(start) for start in zip(CLASSES, ranks)], "bigint")
-        stretch_no += F.when(key >= first_key, 1).otherwise(0)
+    for start in starts:
+        bounds = {name: f"{first_keys[name, rank]}L" for name, rank in cuts if rank == start[name]}
+        stretch_no += flag(key >= _by_class(bounds))
     return stretch_no
 
 
 def _keys_at_ranks(
-    records: DataFrame, key: Column, ranks: Sequence[Sequence[int]]
+    records: DataFrame, key: Column, cuts: Set[tuple[str, int]], sizes: ClassSizes, radius: float
 ) -> dict[tuple[str, int], int]:
-    """Find the keys at some ranks, from 0, of each class. Ranks come in lists of one per class."""
-    keyed = records.select(
-        LABEL, key.alias("key"), F.shiftright(key, 64 - _BUCKET_BITS).alias("bucket")
-    )
-    through_bucket = F.sum("count").over(Window.partitionBy(LABEL).orderBy("bucket"))
-    wanted = F.array_distinct(F.array(*(_by_class(rank, "bigint") for rank in ranks)))
-    places = (
-        keyed.groupBy(LABEL, "bucket")
-        .count()
-        .withColumn("n_before", through_bucket - F.col("count"))
-        .withColumn("rank", F.explode(wanted))
-        .withColumn("place", F.col("rank") - F.col("n_before") + 1)
-        .where(F.col("place").between(1, F.col("count")))
+    """Find in one pass the key at each class and rank, from 0, if it lies within the radius."""
+
+    def search_range(name: str, rank: int) -> str:
+        reach = radius * math.sqrt(sizes[name])
+        lowest, highest = (_key_at_share((rank + step) / sizes[name]) for step in (-reach, reach))
+        return f"struct({rank}L AS rank, {lowest}L AS lowest, {highest}L AS highest)"
+
+    ranges = {
+        name: f"array({', '.join(search_range(*cut) for cut in cuts if cut[0] == name)})"
+        for name, _ in cuts
+    }
+    searched = records.select(LABEL, key.alias("key"), F.inline(_by_class(ranges)))
+    # All keys below a range count as one null key, so they are added up before the shuffle.
+    near_key = F.expr("if(key >= lowest, key, NULL) AS key")
+    counts = searched.where("key <= highest").groupBy(LABEL, "rank", near_key).count()
+    n_through = F.sum("count").over(Window.partitionBy(LABEL, "rank").orderBy("key"))
+    found = counts.withColumn("n_through", n_through).where(
+        "key IS NOT NULL AND rank BETWEEN n_through - count AND n_through - 1"
     )
-    # There is one place per class and wanted rank, whatever the size of the data.
-    candidates = keyed.join(F.broadcast(places), [LABEL, "bucket"])
-    place = F.row_number().over(Window.partitionBy(LABEL, "rank").orderBy("key"))
-    found = candidates.withColumn("is_wanted", place == F.col("place")).where("is_wanted")
     return {(name, rank): key for name, rank, key in found.select(LABEL, "rank", "key").collect()}

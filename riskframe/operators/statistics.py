@@ -6,10 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.catalog import SCHEMAS
 from riskframe.functions.numbers import finite
 from riskframe.operators.lookup import Lookup
 from riskframe.sources.local import local_table
-from riskframe.sources.tables import SCHEMAS
 
 # Inputs capped at their upper Tukey fence, and inputs and features capped at their 99th percentile.
 FENCED_INPUTS = ("num_bank_accounts", "num_credit_card", "num_credit_inquiries")

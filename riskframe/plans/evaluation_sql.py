@@ -24,6 +24,11 @@ CLASS_LINES = """
         SELECT *, coalesce(n_hits / nullif(n_predicted, 0), 0) AS p,
             coalesce(n_hits / nullif(n_true, 0), 0) AS r, 2 * n_hits / (n_true + n_predicted) AS f
         FROM all_classes WHERE n_true + n_predicted > 0),
+    metrics AS (
+        SELECT run_id, n_rows, round(sum(n_hits) / n_rows, 4) AS accuracy,
+            round(avg(f), 4) AS macro_f1, round(avg(p), 4) AS macro_precision,
+            round(avg(r), 4) AS macro_recall
+        FROM class_lines GROUP BY run_id, n_rows),
     reports AS (
         SELECT run_id, class_name AS line_name, p AS precision_score, r AS recall_score,
             f AS f1_score, n_true AS support
@@ -57,10 +62,7 @@ RANKED_CLASSES = f"""{_WITH_SCORES}
             unnest([p_good, p_poor, p_standard]) AS p
         FROM scores)"""
 
-RUN_METRICS = f"""{_WITH_PAIRS}
-    SELECT run_id, n_rows, round(sum(n_hits) / n_rows, 4) AS accuracy, round(avg(f), 4) AS macro_f1,
-        round(avg(p), 4) AS macro_precision, round(avg(r), 4) AS macro_recall
-    FROM class_lines GROUP BY run_id, n_rows"""
+RUN_METRICS = f"{_WITH_PAIRS} SELECT * FROM metrics"
 
 CONFUSION_MATRICES = f"""{_WITH_PAIRS}
     SELECT run_id, class_name AS true_class, n_good, n_poor, n_standard FROM class_lines"""

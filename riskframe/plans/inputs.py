@@ -1,4 +1,4 @@
-"""The two tables of raw records that most jobs start from."""
+"""The raw tables that most jobs start from."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import align_inputs, clean
 from riskframe.schema import CLEAN_FIELDS
-from riskframe.session import cached
-from riskframe.sources.tables import read_raw
+from riskframe.session import cached, checkpoint
+from riskframe.sources.tables import read_raw, read_table
+from riskframe.sources.uploads import find_headers
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,12 @@ def raw_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "applications")
 
 
+def uploaded_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of all uploads, and each upload's header."""
+    headers = checkpoint(find_headers(read_table(spark, data_dir, "upload_lines")))
+    return read_raw(spark, data_dir, "upload_lines"), headers
+
+
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's id and clean fields. Absent input columns count as null."""
     return clean(align_inputs(raw_applications(spark, data_dir), ["application_id"]))

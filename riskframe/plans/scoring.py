@@ -9,12 +9,13 @@ from riskframe.models import examples
 from riskframe.models.trained import load_model
 from riskframe.operators import metrics
 from riskframe.operators.splitting import labelled
-from riskframe.plans.inputs import raw_applications, raw_records
+from riskframe.plans.inputs import raw_applications, raw_records, uploaded_files
 from riskframe.plans.intake import read_case_files
-from riskframe.schema import LABEL, PREDICTION
+from riskframe.schema import LABEL, OK, PREDICTION, PROBABILITIES
 from riskframe.session import checkpoint, output_folder
 from riskframe.sources import uploads
-from riskframe.sources.tables import read_table, table_path, write_table
+from riskframe.sources.json_records import parse_case_files
+from riskframe.sources.tables import table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,22 +36,30 @@ def score_upload_files(
     """Score uploaded CSV files of any layout, and write each back with class and confidence."""
     out_dir = output_folder(spark, out_dir)
     model = load_model(spark, model_dir or data_dir)
-    lines = read_table(spark, data_dir, "upload_lines")
-    headers = checkpoint(uploads.find_headers(lines))
-    parsed = uploads.parse_lines(lines, headers)
-    write_table(uploads.rejected_lines(parsed), out_dir, "rejected_lines")
-
-    kept = ["upload_id", "line_no", "cells"]
-    scored = model.score(parsed.where(F.col("status") == uploads.OK), kept)
-    shown = scored.select(*kept, "predicted_class", "confidence")
-    written = write_table(shown, out_dir, "scored_lines")
-    folder = uploads.write_scored_uploads(written, headers, f"{out_dir}/scored_uploads")
-
-    counts = written.groupBy("upload_id").agg(F.count("*").alias("n_scored"))
-    per_file = headers.select("upload_id").join(counts, "upload_id", "left").fillna(0)
+    lines, headers = uploaded_files(spark, data_dir)
+    kept = ["upload_id", "line_no", "cells", "status", "line_text"]
+    judged = model.score_accepted(uploads.parse_lines(lines, headers), kept, "line_text")
+    written = write_table(judged.drop(*PROBABILITIES), out_dir, "upload_results")
+    write_table(uploads.rejected_lines(written), out_dir, "rejected_lines")
+
+    is_scored = F.col("status") == OK
+    scored = written.where(is_scored).drop("status", "line_text")
+    folder = uploads.write_scored_uploads(scored, headers, f"{out_dir}/scored_uploads")
+    statuses = written.unionByName(headers.select("upload_id"), allowMissingColumns=True)
+    per_file = statuses.groupBy("upload_id").agg(F.count_if(is_scored).alias("n_scored"))
     write_table(per_file, out_dir, "rows_scored_per_upload")
     logger.info("Wrote the scored uploads to %s, and their row counts to %s", folder, out_dir)
-    return written
+    return scored
+
+
+def evaluate_labelled_uploads(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Measure a model on each upload that brings its own labels, as a check on fresh data."""
+    model = load_model(spark, model_dir or data_dir)
+    records = labelled(uploads.parse_lines(*uploaded_files(spark, data_dir)))
+    pairs = metrics.class_pairs(model.score(records, keep=["upload_id", LABEL]))
+    return metrics.reported_metrics(metrics.confusion_counts(pairs, ["upload_id"]))
 
 
 def extract_class_examples(
@@ -63,6 +72,22 @@ def extract_class_examples(
     return found
 
 
+def replay_class_examples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write the example file, read it back, and see whether its cases survive the form.
+
+    The form replaces gaps and unlisted choices by defaults, so it may change a prediction.
+    """
+    path = f"{output_folder(spark, out_dir)}/examples"
+    model = load_model(spark, model_dir or data_dir)
+    found = checkpoint(examples.find_examples(raw_records(spark, data_dir), model))
+    examples.save_examples(found, path)
+    replayed = examples.replay(parse_case_files(examples.read_example_files(spark, path)), model)
+    origins = found.selectExpr("class_name AS case_name", "row_id", "confidence AS raw_confidence")
+    return origins.join(replayed.drop("file_id", "source_tag"), "case_name")
+
+
 def replay_case_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -78,3 +78,21 @@ STORED_MODEL_REPORT = f"""
         FROM {scored("credit_records")} WHERE credit_score IN ('Good', 'Poor', 'Standard')),
     {CLASS_LINES}
     SELECT * EXCLUDE (run_id) FROM reports"""
+
+_EXAMPLE_FORMS = intake_sql.prefilled(
+    "(SELECT * RENAME (class_name AS case_name, confidence AS raw_confidence) FROM examples)"
+)
+REPLAYED_EXAMPLES = f"""
+    WITH examples AS MATERIALIZED ({CLASS_EXAMPLES})
+    SELECT case_name, row_id, raw_confidence, {PREDICTION},
+        predicted_class = case_name AS as_expected
+    FROM {scored(intake_sql.submitted(_EXAMPLE_FORMS))}"""
+
+UPLOAD_METRICS = f"""{intake_sql.WITH_UPLOADS},
+    pairs AS (
+        SELECT upload_id AS run_id, predicted_class AS predicted,
+            cells[list_position(headings, 'Credit_Score')] AS truth
+        FROM {scored("data_lines")} JOIN headers USING (upload_id)
+        WHERE truth IN ('Good', 'Poor', 'Standard')),
+    {CLASS_LINES}
+    SELECT * RENAME (run_id AS upload_id) FROM metrics"""

@@ -1,5 +1,7 @@
 """Names, roles and types of the columns of a credit record."""
 
+from pyspark.sql import DataFrame
+
 ROW_ID = "row_id"
 LABEL = "credit_score"
 LABEL_HEADER = "Credit_Score"
@@ -10,6 +12,9 @@ PROBABILITIES = tuple(f"p_{name.lower()}" for name in CLASSES)
 PREDICTION = ("predicted_class", "confidence", *PROBABILITIES)
 METRICS = ("accuracy", "macro_f1", "macro_precision", "macro_recall")
 
+# The status of a line or message that was sent in: readable as a record, or turned away.
+OK, REJECTED = "ok", "rejected"
+
 # Columns that identify a person or a record. They are never model inputs.
 IDENTIFIERS = ("record_code", "customer_id", "month_name", "customer_name", "ssn")
 
@@ -84,3 +89,11 @@ DERIVED_FEATURES = (
 FEATURES = (*(name for name in CLEAN_FIELDS if name != "credit_mix"), *DERIVED_FEATURES)
 CATEGORY_FEATURES = tuple(name for name in FEATURES if name in CATEGORY_FIELDS)
 NUMBER_FEATURES = tuple(name for name in FEATURES if name not in CATEGORY_FIELDS)
+
+
+def require_label(records: DataFrame, label: str = LABEL) -> DataFrame:
+    """Pass records on if they have the label column, and otherwise say what they do have."""
+    if label.lower() not in (name.lower() for name in records.columns):
+        found = ", ".join(records.columns)
+        raise ValueError(f"The label column '{label}' is missing. Columns found: {found}.")
+    return records

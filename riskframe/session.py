@@ -1,15 +1,16 @@
-"""The Spark session, its shared folder and the size limits that pick between join and sort plans."""
+"""The Spark session, its shared folder, and the size limits by which operators pick their plans."""
 
 import io
+import operator
 import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ Result = TypeVar("Result")
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.riskframe.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.riskframe.maxBroadcastBytes"
-MAX_CONCURRENT_FITS = "spark.riskframe.maxConcurrentFits"
+MAX_BYTES_PER_BATCH = "spark.riskframe.maxBytesPerBatch"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -32,6 +33,14 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a cluster these two are left to its operators, whose JVM options and socket paths differ.
+_LOCAL_DEFAULTS = {
+    # The JVM would only interpret the fused code of a whole cleaner, which exceeds 8,000 bytes.
+    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
+    # Halves the latency of a Python task, which boosting pays in each of its hundreds of passes.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 _shipping = threading.Lock()
 _applications_with_package: set[str] = set()
 
@@ -41,6 +50,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("riskframe")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config(map=_LOCAL_DEFAULTS)
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
@@ -54,6 +65,12 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def max_bytes_per_batch(spark: SparkSession) -> int:
+    """The most input that a stream takes in one batch: by default a gigabyte per core."""
+    default = spark.sparkContext.defaultParallelism * 2**30
+    return int(spark.conf.get(MAX_BYTES_PER_BATCH, str(default)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -67,7 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """The given output folder, or else a new one inside the shared folder."""
     return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
@@ -89,12 +106,23 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Sequence[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
-    """Submit the Spark jobs of several independent fits side by side. Results keep their order."""
-    with ThreadPoolExecutor(int(spark.conf.get(MAX_CONCURRENT_FITS, "10"))) as pool:
+    """Submit the Spark jobs of independent pieces of work together. Results keep their order."""
+    with ThreadPoolExecutor(at_once or max(1, len(items))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run a few different steps concurrently, and return their results in order."""
+    return concurrently(spark, operator.call, steps)
 
 
 def ship_package(spark: SparkSession) -> None:

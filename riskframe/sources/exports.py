@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import finite
+from riskframe.functions.sql import quoted
 from riskframe.functions.text import MISSING_TOKENS, null_if_among
-from riskframe.operators.cleaning import quoted
-from riskframe.schema import LABEL, RECORD_TYPES, ROW_ID
-from riskframe.session import checkpoint
+from riskframe.schema import LABEL, RECORD_TYPES, ROW_ID, require_label
+from riskframe.session import output_folder
 from riskframe.sources import files, versions
-from riskframe.sources.tables import require_label, spread
+from riskframe.sources.tables import spread, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,30 +55,46 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     )
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a path names Parquet files. Any other is taken to name CSV files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read records as they are: Parquet if the path ends in ``.parquet``, and otherwise CSV."""
-    if not path.rstrip("/").endswith(".parquet"):
+    """Read Parquet or CSV records under their own column names."""
+    if not is_parquet(path):
         return read_csv(spark, path, multi_line)
     files.require(spark, path, "the records")
     folder = versions.current_folder(spark, path)
     return spread(spark.read.parquet(folder), files.size_in_bytes(spark, folder))
 
 
+def write_records(table: DataFrame, path: str) -> None:
+    """Replace the Parquet or CSV records at a path."""
+    if is_parquet(path):
+        versions.publish(table, path)
+    else:
+        write_csv(table, path)
+
+
 def read_export(
     spark: SparkSession, path: str, label: str = LABEL, multi_line: bool = True
 ) -> DataFrame:
     """Read labelled records into the declared columns and types, leaving their dirt in place.
 
-    Absent columns are null, and records are numbered if the export does not number them.
+    Absent columns are null, and records are numbered if the export does not number them. What had
+    to be parsed or numbered is written to the shared folder, so that this happens only once.
     """
     export = require_label(read_records(spark, path, multi_line), label)
-    logger.info("Read %d rows and %d columns from %s", export.count(), len(export.columns), path)
-    renamed = {**IDENTIFIER_HEADERS, label.lower(): LABEL}
+    renamed = {**IDENTIFIER_HEADERS, LABEL: None, label.lower(): LABEL}
     headers = {renamed.get(name.lower(), name.lower()): name for name in export.columns}
     records = export.select(*(_declared(name, headers.get(name)) for name in RECORD_TYPES))
-    if ROW_ID in headers:
-        return records
-    return checkpoint(records.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    if ROW_ID not in headers:
+        records = records.withColumn(ROW_ID, F.monotonically_increasing_id())
+    if ROW_ID not in headers or not is_parquet(path):
+        records = write_table(records, output_folder(spark), "credit_records")
+    logger.info("Read %d rows and %d columns from %s", records.count(), len(export.columns), path)
+    return records
 
 
 def _declared(name: str, header: str | None) -> Column:

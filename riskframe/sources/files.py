@@ -46,16 +46,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: dict, indent: int | None = 2) -> None:
-    """Write a small new JSON document."""
-    write_bytes(spark, path, json.dumps(document, indent=indent, ensure_ascii=False).encode())
-
-
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Read a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small new JSON document."""
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON document."""
+    return json.loads(read_bytes(spark, path))

@@ -1,93 +1,16 @@
 """The named Parquet tables of a data folder, read in batch or as streams."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.schema import INPUT_TYPES, LABEL, METRICS, RECORD_TYPES, ROW_ID
+from riskframe.catalog import KEYS, SCHEMAS
+from riskframe.schema import LABEL, ROW_ID, require_label
+from riskframe.session import max_bytes_per_batch
 from riskframe.sources import files, versions
 from riskframe.sources.keyed_table import KeyedTable
 
-MAX_BYTES_PER_BATCH = "spark.riskframe.maxBytesPerBatch"
-
 # Below this many bytes per core, a table has too few row groups to give every core one.
 _BYTES_TO_FILL_A_CORE = 32 * 2**20
-_BYTES_WORTH_A_TASK = 256 * 2**10
-
-
-def _ddl(types: Mapping[str, str]) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
-
-
-_METRICS = _ddl(dict.fromkeys(METRICS, "double"))
-_FORM = """
-    age int, occupation string, annual_income double, monthly_inhand_salary double,
-    num_bank_accounts int, num_credit_card int, interest_rate double, num_of_loan int,
-    type_of_loan array<string>, delay_from_due_date int, num_of_delayed_payment int,
-    changed_credit_limit double, num_credit_inquiries int, credit_mix string,
-    outstanding_debt double, credit_utilization_ratio double, credit_history_years int,
-    credit_history_months int, payment_of_min_amount string, total_emi_per_month double,
-    amount_invested_monthly double, payment_behaviour string, monthly_balance double
-"""
-_TRIAL_PARAMS = """
-    n_estimators int, max_depth int, learning_rate double, subsample double,
-    colsample_bytree double, colsample_bylevel double, colsample_bynode double,
-    min_child_weight int, gamma double, reg_alpha double, reg_lambda double, max_delta_step int
-"""
-SCHEMAS = {
-    "credit_records": _ddl(RECORD_TYPES),
-    "applications": f"""
-        application_id bigint, customer_id bigint, submitted_at timestamp, {_ddl(INPUT_TYPES)}""",
-    "upload_lines": "upload_id bigint, line_no bigint, line_text string",
-    "form_events": f"""
-        event_id bigint, session_id bigint, event_at timestamp, event_kind string,
-        case_name string, form struct<{_FORM}>""",
-    "record_messages": "message_id bigint, sent_at timestamp, payload string",
-    "case_files": "file_id bigint, file_text string",
-    "experiment_runs": f"""
-        run_id bigint, attempt_id bigint, experiment_name string, run_name string,
-        started_at timestamp, params array<struct<param_name string, param_value string>>,
-        {_METRICS}, model_uri string""",
-    "holdout_scores": """
-        run_id bigint, row_id bigint, p_good double, p_poor double, p_standard double""",
-    "tuning_trials": f"""
-        run_id bigint, trial_no int, fold_no int, finished_at timestamp,
-        params struct<{_TRIAL_PARAMS}>, fold_f1 double""",
-    "model_versions": """
-        version_id bigint, model_name string, version_no bigint, run_id bigint, alias_name string,
-        registered_at timestamp""",
-    "model_stats": "stat_name string, stat_value double",
-    "model_terms": """
-        term_name string, fill_value double, centre double, spread double,
-        w_good double, w_poor double, w_standard double""",
-    "model_aliases": "model_name string, alias_name string, version_no bigint, run_id bigint",
-    "customer_scores": """
-        customer_id bigint, application_id bigint, submitted_at timestamp, predicted_class string,
-        confidence double, n_applications bigint""",
-    "run_metrics": f"run_id bigint, n_rows bigint, {_METRICS}",
-    "session_clears": "session_id bigint, last_clear struct<event_at timestamp, event_id bigint>",
-    "session_entries": """
-        event_id bigint, session_id bigint, event_at timestamp, trigger_name string,
-        predicted_class string, confidence double,
-        p_good double, p_poor double, p_standard double""",
-    "upload_accounts": """
-        upload_id bigint, header_line_no bigint, header_text string, n_rejected bigint,
-        n_good bigint, n_poor bigint, n_standard bigint, confidence_total decimal(28, 4)""",
-}
-
-# The tables that jobs change row by row, with the columns that identify a row.
-KEYS = {
-    "upload_lines": ("upload_id", "line_no"),
-    "experiment_runs": ("run_id",),
-    "tuning_trials": ("run_id", "trial_no", "fold_no"),
-    "model_versions": ("version_id",),
-    "model_aliases": ("model_name", "alias_name"),
-    "customer_scores": ("customer_id",),
-    "run_metrics": ("run_id",),
-    "session_clears": ("session_id",),
-    "session_entries": ("event_id",),
-    "upload_accounts": ("upload_id",),
-}
+_BYTES_WORTH_A_TASK = 512 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -128,12 +51,12 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(table: DataFrame, n_bytes: int) -> DataFrame:
-    """Deal a small table out over the cores by its first column. A large one is left as it is."""
+    """Deal a small table out over the cores. A large one is left as it is."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, n_bytes // _BYTES_WORTH_A_TASK)
     if tasks < 2 or n_bytes >= cores * _BYTES_TO_FILL_A_CORE:
         return table
-    return table.repartition(tasks, table[0])
+    return table.repartition(tasks)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -141,19 +64,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = _existing_folder(spark, data_dir, name)
     # The file source takes only folders and patterns; this pattern matches a single file too.
     pattern = f"{folder[:-1]}[{folder[-1]}]"
-    batch_bytes = spark.conf.get(MAX_BYTES_PER_BATCH, str(8 * 2**30))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch(spark))
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def write_table(table: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Replace a named table as a whole, and return it as it was written."""
     return versions.publish(table, table_path(out_dir, name))
-
-
-def require_label(records: DataFrame, label: str = LABEL) -> DataFrame:
-    """Pass records on if they have the label column, and otherwise say what they do have."""
-    if label.lower() not in (name.lower() for name in records.columns):
-        found = ", ".join(records.columns)
-        raise ValueError(f"The label column '{label}' is missing. Columns found: {found}.")
-    return records

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.csv_lines import has_open_quote, join_cells, split_cells
+from riskframe.functions.sql import sql_texts
 from riskframe.functions.text import MISSING_TOKENS, null_if_among
 from riskframe.operators.lookup import Lookup
-from riskframe.schema import INPUT_FIELDS, INPUT_HEADERS, LABEL_HEADER
+from riskframe.schema import INPUT_HEADERS, LABEL_HEADER, OK, REJECTED
+from riskframe.session import max_group_rows
 from riskframe.sources import versions
 
-OK, REJECTED = "ok", "rejected"
-
 # A longer upload is handed back in several files, each with the header.
 LINES_PER_FILE = 1_000_000
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_KNOWN_HEADERS = (*INPUT_HEADERS, LABEL_HEADER)
 _ADDED_COLUMNS = ("predicted_class", "confidence")
 
 
@@ -42,16 +43,17 @@ def _with_names(headers: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Split the data lines of the uploads that have one of these headers.
 
-    Each line gets a ``status``, its ``cells`` padded to the header's length, and the 22 inputs. A
-    line that is cut off inside a quote, or has more cells than its header, is rejected.
+    Each line gets a ``status``, its ``cells`` padded to the header's length, the 22 inputs and the
+    label. A line that is cut off inside a quote, or has more cells than its header, is rejected.
     """
-    positions = ", ".join(f"array_position(names, '{header}') - 1" for header in INPUT_HEADERS)
+    positions = ", ".join(f"array_position(names, '{header}') - 1" for header in _KNOWN_HEADERS)
     layouts = _with_names(headers).selectExpr(
         "upload_id", "header_line_no", "size(names) AS n_columns", f"array({positions}) AS places"
     )
+    piece = F.expr(f"line_no DIV {max_group_rows(lines.sparkSession)}")
     split = (
         Lookup.pin(layouts)
-        .attach(non_empty(lines), ["upload_id"], "inner")
+        .attach_in_pieces(non_empty(lines), ["upload_id"], piece)
         .where("line_no > header_line_no")
         .withColumn("pieces", split_cells(F.col("line_text")))
     )
@@ -64,8 +66,11 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     judged = split.withColumns(
         {"status": F.when(is_sound, OK).otherwise(REJECTED), "cells": F.when(is_sound, cells)}
     )
-    inputs = (f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(INPUT_FIELDS))
-    return judged.selectExpr("upload_id", "line_no", "line_text", "status", "cells", *inputs)
+    fields = (
+        f"get(cells, places[{index}]) AS {header.lower()}"
+        for index, header in enumerate(_KNOWN_HEADERS)
+    )
+    return judged.selectExpr("upload_id", "line_no", "line_text", "status", "cells", *fields)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def describe_uploads(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per upload: the inputs it lacks, its other columns, whether it has labels, its line counts."""
+    """For each upload: the inputs it lacks, its other columns, a label flag and line counts."""
     counts = (
         parse_lines(lines, headers)
         .groupBy("upload_id")
@@ -83,7 +88,7 @@ def describe_uploads(lines: DataFrame, headers: DataFrame) -> DataFrame:
     columns = _with_names(headers).select(
         "upload_id",
         F.size("names").alias("n_columns"),
-        F.array_except(F.lit(list(INPUT_HEADERS)), "names").alias("missing_columns"),
+        F.array_except(F.expr(sql_texts(INPUT_HEADERS)), "names").alias("missing_columns"),
         F.filter("names", lambda name: ~name.isin(*INPUT_HEADERS)).alias("other_columns"),
         F.array_contains("names", LABEL_HEADER).alias("has_label"),
     )

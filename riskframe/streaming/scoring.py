@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.scorer import Scorer
 from riskframe.operators import forms
-from riskframe.schema import PREDICTION
 from riskframe.sources.json_records import parse_messages
-from riskframe.sources.uploads import OK
 
 
 def score_forms(events: DataFrame, model: Scorer) -> DataFrame:
@@ -19,10 +17,7 @@ def score_forms(events: DataFrame, model: Scorer) -> DataFrame:
 def score_messages(messages: DataFrame, model: Scorer) -> DataFrame:
     """One row per message: its prediction, or its payload if it is rejected."""
     records = parse_messages(messages.dropDuplicates(["message_id"]))
-    scored = model.score(records, keep=["message_id", "sent_at", "status", "payload"])
-    is_ok = F.col("status") == OK
-    outcome = {name: F.when(is_ok, F.col(name)) for name in PREDICTION}
-    return scored.withColumns({**outcome, "payload": F.when(~is_ok, F.col("payload"))})
+    return model.score_accepted(records, ["message_id", "sent_at", "status", "payload"], "payload")
 
 
 def latest_customer_scores(applications: DataFrame, model: Scorer) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from riskframe.models.scorer import Scorer
 from riskframe.operators.lookup import Lookup
-from riskframe.schema import CLASSES
+from riskframe.schema import CLASSES, OK
 from riskframe.session import cached
 from riskframe.sources import uploads
-from riskframe.sources.tables import keyed_table
+from riskframe.sources.tables import keyed_table, read_table, table_path
 
 _CLASS_COUNTS = tuple(f"n_{name.lower()}" for name in CLASSES)
 _TOTALS = ("n_rejected", *_CLASS_COUNTS, "confidence_total")
@@ -23,7 +23,7 @@ class UploadAccounts:
 
     def __init__(self, spark: SparkSession, out_dir: str, model: Scorer) -> None:
         self._model = model
-        self._lines = keyed_table(spark, out_dir, "upload_lines")
+        self._out_dir = out_dir
         self._accounts = keyed_table(spark, out_dir, "upload_accounts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -33,13 +33,13 @@ class UploadAccounts:
             restarted = accounts.part(F.col("is_restarted"), "upload_id")
             to_score = lines
             if not restarted.table.isEmpty():
-                kept = self._lines.read(before=batch_id)
-                to_score = lines.unionByName(restarted.attach(kept, ["upload_id"], "inner"))
+                to_score = lines.unionByName(self._earlier_lines(restarted, batch_id))
             added = self._totals(uploads.parse_lines(to_score, accounts.table))
             sums = {name: F.expr(f"nvl({name}, 0) + nvl(added.{name}, 0)") for name in _TOTALS}
             updated = accounts.table.join(added, "upload_id", "left").withColumns(sums)
             self._accounts.commit(updated, number=batch_id)
-            self._lines.commit(lines, number=batch_id)
+            received = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            received.write.mode("append").parquet(table_path(self._out_dir, "received_lines"))
 
     def read(self) -> DataFrame:
         """One summary row per upload."""
@@ -66,10 +66,16 @@ class UploadAccounts:
         touched = uploads.find_headers(lines).join(known, "upload_id", "left")
         return touched.select("upload_id", *header, *totals, (~still_holds).alias("is_restarted"))
 
+    def _earlier_lines(self, restarted: Lookup, batch_id: int) -> DataFrame:
+        """What earlier batches brought of some uploads, once even if a batch was applied twice."""
+        received = read_table(restarted.table.sparkSession, self._out_dir, "received_lines")
+        earlier = received.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return restarted.attach(earlier, ["upload_id"], "inner").distinct()
+
     def _totals(self, parsed: DataFrame) -> DataFrame:
         """Confidences are summed as decimals, so the total is the same in any order."""
         scored = self._model.score(parsed, keep=["upload_id", "status"])
-        is_ok = F.col("status") == uploads.OK
+        is_ok = F.col("status") == OK
         totals = (
             F.count_if(~is_ok),
             *(F.count_if(is_ok & (F.col("predicted_class") == name)) for name in CLASSES),

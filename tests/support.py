@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.catalog import SCHEMAS
 from riskframe.schema import METRICS
-from riskframe.sources.tables import SCHEMAS
 
 # Means and ratios that can be an exact half in the fifth decimal, which engines round either way.
 _ROUNDED_EITHER_WAY = (*METRICS, "best_cv_macro_f1")
