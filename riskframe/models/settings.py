@@ -1,7 +1,7 @@
 """The configuration of the training job."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Any
 
 from riskframe.models.boosting.classifier import Boosted
@@ -56,8 +56,8 @@ class TrainingSettings:
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "TrainingSettings":
         """Read settings from a parsed configuration file. An unknown name is an error."""
-        sections = {name: kind(**values.get(name, {})) for name, kind in _SECTIONS.items()}
-        return cls(**{**values, **sections})
+        sections = {name: _filled(kind, values.get(name, {})) for name, kind in _SECTIONS.items()}
+        return _filled(cls, {**values, **sections})
 
     @property
     def preprocessor(self) -> Preprocessor:
@@ -72,6 +72,11 @@ class TrainingSettings:
         return [getattr(self, name) for name in self.baselines]
 
 
+def _filled(kind: type, values: Mapping[str, Any]) -> Any:
+    _require_among(kind.__name__, list(values), [field.name for field in fields(kind)])
+    return kind(**values)
+
+
 def _require_among(setting: str, given: Sequence[str], known: Sequence[str]) -> None:
     if unknown := [name for name in given if name not in known]:
         raise ValueError(f"{setting} has the unknown {unknown}. Choose from {list(known)}.")

@@ -1,9 +1,11 @@
 """Exports of raw records as CSV or Parquet files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskframe.functions.numbers import finite
 from riskframe.functions.sql import quoted
@@ -16,9 +18,8 @@ from riskframe.sources.tables import spread, write_table
 logger = logging.getLogger(__name__)
 
 # Headers under which exports carry their identifiers, in lower case, and the columns they become.
-# The row number's header is blank, which Spark reads as "_c0", or is what pandas makes of a blank.
+# The row number comes first and has no name.
 IDENTIFIER_HEADERS = {
-    "_c0": ROW_ID,
     "unnamed: 0": ROW_ID,
     "id": "record_code",
     "month": "month_name",
@@ -34,25 +35,25 @@ _DIALECT = {
 }
 
 
-def write_csv(table: DataFrame, path: str) -> str:
-    """Replace the CSV files at a path, each with a header, and return the folder they are in."""
-    folder = versions.next_folder(table.sparkSession, path)
-    versions.marking_writer(table).options(**_DIALECT).csv(folder)
-    return folder
-
-
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV files as text under their own headers, with missing-value tokens as nulls.
+    """Read CSV files as text under their header, with missing-value tokens as nulls.
 
-    Files whose headers disagree are an error. If no value holds a line break, turn ``multi_line``
-    off, so that Spark can split a large file among tasks.
+    Files whose headers disagree are an error, which Spark can tell unless a name is repeated. If no
+    value holds a line break, turn ``multi_line`` off, so that a large file is split among tasks.
     """
     files.require(spark, path, "the CSV export")
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    cells = reader.csv(versions.current_folder(spark, path))
-    return cells.select(
-        *(null_if_among(F.col(quoted(name)), MISSING_TOKENS).alias(name) for name in cells.columns)
-    )
+    folder = versions.current_folder(spark, path)
+    options = {**_DIALECT, "multiLine": multi_line}
+    first_line = spark.read.options(**options).csv(folder, header=False).first()
+    if first_line is None:
+        raise ValueError(f"The CSV export at '{path}' has no header.")
+    header = [name or "" for name in first_line]
+    names = _distinct_names(header)
+    has_repeats = len({name.lower() for name in header}) < len(header)
+    fields = [StructField(name, StringType()) for name in (names if has_repeats else header)]
+    reader = spark.read.options(**options, enforceSchema=has_repeats).schema(StructType(fields))
+    cells = (null_if_among(F.col(quoted(name)), MISSING_TOKENS).alias(name) for name in names)
+    return reader.csv(folder).toDF(*names).select(*cells)
 
 
 def is_parquet(path: str) -> bool:
@@ -69,12 +70,15 @@ def read_records(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     return spread(spark.read.parquet(folder), files.size_in_bytes(spark, folder))
 
 
-def write_records(table: DataFrame, path: str) -> None:
-    """Replace the Parquet or CSV records at a path."""
+def write_records(table: DataFrame, path: str) -> str:
+    """Replace the Parquet or CSV files at a path, and return the folder that they are in."""
+    folder = versions.next_folder(table.sparkSession, path)
+    writer = versions.marking_writer(table)
     if is_parquet(path):
-        versions.publish(table, path)
+        writer.parquet(folder)
     else:
-        write_csv(table, path)
+        writer.options(**_DIALECT).csv(folder)
+    return folder
 
 
 def read_export(
@@ -97,6 +101,17 @@ def read_export(
     return records
 
 
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """Name blank and repeated columns by their position, so that the first of a name counts."""
+    names: dict[str, str] = {}
+    for position, given in enumerate(header):
+        name = given or f"Unnamed: {position}"
+        while name.lower() in names:
+            name += f".{position}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def _declared(name: str, header: str | None) -> Column:
     kind = RECORD_TYPES[name]
     value = (F.lit(None) if header is None else F.col(quoted(header))).try_cast(kind)

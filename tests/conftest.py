@@ -2,15 +2,24 @@ import os
 
 import pytest
 
+from riskframe.models.deployed import DeployedModel
 from riskframe.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
-from tests.support import session_settings
+from tests.odd_rows import ODD_ROWS
+from tests.support import deliver, session_settings, stored_rows
+
+_LOW_LIMITS = {
+    MAX_GROUP_ROWS: "3",
+    MAX_BROADCAST_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)
@@ -28,14 +37,39 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    """The tiny tables, each with a second file of odd rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in ODD_ROWS.items():
+        deliver(folder, name, stored_rows(tiny_dir, name))
+        deliver(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """All tables, without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in ODD_ROWS:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def deployed(spark, tiny_dir):
+    return DeployedModel.load(spark, tiny_dir)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Lower the size limits so far that small tables take the plans meant for huge ones."""
-    limits = {
-        MAX_GROUP_ROWS: "3",
-        MAX_BROADCAST_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, _LOW_LIMITS):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_both_sizes(spark, request):
+    """Run a test with the plans for small tables, and again with those for huge ones."""
+    with session_settings(spark, _LOW_LIMITS if request.param == "large" else {}):
         yield

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from riskframe.catalog import SCHEMAS
 from riskframe.schema import METRICS
+from riskframe.sources.local import local_table
 
 # Means and ratios that can be an exact half in the fifth decimal, which engines round either way.
 _ROUNDED_EITHER_WAY = (*METRICS, "best_cv_macro_f1")
@@ -46,10 +48,31 @@ def stored_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def table_of(spark, name, rows):
+    """A table with a declared table's columns. Absent columns are null."""
+    return local_table(spark, rows, SCHEMAS[name])
+
+
 def rows_of(table):
     return table.toArrow().to_pylist()
 
 
+def column_of(table, name):
+    return [row[0] for row in table.select(name).collect()]
+
+
+def evaluate(spark, function, values, kind="string"):
+    """Apply a column function to each of the values."""
+    table = local_table(spark, [{"given": value} for value in values], f"given {kind}")
+    return column_of(table, function(table.given))
+
+
+def plan_of(table):
+    with redirect_stdout(io.StringIO()) as plan:
+        table.explain("formatted")
+    return plan.getvalue()
+
+
 def run_sql(sql, folder):
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
