@@ -20,9 +20,14 @@ def sql_double(number: float | None) -> str:
     return "double(NULL)" if number is None else f"double('{float(number)!r}')"
 
 
-def sql_texts(names: Iterable[str]) -> str:
-    """An array of plain names, such as those of columns or classes, as SQL."""
-    return f"array({', '.join(map(repr, names))})"
+def sql_doubles(numbers: Iterable[float]) -> str:
+    """An array of doubles as SQL."""
+    return f"array({', '.join(map(sql_double, numbers))})"
+
+
+def sql_texts(words: Iterable[str]) -> str:
+    """An array of the library's own words, such as names or tokens, as SQL."""
+    return f"array({', '.join(map(repr, words))})"
 
 
 def with_formulas(table: DataFrame, formulas: Mapping[str, str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import finite
+from riskframe.functions.sql import sql_texts
 
 # What the source systems write into a category field that has no value.
 JUNK_TOKENS = ("", "_", "_______", "!@9#%8", "NM", "nan")
@@ -25,6 +26,7 @@ _WHITE_SPACE = (
 _SPACE = r"\p{IsWhite_Space}"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PADDED_DECIMAL = rf"\A{_SPACE}*+({_DECIMAL}){_SPACE}*+\z"
+_UNDAMAGED_DECIMAL = r"\A[0-9]{1,30}+\.?[0-9]*+\z"
 _DURATION_ANYWHERE = (
     rf"(?i)(?<![0-9])([0-9]++){_SPACE}++Years?{_SPACE}++and{_SPACE}++([0-9]++){_SPACE}++Month"
 )
@@ -44,15 +46,16 @@ def strip(text: Column) -> Column:
 
 def null_if_among(text: Column, tokens: Sequence[str]) -> Column:
     """Null where the text is exactly one of the tokens."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~F.array_contains(F.expr(sql_texts(tokens)), text), text)
 
 
 def dirty_number(text: Column) -> Column:
     """The finite plain decimal that is left without underscores and padding, or else null.
 
-    The pattern keeps out what a cast alone would accept, such as ``8d`` or ``inf``.
+    The patterns keep out what a cast alone would accept, such as ``8d`` or ``inf``.
     """
-    return _captured_number(F.replace(text, F.lit("_")), _PADDED_DECIMAL, 1)
+    salvaged = _captured_number(F.replace(text, F.lit("_")), _PADDED_DECIMAL, 1)
+    return F.when(text.rlike(_UNDAMAGED_DECIMAL), text.cast("double")).otherwise(salvaged)
 
 
 def find_duration(text: Column) -> tuple[Column, Column]:

@@ -3,7 +3,9 @@
 A gradient and its hessian travel as one complex number, so that one scattered addition sums both.
 """
 
+import gc
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +60,7 @@ def tally(recent: Trees, requests: Sequence[Request], blocks: Iterable[Block]) -
 
     Also sums the validation loss after each of the recent rounds.
     """
+    _freeze_libraries()
     n_valid, losses = 0, np.zeros(recent.n_rounds)
     sums = [_Sums(request) for request in requests]
     for block in blocks:
@@ -75,6 +78,12 @@ def tally(recent: Trees, requests: Sequence[Request], blocks: Iterable[Block]) -
     yield Tally(n_valid, losses, [total.result() for total in sums])
 
 
+@cache
+def _freeze_libraries() -> None:
+    """Workers collect garbage after every task, and walking the libraries outlasts a short pass."""
+    gc.freeze()
+
+
 def _gradients(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Derivatives of the weighted log loss. Twice the hessian's diagonal bounds the whole of it."""
     probabilities = np.exp(log_softmax(margins))

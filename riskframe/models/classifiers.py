@@ -34,6 +34,10 @@ _COLUMNS = {
     "probabilityCol": PROBABILITY,
 }
 
+# Below these sizes, a task spends longer on handing in its sums than on its rows.
+_MIN_LOGISTIC_TASK_ROWS = 25_000
+_MIN_FOREST_TASK_ROWS = 10_000
+
 
 class NotTrainedError(RuntimeError):
     """A classifier was asked to predict before it had been trained."""
@@ -135,7 +139,8 @@ class Logistic(Classifier):
             regParam=self.penalty / data.n_fit,
             standardization=False,
         )
-        return FittedLogistic(estimator.fit(data.encoder.with_vector(data.fit_rows)))
+        rows = data.fit_rows_in_tasks_of(_MIN_LOGISTIC_TASK_ROWS)
+        return FittedLogistic(estimator.fit(FittedLogistic.with_vector(rows, data.encoder)))
 
 
 @dataclass(frozen=True)
@@ -156,7 +161,8 @@ class Forest(Classifier):
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return FittedForest(estimator.fit(FittedForest.with_vector(data.fit_rows, data.encoder)))
+        rows = data.fit_rows_in_tasks_of(_MIN_FOREST_TASK_ROWS)
+        return FittedForest(estimator.fit(FittedForest.with_vector(rows, data.encoder)))
 
 
 def logistic_terms(model: LogisticRegressionModel, encoder: Encoder) -> DataFrame:

@@ -1,10 +1,10 @@
 """The deployed model: a multinomial logistic regression kept as two plain tables.
 
-Scoring with it is ordinary SQL. The at most 32 intercept and number terms become constants. Category
-terms, whose number has no bound, are looked up, and a record meets only the terms that match it.
+Scoring with it is ordinary SQL. The intercept and the at most 31 number terms become constants.
+Category terms, whose number has no bound, are looked up, so a record meets only those that match.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import classes
-from riskframe.functions.sql import sql_double, with_formulas
+from riskframe.functions.sql import sql_double, sql_doubles, sql_texts, with_formulas
 from riskframe.models.scorer import Scorer
 from riskframe.operators.encoding import Scale
 from riskframe.operators.features import make_features
@@ -25,6 +25,8 @@ from riskframe.sources.tables import read_table
 INTERCEPT = "intercept"
 WEIGHTS = tuple(f"w_{name.lower()}" for name in CLASSES)
 
+_NUMBER_TERMS = (INTERCEPT, *NUMBER_FEATURES)
+
 
 @dataclass(frozen=True)
 class DeployedModel(Scorer):
@@ -73,24 +75,40 @@ class DeployedModel(Scorer):
                 F.col("bonus").alias(f"_bonus_{feature}"),
             )
             table = bonuses.attach(table, [feature])
+        terms = with_formulas(table, self._number_values() | {"_offsets": self._category_offsets()})
         scores = {f"_score_{code}": self._class_score(code) for code in range(len(CLASSES))}
-        weighed = with_formulas(table, scores).withColumn("_probabilities", classes.softmax(scores))
+        weighed = with_formulas(terms, scores).withColumn("_probabilities", classes.softmax(scores))
         return classes.with_prediction(weighed, "_probabilities", f"array({', '.join(scores)})")
 
-    def _present(self, features: tuple[str, ...]) -> list[str]:
-        return [feature for feature in features if feature in self.feature_terms]
+    def _present(self, features: Sequence[str]) -> dict[str, Row]:
+        return {name: self.feature_terms[name] for name in features if name in self.feature_terms}
+
+    def _number_values(self) -> dict[str, str]:
+        """SQL for the standardised value of the intercept and of each number term."""
+        return {
+            f"_x_{name}": Scale(*term.scale).standardised("1D" if name == INTERCEPT else name)
+            for name, term in self._present(_NUMBER_TERMS).items()
+        }
+
+    def _category_offsets(self) -> str:
+        """SQL for what all category terms together add to the score of each class."""
+        total = sql_doubles([0] * len(CLASSES))
+        for name, terms in self._present(CATEGORY_FEATURES).items():
+            unmatched = sql_doubles(terms.if_unmatched)
+            given = f"nvl({_added(unmatched, f'_bonus_{name}')}, {unmatched})"
+            total = _added(total, f"if({name} IS NULL, {sql_doubles(terms.if_null)}, {given})")
+        return total
 
     def _class_score(self, code: int) -> str:
-        parts = []
-        for feature in self._present((INTERCEPT, *NUMBER_FEATURES)):
-            term = self.feature_terms[feature]
-            value = Scale(*term.scale).standardised("1D" if feature == INTERCEPT else feature)
-            parts.append(f"{sql_double(term.weights[code])} * {value}")
-        for feature in self._present(CATEGORY_FEATURES):
-            terms = self.feature_terms[feature]
-            given = f"{sql_double(terms.if_unmatched[code])} + nvl(_bonus_{feature}[{code}], 0D)"
-            parts.append(f"if({feature} IS NULL, {sql_double(terms.if_null[code])}, {given})")
-        return " + ".join(parts) or "0D"
+        products = (
+            f"{sql_double(term.weights[code])} * _x_{name}"
+            for name, term in self._present(_NUMBER_TERMS).items()
+        )
+        return " + ".join([*products, f"_offsets[{code}]"])
+
+
+def _added(left: str, right: str) -> str:
+    return f"zip_with({left}, {right}, (a, b) -> a + b)"
 
 
 def _per_class(template: str) -> str:
@@ -109,5 +127,5 @@ def _usable_terms(terms: DataFrame) -> DataFrame:
         "if(spread = 0, 1D, spread) AS spread",
         *WEIGHTS,
     )
-    numbers = (INTERCEPT, *NUMBER_FEATURES)
-    return named.where(f"if(category IS NULL, feature IN {numbers}, feature IN {CATEGORY_FEATURES})")
+    known = f"if(category IS NULL, {sql_texts(_NUMBER_TERMS)}, {sql_texts(CATEGORY_FEATURES)})"
+    return named.where(f"array_contains({known}, feature)")

@@ -112,10 +112,19 @@ class TrainingSet:
     def encoder(self) -> Encoder:
         return self.preprocessor.encoder
 
+    @property
+    def n_partitions(self) -> int:
+        return self.rows.rdd.getNumPartitions()
+
     @property
     def fit_rows(self) -> DataFrame:
         return self.rows.where(F.col(WEIGHT).isNotNull())
 
+    def fit_rows_in_tasks_of(self, min_rows: int) -> DataFrame:
+        """The rows to learn from in fewer partitions, for a learner with a high cost per task."""
+        tasks = max(2, self.n_fit // min_rows)
+        return self.fit_rows.coalesce(tasks) if tasks < self.n_partitions else self.fit_rows
+
     @property
     def held_out_rows(self) -> DataFrame:
         return self.rows.where(F.col(WEIGHT).isNull())

@@ -15,7 +15,7 @@ from riskframe.schema import CLEAN_FIELDS, DERIVED_FEATURES, FEATURES
 
 _KNOWN_MIX = "CASE credit_mix WHEN 'Bad' THEN 0D WHEN 'Standard' THEN 1D WHEN 'Good' THEN 2D END"
 _MIX = f"nvl({_KNOWN_MIX}, {{usual_mix}})"
-_PAYS_ONLY_MINIMUM = "lower(payment_of_min_amount) = 'yes'"
+_PAYS_ONLY_MINIMUM = r"payment_of_min_amount RLIKE r'(?i)\Ayes\z'"
 
 # Each derived feature before its cap. Names in braces are learned stand-ins for missing values.
 # Adding one to a divisor keeps a ratio defined for customers without income or history.

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import quoted, sql_double, sql_texts
+from riskframe.functions.sql import quoted, sql_double, sql_doubles, sql_texts
 from riskframe.operators.lookup import Lookup
 from riskframe.session import max_group_rows
 
@@ -54,8 +54,8 @@ def column_quantiles(
 
 def estimated_quantiles(values: DataFrame, key: str, shares: Shares, *also: Column) -> DataFrame:
     """Quantiles from one pass, each off by at most a two-thousandth of its group's values."""
-    wanted = ", ".join(map(sql_double, shares.values()))
-    estimates = F.expr(f"percentile_approx({VALUE}, array({wanted}), {_SKETCH_ACCURACY}) AS found")
+    wanted = sql_doubles(shares.values())
+    estimates = F.expr(f"percentile_approx({VALUE}, {wanted}, {_SKETCH_ACCURACY}) AS found")
     named = (f"found[{index}] AS {name}" for index, name in enumerate(shares))
     groups = values.groupBy(key).agg(*_counts(), *also, estimates)
     return groups.selectExpr("* EXCEPT (found)", *named)

@@ -35,7 +35,7 @@ _SESSION_DEFAULTS = {
 
 # On a cluster these two are left to its operators, whose JVM options and socket paths differ.
 _LOCAL_DEFAULTS = {
-    # The JVM would only interpret the fused code of a whole cleaner, which exceeds 8,000 bytes.
+    # The JVM would only interpret the fused code of the encoder, which exceeds 8,000 bytes.
     "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
     # Halves the latency of a Python task, which boosting pays in each of its hundreds of passes.
     "spark.python.unix.domain.socket.enabled": "true",

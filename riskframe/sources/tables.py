@@ -8,8 +8,8 @@ from riskframe.session import max_bytes_per_batch
 from riskframe.sources import files, versions
 from riskframe.sources.keyed_table import KeyedTable
 
-# Below this many bytes per core, a table has too few row groups to give every core one.
-_BYTES_TO_FILL_A_CORE = 32 * 2**20
+# A row group is read by one task, and a file below this size may well hold only one.
+_BYTES_PER_ROW_GROUP = 32 * 2**20
 _BYTES_WORTH_A_TASK = 512 * 2**10
 
 
@@ -40,8 +40,7 @@ def keyed_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of raw text that is about to be parsed, with whatever columns it has."""
-    folder = _existing_folder(spark, data_dir, name)
-    return spread(spark.read.parquet(folder), files.size_in_bytes(spark, folder))
+    return read_for_parsing(spark, _existing_folder(spark, data_dir, name))
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +49,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_label(export).select(ROW_ID, LABEL)
 
 
-def spread(table: DataFrame, n_bytes: int) -> DataFrame:
-    """Deal a small table out over the cores. A large one is left as it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, n_bytes // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or n_bytes >= cores * _BYTES_TO_FILL_A_CORE:
+def read_for_parsing(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files, dealing their rows out if they are too few to keep the cores busy."""
+    table, n_bytes = spark.read.parquet(path), files.size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
+    if n_bytes >= tasks * _BYTES_PER_ROW_GROUP or 2 * len(table.inputFiles()) > tasks:
         return table
     return table.repartition(tasks)
 

@@ -67,9 +67,9 @@ def evaluate(spark, function, values, kind="string"):
     return column_of(table, function(table.given))
 
 
-def plan_of(table):
+def plan_of(table, mode="formatted"):
     with redirect_stdout(io.StringIO()) as plan:
-        table.explain("formatted")
+        table.explain(mode)
     return plan.getvalue()
 
 

@@ -6,8 +6,8 @@ import pytest
 
 from riskframe.operators.cleaning import clean
 from riskframe.plans import evaluation, intake, splits, tracking
-from riskframe.sources.tables import read_table, spread
-from tests.support import plan_of
+from riskframe.sources.tables import read_for_parsing, read_table
+from tests.support import plan_of, session_settings
 
 
 @pytest.fixture
@@ -30,6 +30,12 @@ def test_scoring_stays_in_the_jvm_without_a_shuffle(records, deployed):
     assert not re.search("Python|Arrow|ssn", plan_of(scored))
 
 
+def test_the_generated_code_of_scoring_is_short_enough_to_be_compiled(records, deployed):
+    with session_settings(records.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(deployed.score(records), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+
+
 def test_filters_reach_the_scan_without_copying_the_model(records, deployed):
     scored = deployed.score(records, keep=["row_id"])
     plan = plan_of(scored.where("row_id = 5 AND predicted_class = 'Poor' AND confidence > 0.9"))
@@ -37,8 +43,13 @@ def test_filters_reach_the_scan_without_copying_the_model(records, deployed):
     assert plan.count("regexp_extract_all") == plan_of(scored).count("regexp_extract_all")
 
 
-def test_only_a_table_with_too_few_row_groups_is_dealt_out(records):
-    assert [n_shuffles(spread(records, size)) for size in (10**4, 10**7, 10**12)] == [0, 1, 0]
+@pytest.mark.parametrize(
+    ("n_rows", "n_files", "expected"), [(100, 1, 0), (200_000, 1, 1), (200_000, 8, 0)]
+)
+def test_only_a_large_single_file_is_dealt_out(spark, tmp_path, n_rows, n_files, expected):
+    path = str(tmp_path / "hashes")
+    spark.range(0, n_rows, numPartitions=n_files).selectExpr("xxhash64(id)").write.parquet(path)
+    assert n_shuffles(read_for_parsing(spark, path)) == expected
 
 
 @pytest.mark.parametrize(
