@@ -10,6 +10,6 @@ the same passes, staggered: while one round gets its leaves, the next gets its l
 on up to a round that gets its roots. That takes one pass per round. Upper splits are thereby chosen
 from gradients a few rounds old, but leaf values come from current ones.
 
-``trees`` is the model, ``histograms`` runs in the tasks, ``growth`` turns their sums into splits
-and leaves, and ``classifier`` is the Spark job.
+``trees`` is the model, ``passes`` runs ``histograms`` in the tasks, ``growth`` turns their sums
+into splits and leaves, and ``classifier`` ties them together.
 """

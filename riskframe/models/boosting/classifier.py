@@ -7,29 +7,25 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.models.boosting.growth import Saplings, TreeSettings
-from riskframe.models.boosting.histograms import Block, Request, Tally, tally
+from riskframe.models.boosting.histograms import Block
+from riskframe.models.boosting.passes import Passes
 from riskframe.models.boosting.trees import N_CLASSES, Level, Trees, log_softmax, to_bins
 from riskframe.models.classifiers import PROBABILITY, Classifier, FittedClassifier
-from riskframe.models.preprocessing import LABEL_CODE, WEIGHT, TrainingSet
+from riskframe.models.training_set import LABEL_CODE, WEIGHT, TrainingSet
 from riskframe.operators.encoding import Encoder
-from riskframe.operators.quantiles import column_quantiles, estimated_quantiles
 from riskframe.operators.splitting import shuffle_key
 from riskframe.session import ship_package
 from riskframe.sources import files
 
-_PASSES_PER_REFRESH = 4
-_REFRESHES_PER_CHECKPOINT = 10
-_TALLIES_PER_REDUCER = 16
 _TREES_FILE = "trees.npz"
 
 
@@ -57,7 +53,7 @@ class BoostedTrees(FittedClassifier):
             offsets = np.arange(len(inputs) + 1, dtype=np.int32) * N_CLASSES
             return pa.ListArray.from_arrays(offsets, np.exp(log_softmax(margins)).T.ravel())
 
-        return encoded.withColumn(PROBABILITY, class_probabilities(_inputs(encoder)))
+        return encoded.withColumn(PROBABILITY, class_probabilities(encoder.tree_inputs))
 
     def save(self, spark: SparkSession, path: str) -> None:
         content = io.BytesIO()
@@ -86,104 +82,60 @@ class Boosted(TreeSettings, Classifier):
 
     def fit(self, data: TrainingSet) -> BoostedTrees:
         ship_package(data.rows.sparkSession)
-        cuts = _learn_cuts(data, self.max_bins)
+        cuts = _bin_cuts(data.input_quantiles(self.max_bins))
         rows = data.rows if self.patience else data.fit_rows
-        rounds, stride = range(self.n_estimators), self.rounds_per_pass(len(cuts))
-        waiting = deque(rounds[start : start + stride] for start in rounds[::stride])
-        growing: deque[Saplings] = deque()
-        with closing(_Passes(_blocks(rows, data.encoder, cuts, self.seed))) as passes:
-            while (waiting or growing or self.patience) and not self._last_round(passes.losses):
-                if waiting:
-                    growing.append(Saplings(waiting.popleft(), self, len(cuts)))
-                answers = passes.run([saplings.request() for saplings in growing])
-                for saplings, sums in zip(growing, answers):
-                    saplings.grow(sums)
-                if growing and growing[0].trees:
-                    passes.finished.append(growing.popleft().trees)
+        with closing(Passes(_blocks(rows, data.encoder, cuts, self.seed))) as passes:
+            self._boost(passes, n_features=len(cuts))
         trees = Trees.join(passes.finished)
-        if not passes.n_valid:
+        if not passes.losses:
             return BoostedTrees(cuts, trees)
-        losses = passes.losses[: self._last_round(passes.losses)]
+        losses = passes.losses[: self._stopping_round(passes.losses)]
         best_round = int(np.argmin(losses)) + 1
         return BoostedTrees(cuts, trees.first_rounds(best_round), losses, passes.n_valid)
 
-    def _last_round(self, losses: Sequence[float]) -> int | None:
-        """The round, from 1, at which boosting ends, if these validation losses reach it."""
+    def _boost(self, passes: Passes, n_features: int) -> None:
+        """In each pass, plant the next rounds, grow all by a level, and finish the oldest."""
+        rounds, stride = range(self.n_estimators), self.rounds_per_pass(n_features)
+        waiting = deque(rounds[start : start + stride] for start in rounds[::stride])
+        growing: deque[Saplings] = deque()
+        while waiting or growing:
+            if self._stopping_round(passes.losses):
+                return
+            if waiting:
+                growing.append(Saplings(waiting.popleft(), self, n_features))
+            answers = passes.run([saplings.request() for saplings in growing])
+            for saplings, sums in zip(growing, answers):
+                saplings.grow(sums)
+            if growing[0].trees:
+                passes.finished.append(growing.popleft().trees)
+        if self.patience:
+            # The loss of the last rounds is known only after one more pass.
+            passes.run([])
+
+    def _stopping_round(self, losses: Sequence[float]) -> int | None:
+        """The round, from 1, at which patience runs out, if these validation losses reach it."""
         lowest, best_round = math.inf, 0
         for round_no, loss in enumerate(losses, start=1):
-            if loss < lowest or math.isnan(loss):
+            if loss < lowest:
                 lowest, best_round = loss, round_no
-            if round_no - best_round == self.patience or round_no == self.n_estimators:
+            elif round_no - best_round == self.patience:
                 return round_no
         return None
 
 
-class _Passes:
-    """Runs passes over the cached rows, and keeps their margins nearly up to date.
-
-    The newest trees are applied on the fly. Every few passes they are folded into a new cached
-    copy, and every few copies are checkpointed, so that a lost executor costs only a short replay.
-    The rows are an RDD of arrays because each partition is revisited hundreds of times as a whole.
-    """
-
-    def __init__(self, blocks: RDD) -> None:
-        self.finished: list[Trees] = []
-        self.losses: list[float] = []
-        self.n_valid = 0
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _TALLIES_PER_REDUCER)))
-        self._n_folded = 0
-
-    def run(self, requests: Sequence[Request]) -> Sequence[np.ndarray]:
-        """Answer requests from all rows, and record the loss of every finished round."""
-        earlier_copy = self._blocks
-        if len(self.finished) - self._n_folded > _PASSES_PER_REFRESH:
-            self._refresh()
-        recent = Trees.join(self.finished[self._n_folded :])
-        tallies = self._blocks.mapPartitions(partial(tally, recent, requests))
-        try:
-            total = tallies.treeReduce(Tally.merge, self._depth)
-        finally:
-            if earlier_copy is not self._blocks:
-                earlier_copy.unpersist()
-        n_rounds_folded = sum(trees.n_rounds for trees in self.finished[: self._n_folded])
-        self.losses[n_rounds_folded:] = (total.losses / (total.n_valid or math.nan)).tolist()
-        self.n_valid = total.n_valid
-        return total.sums
-
-    def close(self) -> None:
-        self._blocks.unpersist()
-
-    def _refresh(self) -> None:
-        trees = Trees.join(self.finished[self._n_folded : self._n_folded + _PASSES_PER_REFRESH])
-        advanced = self._blocks.map(partial(Block.advanced, trees=trees))
-        self._blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_folded += _PASSES_PER_REFRESH
-        if self._n_folded % (_PASSES_PER_REFRESH * _REFRESHES_PER_CHECKPOINT) == 0:
-            self._blocks.checkpoint()
-
-
-def _inputs(encoder: Encoder) -> Column:
-    return F.expr(f"array({', '.join(encoder.tree_inputs)})")
+def _bin_cuts(quantiles: np.ndarray) -> np.ndarray:
+    """Cut each input at its quantiles. A value that fills more than a bin gets one to itself."""
+    is_repeated = np.diff(quantiles, append=np.inf) == 0
+    return np.where(is_repeated, np.nextafter(quantiles, -np.inf), quantiles)
 
 
 def _binned(inputs: pa.Array, cuts: np.ndarray) -> np.ndarray:
     return to_bins(cuts, inputs.flatten().to_numpy().reshape(len(inputs), len(cuts)))
 
 
-def _learn_cuts(data: TrainingSet, n_bins: int) -> np.ndarray:
-    """Cut each input at its quantiles. A value that fills more than a bin gets one to itself."""
-    names = data.encoder.columns
-    inputs = data.fit_rows.selectExpr(*data.encoder.tree_inputs).toDF(*names)
-    shares = {f"cut_{step}": step / n_bins for step in range(1, n_bins)}
-    quantiles = column_quantiles(inputs, names, shares, estimated_quantiles)
-    by_name = {name: values for name, *values in quantiles.select("feature_name", *shares).collect()}
-    cuts = np.array([by_name[name] for name in names])
-    is_repeated = np.diff(cuts, append=np.inf) == 0
-    return np.where(is_repeated, np.nextafter(cuts, -np.inf), cuts)
-
-
 def _blocks(rows: DataFrame, encoder: Encoder, cuts: np.ndarray, seed: int) -> RDD:
+    """Bin the rows once, each Arrow batch into one block."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for inputs, *others in (batch.columns for batch in batches):
             labels, weights, keys = (column.to_numpy() for column in others)
@@ -191,7 +143,7 @@ def _blocks(rows: DataFrame, encoder: Encoder, cuts: np.ndarray, seed: int) -> R
             block = Block(_binned(inputs, cuts), labels, weights, keys.view(np.uint64), margins)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    weight = F.coalesce(WEIGHT, F.lit(0.0))
-    columns = rows.select(_inputs(encoder), LABEL_CODE, weight, shuffle_key("subsample", seed))
+    weight, key = F.coalesce(WEIGHT, F.lit(0.0)), shuffle_key("subsample", seed)
+    columns = rows.select(encoder.tree_inputs, LABEL_CODE, weight, key)
     packed = columns.toDF("inputs", "label", "weight", "key").mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))

@@ -14,13 +14,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.catalog import SCHEMAS
 from riskframe.functions import classes
 from riskframe.functions.sql import quoted
 from riskframe.models.deployed import INTERCEPT, WEIGHTS
-from riskframe.models.preprocessing import LABEL_CODE, WEIGHT, TrainingSet
+from riskframe.models.training_set import LABEL_CODE, WEIGHT, TrainingSet
 from riskframe.operators.encoding import VECTOR, Encoder, Scale
 from riskframe.schema import PREDICTION
 from riskframe.sources.local import local_table
@@ -114,8 +113,7 @@ class FittedForest(SparkMlClassifier):
 
     @staticmethod
     def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
-        inputs = F.expr(f"array({', '.join(encoder.tree_inputs)})")
-        return encoded.withColumn(VECTOR, array_to_vector(inputs))
+        return encoded.withColumn(VECTOR, array_to_vector(encoder.tree_inputs))
 
 
 @dataclass(frozen=True)

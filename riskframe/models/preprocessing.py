@@ -1,39 +1,47 @@
-"""All learned preprocessing as one Spark ML stage, and the training sets that it yields."""
+"""Preprocessing as Spark ML stages, which can be fitted, saved and loaded inside any ``Pipeline``.
+
+``Pipeline(stages=[Cleaner(), Preprocessor()])`` leads from raw records to a ``features`` vector.
+"""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from riskframe.functions.classes import class_code
-from riskframe.operators.encoding import Encoder, Scale, Vocabulary, number_scales
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame
+
+from riskframe.functions.sql import quoted
+from riskframe.operators.cleaning import align_inputs, clean
+from riskframe.operators.encoding import Block, Encoder, Scale, Vocabulary, number_scales
 from riskframe.operators.features import make_features
 from riskframe.operators.learning import StatisticsLearner
-from riskframe.operators.splitting import ClassSizes, balanced_weight
+from riskframe.operators.lookup import Lookup
 from riskframe.operators.statistics import Statistics
-from riskframe.schema import CATEGORY_FEATURES, CLASSES, LABEL, NUMBER_FEATURES, ROW_ID
-from riskframe.session import checkpoint, side_by_side
+from riskframe.schema import CATEGORY_FEATURES, INPUT_FIELDS, NUMBER_FEATURES
+from riskframe.session import side_by_side
+from riskframe.sources import files
 
-LABEL_CODE, WEIGHT = "label_code", "sample_weight"
+_STATISTICS, _CATEGORIES = "statistics.parquet", "categories.parquet"
 
-# Training makes hundreds of passes, so a task must be worth starting, yet fit in memory.
-_MIN_ROWS_PER_TASK = 4_000
-_MAX_ROWS_PER_TASK = 1_000_000
 
+class Cleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns raw records into clean ones. Absent input columns count as null."""
 
-def lay_out_for_training(records: DataFrame, n_rows: int) -> DataFrame:
-    """Deal records evenly by their row numbers alone, which makes seeded sampling repeatable."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    tasks = max(2, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return records.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        others = [quoted(name) for name in dataset.columns if name.lower() not in INPUT_FIELDS]
+        return clean(align_inputs(dataset, others))
 
 
-class PreprocessorModel(Model):
+class PreprocessorModel(Model, MLReadable, MLWritable):
     """Turns clean records into encoded columns and a ``features`` vector."""
 
     def __init__(self, statistics: Statistics, encoder: Encoder) -> None:
@@ -41,9 +49,16 @@ class PreprocessorModel(Model):
         self.statistics = statistics
         self.encoder = encoder
 
-    def encode(self, clean: DataFrame) -> DataFrame:
-        """The standardised numbers and category slots, without the vector."""
-        return self.encoder.encode(make_features(clean, self.statistics))
+    def encode(self, records: DataFrame) -> DataFrame:
+        """The standardised numbers and category slots of clean records, without the vector."""
+        return self.encoder.encode(make_features(records, self.statistics))
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encoder.with_vector(self.encode(dataset))
@@ -73,58 +88,40 @@ class Preprocessor(Estimator):
         return PreprocessorModel(statistics, Encoder(scales, vocabulary))
 
     def _learn_numbers(
-        self, clean: DataFrame, learner: StatisticsLearner
+        self, records: DataFrame, learner: StatisticsLearner
     ) -> tuple[Statistics, dict[str, Scale]]:
         statistics = learner.learn()
-        features = make_features(clean, statistics)
+        features = make_features(records, statistics)
         rows = number_scales(features, learner.quantiles, self.numbers).collect()
         scales = {row.feature_name: Scale(row.fill_value, row.centre, row.spread) for row in rows}
         return statistics, {name: scales[name] for name in self.numbers}
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Encoded labelled records that several classifiers can share. Held-out rows have no weight."""
-
-    preprocessor: PreprocessorModel
-    rows: DataFrame
-    n_fit: int
-
-    @classmethod
-    def encode(
-        cls, preprocessor: PreprocessorModel, clean: DataFrame, is_fit: Column, sizes: ClassSizes
-    ) -> "TrainingSet":
-        """Encode records, weighting those to learn from by their class sizes."""
-        n_fit = sum(sizes.values())
-        if n_fit == 0:
-            raise ValueError("There are no labelled records to learn from.")
-        nominal = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
-        rows = preprocessor.encode(clean).select(
-            ROW_ID,
-            LABEL,
-            class_code().alias(LABEL_CODE, metadata=nominal),
-            F.when(is_fit, balanced_weight(sizes)).alias(WEIGHT),
-            *preprocessor.encoder.columns,
-        )
-        return cls(preprocessor, checkpoint(rows), n_fit)
-
-    @property
-    def encoder(self) -> Encoder:
-        return self.preprocessor.encoder
-
-    @property
-    def n_partitions(self) -> int:
-        return self.rows.rdd.getNumPartitions()
-
-    @property
-    def fit_rows(self) -> DataFrame:
-        return self.rows.where(F.col(WEIGHT).isNotNull())
-
-    def fit_rows_in_tasks_of(self, min_rows: int) -> DataFrame:
-        """The rows to learn from in fewer partitions, for a learner with a high cost per task."""
-        tasks = max(2, self.n_fit // min_rows)
-        return self.fit_rows.coalesce(tasks) if tasks < self.n_partitions else self.fit_rows
-
-    @property
-    def held_out_rows(self) -> DataFrame:
-        return self.rows.where(F.col(WEIGHT).isNull())
+class _Writer(MLWriter):
+    def __init__(self, model: PreprocessorModel) -> None:
+        super().__init__()
+        self._model = model
+
+    def saveImpl(self, path: str) -> None:
+        spark, encoder = self.sparkSession, self._model.encoder
+        blocks = encoder.vocabulary.blocks
+        encoding = {
+            "scales": {name: scale._asdict() for name, scale in encoder.scales.items()},
+            "blocks": {name: block._asdict() for name, block in blocks.items()},
+        }
+        DefaultParamsWriter.saveMetadata(self._model, path, spark, encoding)
+        self._model.statistics.to_table(spark).write.parquet(f"{path}/{_STATISTICS}")
+        encoder.vocabulary.slots.table.write.parquet(f"{path}/{_CATEGORIES}")
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> PreprocessorModel:
+        spark = self.sparkSession
+        for piece in ("metadata", _STATISTICS, _CATEGORIES):
+            files.require(spark, f"{path}/{piece}", f"the saved preprocessing's {piece}")
+        encoding = DefaultParamsReader.loadMetadata(path, spark)
+        scales = {name: Scale(**scale) for name, scale in encoding["scales"].items()}
+        blocks = {name: Block(**block) for name, block in encoding["blocks"].items()}
+        slots = Lookup.pin(spark.read.parquet(f"{path}/{_CATEGORIES}"))
+        statistics = Statistics.from_table(spark.read.parquet(f"{path}/{_STATISTICS}"))
+        return PreprocessorModel(statistics, Encoder(scales, Vocabulary(slots, blocks)))

@@ -14,7 +14,7 @@ import numpy as np
 
 from riskframe.models.boosting.classifier import Boosted
 from riskframe.models.evaluation import CrossValidation, cross_validate
-from riskframe.models.preprocessing import TrainingSet
+from riskframe.models.training_set import TrainingSet
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +94,7 @@ def parameters_at(position: np.ndarray) -> dict[str, float]:
 
 
 def propose(positions: np.ndarray, scores: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Draw candidates near the best trials, and take the one most like them and least like others."""
+    """Draw points near the best trials, and take the one most like them and least like others."""
     ranked = positions[np.argsort(-scores, kind="stable")]
     good, poor = np.split(ranked, [math.ceil(_GOOD_SHARE * len(ranked))])
     around = good[random.integers(len(good), size=_CANDIDATES_PER_PROPOSAL)]

@@ -10,18 +10,10 @@ from riskframe.models.classifiers import FittedClassifier, FittedForest, FittedL
 from riskframe.models.deployed import DeployedModel
 from riskframe.models.preprocessing import PreprocessorModel
 from riskframe.models.scorer import Scorer
-from riskframe.operators.encoding import Block, Encoder, Scale, Vocabulary
-from riskframe.operators.lookup import Lookup
-from riskframe.operators.statistics import Statistics
 from riskframe.schema import CLASSES
 from riskframe.sources import files, versions
 
-_METADATA, _STATISTICS, _CATEGORIES, _CLASSIFIER = _PIECES = (
-    "metadata.json",
-    "statistics.parquet",
-    "categories.parquet",
-    "classifier",
-)
+_PIECES = _METADATA, _PREPROCESSOR, _CLASSIFIER = "metadata.json", "preprocessor", "classifier"
 _CLASSIFIER_TYPES = {kind.__name__: kind for kind in (FittedLogistic, FittedForest, BoostedTrees)}
 
 
@@ -51,16 +43,14 @@ class TrainedModel(Scorer):
         """Make this the current model at a path, and return the folder that will always hold it."""
         folder = versions.next_folder(spark, path)
         encoder = self.preprocessor.encoder
-        self.preprocessor.statistics.to_table(spark).write.parquet(f"{folder}/{_STATISTICS}")
-        encoder.vocabulary.slots.table.write.parquet(f"{folder}/{_CATEGORIES}")
+        self.preprocessor.write().session(spark).save(f"{folder}/{_PREPROCESSOR}")
         self.classifier.save(spark, f"{folder}/{_CLASSIFIER}")
-        blocks = encoder.vocabulary.blocks
         metadata = {
             **self.info,
             "classifier_type": type(self.classifier).__name__,
             "results": self.results,
-            "number_features": {name: scale._asdict() for name, scale in encoder.scales.items()},
-            "category_features": {name: block._asdict() for name, block in blocks.items()},
+            "number_features": list(encoder.scales),
+            "category_features": list(encoder.vocabulary.blocks),
             "input_examples": self.input_examples,
         }
         files.write_json(spark, f"{folder}/{_METADATA}", metadata)
@@ -76,13 +66,9 @@ class TrainedModel(Scorer):
         metadata = files.read_json(spark, f"{folder}/{_METADATA}")
         if metadata["classes"] != list(CLASSES):
             raise ValueError(f"The model at '{folder}' has other classes: {metadata['classes']}.")
-        scales = {name: Scale(**scale) for name, scale in metadata["number_features"].items()}
-        blocks = {name: Block(**block) for name, block in metadata["category_features"].items()}
-        slots = Lookup.pin(spark.read.parquet(f"{folder}/{_CATEGORIES}"))
-        statistics = Statistics.from_table(spark.read.parquet(f"{folder}/{_STATISTICS}"))
         return cls(
             metadata["name"],
-            PreprocessorModel(statistics, Encoder(scales, Vocabulary(slots, blocks))),
+            PreprocessorModel.read().session(spark).load(f"{folder}/{_PREPROCESSOR}"),
             _CLASSIFIER_TYPES[metadata["classifier_type"]].load(spark, f"{folder}/{_CLASSIFIER}"),
             metadata["results"],
             tuple(metadata["input_examples"]),

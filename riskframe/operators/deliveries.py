@@ -1,0 +1,23 @@
+"""Rows that are delivered more than once."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def once_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of the copies that share their keys, however late the others arrive.
+
+    In a table, Spark removes copies before the shuffle. In a stream it would send all copies of a
+    row to one task, so they are first thinned out within each Arrow batch.
+    """
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates(keys)

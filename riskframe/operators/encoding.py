@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import or_default
@@ -152,13 +152,14 @@ class Encoder:
         return [*self.scales, *self.slot_columns]
 
     @property
-    def tree_inputs(self) -> list[str]:
-        """SQL for the encoded columns as doubles, with -1 for the slot of an unseen category.
+    def tree_inputs(self) -> Column:
+        """The encoded columns as one array, with -1 for the slot of an unseen category.
 
         Trees keep a dense copy of every row, so they split on a category's slot instead of on a
         one-hot block whose width grows with the data.
         """
-        return [*self.scales, *(f"double(nvl({name}, -1))" for name in self.slot_columns)]
+        slots = (f"double(nvl({name}, -1))" for name in self.slot_columns)
+        return F.expr(f"array({', '.join([*self.scales, *slots])})")
 
     @property
     def vector_size(self) -> int:

@@ -45,7 +45,7 @@ def inputs_of(names: Sequence[str]) -> list[str]:
 
 
 def known_mix_ordinal() -> Column:
-    """The rank of a record's credit mix, from 0 for the worst; null if it is missing or unlisted."""
+    """The rank of a record's credit mix, from 0 for the worst; null if missing or unlisted."""
     return F.expr(_KNOWN_MIX)
 
 

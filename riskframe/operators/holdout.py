@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import classes
 from riskframe.functions.numbers import finite, reported
+from riskframe.operators.deliveries import once_each
 from riskframe.operators.metrics import confusion_counts, reported_metrics
 from riskframe.operators.splitting import labelled
 from riskframe.schema import CLASSES, PREDICTION, PROBABILITIES, ROW_ID
@@ -24,7 +25,7 @@ def _probabilities() -> list[Column]:
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The scores with three finite probabilities, each once however often it was delivered."""
     is_complete = reduce(and_, (finite(value).isNotNull() for value in _probabilities()))
-    return scores.where(is_complete).dropDuplicates(list(_KEYS))
+    return once_each(scores.where(is_complete), _KEYS)
 
 
 def decode_scores(scores: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.riskframe.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.riskframe.maxBroadcastBytes"
 MAX_BYTES_PER_BATCH = "spark.riskframe.maxBytesPerBatch"
+STREAM_INTERVAL = "spark.riskframe.streamInterval"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -71,6 +72,11 @@ def max_bytes_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BYTES_PER_BATCH, str(default)))
 
 
+def stream_interval(spark: SparkSession) -> str | None:
+    """How often a stream looks for more input. Without an interval it stops when it has none."""
+    return spark.conf.get(STREAM_INTERVAL, None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -13,7 +13,7 @@ from riskframe.functions.text import MISSING_TOKENS, null_if_among
 from riskframe.schema import LABEL, RECORD_TYPES, ROW_ID, require_label
 from riskframe.session import output_folder
 from riskframe.sources import files, versions
-from riskframe.sources.tables import read_for_parsing, write_table
+from riskframe.sources.tables import spread_for_parsing, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,8 @@ def read_records(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     if not is_parquet(path):
         return read_csv(spark, path, multi_line)
     files.require(spark, path, "the records")
-    return read_for_parsing(spark, versions.current_folder(spark, path))
+    folder = versions.current_folder(spark, path)
+    return spread_for_parsing(spark.read.parquet(folder), folder)
 
 
 def write_records(table: DataFrame, path: str) -> str:

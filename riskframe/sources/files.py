@@ -1,6 +1,7 @@
 """Small file operations on whatever file system a path names, through Spark's Hadoop client."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _children(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
+    escaped = "".join(f"\\{char}" if char in "*?[]{}" else char for char in folder)
+    file_system, location = _locate(spark, f"{escaped}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -25,9 +32,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern; none if the folder does not exist."""
-    escaped = "".join(f"\\{char}" if char in "*?[]{}" else char for char in folder)
-    file_system, location = _locate(spark, f"{escaped}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().getName() for status in _children(spark, folder, pattern)]
+
+
+def count_parts(spark: SparkSession, path: str) -> int:
+    """The number of entries in a folder that are no markers or checksums; 1 for a single file."""
+    return max(1, len(_children(spark, path, "[^_.]*")))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.catalog import KEYS, SCHEMAS
 from riskframe.schema import LABEL, ROW_ID, require_label
-from riskframe.session import max_bytes_per_batch
+from riskframe.session import max_bytes_per_batch, stream_interval
 from riskframe.sources import files, versions
 from riskframe.sources.keyed_table import KeyedTable
 
 # A row group is read by one task, and a file below this size may well hold only one.
-_BYTES_PER_ROW_GROUP = 32 * 2**20
+_BYTES_PER_ROW_GROUP = 128 * 2**20
 _BYTES_WORTH_A_TASK = 512 * 2**10
 
 
@@ -40,7 +40,8 @@ def keyed_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of raw text that is about to be parsed, with whatever columns it has."""
-    return read_for_parsing(spark, _existing_folder(spark, data_dir, name))
+    folder = _existing_folder(spark, data_dir, name)
+    return spread_for_parsing(spark.read.parquet(folder), folder)
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +50,13 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_label(export).select(ROW_ID, LABEL)
 
 
-def read_for_parsing(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet files, dealing their rows out if they are too few to keep the cores busy."""
-    table, n_bytes = spark.read.parquet(path), files.size_in_bytes(spark, path)
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out rows read from a path if its files are too few to keep the cores busy."""
+    spark = rows.sparkSession
+    n_bytes = files.size_in_bytes(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
-    if n_bytes >= tasks * _BYTES_PER_ROW_GROUP or 2 * len(table.inputFiles()) > tasks:
-        return table
-    return table.repartition(tasks)
+    n_row_groups = max(files.count_parts(spark, path), n_bytes // _BYTES_PER_ROW_GROUP)
+    return rows.repartition(tasks) if 2 * n_row_groups <= tasks else rows
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,6 +68,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
+def read_raw_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a stream of raw text that is about to be parsed."""
+    stream = read_stream(spark, data_dir, name)
+    if stream_interval(spark):
+        return stream
+    return spread_for_parsing(stream, _existing_folder(spark, data_dir, name))
+
+
 def write_table(table: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Replace a named table as a whole, and return it as it was written."""
     return versions.publish(table, table_path(out_dir, name))

@@ -100,7 +100,7 @@ def write_scored_uploads(
 ) -> str:
     """Write each upload back as CSV in line order, with class and confidence added.
 
-    Returns the folder, which holds one file under each ``upload_id=…/part=…``.
+    Returns the folder, which holds one file under each ``upload_id=ID/part=N``.
     """
     added = F.array(*(F.col(name).cast("string") for name in _ADDED_COLUMNS))
     body = scored.select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.scorer import Scorer
 from riskframe.operators import forms
+from riskframe.operators.deliveries import once_each
 from riskframe.sources.json_records import parse_messages
 
 
@@ -16,7 +17,7 @@ def score_forms(events: DataFrame, model: Scorer) -> DataFrame:
 
 def score_messages(messages: DataFrame, model: Scorer) -> DataFrame:
     """One row per message: its prediction, or its payload if it is rejected."""
-    records = parse_messages(messages.dropDuplicates(["message_id"]))
+    records = parse_messages(once_each(messages, ["message_id"]))
     return model.score_accepted(records, ["message_id", "sent_at", "status", "payload"], "payload")
 
 

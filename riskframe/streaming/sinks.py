@@ -9,12 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskframe.session import stream_interval
 from riskframe.sources.tables import keyed_table, table_path
 
-STREAM_INTERVAL = "spark.riskframe.streamInterval"
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows count however late they come, so no watermark can expire state: it belongs on disk.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def append_to_log(
@@ -45,16 +50,16 @@ def for_each_batch(
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, name: str) -> None:
-    interval = spark.conf.get(STREAM_INTERVAL, None)
+    interval = stream_interval(spark)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{out_dir}/progress/{name}")
-    # Rows count however late they come, so no watermark can expire state: it belongs on disk.
-    keeps_own_store = spark.conf.get(_STATE_STORE, None) is not None
-    if not keeps_own_store:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    # A query copies the session's settings when it starts, so they need not stay changed.
+    unset = [setting for setting in _STATE_DEFAULTS if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, _STATE_DEFAULTS[setting])
     try:
         query = writer.start()
     finally:
-        if not keeps_own_store:
-            spark.conf.unset(_STATE_STORE)
+        for setting in unset:
+            spark.conf.unset(setting)
     query.awaitTermination()

@@ -30,11 +30,11 @@ _INPUTS = [
         for text in ("", "-1", "0", "100", "1e999", "8d", "\xa0_2_0_\n", "35", "nan", "1e12")
     ),
     *(dict.fromkeys(PLAIN_NUMBERS, number) for number in (nan, inf, -inf, -1.0, 0.0)),
-    *(dict.fromkeys(CATEGORY_FIELDS, text) for text in (" NM ", "yES", "a=b", "It's", "　")),
-    {"occupation": "Café", "monthly_balance": "5"},
-    {"occupation": "Café", "annual_income": "1"},
+    *(dict.fromkeys(CATEGORY_FIELDS, text) for text in (" NM ", "yES", "a=b", "It's", "\u3000")),
+    {"occupation": "Caf\u00e9", "monthly_balance": "5"},
+    {"occupation": "Cafe\u0301", "annual_income": "1"},
     {"occupation": "\U0001f600", "monthly_balance": "-7"},
-    {"occupation": "￮"},
+    {"occupation": "\uffee"},
     {"type_of_loan": ",", "credit_history_age": "about 2.5\tYEARS and 14 months or so"},
     {"type_of_loan": "Auto Loan, " * 2000 + "PAYDAY LOANS", "credit_history_age": "7 Years"},
 ]
@@ -141,7 +141,7 @@ ODD_ROWS = {
         "upload_id line_no line_text",
         (ID, 9, '"3,5",,"say ""hi"" \\",NA,Good'),
         (ID, 0, ""),
-        (ID, 2, '﻿"Age",,Occupation,Age,Credit_Score'),
+        (ID, 2, '\ufeff"Age",,Occupation,Age,Credit_Score'),
         (ID, 3, "41"),
         (ID, 4, "1,2,3,4,Poor,6"),
         (ID, 5, '1,"cut'),

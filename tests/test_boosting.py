@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from riskframe.models.boosting.classifier import Boosted, BoostedTrees
 from riskframe.models.boosting.growth import Saplings
 from riskframe.models.boosting.trees import NO_SPLIT, to_bins
-from riskframe.models.preprocessing import Preprocessor, TrainingSet, lay_out_for_training
+from riskframe.models.preprocessing import Preprocessor
+from riskframe.models.training_set import TrainingSet, lay_out_for_training
 from riskframe.operators.cleaning import clean
 from riskframe.operators.splitting import class_sizes
 from riskframe.schema import CLASSES
@@ -78,7 +79,11 @@ class PlainBoosting:
 
 @pytest.mark.parametrize(
     "penalties",
-    [{}, {"reg_alpha": 2, "reg_lambda": 5, "gamma": 1, "min_child_weight": 9}, {"max_delta_step": 1}],
+    [
+        {},
+        {"reg_alpha": 2, "reg_lambda": 5, "gamma": 1, "min_child_weight": 9},
+        {"max_delta_step": 1},
+    ],
 )
 def test_one_round_equals_an_exhaustive_search(data, penalties):
     settings = Boosted(n_estimators=1, max_depth=3, **penalties)

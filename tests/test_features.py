@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 
-from riskframe.models.preprocessing import Preprocessor
+from riskframe.models.preprocessing import Cleaner, Preprocessor
 from riskframe.operators.cleaning import clean
 from riskframe.operators.features import make_features
 from riskframe.operators.statistics import Statistics
 from riskframe.plans import features_sql, splits, statistics, statistics_sql
 from riskframe.schema import FEATURES
+from riskframe.sources.local import local_table
 from riskframe.sources.tables import read_table
 from tests.support import assert_same_rows, deliver, rows_of, run_sql, stored_rows, table_of
 
@@ -85,13 +87,15 @@ def test_without_statistics_nothing_is_capped_or_stands_in(spark):
     assert row.debt_to_income_ratio is row.credit_hunger_score is row.creditmix_x_interest is None
 
 
-def test_the_vector_holds_the_numbers_and_then_the_one_hot_blocks(spark):
+def test_a_saved_pipeline_gives_the_numbers_and_then_the_one_hot_blocks(spark, tmp_path):
     def records(*pairs):
-        rows = [{"age": age, "occupation": occupation} for age, occupation in pairs]
-        return clean(table_of(spark, "credit_records", rows))
+        rows = [{"Age": age, "Occupation": occupation} for age, occupation in pairs]
+        return local_table(spark, rows, "Age string, Occupation string")
 
     preprocessor = Preprocessor(["age", "interest_rate"], ["occupation", "payment_behaviour"])
-    model = preprocessor.fit(records(("20", "b"), ("20", "b"), ("40", "a"), ("40", None)))
+    training = records(("20", "b"), ("20", " b"), ("40", "a"), ("4_0", None))
+    Pipeline(stages=[Cleaner(), preprocessor]).fit(training).save(str(tmp_path / "pipeline"))
+    model = PipelineModel.load(str(tmp_path / "pipeline"))
     encoded = model.transform(records(("50", "a"), (None, None), ("20", "unseen")))
     vectors = [row.features.toArray().tolist() for row in encoded.collect()]
     assert vectors == [[2, 0, 1, 0], [0, 0, 0, 1], [-1, 0, 0, 0]]

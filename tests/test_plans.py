@@ -6,7 +6,7 @@ import pytest
 
 from riskframe.operators.cleaning import clean
 from riskframe.plans import evaluation, intake, splits, tracking
-from riskframe.sources.tables import read_for_parsing, read_table
+from riskframe.sources.tables import read_table, spread_for_parsing
 from tests.support import plan_of, session_settings
 
 
@@ -49,7 +49,7 @@ def test_filters_reach_the_scan_without_copying_the_model(records, deployed):
 def test_only_a_large_single_file_is_dealt_out(spark, tmp_path, n_rows, n_files, expected):
     path = str(tmp_path / "hashes")
     spark.range(0, n_rows, numPartitions=n_files).selectExpr("xxhash64(id)").write.parquet(path)
-    assert n_shuffles(read_for_parsing(spark, path)) == expected
+    assert n_shuffles(spread_for_parsing(spark.read.parquet(path), path)) == expected
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,7 @@ def test_a_csv_export_returns_its_values_unchanged(spark, tmp_path):
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_an_export_is_read_by_its_headers(spark, tmp_path, multi_line):
     export = tmp_path / "export.csv"
-    export.write_text("﻿,Name,Num_Credit_Card,Age,Credit_Score,Band\n7,A. B.,inf,3_,x,Good\n")
+    export.write_text("\ufeff,Name,Num_Credit_Card,Age,Credit_Score,Band\n7,A. B.,inf,3_,x,Good\n")
     row = read_export(spark, str(export), "Band", multi_line).first()
     assert (row.row_id, row.customer_name, row.age, row.credit_score) == (7, "A. B.", "3_", "Good")
     assert row.num_credit_card is row.occupation is None
@@ -74,7 +74,7 @@ def csv_line(cells):
     return line.getvalue()
 
 
-_CELLS = st.lists(st.text('a,"\\ é', max_size=5), min_size=1, max_size=5)
+_CELLS = st.lists(st.text('a,"\\ \u00e9', max_size=5), min_size=1, max_size=5)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)

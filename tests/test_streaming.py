@@ -4,9 +4,11 @@ import random
 
 import pytest
 
+from riskframe.operators.deliveries import once_each
 from riskframe.plans import evaluation_sql, streams, streams_sql
 from riskframe.session import MAX_BYTES_PER_BATCH
 from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.tables import read_stream
 from tests.support import assert_matches_sql, deliver, session_settings, stored_rows
 
 STREAMS = {
@@ -65,3 +67,14 @@ def test_a_batch_that_stops_after_writing_counts_once(
         patch.setattr(KeyedTable, "commit", commit_and_stop)
         job(spark, inbox, str(tmp_path / "out"))
     assert_matches_sql(job(spark, inbox, str(tmp_path / "out")), sql, odd_dir)
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    flood = [{"run_id": 1, "row_id": 0 if no % 3 == 0 else no} for no in range(3000)]
+    deliver(tmp_path, "holdout_scores", flood)
+    scores = once_each(read_stream(spark, str(tmp_path), "holdout_scores"), ["run_id", "row_id"])
+    writer = scores.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2001, 0)

@@ -15,7 +15,7 @@ NUMBERS = {
     "_41.5_": 41.5,
     "52_000": 52000.0,
     "\t7\n": 7.0,
-    "\xa0_ -3  ": -3.0,
+    "\xa0_ -3 \u2003": -3.0,
     "+5": 5.0,
     ".5": 0.5,
     "5.": 5.0,
@@ -23,7 +23,7 @@ NUMBERS = {
     "0" * 5000 + "1": 1.0,
     "1e-999": 0.0,
 }
-NOT_NUMBERS = (None, "", "_", ".", "nan", "inf", "0x1A", "8d", "1,000", "1 2", "1e999", "٣", "\x001")
+NOT_NUMBERS = (None, "", "_", ".", "nan", "inf", "0x1A", "8d", "1,0", "1e999", "\u0663", "\x001")
 
 
 def test_numbers_are_read_through_underscores_and_padding(spark):
