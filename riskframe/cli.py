@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.models.examples import export_examples
+from riskframe.models.examples import export_examples, read_examples, replay
 from riskframe.models.settings import TrainingSettings
 from riskframe.models.trained import load_model
 from riskframe.models.training import run_training
@@ -128,6 +128,12 @@ def _examples(args: argparse.Namespace) -> None:
     print(export_examples(_session(args), args.data, args.model, args.out))
 
 
+def _replay(args: argparse.Namespace) -> None:
+    """try out a model on the cases of example files"""
+    spark = _session(args)
+    replay(read_examples(spark, args.examples), load_model(spark, args.model)).show()
+
+
 def _info(args: argparse.Namespace) -> None:
     """show a model's name, test macro-F1 and classes"""
     print(json.dumps(load_model(_session(args), args.model).info, indent=2))
@@ -181,12 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     predict = command("predict", _predict)
     predict.add_argument("record", help="a JSON object keyed by input headers")
     examples = command("examples", _examples)
+    trial = command("replay", _replay)
+    trial.add_argument("examples", help="where the command 'examples' wrote, or any JSON files")
     info = command("info", _info)
 
     for subparser in (train, score, examples):
         subparser.add_argument("--data", required=True, help=_RECORDS)
         subparser.add_argument("--out", required=True, help="where to write")
-    for subparser in (score, predict, examples, info):
+    for subparser in (score, predict, examples, trial, info):
         subparser.add_argument("--model", required=True, help=_MODEL)
     for subparser in (train, score):
         subparser.add_argument(

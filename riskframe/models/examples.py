@@ -1,11 +1,12 @@
 """One example record per class, for trying out a deployment."""
 
+import json
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.catalog import SCHEMAS
 from riskframe.models.scorer import Scorer
 from riskframe.models.trained import load_model
 from riskframe.operators import forms
@@ -16,6 +17,7 @@ from riskframe.operators.splitting import labelled
 from riskframe.schema import CLASSES, INPUT_FIELDS, INPUT_HEADERS, LABEL, ROW_ID
 from riskframe.sources import files, versions
 from riskframe.sources.exports import read_export
+from riskframe.sources.json_records import parse_case_files
 from riskframe.sources.local import local_table
 
 logger = logging.getLogger(__name__)
@@ -59,9 +61,12 @@ _ILLUSTRATIONS = {
     ),
     "Monthly_Balance": (1250, 160, 470),
 }
-ILLUSTRATIVE_CASES = {
-    name: {header: values[code] for header, values in _ILLUSTRATIONS.items()}
-    for code, name in enumerate(CLASSES)
+ILLUSTRATIVE_EXAMPLES = {
+    "source": "illustrative",
+    "cases": {
+        name: {header: values[code] for header, values in _ILLUSTRATIONS.items()}
+        for code, name in enumerate(CLASSES)
+    },
 }
 
 
@@ -88,23 +93,30 @@ def save_examples(examples: DataFrame, path: str) -> str:
         row.class_name: {header: row[name] for header, name in zip(INPUT_HEADERS, INPUT_FIELDS)}
         for row in sorted(examples.collect(), key=lambda row: row.class_name)
     }
-    return _write_cases(examples.sparkSession, path, "real_data", cases)
+    return _write_document(examples.sparkSession, path, {"source": "real_data", "cases": cases})
 
 
 def export_examples(spark: SparkSession, data_path: str, model_dir: str, out_path: str) -> str:
     """Write an example file from a labelled export, or with invented records if there is none."""
     if not files.exists(spark, data_path):
         logger.warning("There is no data at %s; writing illustrative examples", data_path)
-        return _write_cases(spark, out_path, "illustrative", ILLUSTRATIVE_CASES)
+        return _write_document(spark, out_path, ILLUSTRATIVE_EXAMPLES)
     examples = find_examples(read_export(spark, data_path), load_model(spark, model_dir))
     return save_examples(examples, out_path)
 
 
-def read_example_files(spark: SparkSession, path: str) -> DataFrame:
-    """The current example file at a path, or any JSON files there, as rows of ``case_files``."""
-    files.require(spark, path, "example files")
-    texts = spark.read.text(versions.current_folder(spark, path), wholetext=True)
-    return texts.selectExpr("xxhash64(_metadata.file_path) AS file_id", "value AS file_text")
+def read_examples(spark: SparkSession, path: str) -> DataFrame:
+    """The cases of the current example file at a path, or of any JSON files there.
+
+    If there is nothing at the path, the illustrative examples stand in.
+    """
+    if files.exists(spark, path):
+        texts = spark.read.text(versions.current_folder(spark, path), wholetext=True)
+        found = texts.selectExpr("xxhash64(_metadata.file_path) AS file_id", "value AS file_text")
+        return parse_case_files(found)
+    logger.warning("There are no example files at %s; using illustrative examples", path)
+    stand_in = {"file_id": 0, "file_text": json.dumps(ILLUSTRATIVE_EXAMPLES)}
+    return parse_case_files(local_table(spark, [stand_in], SCHEMAS["case_files"]))
 
 
 def replay(cases: DataFrame, model: Scorer) -> DataFrame:
@@ -114,8 +126,8 @@ def replay(cases: DataFrame, model: Scorer) -> DataFrame:
     return scored.withColumn("as_expected", F.col("predicted_class") == F.col("case_name"))
 
 
-def _write_cases(spark: SparkSession, path: str, source: str, cases: Mapping[str, Mapping]) -> str:
+def _write_document(spark: SparkSession, path: str, document: dict) -> str:
     folder = versions.next_folder(spark, path)
-    files.write_json(spark, f"{folder}/{EXAMPLE_FILE}", {"source": source, "cases": cases})
+    files.write_json(spark, f"{folder}/{EXAMPLE_FILE}", document)
     versions.mark_complete(spark, folder)
     return f"{folder}/{EXAMPLE_FILE}"

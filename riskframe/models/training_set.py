@@ -21,6 +21,9 @@ LABEL_CODE, WEIGHT = "label_code", "sample_weight"
 _MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# A fit leaves the cores idle between its passes, so it takes several tasks per core to fill them.
+_TASKS_PER_CORE = 5
+
 
 def lay_out_for_training(records: DataFrame, n_rows: int) -> DataFrame:
     """Deal records evenly by their row numbers alone, which makes seeded sampling repeatable."""
@@ -65,6 +68,12 @@ class TrainingSet:
     def n_partitions(self) -> int:
         return self.rows.rdd.getNumPartitions()
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits of this size keep the cores busy. More would only crowd the cache."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(_TASKS_PER_CORE * cores / self.n_partitions)
+
     @property
     def fit_rows(self) -> DataFrame:
         return self.rows.where(F.col(WEIGHT).isNotNull())

@@ -4,8 +4,9 @@ Every step is a projection, works on streams, and skips a rule whose columns are
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +55,26 @@ _FILL_SOURCES = {
 }
 
 
-@cache
-def _expression(rule: Rule, field: str) -> Column:
-    """Build each rule's expression once: that takes many calls into the JVM, and never varies."""
+@lru_cache(maxsize=256)
+def _expression(context: SparkContext, rule: Rule, field: str) -> Column:
+    """Build a rule's expression once per context, since that takes many calls into its JVM."""
     return rule(F.col(field))
 
 
+def _derive(records: DataFrame, source: str, rules: Mapping[str, Rule]) -> DataFrame:
+    """Replace a field, if it is present, by the columns that the rules make of it."""
+    if source not in records.columns:
+        return records
+    context = records.sparkSession.sparkContext
+    derived = {name: _expression(context, rule, source) for name, rule in rules.items()}
+    return records.withColumns(derived).drop(source)
+
+
 def _apply(records: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    present = [field for field in records.columns if field in rules]
-    return records.withColumns({field: _expression(rules[field], field) for field in present})
+    """Put each field that is present through its rule."""
+    context = records.sparkSession.sparkContext
+    present = [name for name in records.columns if name in rules]
+    return records.withColumns({name: _expression(context, rules[name], name) for name in present})
 
 
 def _finite_double(number: Column) -> Column:
@@ -108,22 +120,14 @@ def clean_categories(records: DataFrame) -> DataFrame:
 
 def read_credit_history(records: DataFrame) -> DataFrame:
     """Replace the credit history's text by its length in months."""
-    if "credit_history_age" not in records.columns:
-        return records
-    months = _expression(text.duration_months, "credit_history_age")
-    parsed = records.withColumn("credit_history_age_months", months).drop("credit_history_age")
-    return _apply(parsed, {"credit_history_age_months": finite})
+    months = {"credit_history_age_months": text.duration_months}
+    return _apply(_derive(records, "credit_history_age", months), dict.fromkeys(months, finite))
 
 
 def summarise_loans(records: DataFrame) -> DataFrame:
     """Replace the list of loans by its length and a flag for payday loans."""
-    if "type_of_loan" not in records.columns:
-        return records
-    summary = {
-        "count_loan_types": _expression(text.list_length, "type_of_loan"),
-        "has_payday_loan": _expression(_payday_flag, "type_of_loan"),
-    }
-    return records.withColumns(summary).drop("type_of_loan")
+    summary = {"count_loan_types": text.list_length, "has_payday_loan": _payday_flag}
+    return _derive(records, "type_of_loan", summary)
 
 
 def enforce_ranges(numbers: DataFrame) -> DataFrame:

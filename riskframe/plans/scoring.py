@@ -14,7 +14,6 @@ from riskframe.plans.intake import read_case_files
 from riskframe.schema import LABEL, OK, PREDICTION, PROBABILITIES
 from riskframe.session import checkpoint, output_folder
 from riskframe.sources import uploads
-from riskframe.sources.json_records import parse_case_files
 from riskframe.sources.tables import table_path, write_table
 
 logger = logging.getLogger(__name__)
@@ -83,7 +82,7 @@ def replay_class_examples(
     model = load_model(spark, model_dir or data_dir)
     found = checkpoint(examples.find_examples(raw_records(spark, data_dir), model))
     examples.save_examples(found, path)
-    replayed = examples.replay(parse_case_files(examples.read_example_files(spark, path)), model)
+    replayed = examples.replay(examples.read_examples(spark, path), model)
     origins = found.selectExpr("class_name AS case_name", "row_id", "confidence AS raw_confidence")
     return origins.join(replayed.drop("file_id", "source_tag"), "case_name")
 

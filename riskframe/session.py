@@ -126,9 +126,11 @@ def concurrently(
             pool.shutdown(cancel_futures=True)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Run a few different steps concurrently, and return their results in order."""
-    return concurrently(spark, operator.call, steps)
+    return concurrently(spark, operator.call, steps, at_once)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -39,6 +39,7 @@ def test_from_a_csv_export_to_scored_records(spark, run, tiny_dir, tmp_path):
 
     examples = run("examples", *model, "--data", export, "--out", tmp_path / "examples")
     assert tuple(json.loads(Path(examples).read_text())["cases"]) == CLASSES
+    assert run("replay", *model, tmp_path / "examples").count("real_data") == len(CLASSES)
 
 
 def test_a_listed_job_runs(run, tiny_dir):

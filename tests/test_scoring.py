@@ -10,7 +10,7 @@ from riskframe.models.deployed import DeployedModel
 from riskframe.models.trained import load_model
 from riskframe.plans.scoring import score_applications
 from riskframe.schema import CLASSES, INPUT_HEADERS, NUMBER_TEXTS, PREDICTION
-from riskframe.sources.json_records import parse_case_files, unreadable_case_files
+from riskframe.sources.json_records import unreadable_case_files
 from riskframe.sources.local import local_table
 from riskframe.sources.tables import read_table
 from tests.odd_rows import ODD_ROWS
@@ -79,9 +79,10 @@ def test_a_class_that_is_never_right_gets_no_example(spark, tmp_path, caplog):
 
 
 def test_without_data_the_illustrative_examples_get_their_classes(spark, deployed, tmp_path):
-    out_path = str(tmp_path / "examples")
-    examples.export_examples(spark, str(tmp_path / "absent.csv"), "unused", out_path)
-    cases = parse_case_files(examples.read_example_files(spark, out_path))
+    absent = str(tmp_path / "absent")
+    written = examples.export_examples(spark, absent, "unused", str(tmp_path / "examples"))
+    assert json.loads(Path(written).read_text()) == examples.ILLUSTRATIVE_EXAMPLES
+    cases = examples.read_examples(spark, absent)
     replayed = examples.replay(cases, deployed).select("case_name", "source_tag", "as_expected")
     assert sorted(replayed.collect()) == [(name, "illustrative", True) for name in CLASSES]
 

@@ -84,6 +84,11 @@ def test_lines_split_into_the_cells_they_were_made_of(spark, rows):
     assert evaluate(spark, lambda x: split_cells(join_cells(x)), rows, "array<string>") == rows
 
 
+def test_a_cell_may_hold_any_number_of_quotes(spark):
+    cells = ['a",' * 200_000, "b"]
+    assert evaluate(spark, split_cells, [csv_line(cells)]) == [cells]
+
+
 def read_csv_file(folder):
     (file,) = Path(folder).glob("*.txt")
     return list(csv.reader(file.read_text().splitlines()))

@@ -14,15 +14,16 @@ import pytest
 from riskframe.models.boosting.classifier import Boosted
 from riskframe.models.classifiers import Forest, Logistic, NotTrainedError
 from riskframe.models.deployed import WEIGHTS
+from riskframe.models.experiment import Experiment
 from riskframe.models.search import SEARCH_SPACE, Range, SearchSettings
 from riskframe.models.settings import TrainingSettings
 from riskframe.models.trained import load_model
 from riskframe.operators.splitting import stratified_split
 from riskframe.plans import features_sql, streams, tracking, training
-from riskframe.schema import CLASSES, INPUT_HEADERS, NUMBER_TEXTS
+from riskframe.schema import CLASSES, INPUT_HEADERS, NUMBER_TEXTS, PLAIN_NUMBERS
 from riskframe.sources.tables import read_table
 from tests.predictions import assert_beats_credit_mix_rule, assert_lawful, macro_f1, pairs_of
-from tests.support import deliver, rows_of, run_sql, stored_rows
+from tests.support import deliver, rows_of, run_sql, stored_rows, table_of
 
 QUICK = TrainingSettings(
     n_folds=2,
@@ -176,6 +177,23 @@ def test_tuning_refits_and_logs_its_best_trial(spark, odd_dir, tmp_path, monkeyp
     assert load_model(spark, f"{tmp_path}/champion").classifier.trees.n_rounds == best.n_estimators
 
 
+def test_overflowing_values_and_a_missing_class_do_not_stop_training(spark):
+    # Made-up records whose sums, squares and products exceed the range of a double.
+    texts = ["1.7e308", "-1.7e308", "1e-320", "7", None] * 8
+    records = [
+        {
+            "row_id": row_id,
+            **dict.fromkeys(NUMBER_TEXTS, text),
+            **dict.fromkeys(PLAIN_NUMBERS, text and float(text)),
+            "credit_score": CLASSES[row_id % 2],
+        }
+        for row_id, text in enumerate(texts)
+    ]
+    with Experiment.over(table_of(spark, "credit_records", records), QUICK) as experiment:
+        for classifier in QUICK.classifiers:
+            assert_lawful(rows_of(experiment.predictions(experiment.train(classifier))))
+
+
 def test_training_without_labelled_records_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled records"):
         training.train_logistic(spark, empty_dir)
