@@ -42,6 +42,12 @@ class Request(NamedTuple):
     lottery: np.ndarray
     highest_ticket: np.uint64
 
+    @property
+    def answer_bytes(self) -> int:
+        if self.features is None:
+            return len(self.is_open) * np.complex128().nbytes
+        return self.features.shape[1] * self.is_open.sum() * self.n_bins * np.complex64().nbytes
+
 
 class Tally(NamedTuple):
     """The sums of one pass. Their size depends on the settings only, never on the data."""

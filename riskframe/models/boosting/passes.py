@@ -5,8 +5,8 @@ whole, and a DataFrame would be planned and converted anew every time.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -17,6 +17,7 @@ from riskframe.models.boosting.trees import Trees
 _PASSES_PER_REFRESH = 4
 _PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_REFRESH
 _TALLIES_PER_REDUCER = 16
+_MAX_COLLECTED_BYTES = 128 * 2**20
 
 
 class Passes:
@@ -31,7 +32,7 @@ class Passes:
         self.losses: list[float] = []
         self.n_valid = 0
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _TALLIES_PER_REDUCER)))
+        self._n_partitions = blocks.getNumPartitions()
         self._n_folded = 0
 
     def run(self, requests: Sequence[Request]) -> Sequence[np.ndarray]:
@@ -42,7 +43,7 @@ class Passes:
         recent = Trees.join(self.finished[self._n_folded :])
         tallies = self._blocks.mapPartitions(partial(tally, recent, requests))
         try:
-            total = tallies.treeReduce(Tally.merge, self._depth)
+            total = self._add_up(tallies, sum(request.answer_bytes for request in requests))
         finally:
             if earlier_copy is not self._blocks:
                 earlier_copy.unpersist()
@@ -55,6 +56,17 @@ class Passes:
     def close(self) -> None:
         self._blocks.unpersist()
 
+    def _add_up(self, tallies: RDD, bytes_each: int) -> Tally:
+        """Add tallies up on the executors, level by level, until few and small enough are left."""
+        n_left = self._n_partitions
+        while n_left > 1 and (
+            n_left > _TALLIES_PER_REDUCER or n_left * bytes_each > _MAX_COLLECTED_BYTES
+        ):
+            n_left = math.ceil(n_left / _TALLIES_PER_REDUCER)
+            addressed = tallies.mapPartitionsWithIndex(_to_reducer)
+            tallies = addressed.reduceByKey(Tally.merge, n_left).values()
+        return reduce(Tally.merge, tallies.collect())
+
     def _refresh(self) -> None:
         trees = Trees.join(self.finished[self._n_folded : self._n_folded + _PASSES_PER_REFRESH])
         advanced = self._blocks.map(partial(Block.advanced, trees=trees))
@@ -62,3 +74,7 @@ class Passes:
         self._n_folded += _PASSES_PER_REFRESH
         if self._n_folded % _PASSES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
+
+
+def _to_reducer(partition: int, tallies: Iterable[Tally]) -> Iterator[tuple[int, Tally]]:
+    return ((partition // _TALLIES_PER_REDUCER, each) for each in tallies)

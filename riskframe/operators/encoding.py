@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +16,16 @@ from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import with_position
 from riskframe.operators.quantiles import VALUE, QuantileMethod, column_quantiles
 from riskframe.schema import CATEGORY_FEATURES, NUMBER_FEATURES
-from riskframe.session import checkpoint
+from riskframe.session import checkpoint, max_broadcast_bytes
 
 VECTOR = "features"
 
 # Standardised values stay within this size, so that their weighted sums cannot overflow.
 _LARGEST_STANDARDISED = 1e300
 
+# Spark ML names every position of a vector in the column's metadata, which each task receives.
+_METADATA_BYTES_PER_SLOT = 200
+
 
 class Scale(NamedTuple):
     """How a number feature is filled and standardised. All None if it never had a value."""
@@ -175,6 +180,8 @@ class Encoder:
 
     def with_vector(self, encoded: DataFrame) -> DataFrame:
         """Add one vector per row: the numbers, then the one-hot blocks, stored sparsely."""
+        if self.vector_size * _METADATA_BYTES_PER_SLOT > max_broadcast_bytes(encoded.sparkSession):
+            return encoded.withColumn(VECTOR, self._nameless_vector())
         sizes = {name: block.size for name, block in self.vocabulary.blocks.items() if block.size}
         levels = [f"_{name}_level" for name in sizes]
         one_hots = [f"_{name}_one_hot" for name in sizes]
@@ -189,3 +196,16 @@ class Encoder:
             encoded = one_hot.fit(encoded).transform(encoded)
         assembler = VectorAssembler(inputCols=[*self.scales, *one_hots], outputCol=VECTOR)
         return assembler.transform(encoded).drop(*levels, *one_hots)
+
+    def _nameless_vector(self) -> Column:
+        """The same vector, built as the struct in which Spark stores it and then given its type."""
+        n_numbers, blocks = len(self.scales), self.vocabulary.blocks.values()
+        starts = accumulate((block.size for block in blocks), initial=n_numbers)
+        places = ", ".join(f"{start} + {slot}" for slot, start in zip(self.slot_columns, starts))
+        ones = f"array_compact(array({places}))"
+        sparse = f"""struct(
+            0Y AS type,
+            {self.vector_size} AS size,
+            sequence(0, {n_numbers - 1}) || {ones} AS indices,
+            array({", ".join(self.scales)}) || array_repeat(1D, size({ones})) AS `values`)"""
+        return F.arrow_udf(lambda structs: structs, VectorUDT())(F.expr(sparse))

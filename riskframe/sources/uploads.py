@@ -117,9 +117,11 @@ def write_scored_uploads(
         .select("upload_id", "part", "line")
     )
     spark = scored.sparkSession
+    # A stated number of tasks keeps Spark from giving all the small files to one of them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         body.unionByName(header_lines, allowMissingColumns=True)
-        .repartition(spark.sparkContext.defaultParallelism, "upload_id", "part")
+        .repartition(tasks, "upload_id", "part")
         .sortWithinPartitions("upload_id", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
     )

@@ -87,15 +87,15 @@ def test_without_statistics_nothing_is_capped_or_stands_in(spark):
     assert row.debt_to_income_ratio is row.credit_hunger_score is row.creditmix_x_interest is None
 
 
-def test_a_saved_pipeline_gives_the_numbers_and_then_the_one_hot_blocks(spark, tmp_path):
+def test_a_saved_pipeline_gives_numbers_and_then_one_hot_blocks(spark, tmp_path, at_both_sizes):
     def records(*pairs):
-        rows = [{"Age": age, "Occupation": occupation} for age, occupation in pairs]
-        return local_table(spark, rows, "Age string, Occupation string")
+        rows = [{"no": no, "Age": age, "Occupation": job} for no, (age, job) in enumerate(pairs)]
+        return local_table(spark, rows, "no int, Age string, Occupation string")
 
     preprocessor = Preprocessor(["age", "interest_rate"], ["occupation", "payment_behaviour"])
     training = records(("20", "b"), ("20", " b"), ("40", "a"), ("4_0", None))
     Pipeline(stages=[Cleaner(), preprocessor]).fit(training).save(str(tmp_path / "pipeline"))
     model = PipelineModel.load(str(tmp_path / "pipeline"))
     encoded = model.transform(records(("50", "a"), (None, None), ("20", "unseen")))
-    vectors = [row.features.toArray().tolist() for row in encoded.collect()]
+    vectors = [row.features.toArray().tolist() for row in encoded.orderBy("no").collect()]
     assert vectors == [[2, 0, 1, 0], [0, 0, 0, 1], [-1, 0, 0, 0]]
