@@ -17,7 +17,8 @@ class Lookup:
     """A table with one row per key that has been computed once and measured.
 
     It is broadcast only if it was found small. Otherwise it is joined through a shuffle on salted
-    keys, so that a very common key, or null, is shared among many tasks.
+    keys, so that a very common key, or null, is shared among many tasks. Adaptive execution splits
+    those further if they are still too large.
     """
 
     table: DataFrame

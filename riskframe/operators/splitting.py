@@ -74,6 +74,11 @@ def labelled(records: DataFrame) -> DataFrame:
     return require_label(records).where(has_valid_label())
 
 
+def set_aside(records: DataFrame) -> DataFrame:
+    """The row numbers and labels of the records that ``labelled`` leaves out."""
+    return require_label(records).where(class_code().isNull()).select(ROW_ID, LABEL)
+
+
 def class_sizes(records: DataFrame) -> ClassSizes:
     """Count the records of each class, and report how many belong to none."""
     counts = dict(require_label(records).groupBy(class_code()).count().collect())

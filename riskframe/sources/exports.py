@@ -86,17 +86,16 @@ def read_export(
 ) -> DataFrame:
     """Read labelled records into the declared columns and types, leaving their dirt in place.
 
-    Absent columns are null, and records are numbered if the export does not number them. What had
-    to be parsed or numbered is written to the shared folder, so that this happens only once.
+    Absent columns are null, and a record without a row number gets a negative one. What had to be
+    parsed or numbered is written to the shared folder, so that this happens only once.
     """
     export = require_label(read_records(spark, path, multi_line), label)
     renamed = {**IDENTIFIER_HEADERS, LABEL: None, label.lower(): LABEL}
     headers = {renamed.get(name.lower(), name.lower()): name for name in export.columns}
     records = export.select(*(_declared(name, headers.get(name)) for name in RECORD_TYPES))
-    if ROW_ID not in headers:
-        records = records.withColumn(ROW_ID, F.monotonically_increasing_id())
     if ROW_ID not in headers or not is_parquet(path):
-        records = write_table(records, output_folder(spark), "credit_records")
+        row_id = F.coalesce(ROW_ID, -1 - F.monotonically_increasing_id())
+        records = write_table(records.withColumn(ROW_ID, row_id), output_folder(spark), "export")
     logger.info("Read %d rows and %d columns from %s", records.count(), len(export.columns), path)
     return records
 

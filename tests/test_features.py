@@ -41,6 +41,7 @@ def test_training_tables_learn_from_training_rows_only(spark, odd_dir, raw_by_id
     assert_same_rows(only_features(rows), features_by_sql(tmp_path, learned_from, applied_to))
     assert sum(row["sample_weight"] or 0 for row in rows) == pytest.approx(len(training))
     assert read_table(spark, out_dir, "training_features").count() == len(training)
+    assert read_table(spark, out_dir, "unlabelled_records").count() == len(raw_by_id) - len(rows)
 
 
 def test_a_fold_gets_the_statistics_of_the_other_folds(spark, odd_dir, raw_by_id, tmp_path):

@@ -41,9 +41,18 @@ def test_an_export_is_read_by_its_headers(spark, tmp_path, multi_line):
     assert row.num_credit_card is row.occupation is None
 
 
-def test_an_export_without_row_numbers_gets_them(spark, tmp_path):
-    for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_text("Age,Credit_Score\n1,Good\n1,Good\n")
+def test_control_characters_never_break_a_record_apart(spark, tmp_path):
+    texts = ["a\rb", "a\r", "\r\n", '\0"', "\0", "\ufeffa", "\x85\u2028"]
+    rows = [{"row_id": no, "age": text, "credit_score": "Good"} for no, text in enumerate(texts)]
+    write_records(table_of(spark, "credit_records", rows).coalesce(1), str(tmp_path))
+    loaded = read_export(spark, str(tmp_path)).select("row_id", "credit_score")
+    assert sorted(loaded.collect()) == [(no, "Good") for no in range(len(texts))]
+
+
+@pytest.mark.parametrize("first_header", ["Age", ""])
+def test_records_without_row_numbers_get_them(spark, tmp_path, first_header):
+    for no, name in enumerate(["a.csv", "b.csv"]):
+        (tmp_path / name).write_text(f"{first_header},Credit_Score\n{no},Good\n,Good\n")
     assert len(set(column_of(read_export(spark, str(tmp_path)), "row_id"))) == 4
 
 

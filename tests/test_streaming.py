@@ -1,15 +1,18 @@
 """Streams reach the same result however their rows arrive, and after being stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from riskframe.operators.deliveries import once_each
 from riskframe.plans import evaluation_sql, streams, streams_sql
-from riskframe.session import MAX_BYTES_PER_BATCH
+from riskframe.session import MAX_BYTES_PER_BATCH, STREAM_INTERVAL
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_stream
-from tests.support import assert_matches_sql, deliver, session_settings, stored_rows
+from riskframe.streaming.sinks import append_to_log
+from tests.support import assert_matches_sql, column_of, deliver, session_settings, stored_rows
 
 STREAMS = {
     streams.stream_score_applications: ("applications", streams_sql.APPLICATION_LOG),
@@ -78,3 +81,20 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2001, 0)
+
+
+def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
+    deliver(tmp_path, "case_files", [{"file_id": 1}])
+    stream = read_stream(spark, str(tmp_path), "case_files")
+    with session_settings(spark, {STREAM_INTERVAL: "1 second"}), ThreadPoolExecutor() as pool:
+        log = pool.submit(append_to_log, stream, str(tmp_path / "out"), "log")
+        while not (spark.streams.active or log.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "case_files", [{"file_id": 2}])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(column_of(log.result(), "file_id")) == [1, 2]
