@@ -71,7 +71,7 @@ class Saplings:
         """The sums to ask of the next pass."""
         highest_ticket = np.uint64(int(self._settings.subsample * 2**64) - 1)
         return Request(
-            self._levels,
+            tuple(self._levels),
             self._is_open,
             None if self._lacks_only_leaves else self._features,
             self._settings.max_bins,

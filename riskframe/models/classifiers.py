@@ -148,6 +148,7 @@ class Forest(Classifier):
     name: ClassVar[str] = "forest"
     n_estimators: int = 200
     max_depth: int = 12
+    max_bins: int = 32
     seed: int = 42
 
     def fit(self, data: TrainingSet) -> FittedForest:
@@ -156,6 +157,7 @@ class Forest(Classifier):
             **_COLUMNS,
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
+            maxBins=self.max_bins,
             seed=self.seed,
             cacheNodeIds=True,
         )

@@ -1,24 +1,28 @@
 """Joins against lookup tables whose size depends on the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.session import checkpoint, max_broadcast_bytes
+from riskframe.session import checkpoint, max_broadcast_bytes, max_group_rows
 
-_SALT = "_salt"
-_SALTS = 32
+_SALT, _N_SALTS, _KEY_HASH = "_salt", "_n_salts", "_key_hash"
+
+# Beyond this many most common keys, none can hold more than a 100,000th of the rows.
+_MAX_SALTED_KEYS = 100_000
+
+# The rows of a stream cannot be counted in advance, so there every key gets this many salts.
+_SALTS_IN_A_STREAM = 32
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key that has been computed once and measured.
+    """A table with one or a few rows per key that has been computed once and measured.
 
-    It is broadcast only if it was found small. Otherwise it is joined through a shuffle on salted
-    keys, so that a very common key, or null, is shared among many tasks. Adaptive execution splits
-    those further if they are still too large.
+    It is broadcast only if it was found small. Otherwise it is joined through a shuffle in which
+    common keys, null among them, are salted, so each is shared among as many tasks as it needs.
     """
 
     table: DataFrame
@@ -28,33 +32,41 @@ class Lookup:
     def pin(cls, table: DataFrame) -> "Lookup":
         """Compute and measure a table. Later changes to its source do not reach the lookup."""
         pinned = checkpoint(table)
-        n_bytes = pinned.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-        return cls(pinned, (n_bytes or 0) <= max_broadcast_bytes(table.sparkSession))
+        return cls(pinned, _can_be_broadcast(pinned))
 
     def part(self, condition: Column, *columns: Column | str) -> "Lookup":
-        """Some of the rows and columns, which cannot be larger than the whole."""
-        return Lookup(self.table.where(condition).select(*columns), self.is_small)
+        """Some of the rows and columns. They are measured only if the whole is large."""
+        part = self.table.where(condition).select(*columns)
+        return Lookup(part, self.is_small or _can_be_broadcast(part))
 
-    def attach(
-        self, rows: DataFrame, keys: Sequence[str], how: str = "left", salts: int = _SALTS
-    ) -> DataFrame:
-        """Add the table's other columns to the rows, which may be a stream.
-
-        Pass ``salts=1`` if the rows per key are bounded already.
-        """
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Add the table's other columns to the rows, which may be a stream."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        with_n_salts = _salt_counter(rows, keys)
+        one_salt = F.spark_partition_id() % F.col(_N_SALTS)
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_N_SALTS) - 1))
+        salted = with_n_salts(rows).withColumn(_SALT, one_salt).drop(_N_SALTS)
+        copies = with_n_salts(self.table).withColumn(_SALT, every_salt).drop(_N_SALTS)
         return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
-    def attach_in_pieces(self, rows: DataFrame, keys: Sequence[str], piece: Column) -> DataFrame:
-        """An inner ``attach`` for rows in which an expression cuts each key into bounded pieces.
 
-        That expression is the salt, so a key is copied only as often as it has pieces.
-        """
-        if self.is_small:
-            return self.attach(rows, keys, "inner")
-        salted = rows.withColumn(_SALT, piece)
-        copies = salted.select(*keys, _SALT).distinct().join(self.table.hint("merge"), list(keys))
-        return salted.join(copies, [*keys, _SALT]).drop(_SALT)
+def _can_be_broadcast(table: DataFrame) -> bool:
+    n_bytes = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (n_bytes or 0) <= max_broadcast_bytes(table.sparkSession)
+
+
+def _salt_counter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that tells either side of the join how many salts each key of these rows needs."""
+    if rows.isStreaming:
+        return lambda side: side.withColumn(_N_SALTS, F.lit(_SALTS_IN_A_STREAM))
+    key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
+    n_salts = F.ceil(F.count("*") / max_group_rows(rows.sparkSession)).alias(_N_SALTS)
+    common = rows.groupBy(key_hash).agg(n_salts).where(F.col(_N_SALTS) > 1)
+    commonest = F.broadcast(checkpoint(common.orderBy(F.desc(_N_SALTS)).limit(_MAX_SALTED_KEYS)))
+
+    def with_n_salts(side: DataFrame) -> DataFrame:
+        counted = side.select("*", key_hash).join(commonest, _KEY_HASH, "left")
+        return counted.fillna(1, _N_SALTS).drop(_KEY_HASH)
+
+    return with_n_salts

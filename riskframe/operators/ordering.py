@@ -63,6 +63,6 @@ def _with_earlier(
         .withColumn(_CARRY, over_earlier(F.col(_CARRY), [_GROUP], [_SLICE]))
         .where(F.col(_CARRY).isNotNull())
     )
-    carried = Lookup.pin(carries).attach(sliced, [_GROUP, _SLICE], salts=1)
+    carried = Lookup.pin(carries).attach(sliced, [_GROUP, _SLICE])
     within_slice = over_earlier(value, [_GROUP, _SLICE], order)
     return carried.select(*table.columns, combine(within_slice, F.col(_CARRY)).alias(name))

@@ -38,11 +38,10 @@ class SessionHistory:
         )
         just_cleared = sessions.part(F.col("new_clear") == F.col("last_clear"), "*")
 
-        predictions = sessions.attach(score_forms(events, self._model), ["session_id"])
+        visible = sessions.attach(events, ["session_id"]).where(_is_visible())
         earlier = just_cleared.attach(self._entries.read(before=batch_id), ["session_id"], "inner")
-        self._entries.commit(
-            predictions.where(_is_visible()), deleted=earlier.where(~_is_visible()), number=batch_id
-        )
+        cleared = earlier.where(~_is_visible())
+        self._entries.commit(score_forms(visible, self._model), deleted=cleared, number=batch_id)
         self._clears.commit(just_cleared.table, number=batch_id)
 
     def read(self) -> DataFrame:

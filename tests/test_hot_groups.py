@@ -68,11 +68,8 @@ def test_earlier_maximum_leaves_out_the_row_itself(table, at_both_sizes):
 def test_a_lookup_keeps_every_row_once(table, names, at_both_sizes):
     by_key = {row["key"]: row["name"] for row in NAMES}
     expected = sorted((row["turn"], by_key.get(row["key"])) for row in ROWS)
-    lookup = Lookup.pin(names)
-    attached = lookup.attach(table, ["key"])
-    in_pieces = lookup.attach_in_pieces(table, ["key"], F.expr("turn DIV 50"))
+    attached = Lookup.pin(names).attach(table, ["key"])
     assert sorted(attached.select("turn", "name").collect()) == expected
-    assert sorted(in_pieces.select("turn", "name").collect()) == [x for x in expected if x[1]]
 
 
 def test_a_large_lookup_shares_a_hot_key_among_tasks(table, names, as_if_large):
@@ -81,7 +78,8 @@ def test_a_large_lookup_shares_a_hot_key_among_tasks(table, names, as_if_large):
 
 
 def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark, table, names):
-    wordy = names.withColumn("name", F.repeat("name", 1_000))
-    with session_settings(spark, {MAX_BROADCAST_BYTES: "1000"}):
-        assert "Broadcast" in plan_of(Lookup.pin(names).attach(table, ["key"]))
-        assert "Broadcast" not in plan_of(Lookup.pin(wordy).attach(table, ["key"]))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: "2000"}):
+        whole = Lookup.pin(names.withColumn("name", F.repeat("name", 1_000)))
+        part = whole.part(F.col("key") == "hot", "*")
+    assert "SortMergeJoin" in plan_of(whole.attach(table, ["key"]))
+    assert "SortMergeJoin" not in plan_of(part.attach(table, ["key"]))
