@@ -1 +1 @@
-"""Column expressions: each function maps columns of one row to a column."""
+"""Expressions that look at one row at a time, and helpers that add them to a table."""

@@ -13,9 +13,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def at_most(number: Column, limit: float | None) -> Column:
-    """Lower a number to a limit, if there is one. Unlike ``least``, this keeps null."""
-    return number if limit is None else F.when(number > limit, limit).otherwise(number)
+def at_most(number: Column, limit: float) -> Column:
+    """Lower a number to a limit. Unlike ``least``, this keeps null."""
+    return F.when(number > limit, limit).otherwise(number)
 
 
 def at_least(number: Column, limit: float) -> Column:
@@ -28,6 +28,11 @@ def or_default(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def flag(condition: Column) -> Column:
+    """1 where the condition holds, and 0 where it is false or unknown."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def share(part: Column, whole: Column) -> Column:
     """A quotient that is 0 where there is nothing to divide by."""
     return or_default(F.try_divide(part, whole), 0.0)

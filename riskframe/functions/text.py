@@ -98,8 +98,3 @@ def known_items(text: Column, vocabulary: Sequence[str]) -> Column:
 def mentions(text: Column, phrase: str) -> Column:
     """Whether the phrase occurs anywhere in the text, ignoring ASCII case."""
     return text.rlike(rf"(?i)\Q{phrase}\E")
-
-
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, and 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions import text
-from riskframe.functions.numbers import at_least, at_most, finite, or_default
+from riskframe.functions.numbers import at_least, at_most, finite, flag, or_default
 from riskframe.functions.sql import quoted
 from riskframe.schema import (
     CATEGORY_FIELDS,
@@ -86,7 +86,7 @@ def _without_junk(category: Column) -> Column:
 
 
 def _payday_flag(loans: Column) -> Column:
-    return text.flag(text.mentions(loans, "payday loan"))
+    return flag(text.mentions(loans, "payday loan"))
 
 
 def align_inputs(records: DataFrame, extra: Iterable[str] = ()) -> DataFrame:

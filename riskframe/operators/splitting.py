@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.classes import class_code, has_valid_label
+from riskframe.functions.numbers import flag
 from riskframe.functions.sql import sql_double
-from riskframe.functions.text import flag
 from riskframe.operators.ordering import with_position
 from riskframe.schema import CLASSES, LABEL, ROW_ID, require_label
 from riskframe.session import checkpoint

@@ -1,4 +1,8 @@
-"""Jobs that judge logged runs by the probabilities they gave to held-out records."""
+"""Jobs that judge logged runs by the probabilities they gave to held-out records.
+
+A score counts once however often it was delivered, and only if all three probabilities are finite.
+Where the truth is needed, its record must also have a valid label.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,36 +19,58 @@ def _confusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw class probabilities into a predicted class, its code and a confidence."""
+    """Turn raw class probabilities into a predicted class, its code and a confidence.
+
+    One row per run and record. Ties go to Good, then Poor, then Standard.
+    """
     return holdout.decode_scores(_scores(spark, data_dir))
 
 
 def ranked_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each prediction's classes from the most to the least probable."""
+    """List each prediction's classes from the most to the least probable.
+
+    Three rows per run and record, ranked before the probabilities are rounded.
+    """
     return holdout.rank_classes(_scores(spark, data_dir))
 
 
 def run_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's accuracy and its macro precision, recall and F1."""
+    """Compute each run's accuracy and its macro precision, recall and F1.
+
+    Macro metrics weigh all classes alike, so neglecting the rare one is punished. They average the
+    classes that occur among a run's truths or predictions.
+    """
     return holdout.run_metrics(_scores(spark, data_dir), read_labels(spark, data_dir))
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each run how the records of each true class were predicted."""
+    """Count for each run how the records of each true class were predicted.
+
+    One row per run and class that occurs among its truths or predictions.
+    """
     return metrics.confusion_rows(_confusions(spark, data_dir), ["run_id"])
 
 
 def classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each run's precision, recall, F1 and support by class and on average."""
+    """Report each run's precision, recall, F1 and support by class and on average.
+
+    Besides its class lines, each run has the lines 'macro avg' and 'weighted avg'.
+    """
     return metrics.class_report(_confusions(spark, data_dir), ["run_id"])
 
 
 def best_example_per_run_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick for each run and class the most confident of its correct predictions."""
+    """Pick for each run and class the most confident of its correct predictions.
+
+    Confidences are compared as reported, and ties go to the lowest row number.
+    """
     pairs = holdout.judged_pairs(_scores(spark, data_dir), read_labels(spark, data_dir))
     return holdout.most_confident_hits(pairs, ["run_id"])
 
 
 def classes_never_right(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warn of the classes that a run never predicts correctly."""
+    """Warn of the classes that a run never predicts correctly.
+
+    These are the classes for which ``best_example_per_run_class`` has no row.
+    """
     return metrics.classes_without_hits(_confusions(spark, data_dir), ["run_id"])

@@ -22,7 +22,11 @@ logger = logging.getLogger(__name__)
 def score_applications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write every application with its class, confidence and class probabilities added."""
+    """Write every application with its class, confidence and class probabilities added.
+
+    Even an application without any input is scored. Replaces ``scored_applications``, and returns
+    the ids with their predictions.
+    """
     scored = load_model(spark, model_dir or data_dir).score(raw_applications(spark, data_dir))
     written = write_table(scored, output_folder(spark, out_dir), "scored_applications")
     logger.info("Scored %d applications", written.count())
@@ -32,7 +36,11 @@ def score_applications(
 def score_upload_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score uploaded CSV files of any layout, and write each back with class and confidence."""
+    """Score uploaded CSV files of any layout, and write each back with class and confidence.
+
+    Returns one row per accepted line. Writes the files under ``scored_uploads``, and the tables
+    ``upload_results``, ``rejected_lines`` and ``rows_scored_per_upload``.
+    """
     out_dir = output_folder(spark, out_dir)
     model = load_model(spark, model_dir or data_dir)
     lines, headers = uploaded_files(spark, data_dir)
@@ -54,7 +62,10 @@ def score_upload_files(
 def evaluate_labelled_uploads(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Measure a model on each upload that brings its own labels, as a check on fresh data."""
+    """Measure a model on each upload that brings its own labels, as a check on fresh data.
+
+    One row per upload with a validly labelled line, with its accuracy and macro metrics.
+    """
     model = load_model(spark, model_dir or data_dir)
     records = labelled(uploads.parse_lines(*uploaded_files(spark, data_dir)))
     pairs = metrics.class_pairs(model.score(records, keep=["upload_id", LABEL]))
@@ -64,7 +75,11 @@ def evaluate_labelled_uploads(
 def extract_class_examples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Find each class's most confident correct record, and write them as an example file."""
+    """Find each class's most confident correct record, and write them as an example file.
+
+    Real records that the model is sure of make good test cases for a deployment. The file is
+    written under ``examples``.
+    """
     model = load_model(spark, model_dir or data_dir)
     found = checkpoint(examples.find_examples(raw_records(spark, data_dir), model))
     examples.save_examples(found, f"{output_folder(spark, out_dir)}/examples")
@@ -90,7 +105,11 @@ def replay_class_examples(
 def replay_case_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Try out a model on every saved example, and append the predictions to a history."""
+    """Try out a model on every saved example, and append the predictions to a history.
+
+    Each case goes through the form as a user would send it. ``as_expected`` tells whether it got
+    the class that it is named after. Appends to ``replay_history``.
+    """
     out_dir = output_folder(spark, out_dir)
     model = load_model(spark, model_dir or data_dir)
     replayed = checkpoint(examples.replay(read_case_files(spark, data_dir, out_dir), model))
@@ -104,7 +123,10 @@ def replay_case_files(
 def evaluate_stored_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Report by class how well a stored model predicts the current labelled export."""
+    """Report by class how well a stored model predicts the current labelled export.
+
+    Scores well below those logged in training show that the model has gone stale.
+    """
     model = load_model(spark, model_dir or data_dir)
     scored = model.score(labelled(raw_records(spark, data_dir)), keep=[LABEL])
     return metrics.class_report(metrics.confusion_counts(metrics.class_pairs(scored)))
