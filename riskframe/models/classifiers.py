@@ -33,9 +33,8 @@ _COLUMNS = {
     "probabilityCol": PROBABILITY,
 }
 
-# Below these sizes, a task spends longer on handing in its sums than on its rows.
-_MIN_LOGISTIC_TASK_ROWS = 25_000
-_MIN_FOREST_TASK_ROWS = 10_000
+# With fewer rows, a task of the logistic regression takes longer to start than to run.
+_MIN_LOGISTIC_TASK_ROWS = 10_000
 
 
 class NotTrainedError(RuntimeError):
@@ -137,7 +136,8 @@ class Logistic(Classifier):
             regParam=self.penalty / data.n_fit,
             standardization=False,
         )
-        rows = data.fit_rows_in_tasks_of(_MIN_LOGISTIC_TASK_ROWS)
+        tasks = max(2, data.n_fit // _MIN_LOGISTIC_TASK_ROWS)
+        rows = data.fit_rows.coalesce(tasks) if tasks < data.n_partitions else data.fit_rows
         return FittedLogistic(estimator.fit(FittedLogistic.with_vector(rows, data.encoder)))
 
 
@@ -161,8 +161,7 @@ class Forest(Classifier):
             seed=self.seed,
             cacheNodeIds=True,
         )
-        rows = data.fit_rows_in_tasks_of(_MIN_FOREST_TASK_ROWS)
-        return FittedForest(estimator.fit(FittedForest.with_vector(rows, data.encoder)))
+        return FittedForest(estimator.fit(FittedForest.with_vector(data.fit_rows, data.encoder)))
 
 
 def logistic_terms(model: LogisticRegressionModel, encoder: Encoder) -> DataFrame:

@@ -82,11 +82,6 @@ class TrainingSet:
     def held_out_rows(self) -> DataFrame:
         return self.rows.where(F.col(WEIGHT).isNull())
 
-    def fit_rows_in_tasks_of(self, min_rows: int) -> DataFrame:
-        """The rows to learn from in fewer partitions, for a learner with a high cost per task."""
-        tasks = max(2, self.n_fit // min_rows)
-        return self.fit_rows.coalesce(tasks) if tasks < self.n_partitions else self.fit_rows
-
     def input_quantiles(self, n_parts: int) -> np.ndarray:
         """The values [input, edge] that cut each tree input into equal parts, found only once."""
         if n_parts not in self._quantiles:
