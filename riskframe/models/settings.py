@@ -18,7 +18,7 @@ _SECTIONS = {**_CLASSIFIERS, "search": SearchSettings}
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """What to train, how to judge it, and under which names to log and register it."""
+    """What to train, how to evaluate it, and under which names to log and register it."""
 
     experiment_name: str = "retail_monthly"
     model_name: str | None = None

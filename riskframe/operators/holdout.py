@@ -53,7 +53,7 @@ def rank_classes(scores: DataFrame) -> DataFrame:
     return usable_scores(scores).select(*_KEYS, F.inline(lines))
 
 
-def judged_pairs(scores: DataFrame, records: DataFrame) -> DataFrame:
+def pairs_with_truth(scores: DataFrame, records: DataFrame) -> DataFrame:
     """The usable scores of validly labelled records, with ``truth`` and ``predicted`` codes."""
     highest = f"greatest({', '.join(PROBABILITIES)})"
     predictions = usable_scores(scores).select(
@@ -67,7 +67,7 @@ def judged_pairs(scores: DataFrame, records: DataFrame) -> DataFrame:
 
 def run_confusions(scores: DataFrame, records: DataFrame) -> DataFrame:
     """The confusion counts of every run. The scores may be a stream."""
-    return confusion_counts(judged_pairs(scores, records), ["run_id"])
+    return confusion_counts(pairs_with_truth(scores, records), ["run_id"])
 
 
 def run_metrics(scores: DataFrame, records: DataFrame) -> DataFrame:

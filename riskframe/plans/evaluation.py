@@ -1,4 +1,4 @@
-"""Jobs that judge logged runs by the probabilities they gave to held-out records.
+"""Jobs that evaluate logged runs by the probabilities they gave to held-out records.
 
 A score counts once however often it was delivered, and only if all three probabilities are finite.
 Where the truth is needed, its record must also have a valid label.
@@ -64,7 +64,7 @@ def best_example_per_run_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Confidences are compared as reported, and ties go to the lowest row number.
     """
-    pairs = holdout.judged_pairs(_scores(spark, data_dir), read_labels(spark, data_dir))
+    pairs = holdout.pairs_with_truth(_scores(spark, data_dir), read_labels(spark, data_dir))
     return holdout.most_confident_hits(pairs, ["run_id"])
 
 

@@ -45,8 +45,8 @@ def score_upload_files(
     model = load_model(spark, model_dir or data_dir)
     lines, headers = uploaded_files(spark, data_dir)
     kept = ["upload_id", "line_no", "cells", "status", "line_text"]
-    judged = model.score_accepted(uploads.parse_lines(lines, headers), kept, "line_text")
-    written = write_table(judged.drop(*PROBABILITIES), out_dir, "upload_results")
+    results = model.score_accepted(uploads.parse_lines(lines, headers), kept, "line_text")
+    written = write_table(results.drop(*PROBABILITIES), out_dir, "upload_results")
     write_table(uploads.rejected_lines(written), out_dir, "rejected_lines")
 
     is_scored = F.col("status") == OK

@@ -61,14 +61,14 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.transform("pieces", lambda piece: null_if_among(piece, MISSING_TOKENS)),
         F.array_repeat(F.lit(None).cast("string"), n_lacking),
     )
-    judged = split.withColumns(
+    checked = split.withColumns(
         {"status": F.when(is_sound, OK).otherwise(REJECTED), "cells": F.when(is_sound, cells)}
     )
     fields = (
         f"get(cells, places[{index}]) AS {header.lower()}"
         for index, header in enumerate(_KNOWN_HEADERS)
     )
-    return judged.selectExpr("upload_id", "line_no", "line_text", "status", "cells", *fields)
+    return checked.selectExpr("upload_id", "line_no", "line_text", "status", "cells", *fields)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -177,6 +177,13 @@ def test_tuning_refits_and_logs_its_best_trial(spark, odd_dir, tmp_path, monkeyp
     assert load_model(spark, f"{tmp_path}/champion").classifier.trees.n_rounds == best.n_estimators
 
 
+def test_the_tuned_model_is_the_last_candidate(spark, tiny_dir, monkeypatch):
+    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", Range(2, 2, step=1))
+    settings = replace(QUICK, baselines=["forest"], tune=True, search=SearchSettings(n_trials=1))
+    result = training.train_select_promote(spark, tiny_dir, settings=settings)
+    assert result.select("run_seq", "run_name").collect() == [(1, "forest"), (2, "boosted_tuned")]
+
+
 def test_overflowing_values_and_a_missing_class_do_not_stop_training(spark):
     # Made-up records whose sums, squares and products exceed the range of a double.
     texts = ["1.7e308", "-1.7e308", "1e-320", "7", None] * 8
