@@ -2,12 +2,14 @@
 
 Random strings are seeded hashes in the alphabets that keys are written in. Ordinary identifiers
 are words of the corpus and of programs, joined in the usual naming styles, so that the long words
-of the corpus's own languages are not taken for keys.
+of the corpus's own languages are not taken for keys. A few are one character many times over, like
+rulers and masked values.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.secrets import TOKEN_CHARACTERS
 from riskframe.llm.tasks import text_of
 
 # Words that are common in the names of variables, files and web paths.
@@ -41,7 +43,10 @@ def labelled_samples(
     numbers = docs.sparkSession.range(n_samples)
     random = numbers.select(_random_string().alias("sample"), F.lit(True).alias("is_random"))
     words = _corpus_words(docs, max_documents) or _PROGRAM_WORDS
-    return random.union(numbers.select(_identifier(words), F.lit(False)))
+    character_no = _draw("character", len(TOKEN_CHARACTERS))
+    filler = F.repeat(F.substring(F.lit(TOKEN_CHARACTERS), character_no + 1, 1), 16)
+    ordinary = F.when(_draw("filler", 16) == 0, filler).otherwise(_identifier(words))
+    return random.union(numbers.select(ordinary, F.lit(False)))
 
 
 def _corpus_words(docs: DataFrame, max_documents: int) -> list[str]:

@@ -25,7 +25,7 @@ _MIN_ASSIGNED_LENGTH = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEXADECIMAL = "[0-9a-f]{24,}"
 
-_TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CLASS = "[A-Za-z0-9+/_-]"
 _N_CODES = 128
 _SMOOTHING = 0.5
@@ -74,7 +74,7 @@ class RandomnessModel:
 
 def _log_probabilities(counts: dict[int, int]) -> dict[int, float]:
     """Smooth the counts of one Markov chain into log probabilities by transition."""
-    codes, logs = [ord(character) for character in _TOKEN_CHARACTERS], {}
+    codes, logs = [ord(character) for character in TOKEN_CHARACTERS], {}
     for state in (0, *codes):
         steps = [state * _N_CODES + code for code in codes]
         total = sum(counts.get(step, 0) + _SMOOTHING for step in steps)
