@@ -1,29 +1,29 @@
 """Class labels, their codes, and predictions made from an array with one value per class."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import REPORTED_DECIMALS
-from riskframe.functions.sql import sql_texts
-from riskframe.schema import CLASSES, LABEL, PROBABILITIES
+from riskframe.functions.sql import sql_text, sql_texts
+from riskframe.schema import CLASSES, LABEL, probability_columns
 
 
-def has_valid_label() -> Column:
+def has_valid_label(classes: Collection[str] = CLASSES) -> Column:
     """Whether a record's label is exactly one of the classes."""
-    return F.col(LABEL).isin(*CLASSES)
+    return F.col(LABEL).isin(*classes)
 
 
-def class_code(label: str = LABEL) -> Column:
+def class_code(label: str = LABEL, classes: Collection[str] = CLASSES) -> Column:
     """The code of the class that a column names; null for any other label."""
-    codes = " ".join(f"WHEN '{name}' THEN {code}" for code, name in enumerate(CLASSES))
+    codes = " ".join(f"WHEN {sql_text(name)} THEN {code}" for code, name in enumerate(classes))
     return F.expr(f"CASE {label} {codes} END")
 
 
-def class_name(code: str) -> Column:
+def class_name(code: str, classes: Sequence[str] = CLASSES) -> Column:
     """The name of the class whose code a column holds."""
-    return F.expr(f"{sql_texts(CLASSES)}[{code}]")
+    return F.expr(f"{sql_texts(classes)}[{code}]")
 
 
 def softmax(scores: Collection[str]) -> Column:
@@ -33,7 +33,12 @@ def softmax(scores: Collection[str]) -> Column:
     return F.expr(f"transform(array({names}), own -> 1 / ({total}))")
 
 
-def with_prediction(table: DataFrame, probabilities: str, ranking: str | None = None) -> DataFrame:
+def with_prediction(
+    table: DataFrame,
+    probabilities: str,
+    ranking: str | None = None,
+    classes: Sequence[str] = CLASSES,
+) -> DataFrame:
     """Add the class that ranks highest, the confidence and the rounded probabilities.
 
     Classes rank by their unrounded probabilities unless a finer ranking is given. Ties go to the
@@ -41,12 +46,13 @@ def with_prediction(table: DataFrame, probabilities: str, ranking: str | None =
     """
     ranking = ranking or probabilities
     best = f"array_position({ranking}, array_max({ranking})) - 1"
-    shown = {name: f"{probabilities}[{code}]" for code, name in enumerate(PROBABILITIES)}
+    columns = probability_columns(classes)
+    shown = {name: f"{probabilities}[{code}]" for code, name in enumerate(columns)}
     rounded = ", ".join(
         f"round({value}, {REPORTED_DECIMALS}) AS {name}"
         for name, value in {"confidence": f"array_max({probabilities})", **shown}.items()
     )
-    prediction = f"struct({sql_texts(CLASSES)}[{best}] AS predicted_class, {rounded})"
+    prediction = f"struct({sql_texts(classes)}[{best}] AS predicted_class, {rounded})"
     # Catalyst pushes a filter down by copying the formulas of its columns into it, which for a
     # prediction would be the whole model many times over. It stops at generated columns.
     return table.selectExpr("*", f"inline(array({prediction}))")

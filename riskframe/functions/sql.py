@@ -4,6 +4,7 @@ Their formulas are written in SQL, which costs a few calls into the JVM per colu
 ``Column`` expression costs hundreds.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,14 @@ def sql_doubles(numbers: Iterable[float]) -> str:
     return f"array({', '.join(map(sql_double, numbers))})"
 
 
-def sql_texts(words: Iterable[str]) -> str:
-    """An array of the library's own words, such as names or tokens, as SQL."""
-    return f"array({', '.join(map(repr, words))})"
+def sql_text(text: str) -> str:
+    """Any text as SQL. All but plain words are written as bytes, which need no escaping."""
+    return f"'{text}'" if re.fullmatch(r"[\w ]*", text) else f"string(X'{text.encode().hex()}')"
+
+
+def sql_texts(texts: Iterable[str]) -> str:
+    """An array of texts as SQL."""
+    return f"array({', '.join(map(sql_text, texts))})"
 
 
 def with_formulas(table: DataFrame, formulas: Mapping[str, str]) -> DataFrame:

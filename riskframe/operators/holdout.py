@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import classes
 from riskframe.functions.numbers import finite, reported
-from riskframe.operators.deliveries import once_each
 from riskframe.operators.metrics import confusion_counts, reported_metrics
 from riskframe.operators.splitting import labelled
 from riskframe.schema import CLASSES, PREDICTION, PROBABILITIES, ROW_ID
@@ -25,7 +24,7 @@ def _probabilities() -> list[Column]:
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The scores with three finite probabilities, each once however often it was delivered."""
     is_complete = reduce(and_, (finite(value).isNotNull() for value in _probabilities()))
-    return once_each(scores.where(is_complete), _KEYS)
+    return scores.where(is_complete).dropDuplicates(list(_KEYS))
 
 
 def decode_scores(scores: DataFrame) -> DataFrame:
@@ -75,14 +74,16 @@ def run_metrics(scores: DataFrame, records: DataFrame) -> DataFrame:
     return reported_metrics(run_confusions(scores, records))
 
 
-def most_confident_hits(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def most_confident_hits(
+    pairs: DataFrame, keys: Sequence[str] = (), names: Sequence[str] = CLASSES
+) -> DataFrame:
     """Per group and class, the correct prediction with the highest confidence and lowest row."""
     hits = pairs.where(F.col("truth") == F.col("predicted"))
     best = F.min(F.struct((-F.col("confidence")).alias("doubt"), ROW_ID))
     groups = hits.groupBy(*keys, "truth").agg(best.alias("best"), F.count("*").alias("n_correct"))
     return groups.select(
         *keys,
-        classes.class_name("truth").alias("class_name"),
+        classes.class_name("truth", names).alias("class_name"),
         f"best.{ROW_ID}",
         (-F.col("best.doubt")).alias("confidence"),
         "n_correct",

@@ -1,5 +1,8 @@
 """Names, roles and types of the columns of a credit record."""
 
+import re
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
 ROW_ID = "row_id"
@@ -91,6 +94,37 @@ CATEGORY_FEATURES = tuple(name for name in FEATURES if name in CATEGORY_FIELDS)
 NUMBER_FEATURES = tuple(name for name in FEATURES if name not in CATEGORY_FIELDS)
 
 
+def field_name(header: str) -> str:
+    """The name that a column has as a feature: in lower case, with "_" for any unusual sign."""
+    return re.sub(r"[^a-z0-9_]|^(?=\d)", "_", header.lower())
+
+
+def probability_columns(classes: Sequence[str]) -> list[str]:
+    """The column of each class's probability: by its name, or its code if names would clash."""
+    names = [f"p_{field_name(name)}" for name in classes]
+    return names if len(set(names)) == len(names) else [f"p_{n}" for n in range(len(names))]
+
+
+def prediction_columns(classes: Sequence[str]) -> list[str]:
+    """The columns that a model with these classes adds to a record."""
+    return ["predicted_class", "confidence", *probability_columns(classes)]
+
+
+def extra_types(numbers: Sequence[str], categories: Sequence[str]) -> dict[str, str]:
+    """The listed features that are a user's own columns, with their types."""
+    listed = dict.fromkeys(numbers, "double") | dict.fromkeys(categories, "string")
+    return {name: kind for name, kind in listed.items() if name not in FEATURES}
+
+
+def require_features(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Pass records on if they have these feature columns, and otherwise say what they do have."""
+    present = set(map(field_name, records.columns))
+    if missing := [name for name in names if name not in present]:
+        found = ", ".join(records.columns)
+        raise ValueError(f"The listed features {missing} are missing. Columns found: {found}.")
+    return records
+
+
 def require_label(records: DataFrame, label: str = LABEL) -> DataFrame:
     """Pass records on if they have the label column, and otherwise say what they do have."""
     if label.lower() not in (name.lower() for name in records.columns):
