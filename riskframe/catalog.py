@@ -60,7 +60,7 @@ SCHEMAS = {
         event_id bigint, session_id bigint, event_at timestamp, trigger_name string,
         predicted_class string, confidence double,
         p_good double, p_poor double, p_standard double""",
-    "received_lines": "upload_id bigint, line_no bigint, line_text string, batch_id bigint",
+    "received_lines": "upload_id bigint, line_no bigint, line_text string",
     "upload_accounts": """
         upload_id bigint, header_line_no bigint, header_text string, n_rejected bigint,
         n_good bigint, n_poor bigint, n_standard bigint, confidence_total decimal(28, 4)""",
@@ -76,5 +76,6 @@ KEYS = {
     "run_metrics": ("run_id",),
     "session_clears": ("session_id",),
     "session_entries": ("event_id",),
+    "received_lines": ("upload_id", "line_no"),
     "upload_accounts": ("upload_id",),
 }

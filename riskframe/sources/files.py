@@ -18,6 +18,12 @@ def _children(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
     return file_system.globStatus(location) or ()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -1,20 +1,25 @@
 """Upserts and deletes on plain Parquet, for tables with one writer at a time.
 
-A commit writes only the changed rows as a new version. Readers lay the changes over the last whole
-version, and every few commits the merged table is written whole again.
+A commit writes only the changed rows as a new version, sorted by key, and readers lay the changes
+over the last whole version. Every eighth version of a size is merged with the seven before it, so
+a row is rewritten, and a reader opens versions, only logarithmically often in the table's history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.sources import versions
 from riskframe.sources.local import local_table
+from riskframe.sources.versions import Version
 
-_CHANGES = "changes"
-_MAX_CHANGE_VERSIONS = 15
+_VERSIONS_PER_MERGE = 8
+_MAX_KEY_RANGES = 64
+
+# A version with the tag "since7" holds the changes from commit 7 on. One without a tag is whole.
+_SINCE = "since"
 
 
 class KeyedTable:
@@ -25,21 +30,36 @@ class KeyedTable:
         self._path = path
         self._ddl = ddl
         self._keys = list(keys)
+        # What was in force around the last numbered commit, which spares streams any listing.
+        self._in_force_before: dict[int, list[Version]] = {}
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been committed, at all or before the commit with a number."""
         return bool(self._versions_in_force(before))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the commit with a number."""
-        return self._merged(self._versions_in_force(before))
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns and types. Absent columns are null."""
+        return rows.to(StructType.fromDDL(self._ddl))
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before the commit with a number.
+
+        With ``near``, only ranges of the first key that cover those rows' ids are read.
+        """
+        wanted = F.lit(True) if near is None else _covering_ranges(near, self._keys[0])
+        return self._merged(self._versions_in_force(before), wanted)
 
     def commit(
-        self, rows: DataFrame, deleted: DataFrame | None = None, number: int | None = None
+        self,
+        rows: DataFrame,
+        deleted: DataFrame | None = None,
+        number: int | None = None,
+        purge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Insert or replace rows and delete others, all or nothing. No key may occur twice.
 
         A stream passes its batch id as the number, so that a replayed batch counts only once.
+        ``purge`` may drop outdated rows whenever the table is written whole again.
         """
         earlier = self._versions_in_force(before=number)
         if number is None:
@@ -47,42 +67,75 @@ class KeyedTable:
         changes = self._as_changes(rows, number, is_deleted=False)
         if deleted is not None:
             changes = changes.union(self._as_changes(deleted, number, is_deleted=True))
-        if not earlier:
-            content, tag = _surviving(changes), ""
-        elif len(earlier) > _MAX_CHANGE_VERSIONS:
-            content, tag = self._overlay(self._merged(earlier), changes), ""
+        first = number + 1 - _n_commits_merged(number)
+        staying = [version for version in earlier if version.number < first]
+        if not staying:
+            content = self._merged(earlier, F.lit(True), changes)
+            content = self.typed(purge(content)) if purge and earlier else content
         else:
-            content, tag = changes, _CHANGES
-        versions.marking_writer(content).parquet(versions.version_folder(self._path, number, tag))
-
-    def _versions_in_force(self, before: int | None) -> list[versions.Version]:
-        """One version per number, newest first, back to the last whole one."""
-        found: dict[int, versions.Version] = {}
-        for version in versions.complete_versions(self._spark, self._path):
-            if before is None or version.number < before:
-                if found.setdefault(version.number, version).tag != _CHANGES:
-                    break
-        return list(found.values())
+            content = self._latest_changes(earlier[: -len(staying)], changes)
+        tag = f"{_SINCE}{staying[0].number + 1}" if staying else ""
+        written = Version(number, tag, versions.version_folder(self._path, number, tag))
+        versions.marking_writer(content.sortWithinPartitions(*self._keys)).parquet(written.folder)
+        self._in_force_before = {number: earlier, number + 1: [written, *staying]}
+
+    def _versions_in_force(self, before: int | None) -> list[Version]:
+        """The versions that no later one has taken in, newest first, back to the last whole one."""
+        if before in self._in_force_before:
+            return self._in_force_before[before]
+        found: list[Version] = []
+        for version in versions.all_versions(self._spark, self._path):
+            is_needed = before is None or version.number < before
+            if is_needed and versions.is_complete(self._spark, version):
+                found.append(version)
+                before = int(version.tag.removeprefix(_SINCE) or 0)
+        return found
 
     def _as_changes(self, rows: DataFrame, number: int, is_deleted: bool) -> DataFrame:
-        typed = rows.to(StructType.fromDDL(self._ddl))
-        return typed.selectExpr("*", f"{number}L AS _commit", f"{is_deleted} AS _is_deleted")
+        marks = f"{number}L AS _commit", f"{is_deleted} AS _is_deleted"
+        return self.typed(rows).selectExpr("*", *marks)
 
-    def _merged(self, in_force: Sequence[versions.Version]) -> DataFrame:
+    def _merged(
+        self, in_force: Sequence[Version], wanted: Column, arriving: DataFrame | None = None
+    ) -> DataFrame:
         if not in_force:
-            return local_table(self._spark, [], self._ddl)
-        *change_folders, whole_folder = (version.folder for version in in_force)
-        whole = self._spark.read.schema(self._ddl).parquet(whole_folder)
-        if not change_folders:
+            return _surviving(arriving) if arriving else local_table(self._spark, [], self._ddl)
+        whole = self._spark.read.schema(self._ddl).parquet(in_force[-1].folder).where(wanted)
+        changes = self._latest_changes(in_force[:-1], arriving)
+        if changes is None:
             return whole
+        changes = changes.where(wanted)
+        return _surviving(changes).unionByName(whole.join(changes, self._keys, "left_anti"))
+
+    def _latest_changes(
+        self, stored: Sequence[Version], arriving: DataFrame | None
+    ) -> DataFrame | None:
+        if not stored:
+            return arriving
         reader = self._spark.read.schema(f"{self._ddl}, _commit bigint, _is_deleted boolean")
+        changes = reader.parquet(*(version.folder for version in stored))
+        changes = changes.union(arriving) if arriving else changes
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_commit")))
-        changes = reader.parquet(*change_folders).withColumn("_age", age)
-        return self._overlay(whole, changes.where("_age = 1").drop("_age"))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        return _surviving(changes).unionByName(table.join(changes, self._keys, "left_anti"))
+
+def _n_commits_merged(number: int) -> int:
+    """How many commits, its own included, the version with a number stands for."""
+    n_commits = 1
+    while (number + 1) % (n_commits * _VERSIONS_PER_MERGE) == 0:
+        n_commits *= _VERSIONS_PER_MERGE
+    return n_commits
 
 
 def _surviving(changes: DataFrame) -> DataFrame:
     return changes.where("NOT _is_deleted").drop("_commit", "_is_deleted")
+
+
+def _covering_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold all ids of some rows, by which Parquet can skip files and pages."""
+    ids = rows.select(key).dropna()
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    width = ((highest or 0) - (lowest or 0)) // _MAX_KEY_RANGES + 1
+    spans = ids.groupBy(F.expr(f"{key} DIV {width}")).agg(F.min(key), F.max(key)).collect()
+    ranges = (f"({key} >= {low}L AND {key} <= {high}L)" for _, low, high in spans)
+    return F.expr(" OR ".join(ranges) or "false")

@@ -1,10 +1,14 @@
 """The named Parquet tables of a data folder, read in batch or as streams."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.catalog import KEYS, SCHEMAS
 from riskframe.schema import LABEL, ROW_ID, require_label
-from riskframe.session import max_bytes_per_batch, stream_interval
+from riskframe.session import max_bytes_per_batch, output_folder, stream_interval
 from riskframe.sources import files, versions
 from riskframe.sources.keyed_table import KeyedTable
 
@@ -79,3 +83,19 @@ def read_raw_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(table: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Replace a named table as a whole, and return it as it was written."""
     return versions.publish(table, table_path(out_dir, name))
+
+
+@contextmanager
+def bucketed(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A copy in the shared folder that joins on the key can read without shuffling it.
+
+    Buckets need an entry in the session's catalog, which lasts for the length of the block.
+    """
+    spark, name = table.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = table.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=files.qualified(spark, output_folder(spark)))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

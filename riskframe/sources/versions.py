@@ -24,13 +24,21 @@ class Version(NamedTuple):
     folder: str
 
 
-def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The versions of an output that were written to the end, newest first."""
+def all_versions(spark: SparkSession, path: str) -> list[Version]:
+    """The versions of an output that were begun, newest first."""
     names = filter(None, map(_VERSION_NAME.fullmatch, files.child_names(spark, path, "v*")))
     versions = (Version(int(name[1]), name[2] or "", f"{path}/{name[0]}") for name in names)
-    for version in sorted(versions, reverse=True):
-        if files.exists(spark, f"{version.folder}/{_MARKER}"):
-            yield version
+    return sorted(versions, reverse=True)
+
+
+def is_complete(spark: SparkSession, version: Version) -> bool:
+    """Whether a version was written to the end."""
+    return files.exists(spark, f"{version.folder}/{_MARKER}")
+
+
+def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
+    """The versions of an output that were written to the end, newest first."""
+    return (version for version in all_versions(spark, path) if is_complete(spark, version))
 
 
 def current_folder(spark: SparkSession, path: str) -> str:

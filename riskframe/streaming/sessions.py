@@ -19,6 +19,9 @@ class SessionHistory:
     An entry is a row of its own, keyed by its event, so no session is ever held in one piece, and
     an event that is delivered again only rewrites its own row. Entries are numbered when they are
     read, because one late event would otherwise rewrite all later entries of its session.
+
+    A batch reads no earlier entries. Those that it clears are hidden from ``read`` at once, and
+    leave the files when these are next merged into one version.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, model: Scorer) -> None:
@@ -31,7 +34,7 @@ class SessionHistory:
         clear = F.when(F.col("event_kind") == "clear", F.struct(*_EVENT_ORDER))
         arriving = events.groupBy("session_id").agg(F.max(clear).alias("new_clear"))
         sessions = Lookup.pin(
-            arriving.join(self._clears.read(before=batch_id), "session_id", "left")
+            arriving.join(self._clears.read(batch_id, near=events), "session_id", "left")
             .select("session_id", "new_clear", F.greatest("new_clear", "last_clear"))
             .toDF("session_id", "new_clear", "last_clear")
             .dropna(subset="last_clear")
@@ -39,16 +42,19 @@ class SessionHistory:
         just_cleared = sessions.part(F.col("new_clear") == F.col("last_clear"), "*")
 
         visible = sessions.attach(events, ["session_id"]).where(_is_visible())
-        earlier = just_cleared.attach(self._entries.read(before=batch_id), ["session_id"], "inner")
-        cleared = earlier.where(~_is_visible())
-        self._entries.commit(score_forms(visible, self._model), deleted=cleared, number=batch_id)
         self._clears.commit(just_cleared.table, number=batch_id)
+        scored = score_forms(visible, self._model)
+        self._entries.commit(scored, number=batch_id, purge=self._uncleared)
 
     def read(self) -> DataFrame:
         """The visible entries, numbered from 1 within each session."""
-        numbered = with_position(self._entries.read(), "entry_no", ["session_id"], _EVENT_ORDER)
+        entries = self._uncleared(self._entries.read())
+        numbered = with_position(entries, "entry_no", ["session_id"], _EVENT_ORDER)
         return numbered.select("session_id", "entry_no", "event_id", "trigger_name", *PREDICTION)
 
+    def _uncleared(self, entries: DataFrame) -> DataFrame:
+        return Lookup.pin(self._clears.read()).attach(entries, ["session_id"]).where(_is_visible())
+
 
 def _is_visible() -> Column:
     return F.col("last_clear").isNull() | (F.struct(*_EVENT_ORDER) > F.col("last_clear"))

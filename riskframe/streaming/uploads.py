@@ -8,7 +8,7 @@ from riskframe.operators.lookup import Lookup
 from riskframe.schema import CLASSES, OK
 from riskframe.session import cached
 from riskframe.sources import uploads
-from riskframe.sources.tables import keyed_table, read_table, table_path
+from riskframe.sources.tables import keyed_table
 
 _CLASS_COUNTS = tuple(f"n_{name.lower()}" for name in CLASSES)
 _TOTALS = ("n_rejected", *_CLASS_COUNTS, "confidence_total")
@@ -18,12 +18,13 @@ class UploadAccounts:
     """Scores each line when it arrives, and adds it to its upload's totals.
 
     The lowest line seen so far serves as the header. When a still lower one arrives, the upload's
-    earlier lines were read wrongly, so that upload alone is scored again from the kept lines.
+    earlier lines were read wrongly, so that upload alone is scored again from the kept lines. Of
+    the accounts and the kept lines, a batch reads only the ranges of upload ids that it touches.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, model: Scorer) -> None:
         self._model = model
-        self._out_dir = out_dir
+        self._received = keyed_table(spark, out_dir, "received_lines")
         self._accounts = keyed_table(spark, out_dir, "upload_accounts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,8 +39,7 @@ class UploadAccounts:
             sums = {name: F.expr(f"nvl({name}, 0) + nvl(added.{name}, 0)") for name in _TOTALS}
             updated = accounts.table.join(added, "upload_id", "left").withColumns(sums)
             self._accounts.commit(updated, number=batch_id)
-            received = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            received.write.mode("append").parquet(table_path(self._out_dir, "received_lines"))
+            self._received.commit(lines, number=batch_id)
 
     def read(self) -> DataFrame:
         """One summary row per upload."""
@@ -55,7 +55,7 @@ class UploadAccounts:
 
     def _open_accounts(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """The uploads that these lines touch, with their header and the totals that still hold."""
-        stored = self._accounts.read(before=batch_id)
+        stored = self._accounts.read(batch_id, near=lines)
         known = stored.select("upload_id", F.struct("*").alias("known"))
         still_holds = F.col("known.header_line_no") < F.col("header_line_no")
         header = (
@@ -67,10 +67,9 @@ class UploadAccounts:
         return touched.select("upload_id", *header, *totals, (~still_holds).alias("is_restarted"))
 
     def _earlier_lines(self, restarted: Lookup, batch_id: int) -> DataFrame:
-        """What earlier batches brought of some uploads, once even if a batch was applied twice."""
-        received = read_table(restarted.table.sparkSession, self._out_dir, "received_lines")
-        earlier = received.where(F.col("batch_id") < batch_id).drop("batch_id")
-        return restarted.attach(earlier, ["upload_id"], "inner").distinct()
+        """What earlier batches brought of some uploads."""
+        earlier = self._received.read(batch_id, near=restarted.table)
+        return restarted.attach(earlier, ["upload_id"], "inner")
 
     def _totals(self, parsed: DataFrame) -> DataFrame:
         """Confidences are summed as decimals, so the total is the same in any order."""

@@ -1,18 +1,32 @@
 """Streams reach the same result however their rows arrive, and after being stopped."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 
-from riskframe.operators.deliveries import once_each
+from riskframe.operators.holdout import pairs_with_truth
 from riskframe.plans import evaluation_sql, streams, streams_sql
 from riskframe.session import MAX_BYTES_PER_BATCH, STREAM_INTERVAL
+from riskframe.sources import keyed_table
 from riskframe.sources.keyed_table import KeyedTable
-from riskframe.sources.tables import read_stream
+from riskframe.sources.tables import bucketed, read_labels, read_stream, read_table
+from riskframe.streaming.scoring import score_forms, score_messages
+from riskframe.streaming.sessions import SessionHistory
 from riskframe.streaming.sinks import append_to_log
-from tests.support import assert_matches_sql, column_of, deliver, session_settings, stored_rows
+from riskframe.streaming.uploads import UploadAccounts
+from tests.support import (
+    assert_matches_sql,
+    column_of,
+    deliver,
+    plan_of,
+    session_settings,
+    stored_rows,
+    table_of,
+)
 
 STREAMS = {
     streams.stream_score_applications: ("applications", streams_sql.APPLICATION_LOG),
@@ -72,15 +86,88 @@ def test_a_batch_that_stops_after_writing_counts_once(
     assert_matches_sql(job(spark, inbox, str(tmp_path / "out")), sql, odd_dir)
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
-    flood = [{"run_id": 1, "row_id": 0 if no % 3 == 0 else no} for no in range(3000)]
-    deliver(tmp_path, "holdout_scores", flood)
-    scores = once_each(read_stream(spark, str(tmp_path), "holdout_scores"), ["run_id", "row_id"])
-    writer = scores.writeStream.format("noop").trigger(availableNow=True)
-    query = writer.start(checkpointLocation=str(tmp_path / "progress"))
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2001, 0)
+def test_streams_with_the_deployed_model_stay_in_the_jvm(spark, tiny_dir, deployed):
+    for score, table in ((score_forms, "form_events"), (score_messages, "record_messages")):
+        plan = plan_of(score(read_stream(spark, tiny_dir, table), deployed))
+        assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_bucketed_labels_are_not_shuffled(spark, tiny_dir, as_if_large):
+    scores, labels = read_stream(spark, tiny_dir, "holdout_scores"), read_labels(spark, tiny_dir)
+    with bucketed(labels, "row_id") as prepared:
+        plans = [plan_of(pairs_with_truth(scores, side), "simple") for side in (labels, prepared)]
+    assert [plan.count("Exchange") for plan in plans] == [3, 2]
+
+
+@pytest.fixture
+def rows_scanned(spark, monkeypatch):
+    """A list that gets, for every read of a keyed table, how many rows its files yielded."""
+    counts, read = [], KeyedTable.read
+
+    def counted_read(self, *args, **kwargs):
+        table = read(self, *args, **kwargs)
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            trial = table.select("*")
+            trial.collect()
+        leaves = trial._jdf.queryExecution().executedPlan().collectLeaves()
+        metrics = (leaves.apply(no).metrics().get("numOutputRows") for no in range(leaves.size()))
+        counts.append(sum(metric.get().value() for metric in metrics if metric.isDefined()))
+        return table
+
+    monkeypatch.setattr(KeyedTable, "read", counted_read)
+    return counts
+
+
+def session_events(spark, batch_no):
+    """Ten new sessions predict and clear twice, and the ten before them clear once more."""
+    steps = [(0, "clear"), (0, "predict"), (0, "clear"), (0, "predict"), (-10, "clear")]
+    events = [
+        {
+            "event_id": 100 * batch_no + 10 * step_no + no,
+            "session_id": 10 * batch_no + shift + no,
+            "event_at": datetime(2025, 1, 1, tzinfo=UTC),
+            "event_kind": kind,
+            "form": {},
+        }
+        for step_no, (shift, kind) in enumerate(steps)
+        for no in range(10)
+    ]
+    return table_of(spark, "form_events", events)
+
+
+def upload_lines(spark, batch_no):
+    """Ten new uploads get two lines each, and the ten before them their late header."""
+    lines = [
+        {"upload_id": 10 * batch_no + shift + no, "line_no": line_no, "line_text": text}
+        for shift, line_no, text in [(0, 1, "30"), (0, 2, "40"), (-10, 0, "Age")]
+        for no in range(10)
+    ]
+    return table_of(spark, "upload_lines", lines)
+
+
+@pytest.mark.parametrize(
+    ("keeper", "batch"), [(SessionHistory, session_events), (UploadAccounts, upload_lines)]
+)
+def test_rows_read_per_batch_do_not_grow_with_history(
+    spark, deployed, tmp_path, rows_scanned, keeper, batch
+):
+    tables, per_batch = keeper(spark, str(tmp_path), deployed), []
+    for batch_no in range(7):
+        rows_scanned.clear()
+        tables.apply(batch(spark, batch_no), batch_no)
+        per_batch.append(sum(rows_scanned))
+    assert 0 < per_batch[-1] <= per_batch[2]
+
+
+def test_cleared_entries_leave_the_files_when_these_are_merged(
+    spark, deployed, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "_VERSIONS_PER_MERGE", 2)
+    history = SessionHistory(spark, str(tmp_path), deployed)
+    for batch_no in range(2):
+        history.apply(session_events(spark, batch_no), batch_no)
+    stored = read_table(spark, str(tmp_path), "session_entries")
+    assert sorted(column_of(stored, "event_id")) == list(range(130, 140))
 
 
 def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
