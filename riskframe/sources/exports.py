@@ -12,7 +12,7 @@ from riskframe.functions.sql import quoted
 from riskframe.functions.text import MISSING_TOKENS, null_if_among
 from riskframe.schema import LABEL, RECORD_TYPES, ROW_ID, require_label
 from riskframe.session import output_folder
-from riskframe.sources import files, versions
+from riskframe.sources import csv_records, files, versions
 from riskframe.sources.tables import spread_for_parsing, write_table
 
 logger = logging.getLogger(__name__)
@@ -38,22 +38,40 @@ _DIALECT = {
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files as text under their header, with missing-value tokens as nulls.
 
-    Files whose headers disagree are an error, which Spark can tell unless a name is repeated. If no
-    value holds a line break, turn ``multi_line`` off, so that a large file is split among tasks.
+    Large files are split among tasks. If no value holds a line break, turning ``multi_line`` off
+    saves the pass that finds this out. Only where line breaks meet stray quotes must each file be
+    read by one task. Files whose headers disagree are an error, unless a name is repeated.
     """
     files.require(spark, path, "the CSV export")
     folder = versions.current_folder(spark, path)
-    options = {**_DIALECT, "multiLine": multi_line}
-    first_line = spark.read.options(**options).csv(folder, header=False).first()
+    first_line = spark.read.options(**_DIALECT).csv(folder, header=False, multiLine=True).first()
     if first_line is None:
         raise ValueError(f"The CSV export at '{path}' has no header.")
     header = [name or "" for name in first_line]
     names = _distinct_names(header)
-    has_repeats = len({name.lower() for name in header}) < len(header)
-    fields = [StructField(name, StringType()) for name in (names if has_repeats else header)]
-    reader = spark.read.options(**options, enforceSchema=has_repeats).schema(StructType(fields))
+    lines = csv_records.read_lines(spark, folder)
+    multi_line = multi_line and not csv_records.are_whole_records(lines)
+    if multi_line and (records := csv_records.rejoin(lines)):
+        table = _split_records(records, header)
+    else:
+        has_repeats = len({name.lower() for name in header}) < len(header)
+        fields = [StructField(name, StringType()) for name in (names if has_repeats else header)]
+        reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=has_repeats)
+        table = reader.schema(StructType(fields)).csv(folder)
     cells = (null_if_among(F.col(quoted(name)), MISSING_TOKENS).alias(name) for name in names)
-    return reader.csv(folder).toDF(*names).select(*cells)
+    return table.toDF(*names).select(*cells)
+
+
+def _split_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """One text column per header name, for all records but the headers, which must agree."""
+    columns = ", ".join(f"cell_{position} string" for position in range(len(header)))
+    options = {"escape": _DIALECT["escape"], "multiLine": "true", "lineSep": "\n"}
+    split = records.select("is_header", F.from_csv("record", columns, options).alias("cells"))
+    names = F.transform(F.array("cells.*"), lambda name: F.lower(F.coalesce(name, F.lit(""))))
+    expected = F.array(*(F.lower(F.lit(name)) for name in header))
+    if other := split.where("is_header").where(names != expected).first():
+        raise ValueError(f"A CSV header does not conform to {list(header)}: {list(other.cells)}.")
+    return split.where("NOT is_header").select("cells.*")
 
 
 def is_parquet(path: str) -> bool:
@@ -86,13 +104,16 @@ def read_export(
 ) -> DataFrame:
     """Read labelled records into the declared columns and types, leaving their dirt in place.
 
-    Absent columns are null, and a record without a row number gets a negative one. What had to be
-    parsed or numbered is written to the shared folder, so that this happens only once.
+    The label becomes ``credit_score``, and further columns follow as they are. Absent columns are
+    null, and a record without a row number gets a negative one. What had to be parsed or numbered
+    is written to the shared folder, so that this happens only once.
     """
     export = require_label(read_records(spark, path, multi_line), label)
-    renamed = {**IDENTIFIER_HEADERS, LABEL: None, label.lower(): LABEL}
-    headers = {renamed.get(name.lower(), name.lower()): name for name in export.columns}
-    records = export.select(*(_declared(name, headers.get(name)) for name in RECORD_TYPES))
+    headers = {IDENTIFIER_HEADERS.get(name.lower(), name.lower()): name for name in export.columns}
+    headers[LABEL] = label
+    further = (quoted(header) for name, header in headers.items() if name not in RECORD_TYPES)
+    declared = (_declared(name, headers.get(name)) for name in RECORD_TYPES)
+    records = export.select(*declared, *further)
     if ROW_ID not in headers or not is_parquet(path):
         row_id = F.coalesce(ROW_ID, -1 - F.monotonically_increasing_id())
         records = write_table(records.withColumn(ROW_ID, row_id), output_folder(spark), "export")

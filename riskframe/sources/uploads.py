@@ -11,12 +11,24 @@ from riskframe.functions.csv_lines import has_open_quote, join_cells, split_cell
 from riskframe.functions.sql import sql_texts
 from riskframe.functions.text import MISSING_TOKENS, null_if_among
 from riskframe.operators.lookup import Lookup
+from riskframe.operators.ordering import with_position
 from riskframe.schema import INPUT_HEADERS, LABEL_HEADER, OK, REJECTED
 from riskframe.sources import versions
 
-# A longer upload is handed back in several files, each with the header.
+# An upload with more lines is handed back in parts, so that no task has to sort all of it.
 LINES_PER_FILE = 1_000_000
 
+# Lines are quoted before they are written. Given only noncharacters to look for, Spark's CSV writer
+# leaves them as they are.
+_VERBATIM = {
+    "sep": "\ufffe\uffff\ufffe",
+    "quote": "\uffff",
+    "escapeQuotes": False,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _KNOWN_HEADERS = (*INPUT_HEADERS, LABEL_HEADER)
 _ADDED_COLUMNS = ("predicted_class", "confidence")
@@ -98,31 +110,28 @@ def write_scored_uploads(
 ) -> str:
     """Write each upload back as CSV in line order, with class and confidence added.
 
-    Returns the folder, which holds one file under each ``upload_id=ID/part=N``.
+    Returns the folder, which holds the file under ``upload_id=ID/part=000000``. A longer upload
+    goes on in further parts, which in the order of their names make one file with one header.
     """
     added = F.array(*(F.col(name).cast("string") for name in _ADDED_COLUMNS))
-    body = scored.select(
+    body = scored.select("upload_id", "line_no", join_cells(F.concat("cells", added)).alias("line"))
+    numbered = with_position(body, "position", ["upload_id"], ["line_no"], start=0)
+    header_lines = _with_names(headers).select(
         "upload_id",
-        F.expr(f"line_no DIV {lines_per_file}").alias("part"),
-        "line_no",
-        join_cells(F.concat("cells", added)).alias("line"),
-    )
-    header_lines = (
-        _with_names(headers)
-        .join(body.select("upload_id", "part").distinct(), "upload_id", "left")
-        .fillna(0, "part")
-        .withColumn("line", join_cells(F.concat("names", F.lit(list(_ADDED_COLUMNS)))))
-        .select("upload_id", "part", "line")
+        join_cells(F.concat("names", F.lit(list(_ADDED_COLUMNS)))).alias("line"),
+        F.lit(0).alias("position"),
     )
     spark = scored.sparkSession
     # A stated number of tasks keeps Spark from giving all the small files to one of them.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        body.unionByName(header_lines, allowMissingColumns=True)
+        numbered.unionByName(header_lines, allowMissingColumns=True)
+        .withColumn("part", F.format_string("%06d", F.expr(f"position DIV {lines_per_file}")))
         .repartition(tasks, "upload_id", "part")
         .sortWithinPartitions("upload_id", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        .drop("line_no", "position")
     )
     folder = versions.next_folder(spark, path)
-    versions.marking_writer(ordered).partitionBy("upload_id", "part").text(folder)
+    writer = versions.marking_writer(ordered).partitionBy("upload_id", "part")
+    writer.options(**_VERBATIM).csv(folder)
     return folder

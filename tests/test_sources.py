@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.csv_lines import join_cells, split_cells
 from riskframe.plans.scoring import score_upload_files
-from riskframe.sources import uploads, versions
-from riskframe.sources.exports import read_export, write_records
+from riskframe.sources import csv_records, uploads, versions
+from riskframe.sources.exports import read_csv, read_export, write_records
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.local import local_table
 from riskframe.sources.tables import read_table, write_table
 from tests.odd_rows import ID
-from tests.support import column_of, evaluate, table_of
+from tests.support import column_of, evaluate, session_settings, table_of
 
 AWKWARD_TEXTS = (" a ", "007", 'a,"b"', '"', '""', "\\", 'x\\"', "two\nlines", "#", " NA", "大工")
 
@@ -56,13 +56,37 @@ def test_records_without_row_numbers_get_them(spark, tmp_path, first_header):
     assert len(set(column_of(read_export(spark, str(tmp_path)), "row_id"))) == 4
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path, line_end):
+    notes = [*AWKWARD_TEXTS, "\n\n", '"\n",\n""', "no,note\n" * 900]
+    rows = [(str(no), notes[no % len(notes)] if no < 30 else notes[no % 13]) for no in range(600)]
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("no", "note"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = csv_records.read_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 15
+        assert csv_records.rejoin(lines).count() == 1 + len(rows)
+        assert sorted(read_csv(spark, str(tmp_path)).collect()) == sorted(rows)
+
+
+def test_stray_quotes_swallow_no_records(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('no,note\n1,5"\n2,"a\nb"\n3,7"\n4,c\n')
+    assert column_of(read_csv(spark, str(tmp_path)), "note") == ['5"', "a\nb", '7"', "c"]
+
+
+def test_further_columns_of_an_export_are_kept(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("Credit_Score,Branch No.\nGood, 7\n")
+    assert read_export(spark, str(tmp_path)).first()["Branch No."] == " 7"
+
+
 def test_the_first_of_a_repeated_header_counts(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Age,Credit_Score,age,,\n1,Good,2,3,4\n")
     assert column_of(read_export(spark, str(tmp_path)), "age") == ["1"]
 
 
-def test_files_with_other_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Age,Credit_Score\n1,Good\n")
+@pytest.mark.parametrize("age", ["1", '"1\n"'])
+def test_files_with_other_headers_are_not_mixed_up(spark, tmp_path, age):
+    (tmp_path / "a.csv").write_text(f"Age,Credit_Score\n{age},Good\n")
     (tmp_path / "b.csv").write_text("Credit_Score,Age\nGood,1\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_export(spark, str(tmp_path))
@@ -99,18 +123,18 @@ def test_a_cell_may_hold_any_number_of_quotes(spark):
 
 
 def read_csv_file(folder):
-    (file,) = Path(folder).glob("*.txt")
+    (file,) = Path(folder).glob("*.csv")
     return list(csv.reader(file.read_text().splitlines()))
 
 
 def test_an_upload_comes_back_with_its_own_columns(spark, odd_dir, tmp_path):
     score_upload_files(spark, odd_dir, str(tmp_path))
     folder = versions.current_folder(spark, f"{tmp_path}/scored_uploads")
-    header, *body = read_csv_file(f"{folder}/upload_id={ID}/part=0")
+    header, *body = read_csv_file(f"{folder}/upload_id={ID}/part=000000")
     assert header[:5] == ["Age", "", "Occupation", "Age", "Credit_Score"]
     assert header[5:] == ["predicted_class", "confidence"]
     assert [row[:3] for row in body] == [["41", "", ""], ["", "", " "], ["3,5", "", 'say "hi" \\']]
-    assert len(read_csv_file(f"{folder}/upload_id={ID + 1}/part=0")) == 1
+    assert len(read_csv_file(f"{folder}/upload_id={ID + 1}/part=000000")) == 1
 
     rejected = read_table(spark, str(tmp_path), "rejected_lines").where(F.col("upload_id") == ID)
     counts = dict(read_table(spark, str(tmp_path), "rows_scored_per_upload").collect())
@@ -118,18 +142,18 @@ def test_an_upload_comes_back_with_its_own_columns(spark, odd_dir, tmp_path):
     assert (counts[ID], counts[ID + 1]) == (3, 0)
 
 
-def test_a_long_upload_comes_back_in_parts_with_a_header_each(spark, tmp_path):
+def test_a_long_upload_comes_back_in_parts_that_make_one_file(spark, tmp_path):
     lines = table_of(spark, "upload_lines", [{"upload_id": 1, "line_no": 0, "line_text": "n"}])
     scored = spark.range(1, 8).selectExpr(
         "1L AS upload_id",
-        "id AS line_no",
+        "id * 1000000 AS line_no",
         "array(string(id)) AS cells",
         "'Good' AS predicted_class",
         "0.5D AS confidence",
     )
     folder = uploads.write_scored_uploads(scored, uploads.find_headers(lines), str(tmp_path), 3)
-    parts = [read_csv_file(f"{folder}/upload_id=1/part={part}") for part in range(3)]
-    assert ["".join(row[0] for row in part) for part in parts] == ["n12", "n345", "n67"]
+    parts = [read_csv_file(f"{folder}/upload_id=1/part={part:06d}") for part in range(3)]
+    assert ["".join(row[0] for row in part) for part in parts] == ["n123", "456", "7"]
 
 
 def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
@@ -154,6 +178,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         expected.pop(deleted, None)
         if step in (5, 15, 16, 18):
             assert sorted(table.read().collect()) == sorted(expected.items())
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2 + 3
 
 
 def test_a_repeated_commit_counts_once(spark, tmp_path):
