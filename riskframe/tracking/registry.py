@@ -8,7 +8,14 @@ from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import with_position
 from riskframe.session import checkpoint
 from riskframe.sources.tables import keyed_table
-from riskframe.tracking.runs import ATTEMPT, TRAINING_ORDER, winning_run, with_finite_metrics
+from riskframe.tracking.runs import (
+    ATTEMPT,
+    TRAINING_ORDER,
+    RunLog,
+    fresh_id,
+    winning_run,
+    with_finite_metrics,
+)
 
 CHAMPION = "champion"
 
@@ -31,9 +38,31 @@ class ModelRegistry:
         return self._aliases.read()
 
     def adopt(self, versions: DataFrame) -> None:
-        """Start from the versions of another registry, unless this one has been started."""
-        if not self._versions.exists():
-            self._versions.commit(versions)
+        """Take over the versions of another registry that this one lacks.
+
+        It is an error, and nothing changes, if the two gave one version number to different runs.
+        """
+        numbered, own = ["model_name", "version_no"], self.versions()
+        added_here = own.join(versions.select("version_id"), "version_id", "anti")
+        unknown = versions.join(own.select("version_id"), "version_id", "anti")
+        missing = checkpoint(unknown.join(added_here, [*numbered, "run_id"], "anti"))
+        if clash := missing.join(added_here, numbered, "semi").first():
+            version = f"Version {clash.version_no} of '{clash.model_name}'"
+            raise ValueError(f"{version} is registered for different runs here and in the source.")
+        self._versions.commit(missing)
+
+    def promote(self, log: RunLog, run_id: int, model_name: str, alias: str = CHAMPION) -> None:
+        """Make one logged run the next version of a model, and give it the alias."""
+        run = log.runs().where(F.col("run_id") == run_id)
+        self.register(run.withColumn("model_name", F.lit(model_name)), alias)
+
+    def location(self, log: RunLog, model_name: str, alias: str = CHAMPION) -> str:
+        """Where the model that holds an alias is saved."""
+        is_wanted = (F.col("model_name") == model_name) & (F.col("alias_name") == alias)
+        holder = self.aliases().where(is_wanted).join(log.runs(), "run_id").first()
+        if not (holder and holder.model_uri):
+            raise ValueError(f"No saved version of '{model_name}' has the alias '{alias}'.")
+        return holder.model_uri
 
     def register(self, runs: DataFrame, alias: str = CHAMPION) -> DataFrame:
         """Make each run the next version of its ``model_name``, and move the alias along.
@@ -41,10 +70,10 @@ class ModelRegistry:
         Returns all versions, with ``is_new`` for those just added.
         """
         earlier = self.versions()
-        last_id = earlier.agg(or_default(F.max("version_id"), 0)).first()[0]
+        first_id = fresh_id(earlier, "version_id")
         latest = Lookup.pin(earlier.groupBy("model_name").agg(F.max("version_no").alias("latest")))
         queue = checkpoint(runs.select("model_name", *TRAINING_ORDER))
-        queue = with_position(queue, "version_id", [], TRAINING_ORDER, start=last_id + 1)
+        queue = with_position(queue, "version_id", [], TRAINING_ORDER, start=first_id)
         queue = with_position(queue, "turn", ["model_name"], TRAINING_ORDER)
         added = latest.attach(queue, ["model_name"]).withColumns(
             {
@@ -56,7 +85,7 @@ class ModelRegistry:
         self._versions.commit(added)
         versions = self.versions()
         self._aliases.commit(alias_holders(versions).drop("version_id").subtract(self.aliases()))
-        return versions.withColumn("is_new", F.col("version_id") > last_id)
+        return versions.withColumn("is_new", F.col("version_id") >= first_id)
 
 
 def _highest_version(is_eligible: Column) -> Column:
