@@ -6,6 +6,7 @@ import json
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,6 @@ from riskframe.plans import (
     tracking,
     training,
 )
-from riskframe.schema import LABEL_HEADER
 from riskframe.session import build_session
 from riskframe.sources import files
 from riskframe.sources.exports import read_export, read_records, write_records
@@ -99,7 +99,8 @@ def _train(args: argparse.Namespace) -> None:
     """train and compare the classifiers, log every run and promote the best"""
     spark = _session(args)
     settings = _settings(spark, args.config) if args.config else TrainingSettings()
-    records = read_export(spark, args.data, args.label, not args.single_line)
+    settings = replace(settings, label=args.label or settings.label)
+    records = read_export(spark, args.data, settings.label, not args.single_line)
     outcome = run_training(records, args.out, settings)
     results = {each.model.name: each.test.metrics for each in outcome.candidates}
     champion = {"champion": outcome.champion.model.name, "saved_in": outcome.champion_dir}
@@ -181,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command("train", _train)
     train.add_argument("--config", help=_CONFIG)
-    train.add_argument("--label", default=LABEL_HEADER, help="the column that holds the class")
+    train.add_argument("--label", help="the column that holds the class, if not Credit_Score")
 
     score = command("score", _score)
     predict = command("predict", _predict)
@@ -200,6 +201,6 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument(
             "--single-line",
             action="store_true",
-            help="no CSV value holds a line break, so large files can be split among tasks",
+            help="no CSV value holds a line break, which saves the pass that checks for them",
         )
     return parser

@@ -1,14 +1,13 @@
-"""Gradient-boosted trees for three classes, which Spark ML offers only for two.
+"""Gradient-boosted trees for any number of classes, which Spark ML offers only for two.
 
 The trees follow Chen and Guestrin (2016): second-order gains and leaf values, regularised, from
-histograms of binned features. Rows stay partitioned on the executors, and Spark adds up the
-histograms of all partitions, so every split and leaf is decided by all rows.
+histograms of binned numbers. A category is split as its one-hot columns would be: one value against
+all others. Rows stay partitioned on the executors, and Spark adds up the sums of all partitions, so
+every split and leaf is decided by all rows.
 
-Growing one tree after another would cost a pass over the data per level, class and round: 5,400
-passes at the default settings. Here the trees of all classes, and of consecutive rounds, grow in
-the same passes, staggered: while one round gets its leaves, the next gets its last splits, and so
-on up to a round that gets its roots. That takes one pass per round. Upper splits are thereby chosen
-from gradients a few rounds old, but leaf values come from current ones.
+A round is finished before the next begins. Its trees, one per class, grow together by one level per
+pass. A table that is small enough for one task is boosted inside that task, by the same steps and
+to the same trees, because there a pass takes far less time than starting a Spark job.
 
 ``trees`` is the model, ``passes`` runs ``histograms`` in the tasks, ``growth`` turns their sums
 into splits and leaves, and ``classifier`` ties them together.

@@ -1,9 +1,7 @@
 """The Spark job that boosts trees, and scoring with its result."""
 
 import io
-import math
 import pickle
-from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -12,61 +10,67 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models.boosting.growth import Saplings, TreeSettings
+from riskframe.models.boosting.growth import Problem, Saplings, TreeSettings
 from riskframe.models.boosting.histograms import Block
-from riskframe.models.boosting.passes import Passes
-from riskframe.models.boosting.trees import N_CLASSES, Level, Trees, log_softmax, to_bins
+from riskframe.models.boosting.passes import Passes, PassesInTask
+from riskframe.models.boosting.trees import Binning, Level, Round, log_softmax, margins
 from riskframe.models.classifiers import PROBABILITY, Classifier, FittedClassifier
 from riskframe.models.training_set import LABEL_CODE, WEIGHT, TrainingSet
 from riskframe.operators.encoding import Encoder
 from riskframe.operators.splitting import shuffle_key
-from riskframe.session import ship_package
+from riskframe.session import max_group_rows, ship_package
 from riskframe.sources import files
 
-_TREES_FILE = "trees.npz"
+_TREES_FILE = "rounds.npz"
 
 
 @dataclass(frozen=True)
 class BoostedTrees(FittedClassifier):
-    """Trained trees, and the cuts [feature, cut] between their bins.
+    """Trained rounds of trees, and the bins that they split on.
 
     After early stopping, also the validation loss of every round that was run.
     """
 
-    cuts: np.ndarray
-    trees: Trees
+    binning: Binning
+    rounds: Sequence[Round]
     valid_losses: Sequence[float] = ()
     n_valid: int = 0
 
     def with_probabilities(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
         ship_package(encoded.sparkSession)
-        cuts = self.cuts
-        # The settings bound the size of the trees: 10 bytes per possible leaf.
-        trees = encoded.sparkSession.sparkContext.broadcast(self.trees)
+        binning = self.binning
+        # The settings bound the size of the trees: 20 bytes per possible leaf.
+        rounds = encoded.sparkSession.sparkContext.broadcast(self.rounds)
 
         @F.arrow_udf("array<double>")
         def class_probabilities(inputs: pa.Array) -> pa.Array:
-            margins = trees.value.margins(_binned(inputs, cuts))
-            offsets = np.arange(len(inputs) + 1, dtype=np.int32) * N_CLASSES
-            return pa.ListArray.from_arrays(offsets, np.exp(log_softmax(margins)).T.ravel())
+            by_class = np.exp(log_softmax(margins(rounds.value, _binned(inputs, binning))))
+            offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(by_class)
+            return pa.ListArray.from_arrays(offsets, by_class.T.ravel())
 
-        return encoded.withColumn(PROBABILITY, class_probabilities(encoder.tree_inputs))
+        return encoded.withColumn(PROBABILITY, class_probabilities(_inputs(encoder)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        content = io.BytesIO()
-        levels = {f"level_{depth:02d}": level for depth, level in enumerate(self.trees.levels)}
-        np.savez_compressed(content, cuts=self.cuts, leaves=self.trees.leaves, **levels)
+        content, arrays = io.BytesIO(), self.binning._asdict()
+        for round_no, each in enumerate(self.rounds):
+            arrays[f"splits_{round_no}"] = np.hstack(each.levels)
+            arrays[f"leaves_{round_no}"] = each.leaves
+        np.savez_compressed(content, depths=[len(each.levels) for each in self.rounds], **arrays)
         files.write_bytes(spark, f"{path}/{_TREES_FILE}", content.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
         files.require(spark, f"{path}/{_TREES_FILE}", "the saved trees")
-        saved = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_TREES_FILE}")))
-        levels = [Level(*saved[name]) for name in sorted(saved) if name.startswith("level_")]
-        return cls(saved["cuts"], Trees(levels, saved["leaves"]))
+        saved, rounds = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_TREES_FILE}"))), []
+        for round_no, depth in enumerate(saved["depths"]):
+            leaves = saved[f"leaves_{round_no}"]
+            level_starts = len(leaves) * (2 ** np.arange(1, depth) - 1)
+            levels = np.hsplit(saved[f"splits_{round_no}"], level_starts)
+            rounds.append(Round([Level(*level) for level in levels], leaves))
+        return cls(Binning(*(saved[name] for name in Binning._fields)), rounds)
 
 
 @dataclass(frozen=True)
@@ -81,69 +85,59 @@ class Boosted(TreeSettings, Classifier):
     patience: int | None = None
 
     def fit(self, data: TrainingSet) -> BoostedTrees:
-        ship_package(data.rows.sparkSession)
-        cuts = _bin_cuts(data.input_quantiles(self.max_bins))
-        rows = data.rows if self.patience else data.fit_rows
-        with closing(Passes(_blocks(rows, data.encoder, cuts, self.seed))) as passes:
-            self._boost(passes, n_features=len(cuts))
-        trees = Trees.join(passes.finished)
-        if not passes.losses:
-            return BoostedTrees(cuts, trees)
-        losses = passes.losses[: self._stopping_round(passes.losses)]
-        best_round = int(np.argmin(losses)) + 1
-        return BoostedTrees(cuts, trees.first_rounds(best_round), losses, passes.n_valid)
-
-    def _boost(self, passes: Passes, n_features: int) -> None:
-        """In each pass, plant the next rounds, grow all by a level, and finish the oldest."""
-        rounds, stride = range(self.n_estimators), self.rounds_per_pass(n_features)
-        waiting = deque(rounds[start : start + stride] for start in rounds[::stride])
-        growing: deque[Saplings] = deque()
-        while waiting or growing:
-            if self._stopping_round(passes.losses):
-                return
-            if waiting:
-                growing.append(Saplings(waiting.popleft(), self, n_features))
-            answers = passes.run([saplings.request() for saplings in growing])
-            for saplings, sums in zip(growing, answers):
-                saplings.grow(sums)
-            if growing[0].trees:
-                passes.finished.append(growing.popleft().trees)
-        if self.patience:
-            # The loss of the last rounds is known only after one more pass.
-            passes.run([])
-
-    def _stopping_round(self, losses: Sequence[float]) -> int | None:
-        """The round, from 1, at which patience runs out, if these validation losses reach it."""
-        lowest, best_round = math.inf, 0
-        for round_no, loss in enumerate(losses, start=1):
-            if loss < lowest:
-                lowest, best_round = loss, round_no
-            elif round_no - best_round == self.patience:
-                return round_no
-        return None
+        spark, rows = data.rows.sparkSession, data.rows if self.patience else data.fit_rows
+        ship_package(spark)
+        sizes = np.array([block.size for block in data.encoder.vocabulary.blocks.values()], int)
+        binning = Binning(_bin_cuts(data.number_quantiles(self.max_bins)), sizes)
+        problem = Problem(binning, len(data.classes), data.n_fit)
+        if rows.count() <= max_group_rows(spark):
+            blocks = _blocks(rows.coalesce(1), data.encoder, problem, self.seed).glom()
+            return blocks.map(lambda few: self._boost(PassesInTask(few), problem)).collect()[0]
+        with closing(Passes(_blocks(rows, data.encoder, problem, self.seed))) as passes:
+            return self._boost(passes, problem)
+
+    def _boost(self, passes: Passes | PassesInTask, problem: Problem) -> BoostedTrees:
+        rounds: list[Round] = []
+        while True:
+            # The pass for a round's roots also brings the validation loss of the round before.
+            saplings = Saplings(len(rounds), self, problem)
+            saplings.grow(passes.run(rounds, saplings.request()))
+            n_best = int(np.argmin(passes.losses)) + 1 if rounds and passes.n_valid else len(rounds)
+            if len(rounds) == self.n_estimators or 0 < len(rounds) - n_best == self.patience:
+                losses = [loss / passes.n_valid for loss in passes.losses if passes.n_valid]
+                return BoostedTrees(problem.binning, rounds[:n_best], losses, passes.n_valid)
+            while saplings.are_growing:
+                saplings.grow(passes.run(rounds, saplings.request()))
+            rounds.append(saplings.finish())
 
 
 def _bin_cuts(quantiles: np.ndarray) -> np.ndarray:
-    """Cut each input at its quantiles. A value that fills more than a bin gets one to itself."""
+    """Cut each number at its quantiles. A value that fills more than a bin gets one to itself."""
     is_repeated = np.diff(quantiles, append=np.inf) == 0
     return np.where(is_repeated, np.nextafter(quantiles, -np.inf), quantiles)
 
 
-def _binned(inputs: pa.Array, cuts: np.ndarray) -> np.ndarray:
-    return to_bins(cuts, inputs.flatten().to_numpy().reshape(len(inputs), len(cuts)))
+def _inputs(encoder: Encoder) -> Column:
+    """The numbers, then the place of the 1 in each one-hot block, or -1 if it is all zeros."""
+    slots = (f"double(nvl({name}, -1))" for name in encoder.slot_columns)
+    return F.expr(f"array({', '.join([*encoder.scales, *slots])})")
 
 
-def _blocks(rows: DataFrame, encoder: Encoder, cuts: np.ndarray, seed: int) -> RDD:
+def _binned(inputs: pa.Array, binning: Binning) -> np.ndarray:
+    return binning.bins(inputs.flatten().to_numpy().reshape(len(inputs), binning.n_features))
+
+
+def _blocks(rows: DataFrame, encoder: Encoder, problem: Problem, seed: int) -> RDD:
     """Bin the rows once, each Arrow batch into one block."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for inputs, *others in (batch.columns for batch in batches):
             labels, weights, keys = (column.to_numpy() for column in others)
-            margins = np.zeros((N_CLASSES, len(inputs)))
-            block = Block(_binned(inputs, cuts), labels, weights, keys.view(np.uint64), margins)
+            bins, untrained = _binned(inputs, problem.binning), (problem.n_classes, len(inputs))
+            block = Block(bins, labels, weights, keys.view(np.uint64), np.zeros(untrained))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     weight, key = F.coalesce(WEIGHT, F.lit(0.0)), shuffle_key("subsample", seed)
-    columns = rows.select(encoder.tree_inputs, LABEL_CODE, weight, key)
+    columns = rows.select(_inputs(encoder), LABEL_CODE, weight, key)
     packed = columns.toDF("inputs", "label", "weight", "key").mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))

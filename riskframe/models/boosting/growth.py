@@ -1,20 +1,16 @@
 """Turning summed gradients into the splits and leaves of growing trees."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.models.boosting.histograms import Request
-from riskframe.models.boosting.trees import N_CLASSES, NO_SPLIT, Level, Trees
+from riskframe.models.boosting.histograms import Request, Sums
+from riskframe.models.boosting.trees import Binning, Level, Round
 
 _MIN_GAIN = 1e-6
 _MIN_HESSIAN = 1e-6
 
-# Rounds with a small learning rate share their passes, and so their gradients, as long as they
-# step no further together than this, and their histograms stay within this size.
-_MAX_SHARED_STEP = 0.1
-_MAX_SHARED_HISTOGRAM_BYTES = 64 * 2**20
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -44,60 +40,117 @@ class TreeSettings:
         if not all(0 < share <= 1 for share in (self.subsample, *by_column)):
             raise ValueError("The shares of rows and columns must be above 0 and at most 1.")
 
-    def rounds_per_pass(self, n_features: int) -> int:
-        """How many consecutive rounds grow from the same gradients."""
-        n_candidates = max(1, n_features * self.colsample_bytree * self.colsample_bylevel)
-        cells = N_CLASSES * 2**self.max_depth * n_candidates * self.max_bins
-        affordable = _MAX_SHARED_HISTOGRAM_BYTES / (cells * np.complex64().nbytes)
-        return max(1, int(min(_MAX_SHARED_STEP / self.learning_rate, affordable)))
+
+class Problem(NamedTuple):
+    """What trees need to know of their training set."""
+
+    binning: Binning
+    n_classes: int
+    n_rows: int
+
+    @property
+    def grain(self) -> float:
+        """Rounded to this, gradients add up exactly, and so in any order, up to 2**28 rows."""
+        return 2.0 ** min(self.n_rows.bit_length() - 52, -24)
 
 
 class Saplings:
-    """The trees of one or a few rounds while they grow, by one level per pass."""
+    """The trees of one round while they grow, by one level per pass."""
 
-    def __init__(self, rounds: range, settings: TreeSettings, n_features: int) -> None:
-        n_trees = len(rounds) * N_CLASSES
-        self._settings = settings
-        self._random = np.random.default_rng([settings.seed, rounds.start])
+    def __init__(self, round_no: int, settings: TreeSettings, problem: Problem) -> None:
+        n_trees = problem.n_classes
+        self._settings, self._problem = settings, problem
+        self._random = np.random.default_rng([settings.seed, round_no])
         self._lottery = self._random.integers(2**64, size=n_trees, dtype=np.uint64) | np.uint64(1)
-        all_features = np.tile(np.arange(n_features), (n_trees, 1))
-        self._tree_features = self._draw(all_features, settings.colsample_bytree)
-        self._features = self._draw(self._tree_features, settings.colsample_bylevel)
+        everything = np.ones((n_trees, problem.binning.n_features), bool)
+        self._tree_features = self._draw(everything, settings.colsample_bytree)
         self._levels: list[Level] = []
-        self._is_open = np.ones(n_trees, bool)
-        self.trees: Trees | None = None
+        self._is_open = self._is_summed = np.ones(n_trees, bool)
+        self._totals = np.zeros(n_trees, complex)
+        self._of_parents: np.ndarray | None = None
+
+    @property
+    def are_growing(self) -> bool:
+        return len(self._levels) < self._settings.max_depth and self._is_open.any()
 
     def request(self) -> Request:
         """The sums to ask of the next pass."""
         highest_ticket = np.uint64(int(self._settings.subsample * 2**64) - 1)
-        return Request(
-            tuple(self._levels),
-            self._is_open,
-            None if self._lacks_only_leaves else self._features,
-            self._settings.max_bins,
-            self._lottery,
-            highest_ticket,
-        )
-
-    def grow(self, sums: np.ndarray) -> None:
-        """Add the next level, or finish ``trees``, from the answer to the last request."""
-        if self._lacks_only_leaves:
-            steps, _ = self._steps_and_gains(sums)
-            leaves = -np.sign(sums.real) * steps * self._settings.learning_rate
-            self.trees = Trees(self._levels, leaves)
-            return
-        level = self._best_splits(sums)
-        self._levels.append(level)
-        self._is_open = np.repeat(level.threshold != NO_SPLIT, 2)
-        self._features = self._draw(self._tree_features, self._settings.colsample_bylevel)
-
-    @property
-    def _lacks_only_leaves(self) -> bool:
-        return len(self._levels) == self._settings.max_depth
-
-    def _draw(self, choices: np.ndarray, share: float) -> np.ndarray:
-        """A random share of each row's choices, at least one."""
-        return self._random.permuted(choices, axis=1)[:, : max(1, int(choices.shape[1] * share))]
+        nodes = tuple(self._levels), self._is_open, self._is_summed
+        binning, grain = self._problem.binning, self._problem.grain
+        return Request(binning, *nodes, self._lottery, highest_ticket, grain)
+
+    def grow(self, sums: Sums) -> None:
+        """Add the next level from the answer to the last request."""
+        nodes, histograms = np.flatnonzero(self._is_open), sums.histograms
+        if self._of_parents is not None:
+            # Only the lighter of two siblings was summed. The other is their parent without it.
+            histograms = np.repeat(self._of_parents - sums.histograms, 2, axis=1)
+            histograms[:, self._is_summed[nodes]] = sums.histograms
+        self._totals[nodes] = histograms[0].sum(axis=1)
+        best_by_feature = zip(self._number_splits(histograms, nodes), self._category_splits(sums))
+        gains, lows, highs, rights = (np.hstack(both) for both in best_by_feature)
+
+        by_level = self._draw(self._tree_features, self._settings.colsample_bylevel)
+        drawn = self._draw(by_level[nodes >> len(self._levels)], self._settings.colsample_bynode)
+        features = (gains * drawn).argmax(axis=1)
+        net_gains = (gains * drawn).max(axis=1) - self._steps_and_gains(self._totals[nodes])[1]
+        splitting = np.flatnonzero(net_gains > max(self._settings.gamma, _MIN_GAIN))
+        best = splitting, features[splitting]
+
+        level, right = np.zeros((3, len(self._totals)), np.int32), np.zeros_like(self._totals)
+        level[:, nodes[splitting]] = features[splitting], lows[best], highs[best]
+        right[nodes[splitting]] = rights[best]
+        children = np.column_stack([self._totals - right, right])
+        self._levels.append(Level(*level))
+        self._totals, self._of_parents = children.ravel(), histograms[:, splitting]
+        self._is_open = np.repeat(self._levels[-1].high > 0, 2)
+        self._is_summed = self._is_open & (children.imag.argmin(axis=1)[:, None] == [0, 1]).ravel()
+
+    def finish(self) -> Round:
+        """The trees with their leaves, which the sums of the last splits already settle."""
+        steps = -np.sign(self._totals.real) * self._steps_and_gains(self._totals)[0]
+        leaves = steps.reshape(self._problem.n_classes, -1) * self._settings.learning_rate
+        return Round(self._levels, leaves)
+
+    def _draw(self, allowed: np.ndarray, share: float) -> np.ndarray:
+        """A random share, at least one, of the features that each row of a mask allows."""
+        if share == 1:
+            return allowed
+        tickets = np.where(allowed, self._random.random(allowed.shape), np.inf)
+        return tickets <= np.sort(tickets)[:, [max(1, int(allowed[0].sum() * share)) - 1]]
+
+    def _number_splits(self, histograms: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
+        """Gain, bounds and right side of the best split, as [open node, number feature]."""
+        whole = self._totals[nodes, None]
+        rights = whole - histograms.cumsum(axis=2)
+        # Only a bin with rows starts a new split, and deep nodes have few of those.
+        filled, gains = np.nonzero(histograms), np.zeros(histograms.shape)
+        gains[filled] = self._split_gains(whole[filled[1], 0], rights[filled])
+        lows = gains.argmax(axis=2)
+        best = np.take_along_axis(rights, lows[..., None], axis=2)[..., 0]
+        return [gains.max(axis=2).T, lows.T, np.full_like(lows.T, histograms.shape[2]), best.T]
+
+    def _category_splits(self, sums: Sums) -> list[np.ndarray]:
+        """The same for categories, where one value goes right. Ties go to the lowest slot."""
+        binning = self._problem.binning
+        shape = len(self._totals), len(binning.category_sizes)
+        blocks, bins = np.divmod(sums.cells, binning.n_category_bins)
+        gains = self._split_gains(self._totals.repeat(shape[1])[blocks], sums.cell_sums)
+        ranked = np.lexsort((-gains, blocks))
+        best = ranked[np.diff(blocks, prepend=-1) > 0]
+        tables = []
+        for values in (gains, bins - 1, bins, sums.cell_sums):
+            table = np.zeros(shape, values.dtype)
+            table.flat[blocks[best]] = values[best]
+            tables.append(table[self._is_open])
+        return tables
+
+    def _split_gains(self, whole: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What two sides gain together; 0 if either is too light."""
+        left, lightest = whole - right, max(self._settings.min_child_weight, _MIN_HESSIAN)
+        gains = self._steps_and_gains(left)[1] + self._steps_and_gains(right)[1]
+        return gains * (np.minimum(left.imag, right.imag) >= lightest)
 
     def _steps_and_gains(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The size of the best regularised step for some rows, and twice the loss that it saves."""
@@ -109,27 +162,3 @@ class Saplings:
             return steps, steps * pull
         steps = np.minimum(pull / resistance, settings.max_delta_step)
         return steps, steps * (2 * pull - resistance * steps)
-
-    def _best_splits(self, histograms: np.ndarray) -> Level:
-        """Pick for each open node the feature and bin that gain most, if that gain is enough."""
-        settings = self._settings
-        left = histograms.cumsum(axis=2)
-        whole = left[:, :, -1]
-        right = whole[:, :, None] - left
-        gains = self._steps_and_gains(left)[1] + self._steps_and_gains(right)[1]
-        gains *= np.minimum(left.imag, right.imag) >= max(settings.min_child_weight, _MIN_HESSIAN)
-        thresholds = gains.argmax(axis=2)
-        net_gains = gains.max(axis=2) - self._steps_and_gains(whole)[1]
-
-        nodes = np.flatnonzero(self._is_open)
-        places = np.arange(len(nodes))
-        all_candidates = np.tile(np.arange(len(histograms)), (len(nodes), 1))
-        drawn = self._draw(all_candidates, settings.colsample_bynode)
-        best = drawn[places, net_gains[drawn, places[:, None]].argmax(axis=1)]
-        is_worthwhile = net_gains[best, places] > max(settings.gamma, _MIN_GAIN)
-
-        n_nodes = len(self._is_open)
-        level = Level(np.zeros(n_nodes, np.uint8), np.full(n_nodes, NO_SPLIT, np.uint8))
-        level.feature[nodes] = self._features[nodes >> len(self._levels), best]
-        level.threshold[nodes] = np.where(is_worthwhile, thresholds[best, places], NO_SPLIT)
-        return level

@@ -3,18 +3,16 @@
 A gradient and its hessian travel as one complex number, so that one scattered addition sums both.
 """
 
-import gc
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.models.boosting.trees import N_CLASSES, Level, Trees, log_softmax, route
+from riskframe.models.boosting.trees import Binning, Level, Round, log_softmax, route
 
 
 class Block(NamedTuple):
-    """A few thousand rows. Validation rows have weight 0, so they never shape a tree."""
+    """Some rows, along the last axis. Validation rows have weight 0 and never shape a tree."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -22,108 +20,94 @@ class Block(NamedTuple):
     random_keys: np.ndarray
     margins: np.ndarray
 
-    def advanced(self, trees: Trees) -> "Block":
-        return self._replace(margins=self.margins + trees.margins(self.bins))
-
 
 class Request(NamedTuple):
-    """The sums that some growing trees need next.
+    """The sums that the growing trees of a round need next.
 
-    These are histograms [candidate, open node, bin] over the candidate ``features`` [tree,
-    candidate]. For trees that lack only their leaves, ``features`` is None and the sums are one per
-    leaf. A tree sees the rows whose random key, times the tree's ``lottery`` number, is at most
-    ``highest_ticket``: the same rows in every pass and on every retry of a task.
+    Categories are summed in all open nodes, and numbers only where ``is_summed``. A tree sees the
+    rows whose random key, times the tree's ``lottery`` number, is at most ``highest_ticket``: the
+    same rows in every pass and on every retry of a task. Gradients are multiples of ``grain``.
     """
 
+    binning: Binning
     levels: Sequence[Level]
     is_open: np.ndarray
-    features: np.ndarray | None
-    n_bins: int
+    is_summed: np.ndarray
     lottery: np.ndarray
     highest_ticket: np.uint64
+    grain: float
 
-    @property
-    def answer_bytes(self) -> int:
-        if self.features is None:
-            return len(self.is_open) * np.complex128().nbytes
-        return self.features.shape[1] * self.is_open.sum() * self.n_bins * np.complex64().nbytes
-
-
-class Tally(NamedTuple):
-    """The sums of one pass. Their size depends on the settings only, never on the data."""
-
-    n_valid: int
-    losses: np.ndarray
-    sums: Sequence[np.ndarray]
 
-    def merge(self, other: "Tally") -> "Tally":
-        sums = [mine + theirs for mine, theirs in zip(self.sums, other.sums)]
-        return Tally(self.n_valid + other.n_valid, self.losses + other.losses, sums)
+class Sums(NamedTuple):
+    """Histograms [number feature, summed node, bin], and sparse sums for the categories.
 
-
-def tally(recent: Trees, requests: Sequence[Request], blocks: Iterable[Block]) -> Iterator[Tally]:
-    """Answer the requests from a partition whose margins do not yet include the recent trees.
-
-    Also sums the validation loss after each of the recent rounds.
+    ``cells`` numbers the combinations of node, category feature and bin that have any rows.
     """
-    _freeze_libraries()
-    n_valid, losses = 0, np.zeros(recent.n_rounds)
-    sums = [_Sums(request) for request in requests]
-    for block in blocks:
-        steps = recent.steps(block.bins, range(recent.n_rounds))
-        valid = np.flatnonzero(block.weights == 0)
-        log_probabilities = log_softmax(block.margins[:, valid] + steps[:, :, valid].cumsum(axis=0))
-        losses -= log_probabilities[:, block.labels[valid], np.arange(len(valid))].sum(axis=1)
-        n_valid += len(valid)
-        fit = np.flatnonzero(block.weights)
-        margins = block.margins + steps.sum(axis=0)
-        gradients = _gradients(margins[:, fit], block.labels[fit], block.weights[fit])
-        bins = block.bins.take(fit, axis=1)
-        for total in sums:
-            total.add(bins, block.random_keys[fit], gradients)
-    yield Tally(n_valid, losses, [total.result() for total in sums])
-
-
-@cache
-def _freeze_libraries() -> None:
-    """Workers collect garbage after every task, and walking the libraries outlasts a short pass."""
-    gc.freeze()
-
-
-def _gradients(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Derivatives of the weighted log loss. Twice the hessian's diagonal bounds the whole of it."""
-    probabilities = np.exp(log_softmax(margins))
-    errors = probabilities - (labels == np.arange(N_CLASSES)[:, None])
-    return weights * (errors + 2j * probabilities * (1 - probabilities))
-
-
-class _Sums:
-    """The running answer to one request."""
-
-    def __init__(self, request: Request) -> None:
-        self._request = request
-        if request.features is None:
-            self._cells = np.zeros(len(request.is_open), complex)
-            return
-        n_open = request.is_open.sum()
-        # Rows in nodes that no longer split land in one spare histogram at the end.
-        places = np.where(request.is_open, request.is_open.cumsum() - 1, n_open)
-        self._first_cells = places * request.n_bins
-        self._cells = np.zeros((request.features.shape[1], n_open + 1, request.n_bins), complex)
-
-    def add(self, bins: np.ndarray, random_keys: np.ndarray, gradients: np.ndarray) -> None:
-        request, n_trees = self._request, len(self._request.lottery)
-        nodes = route(request.levels, range(n_trees), bins)
-        is_drawn = request.lottery[:, None] * random_keys <= request.highest_ticket
-        drawn = (np.tile(gradients, (n_trees // N_CLASSES, 1)) * is_drawn).ravel()
-        if request.features is None:
-            np.add.at(self._cells, nodes.ravel(), drawn)
-            return
-        first_cells = self._first_cells.take(nodes)
-        for cells, features in zip(self._cells, request.features.T):
-            np.add.at(cells.ravel(), (first_cells + bins[features]).ravel(), drawn)
-
-    def result(self) -> np.ndarray:
-        if self._request.features is None:
-            return self._cells
-        return self._cells[:, :-1].astype(np.complex64)
+
+    histograms: np.ndarray
+    cells: np.ndarray
+    cell_sums: np.ndarray
+
+    def merge(self, other: "Sums") -> "Sums":
+        cells, values = np.r_[self.cells, other.cells], np.r_[self.cell_sums, other.cell_sums]
+        return Sums(self.histograms + other.histograms, *_sparse_sums(cells, values))
+
+
+class Rows:
+    """A block while it is boosted. It keeps its gradients and nodes from one level to the next."""
+
+    def __init__(self, block: Block) -> None:
+        self.block = block
+        self.n_valid = int((block.weights == 0).sum())
+        self._depth: int | None = None
+
+    def advance(self, finished: Round) -> float:
+        """Add a round to the margins, and return the validation rows' summed log loss."""
+        block = self.block
+        self.block = block._replace(margins=block.margins + finished.step(block.bins))
+        self._depth, valid = None, np.flatnonzero(block.weights == 0)
+        log_probabilities = log_softmax(self.block.margins[:, valid])
+        return -float(log_probabilities[block.labels[valid], np.arange(len(valid))].sum())
+
+    def sums(self, request: Request) -> Sums:
+        bins, binning = self.block.bins, request.binning
+        if self._depth is None:
+            self._depth, self._gradients = 0, self._drawn_gradients(request).ravel()
+            self._nodes = np.arange(len(request.lottery))[:, None]
+        self._nodes = route(request.levels[self._depth :], self._nodes, bins)
+        self._depth, nodes, counts = len(request.levels), self._nodes.ravel(), self._gradients != 0
+        numbers, categories = np.split(bins, [len(binning.cuts)])
+
+        chosen = np.flatnonzero(request.is_summed.take(nodes) & counts)
+        first_cells = ((request.is_summed.cumsum() - 1) * binning.n_bins).take(nodes[chosen])
+        histograms = np.zeros((len(numbers), request.is_summed.sum(), binning.n_bins), complex)
+        gradients, rows = self._gradients[chosen], chosen % bins.shape[1]
+        for histogram, column in zip(histograms, numbers):
+            np.add.at(histogram.ravel(), first_cells + column.take(rows), gradients)
+
+        chosen = np.flatnonzero(request.is_open.take(nodes) & counts)
+        blocks = nodes[chosen] * len(categories) + np.arange(len(categories))[:, None]
+        cells = blocks * binning.n_category_bins + categories.take(chosen % bins.shape[1], axis=1)
+        gradients = np.tile(self._gradients[chosen], len(categories))
+        return Sums(histograms, *_sparse_sums(cells.ravel(), gradients))
+
+    def _drawn_gradients(self, request: Request) -> np.ndarray:
+        """Derivatives of the weighted log loss. Twice the hessian's diagonal bounds all of it."""
+        block, grain = self.block, request.grain
+        probabilities = np.exp(log_softmax(block.margins))
+        errors = probabilities - (block.labels == np.arange(len(probabilities))[:, None])
+        is_drawn = request.lottery[:, None] * block.random_keys <= request.highest_ticket
+        derivatives = errors + 2j * probabilities * (1 - probabilities)
+        return np.rint(derivatives * (is_drawn * block.weights / grain)) * grain
+
+
+def _sparse_sums(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and the sum of each. Few possible cells need no sort."""
+    if cells.max(initial=0) < len(cells):
+        distinct, places = np.arange(cells.max() + 1), cells
+    else:
+        distinct, places = np.unique(cells, return_inverse=True)
+    sums = np.zeros(len(distinct), complex)
+    np.add.at(sums, places, values)
+    filled = np.flatnonzero(sums)
+    return distinct[filled], sums[filled]

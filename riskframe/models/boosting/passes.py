@@ -4,77 +4,121 @@ The rows are an RDD of array blocks, because each partition is revisited hundred
 whole, and a DataFrame would be planned and converted anew every time.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from riskframe.models.boosting.histograms import Block, Request, Tally, tally
-from riskframe.models.boosting.trees import Trees
+from riskframe.models.boosting.histograms import Block, Request, Rows, Sums
+from riskframe.models.boosting.trees import Round, margins
 
-_PASSES_PER_REFRESH = 4
-_PASSES_PER_CHECKPOINT = 10 * _PASSES_PER_REFRESH
+_ROUNDS_PER_REFRESH = 2
+_ROUNDS_PER_CHECKPOINT = 10 * _ROUNDS_PER_REFRESH
 _TALLIES_PER_REDUCER = 16
 _MAX_COLLECTED_BYTES = 128 * 2**20
+_BYTES_PER_CELL = 24
+
+
+class PassesInTask:
+    """Passes over the few blocks that one task holds."""
+
+    def __init__(self, blocks: Iterable[Block]) -> None:
+        self._rows = Rows(Block(*(np.concatenate(parts, axis=-1) for parts in zip(*blocks))))
+        self.n_valid = self._rows.n_valid
+        self.losses: list[float] = []
+
+    def run(self, finished: Sequence[Round], request: Request) -> Sums:
+        """Answer a request from all rows, and record each finished round's validation loss."""
+        self.losses += map(self._rows.advance, finished[len(self.losses) :])
+        return self._rows.sums(request)
 
 
 class Passes:
-    """Runs passes over the rows, and keeps their margins nearly up to date with ``finished``.
+    """Passes over rows in any number of partitions, each as one Spark job.
 
-    The newest trees are applied on the fly. Every few passes they are folded into a new cached
+    The newest rounds are applied on the fly. Every few rounds they are folded into a new cached
     copy, and every few copies are checkpointed, so that a lost executor costs only a short replay.
     """
 
     def __init__(self, blocks: RDD) -> None:
-        self.finished: list[Trees] = []
-        self.losses: list[float] = []
         self.n_valid = 0
+        self.losses: list[float] = []
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._n_partitions = blocks.getNumPartitions()
         self._n_folded = 0
 
-    def run(self, requests: Sequence[Request]) -> Sequence[np.ndarray]:
-        """Answer requests from all rows, and record each finished round's validation loss."""
+    def run(self, finished: Sequence[Round], request: Request) -> Sums:
+        """Answer a request from all rows, and record each finished round's validation loss."""
         earlier_copy = self._blocks
-        if len(self.finished) - self._n_folded > _PASSES_PER_REFRESH:
-            self._refresh()
-        recent = Trees.join(self.finished[self._n_folded :])
-        tallies = self._blocks.mapPartitions(partial(tally, recent, requests))
+        if len(self.losses) - self._n_folded >= _ROUNDS_PER_REFRESH:
+            self._refresh(finished[self._n_folded : len(self.losses)])
+        tallies = self._blocks.mapPartitions(partial(_tally, finished[self._n_folded :], request))
         try:
-            total = self._add_up(tallies, sum(request.answer_bytes for request in requests))
+            total = self._add_up(tallies, request)
         finally:
             if earlier_copy is not self._blocks:
                 earlier_copy.unpersist()
-        if total.n_valid:
-            n_rounds_folded = sum(trees.n_rounds for trees in self.finished[: self._n_folded])
-            self.losses[n_rounds_folded:] = (total.losses / total.n_valid).tolist()
-            self.n_valid = total.n_valid
+        self.n_valid, self.losses[self._n_folded :] = total.n_valid, total.losses.tolist()
         return total.sums
 
     def close(self) -> None:
         self._blocks.unpersist()
 
-    def _add_up(self, tallies: RDD, bytes_each: int) -> Tally:
+    def _add_up(self, tallies: RDD, request: Request) -> "_Tally":
         """Add tallies up on the executors, level by level, until few and small enough are left."""
+        cells_per_node = request.binning.cuts.size + request.binning.category_sizes.sum()
+        bytes_each = request.is_open.sum() * cells_per_node * _BYTES_PER_CELL
         n_left = self._n_partitions
         while n_left > 1 and (
             n_left > _TALLIES_PER_REDUCER or n_left * bytes_each > _MAX_COLLECTED_BYTES
         ):
             n_left = math.ceil(n_left / _TALLIES_PER_REDUCER)
             addressed = tallies.mapPartitionsWithIndex(_to_reducer)
-            tallies = addressed.reduceByKey(Tally.merge, n_left).values()
-        return reduce(Tally.merge, tallies.collect())
+            tallies = addressed.reduceByKey(_Tally.merge, n_left).values()
+        return reduce(_Tally.merge, tallies.collect())
 
-    def _refresh(self) -> None:
-        trees = Trees.join(self.finished[self._n_folded : self._n_folded + _PASSES_PER_REFRESH])
-        advanced = self._blocks.map(partial(Block.advanced, trees=trees))
+    def _refresh(self, rounds: Sequence[Round]) -> None:
+        advanced = self._blocks.map(partial(_advanced, rounds))
         self._blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_folded += _PASSES_PER_REFRESH
-        if self._n_folded % _PASSES_PER_CHECKPOINT == 0:
+        self._n_folded += len(rounds)
+        if self._n_folded % _ROUNDS_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
 
-def _to_reducer(partition: int, tallies: Iterable[Tally]) -> Iterator[tuple[int, Tally]]:
+class _Tally(NamedTuple):
+    n_valid: int
+    losses: np.ndarray
+    sums: Sums
+
+    def merge(self, other: "_Tally") -> "_Tally":
+        sums = self.sums.merge(other.sums)
+        return _Tally(self.n_valid + other.n_valid, self.losses + other.losses, sums)
+
+
+def _tally(recent: Sequence[Round], request: Request, blocks: Iterable[Block]) -> Iterator[_Tally]:
+    """Answer a request from a partition whose margins do not yet include the recent rounds."""
+    _freeze_libraries()
+    tallies = (
+        _Tally(rows.n_valid, np.array(list(map(rows.advance, recent))), rows.sums(request))
+        for rows in map(Rows, blocks)
+    )
+    if first := next(tallies, None):
+        yield reduce(_Tally.merge, tallies, first)
+
+
+@cache
+def _freeze_libraries() -> None:
+    """Workers collect garbage after every task, and walking the libraries outlasts a short pass."""
+    gc.freeze()
+
+
+def _advanced(rounds: Sequence[Round], block: Block) -> Block:
+    return block._replace(margins=block.margins + margins(rounds, block.bins))
+
+
+def _to_reducer(partition: int, tallies: Iterable[_Tally]) -> Iterator[tuple[int, _Tally]]:
     return ((partition // _TALLIES_PER_REDUCER, each) for each in tallies)

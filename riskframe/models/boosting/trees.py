@@ -6,84 +6,75 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.schema import CLASSES
 
-N_CLASSES = len(CLASSES)
+class Binning(NamedTuple):
+    """The cuts [number feature, cut] between bins, and how many values each category has."""
 
-# No bin is higher, so a node with this threshold sends all its rows left.
-NO_SPLIT = 255
+    cuts: np.ndarray
+    category_sizes: np.ndarray
 
-_ROUNDS_PER_STEP = 4
+    @property
+    def n_features(self) -> int:
+        return len(self.cuts) + len(self.category_sizes)
+
+    @property
+    def n_bins(self) -> int:
+        return self.cuts.shape[1] + 1
 
+    @property
+    def n_category_bins(self) -> int:
+        return int(self.category_sizes.max(initial=0)) + 1
 
-def to_bins(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Turn values [row, feature] into bytes [feature, row] that count the cuts below them."""
-    bins = [np.searchsorted(own_cuts, column) for own_cuts, column in zip(cuts, values.T)]
-    return np.array(bins, dtype=np.uint8)
+    def bins(self, values: np.ndarray) -> np.ndarray:
+        """Turn numbers and then slots, as [row, feature], into bins [feature, row].
+
+        A number's bin counts the cuts below it. Each slot has a bin of its own, and -1 has bin 0.
+        """
+        numbers = [np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, values.T)]
+        smallest = np.min_scalar_type(max(self.n_bins, self.n_category_bins))
+        return np.vstack([*numbers, values.T[len(numbers) :] + 1]).astype(smallest, order="C")
 
 
 class Level(NamedTuple):
     """The splits at one depth of all trees. Node i has the children 2i and 2i + 1 one level down.
 
-    A row goes right if its bin of the node's feature is above the node's threshold.
+    A row goes right if its bin of the node's feature is above ``low`` and at most ``high``. A node
+    that does not split has both at 0, and so sends all its rows left.
     """
 
     feature: np.ndarray
-    threshold: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
-def route(levels: Sequence[Level], trees: range, bins: np.ndarray) -> np.ndarray:
-    """The node [tree, row] that each row reaches below the given levels."""
+def route(levels: Sequence[Level], nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The nodes [tree, row] that rows reach from the given ones through further levels."""
     n_rows = bins.shape[1]
     rows = np.arange(n_rows)
-    nodes = np.repeat(np.array(trees, dtype=np.intp)[:, None], n_rows, axis=1)
     for level in levels:
-        values = bins.take(level.feature.take(nodes) * np.intp(n_rows) + rows)
-        nodes += nodes + (values > level.threshold.take(nodes))
-    return nodes
+        values = bins.take((level.feature * np.intp(n_rows)).take(nodes) + rows)
+        nodes = 2 * nodes + ((values > level.low.take(nodes)) & (values <= level.high.take(nodes)))
+    return np.broadcast_to(nodes, (len(nodes), n_rows))
 
 
 def log_softmax(margins: np.ndarray) -> np.ndarray:
-    """Log probabilities from margins [..., class, row]."""
-    shifted = margins - margins.max(axis=-2, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=-2, keepdims=True))
+    """Log probabilities from margins [class, row]."""
+    shifted = margins - margins.max(axis=0)
+    return shifted - np.log(np.exp(shifted).sum(axis=0))
 
 
 @dataclass(frozen=True)
-class Trees:
-    """The finished trees of consecutive boosting rounds, one per round and class."""
+class Round:
+    """The finished trees of one boosting round, one per class, with ``leaves`` [class, leaf]."""
 
     levels: Sequence[Level]
     leaves: np.ndarray
 
-    @classmethod
-    def join(cls, parts: Sequence["Trees"]) -> "Trees":
-        levels = [
-            Level(*map(np.concatenate, zip(*same_depth)))
-            for same_depth in zip(*(part.levels for part in parts))
-        ]
-        return cls(levels, np.concatenate([np.empty(0), *(part.leaves for part in parts)]))
+    def step(self, bins: np.ndarray) -> np.ndarray:
+        """What the round adds to the margins [class, row]."""
+        return self.leaves.take(route(self.levels, np.arange(len(self.leaves))[:, None], bins))
 
-    @property
-    def n_rounds(self) -> int:
-        return (len(self.leaves) >> len(self.levels)) // N_CLASSES
-
-    def first_rounds(self, n_rounds: int) -> "Trees":
-        n_trees = n_rounds * N_CLASSES
-        levels = [
-            Level(*(values[: n_trees << depth] for values in level))
-            for depth, level in enumerate(self.levels)
-        ]
-        return Trees(levels, self.leaves[: n_trees << len(levels)])
-
-    def steps(self, bins: np.ndarray, rounds: range) -> np.ndarray:
-        """What each of the rounds adds to the margins, as [round, class, row]."""
-        nodes = route(self.levels, range(rounds.start * N_CLASSES, rounds.stop * N_CLASSES), bins)
-        return self.leaves.take(nodes).reshape(len(rounds), N_CLASSES, bins.shape[1])
-
-    def margins(self, bins: np.ndarray) -> np.ndarray:
-        """What all rounds add together, as [class, row]."""
-        total, rounds = np.zeros((N_CLASSES, bins.shape[1])), range(self.n_rounds)
-        for start in rounds[::_ROUNDS_PER_STEP]:
-            total += self.steps(bins, rounds[start : start + _ROUNDS_PER_STEP]).sum(axis=0)
-        return total
+
+def margins(rounds: Sequence[Round], bins: np.ndarray) -> np.ndarray:
+    """What one or more rounds add together."""
+    return sum(each.step(bins) for each in rounds)

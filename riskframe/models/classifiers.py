@@ -1,9 +1,11 @@
 """The interface of classifiers, and the two that Spark ML provides."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NoReturn
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -12,16 +14,16 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.catalog import SCHEMAS
-from riskframe.functions import classes
-from riskframe.functions.sql import quoted
+from riskframe.functions.classes import with_prediction
+from riskframe.functions.sql import quoted, sql_text
 from riskframe.models.deployed import INTERCEPT, WEIGHTS
 from riskframe.models.training_set import LABEL_CODE, WEIGHT, TrainingSet
 from riskframe.operators.encoding import VECTOR, Encoder, Scale
-from riskframe.schema import PREDICTION
+from riskframe.schema import CLASSES, prediction_columns
 from riskframe.sources.local import local_table
 
 PROBABILITY = "_probability"
@@ -57,10 +59,13 @@ class FittedClassifier(ABC):
     def load(cls, spark: SparkSession, path: str) -> "FittedClassifier":
         """Read what ``save`` wrote."""
 
-    def predict(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
+    def predict(
+        self, encoded: DataFrame, encoder: Encoder, classes: Sequence[str] = CLASSES
+    ) -> DataFrame:
         """Add the predicted class, the confidence and the rounded class probabilities."""
-        predicted = classes.with_prediction(self.with_probabilities(encoded, encoder), PROBABILITY)
-        return predicted.selectExpr(*map(quoted, encoded.columns), *PREDICTION)
+        weighed = self.with_probabilities(encoded, encoder)
+        predicted = with_prediction(weighed, PROBABILITY, classes=classes)
+        return predicted.selectExpr(*map(quoted, encoded.columns), *prediction_columns(classes))
 
 
 class Classifier(ABC):
@@ -78,17 +83,12 @@ class Classifier(ABC):
 
 @dataclass(frozen=True)
 class SparkMlClassifier(FittedClassifier):
-    """A trained Spark ML model."""
+    """A trained Spark ML model over the numbers and one-hot blocks."""
 
     model: ProbabilisticClassificationModel
 
-    @staticmethod
-    @abstractmethod
-    def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
-        """Add the vector that this kind of model takes."""
-
     def with_probabilities(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
-        predicted = self.model.transform(self.with_vector(encoded, encoder))
+        predicted = self.model.transform(encoder.with_vector(encoded))
         return predicted.withColumn(PROBABILITY, vector_to_array(PROBABILITY))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -99,22 +99,6 @@ class SparkMlClassifier(FittedClassifier):
         return cls(PipelineModel.load(path).stages[0])
 
 
-class FittedLogistic(SparkMlClassifier):
-    """A logistic regression over the numbers and one-hot blocks."""
-
-    @staticmethod
-    def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
-        return encoder.with_vector(encoded)
-
-
-class FittedForest(SparkMlClassifier):
-    """A forest over the numbers and category slots."""
-
-    @staticmethod
-    def with_vector(encoded: DataFrame, encoder: Encoder) -> DataFrame:
-        return encoded.withColumn(VECTOR, array_to_vector(encoder.tree_inputs))
-
-
 @dataclass(frozen=True)
 class Logistic(Classifier):
     """Multinomial logistic regression.
@@ -127,7 +111,7 @@ class Logistic(Classifier):
     max_iter: int = 1000
     penalty: float = 1.0
 
-    def fit(self, data: TrainingSet) -> FittedLogistic:
+    def fit(self, data: TrainingSet) -> SparkMlClassifier:
         # Spark minimises the mean loss, and balanced weights add up to the number of rows.
         estimator = LogisticRegression(
             **_COLUMNS,
@@ -138,30 +122,35 @@ class Logistic(Classifier):
         )
         tasks = max(2, data.n_fit // _MIN_LOGISTIC_TASK_ROWS)
         rows = data.fit_rows.coalesce(tasks) if tasks < data.n_partitions else data.fit_rows
-        return FittedLogistic(estimator.fit(FittedLogistic.with_vector(rows, data.encoder)))
+        return SparkMlClassifier(estimator.fit(data.encoder.with_vector(rows)))
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """A random forest, whose probabilities are the means over its trees."""
+    """A random forest, whose probabilities are the means over its trees.
+
+    ``max_memory_mb`` is what a task may spend on the sums of one pass. More means fewer passes.
+    """
 
     name: ClassVar[str] = "forest"
     n_estimators: int = 200
     max_depth: int = 12
     max_bins: int = 32
+    max_memory_mb: int = 256
     seed: int = 42
 
-    def fit(self, data: TrainingSet) -> FittedForest:
+    def fit(self, data: TrainingSet) -> SparkMlClassifier:
         # Cached node ids keep the growing trees out of every task's closure.
         estimator = RandomForestClassifier(
             **_COLUMNS,
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
+            maxMemoryInMB=self.max_memory_mb,
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return FittedForest(estimator.fit(FittedForest.with_vector(data.fit_rows, data.encoder)))
+        return SparkMlClassifier(estimator.fit(data.encoder.with_vector(data.fit_rows)))
 
 
 def logistic_terms(model: LogisticRegressionModel, encoder: Encoder) -> DataFrame:
@@ -176,16 +165,10 @@ def logistic_terms(model: LogisticRegressionModel, encoder: Encoder) -> DataFram
         for (name, scale), class_weights in zip(scales.items(), weights)
         if scale.fill_value is not None
     ]
-    blocks = encoder.vocabulary.blocks
-    slots = [(name, slot) for name, block in blocks.items() for slot in range(block.size)]
-    slot_weights = pa.table(
-        {
-            "feature_name": pa.array((name for name, _ in slots), pa.string()),
-            "slot_no": pa.array((slot for _, slot in slots), pa.int32()),
-            **dict(zip(WEIGHTS, coefficients[:, len(encoder.scales) :])),
-        }
-    )
-    weighted = categories.join(spark.createDataFrame(slot_weights), ["feature_name", "slot_no"])
+    by_place = pa.table([np.arange(encoder.vector_size), *coefficients], ["place", *WEIGHTS])
+    starts = ", ".join(f"{sql_text(name)}, {start}" for name, start in encoder.block_starts.items())
+    placed = categories.selectExpr("*", f"map({starts})[feature_name] + slot_no AS place")
+    weighted = placed.join(spark.createDataFrame(by_place), "place")
     category_terms = weighted.selectExpr(
         "concat(feature_name, '=', category)", "double(is_fill)", "0D", "1D", *WEIGHTS
     )

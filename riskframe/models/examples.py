@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,16 @@ def find_examples(records: DataFrame, model: Scorer) -> DataFrame:
 
     A class that the model never gets right is reported and skipped.
     """
-    scored = model.score(labelled(records), keep=[ROW_ID, LABEL])
-    hits = [row.asDict() for row in most_confident_hits(class_pairs(scored)).collect()]
-    for name in sorted(set(CLASSES) - {hit["class_name"] for hit in hits}):
+    classes = model.classes
+    pairs = class_pairs(model.score(labelled(records, classes), keep=[ROW_ID, LABEL]), classes)
+    hits = [row.asDict() for row in most_confident_hits(pairs, names=classes).collect()]
+    for name in sorted(set(classes) - {hit["class_name"] for hit in hits}):
         logger.warning("No record of class %s is predicted correctly; it gets no example", name)
+    return with_fields(hits, records)
+
+
+def with_fields(hits: Sequence[Mapping], records: DataFrame) -> DataFrame:
+    """A table of a few hits (class_name, row_id, confidence) with their records' tidied fields."""
     best = local_table(
         records.sparkSession, hits, f"class_name string, {ROW_ID} bigint, confidence double"
     )
@@ -96,11 +103,16 @@ def save_examples(examples: DataFrame, path: str) -> str:
     return _write_document(examples.sparkSession, path, {"source": "real_data", "cases": cases})
 
 
+def save_illustrations(spark: SparkSession, path: str) -> str:
+    """Write the invented records as the current example file, for want of data."""
+    logger.warning("There is no labelled data; writing illustrative examples to %s", path)
+    return _write_document(spark, path, ILLUSTRATIVE_EXAMPLES)
+
+
 def export_examples(spark: SparkSession, data_path: str, model_dir: str, out_path: str) -> str:
     """Write an example file from a labelled export, or with invented records if there is none."""
     if not files.exists(spark, data_path):
-        logger.warning("There is no data at %s; writing illustrative examples", data_path)
-        return _write_document(spark, out_path, ILLUSTRATIVE_EXAMPLES)
+        return save_illustrations(spark, out_path)
     examples = find_examples(read_export(spark, data_path), load_model(spark, model_dir))
     return save_examples(examples, out_path)
 

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -20,13 +21,20 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import quoted
-from riskframe.operators.cleaning import align_inputs, clean
+from riskframe.operators.cleaning import align_inputs, clean, extra_features
 from riskframe.operators.encoding import Block, Encoder, Scale, Vocabulary, number_scales
 from riskframe.operators.features import make_features
 from riskframe.operators.learning import StatisticsLearner
 from riskframe.operators.lookup import Lookup
-from riskframe.operators.statistics import Statistics
-from riskframe.schema import CATEGORY_FEATURES, INPUT_FIELDS, NUMBER_FEATURES
+from riskframe.operators.statistics import Recipe, Statistics
+from riskframe.schema import (
+    CATEGORY_FEATURES,
+    INPUT_FIELDS,
+    NUMBER_FEATURES,
+    extra_types,
+    field_name,
+    require_features,
+)
 from riskframe.session import side_by_side
 from riskframe.sources import files
 
@@ -48,10 +56,12 @@ class PreprocessorModel(Model, MLReadable, MLWritable):
         super().__init__()
         self.statistics = statistics
         self.encoder = encoder
+        self.extra_types = extra_types(list(encoder.scales), list(encoder.vocabulary.blocks))
 
     def encode(self, records: DataFrame) -> DataFrame:
         """The standardised numbers and category slots of clean records, without the vector."""
-        return self.encoder.encode(make_features(records, self.statistics))
+        features = make_features(_with_extras_read(records, self.extra_types), self.statistics)
+        return self.encoder.encode(features)
 
     def write(self) -> MLWriter:
         return _Writer(self)
@@ -65,21 +75,28 @@ class PreprocessorModel(Model, MLReadable, MLWritable):
 
 
 class Preprocessor(Estimator):
-    """Learns the statistics and the encoding of the listed features from clean records."""
+    """Learns the statistics and the encoding of the listed features from clean records.
+
+    A listed name that is none of the library's features must be a column of the records.
+    """
 
     def __init__(
         self,
         numbers: Sequence[str] = NUMBER_FEATURES,
         categories: Sequence[str] = CATEGORY_FEATURES,
         approximate: bool = False,
+        recipe: Recipe = Recipe(),
     ) -> None:
         super().__init__()
-        self.numbers = numbers
-        self.categories = categories
+        self.numbers = list(map(field_name, numbers))
+        self.categories = list(map(field_name, categories))
         self.approximate = approximate
+        self.recipe = recipe
+        self.extra_types = extra_types(self.numbers, self.categories)
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
-        learner = StatisticsLearner(dataset, self.approximate)
+        dataset = _with_extras_read(require_features(dataset, self.extra_types), self.extra_types)
+        learner = StatisticsLearner(dataset, self.approximate, self.recipe)
         (statistics, scales), vocabulary = side_by_side(
             dataset.sparkSession,
             partial(self._learn_numbers, dataset, learner),
@@ -97,6 +114,11 @@ class Preprocessor(Estimator):
         return statistics, {name: scales[name] for name in self.numbers}
 
 
+def _with_extras_read(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    others = (quoted(name) for name in records.columns if field_name(name) not in types)
+    return records.selectExpr(*others, *extra_features(records, types)) if types else records
+
+
 class _Writer(MLWriter):
     def __init__(self, model: PreprocessorModel) -> None:
         super().__init__()
@@ -106,6 +128,7 @@ class _Writer(MLWriter):
         spark, encoder = self.sparkSession, self._model.encoder
         blocks = encoder.vocabulary.blocks
         encoding = {
+            "recipe": asdict(self._model.statistics.recipe),
             "scales": {name: scale._asdict() for name, scale in encoder.scales.items()},
             "blocks": {name: block._asdict() for name, block in blocks.items()},
         }
@@ -123,5 +146,6 @@ class _Reader(MLReader):
         scales = {name: Scale(**scale) for name, scale in encoding["scales"].items()}
         blocks = {name: Block(**block) for name, block in encoding["blocks"].items()}
         slots = Lookup.pin(spark.read.parquet(f"{path}/{_CATEGORIES}"))
-        statistics = Statistics.from_table(spark.read.parquet(f"{path}/{_STATISTICS}"))
+        recipe = Recipe(**encoding["recipe"])
+        statistics = Statistics.from_table(spark.read.parquet(f"{path}/{_STATISTICS}"), recipe)
         return PreprocessorModel(statistics, Encoder(scales, Vocabulary(slots, blocks)))

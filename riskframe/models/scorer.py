@@ -3,18 +3,33 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import quoted
-from riskframe.operators.cleaning import align_inputs, clean
-from riskframe.schema import CLASSES, INPUT_FIELDS, OK, PREDICTION, PROBABILITIES
+from riskframe.operators.cleaning import align_inputs, clean, extra_features
+from riskframe.schema import (
+    CLASSES,
+    INPUT_FIELDS,
+    OK,
+    field_name,
+    prediction_columns,
+    probability_columns,
+)
 from riskframe.sources.local import local_table
 
 
 class Scorer(ABC):
     """Gives raw records a class, class probabilities and a confidence. Scoring learns nothing."""
 
+    classes: Sequence[str] = CLASSES
+
+    @property
+    def extra_types(self) -> Mapping[str, str]:
+        """The columns that the model takes besides the 22 inputs, with their types."""
+        return {}
+
     @property
     @abstractmethod
     def info(self) -> dict:
@@ -29,28 +44,33 @@ class Scorer(ABC):
 
         Absent input columns count as null.
         """
+        prediction = prediction_columns(self.classes)
         if keep is None:
-            keep = [name for name in records.columns if name not in PREDICTION]
+            keep = [name for name in records.columns if name not in prediction]
         # Cleaning replaces the inputs, so the kept columns travel beside them in a struct.
         kept = f"struct({', '.join(map(quoted, keep))}) AS _kept"
-        return self.predict(clean(align_inputs(records, [kept]))).selectExpr("_kept.*", *PREDICTION)
+        inputs = align_inputs(records, [kept, *extra_features(records, self.extra_types)])
+        return self.predict(clean(inputs)).selectExpr("_kept.*", *prediction)
 
     def score_accepted(self, records: DataFrame, keep: Sequence[str], source: str) -> DataFrame:
         """Score the records whose ``status`` is ok. Only the others keep their source text."""
         is_ok = F.col("status") == OK
-        outcome = {name: F.when(is_ok, F.col(name)) for name in PREDICTION}
+        outcome = {name: F.when(is_ok, F.col(name)) for name in prediction_columns(self.classes)}
         outcome[source] = F.when(~is_ok, F.col(source))
         return self.score(records, keep).withColumns(outcome)
 
     def score_one(self, spark: SparkSession, record: Mapping[str, object]) -> dict:
-        """Score a single record, given by input headers or field names."""
+        """Score one record, given by input headers or field names. NaN is missing, like None."""
         if not isinstance(record, Mapping):
             raise TypeError(f"A record is a mapping of fields to values, not {type(record)}.")
-        texts = {name.lower(): str(value) for name, value in record.items() if value is not None}
-        table = local_table(spark, [texts], ", ".join(f"{name} string" for name in INPUT_FIELDS))
+        given = ((name, value) for name, value in record.items() if pd.isna(value) is not True)
+        texts = {field_name(name): str(value) for name, value in given}
+        columns = ", ".join(f"{name} string" for name in (*INPUT_FIELDS, *self.extra_types))
+        table = local_table(spark, [texts], columns)
         row = self.score(table, keep=[]).first()
+        probabilities = (row[column] for column in probability_columns(self.classes))
         return {
             "predicted_class": row.predicted_class,
             "confidence": row.confidence,
-            "probabilities": {name: row[column] for name, column in zip(CLASSES, PROBABILITIES)},
+            "probabilities": dict(zip(self.classes, probabilities)),
         }

@@ -4,17 +4,20 @@ The first trials are drawn at random. Later ones are proposed where good trials
 poor ones sparse, following Bergstra, Bardenet, Bengio and Kégl (2011).
 """
 
+import hashlib
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskframe.models.boosting.classifier import Boosted
-from riskframe.models.evaluation import CrossValidation, cross_validate
+from riskframe.models.evaluation import CrossValidation, Evaluation, cross_validate
 from riskframe.models.training_set import TrainingSet
+from riskframe.sources import files, versions
 
 logger = logging.getLogger(__name__)
 
@@ -60,17 +63,24 @@ SEARCH_SPACE = {
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The budget of a search. Trials run in groups, each proposed from all groups before it."""
+    """The budget of a search. Trials run in groups, each proposed from all groups before it.
+
+    Without ``n_folds`` and ``fold_seed``, trials are scored on the folds of the baselines.
+    """
 
     n_trials: int = 150
     n_random_trials: int = 10
     trials_at_once: int = 2
     patience: int = 30
     seed: int = 42
+    n_folds: int | None = None
+    fold_seed: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.n_trials, self.trials_at_once, self.patience) < 1 or self.n_random_trials < 2:
             raise ValueError("A search needs positive counts, and at least two random trials.")
+        if self.n_folds is not None and self.n_folds < 2:
+            raise ValueError("A search needs at least two folds.")
 
 
 @dataclass(frozen=True)
@@ -115,8 +125,47 @@ def _log_density(candidates: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.log((kernels.sum(axis=1) + 1) / (len(positions) + 1)).sum(axis=1)
 
 
-def search(base: Boosted, folds: Sequence[TrainingSet], settings: SearchSettings) -> list[Trial]:
-    """Run a search over folds that are prepared once for all trials."""
+class _Journal:
+    """The scores of finished trials, filed by their parameters and by a checksum of their folds."""
+
+    def __init__(self, folder: str, folds: Sequence[TrainingSet]) -> None:
+        self._spark, self._folds = folds[0].rows.sparkSession, folds
+        # Single precision hides the last bits, which depend on the order in which sums were taken.
+        rows = [fold.rows for fold in folds]
+        numbers = [F.col(n).cast("float" if t == "double" else t) for n, t in rows[0].dtypes]
+        checksums = [each.agg(F.bit_xor(F.xxhash64(*numbers))).first()[0] for each in rows]
+        self._folder = f"{folder}/{_digest(checksums)}"
+
+    def cross_validate(self, classifiers: Sequence[Boosted]) -> list[CrossValidation]:
+        """Score the trials that have not been scored before, and write down each."""
+        paths = {classifier: f"{self._folder}/{_digest(classifier)}" for classifier in classifiers}
+        new = [c for c in paths if not any(versions.complete_versions(self._spark, paths[c]))]
+        for classifier, validation in zip(new, cross_validate(new, self._folds)):
+            folder = versions.next_folder(self._spark, paths[classifier])
+            entry = {"params": asdict(classifier), **asdict(validation)}
+            files.write_json(self._spark, f"{folder}/trial.json", entry)
+            versions.mark_complete(self._spark, folder)
+        return [self._read(paths[classifier]) for classifier in classifiers]
+
+    def _read(self, path: str) -> CrossValidation:
+        folder = versions.current_folder(self._spark, path)
+        entry = files.read_json(self._spark, f"{folder}/trial.json")
+        return CrossValidation([Evaluation(**fold) for fold in entry["folds"]])
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
+def search(
+    base: Boosted, folds: Sequence[TrainingSet], settings: SearchSettings, out_dir: str
+) -> list[Trial]:
+    """Run a search over folds that are prepared once for all trials.
+
+    Finished trials are written under ``search_journal``. Proposals are seeded, so a search that was
+    stopped finds its earlier trials there and goes on from the first that is missing.
+    """
+    journal = _Journal(f"{out_dir}/search_journal", folds)
     random = np.random.default_rng(settings.seed)
     trials: list[Trial] = []
     while len(trials) < settings.n_trials:
@@ -127,7 +176,7 @@ def search(base: Boosted, folds: Sequence[TrainingSet], settings: SearchSettings
             replace(base, **parameters_at(position), patience=settings.patience)
             for position in positions
         ]
-        for position, validation in zip(positions, cross_validate(classifiers, folds)):
+        for position, validation in zip(positions, journal.cross_validate(classifiers)):
             trial = Trial(len(trials), position, len(informing), validation, datetime.now(UTC))
             logger.info("Trial %d scored %.4f", trial.trial_no, validation.mean)
             trials.append(trial)

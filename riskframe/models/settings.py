@@ -9,21 +9,38 @@ from riskframe.models.classifiers import Classifier, Forest, Logistic
 from riskframe.models.preprocessing import Preprocessor
 from riskframe.models.search import SearchSettings
 from riskframe.operators.splitting import N_FOLDS, SEED, TEST_SHARE
-from riskframe.schema import CATEGORY_FEATURES, METRICS, NUMBER_FEATURES
+from riskframe.operators.statistics import Recipe
+from riskframe.schema import (
+    CATEGORY_FEATURES,
+    FEATURES,
+    LABEL,
+    METRICS,
+    NUMBER_FEATURES,
+    RECORD_TYPES,
+    field_name,
+)
 from riskframe.tracking.registry import CHAMPION
 
 _CLASSIFIERS = {kind.name: kind for kind in (Logistic, Forest, Boosted)}
-_SECTIONS = {**_CLASSIFIERS, "search": SearchSettings}
+_SECTIONS = {**_CLASSIFIERS, "search": SearchSettings, "recipe": Recipe}
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """What to train, how to evaluate it, and under which names to log and register it."""
+    """What to train, how to evaluate it, and under which names to log and register it.
+
+    The feature lists may name the library's features and any further columns of the records.
+    Without ``classes``, the label credit_score has Good, Poor and Standard, and any other label has
+    all the values that occur in it.
+    """
 
     experiment_name: str = "retail_monthly"
     model_name: str | None = None
     alias: str = CHAMPION
 
+    label: str = LABEL
+    classes: Sequence[str] = ()
+
     test_share: float = TEST_SHARE
     n_folds: int = N_FOLDS
     cv_metric: str = "macro_f1"
@@ -32,6 +49,7 @@ class TrainingSettings:
     number_features: Sequence[str] = NUMBER_FEATURES
     category_features: Sequence[str] = CATEGORY_FEATURES
     approximate_statistics: bool = False
+    recipe: Recipe = Recipe()
 
     baselines: Sequence[str] = tuple(_CLASSIFIERS)
     logistic: Logistic = Logistic()
@@ -42,8 +60,7 @@ class TrainingSettings:
     search: SearchSettings = SearchSettings()
 
     def __post_init__(self) -> None:
-        _require_among("number_features", self.number_features, NUMBER_FEATURES)
-        _require_among("category_features", self.category_features, CATEGORY_FEATURES)
+        self._check_features()
         _require_among("baselines", self.baselines, tuple(_CLASSIFIERS))
         _require_among("cv_metric", [self.cv_metric], METRICS)
         if not 0 < self.test_share < 1 or self.n_folds < 2:
@@ -53,17 +70,31 @@ class TrainingSettings:
         if self.boosted.patience:
             raise ValueError("Early stopping would watch the test rows. Set patience under search.")
 
+    def _check_features(self) -> None:
+        numbers, categories = self.preprocessor.numbers, self.preprocessor.categories
+        if len({*numbers, *categories}) < len(numbers) + len(categories):
+            raise ValueError("A feature may be listed only once.")
+        for listed, fitting in ((numbers, NUMBER_FEATURES), (categories, CATEGORY_FEATURES)):
+            barred = {*RECORD_TYPES, *FEATURES} - {*fitting} | {field_name(self.label)}
+            if wrong := [name for name in listed if name in barred]:
+                raise ValueError(f"Instead of {wrong}, list own columns or any of {list(fitting)}.")
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "TrainingSettings":
         """Read settings from a parsed configuration file. An unknown name is an error."""
         sections = {name: _filled(kind, values.get(name, {})) for name, kind in _SECTIONS.items()}
         return _filled(cls, {**values, **sections})
 
+    @property
+    def registered_name(self) -> str:
+        """The name under which a winner is registered."""
+        return self.model_name or self.experiment_name
+
     @property
     def preprocessor(self) -> Preprocessor:
         """The preprocessing that every classifier gets, not yet learned."""
         return Preprocessor(
-            self.number_features, self.category_features, self.approximate_statistics
+            self.number_features, self.category_features, self.approximate_statistics, self.recipe
         )
 
     @property
@@ -74,7 +105,7 @@ class TrainingSettings:
 
 def _filled(kind: type, values: Mapping[str, Any]) -> Any:
     _require_among(kind.__name__, list(values), [field.name for field in fields(kind)])
-    return kind(**values)
+    return kind(**{name: tuple(x) if isinstance(x, list) else x for name, x in values.items()})
 
 
 def _require_among(setting: str, given: Sequence[str], known: Sequence[str]) -> None:

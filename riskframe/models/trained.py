@@ -6,15 +6,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.boosting.classifier import BoostedTrees
-from riskframe.models.classifiers import FittedClassifier, FittedForest, FittedLogistic
+from riskframe.models.classifiers import FittedClassifier, SparkMlClassifier
 from riskframe.models.deployed import DeployedModel
 from riskframe.models.preprocessing import PreprocessorModel
 from riskframe.models.scorer import Scorer
-from riskframe.schema import CLASSES
 from riskframe.sources import files, versions
 
 _PIECES = _METADATA, _PREPROCESSOR, _CLASSIFIER = "metadata.json", "preprocessor", "classifier"
-_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (FittedLogistic, FittedForest, BoostedTrees)}
+_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (SparkMlClassifier, BoostedTrees)}
 
 
 @dataclass(frozen=True)
@@ -27,17 +26,22 @@ class TrainedModel(Scorer):
     name: str
     preprocessor: PreprocessorModel
     classifier: FittedClassifier
+    classes: tuple[str, ...]
     results: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     input_examples: tuple[Mapping[str, object], ...] = ()
 
     @property
     def info(self) -> dict:
         macro_f1 = self.results.get(self.name, {}).get("macro_f1")
-        return {"name": self.name, "macro_f1": macro_f1, "classes": list(CLASSES)}
+        return {"name": self.name, "macro_f1": macro_f1, "classes": list(self.classes)}
+
+    @property
+    def extra_types(self) -> Mapping[str, str]:
+        return self.preprocessor.extra_types
 
     def predict(self, clean_records: DataFrame) -> DataFrame:
         encoded = self.preprocessor.encode(clean_records)
-        return self.classifier.predict(encoded, self.preprocessor.encoder)
+        return self.classifier.predict(encoded, self.preprocessor.encoder, self.classes)
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Make this the current model at a path, and return the folder that will always hold it."""
@@ -64,12 +68,11 @@ class TrainedModel(Scorer):
         for piece in _PIECES:
             files.require(spark, f"{folder}/{piece}", f"the saved model's {piece}")
         metadata = files.read_json(spark, f"{folder}/{_METADATA}")
-        if metadata["classes"] != list(CLASSES):
-            raise ValueError(f"The model at '{folder}' has other classes: {metadata['classes']}.")
         return cls(
             metadata["name"],
             PreprocessorModel.read().session(spark).load(f"{folder}/{_PREPROCESSOR}"),
             _CLASSIFIER_TYPES[metadata["classifier_type"]].load(spark, f"{folder}/{_CLASSIFIER}"),
+            tuple(metadata["classes"]),
             metadata["results"],
             tuple(metadata["input_examples"]),
         )

@@ -12,13 +12,14 @@ from riskframe.models.preprocessing import PreprocessorModel
 from riskframe.operators.encoding import Encoder
 from riskframe.operators.quantiles import VALUE, exact_quantiles
 from riskframe.operators.splitting import ClassSizes, balanced_weight
-from riskframe.schema import CLASSES, LABEL, ROW_ID
+from riskframe.schema import LABEL, ROW_ID
 from riskframe.session import checkpoint
 
 LABEL_CODE, WEIGHT = "label_code", "sample_weight"
 
-# Training makes hundreds of passes, so a task must be worth starting, yet fit in memory.
-_MIN_ROWS_PER_TASK = 4_000
+# Training makes hundreds of passes, so a task must be worth starting, yet fit in memory. Tasks and
+# their rows both grow with the root of the table's size, until a task has the most rows allowed.
+_ROWS_PER_SQUARED_TASK = 1_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 # A fit leaves the cores idle between its passes, so it takes several tasks per core to fill them.
@@ -26,10 +27,9 @@ _TASKS_PER_CORE = 5
 
 
 def lay_out_for_training(records: DataFrame, n_rows: int) -> DataFrame:
-    """Deal records evenly by their row numbers alone, which makes seeded sampling repeatable."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    tasks = max(2, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    """Deal records by their row numbers alone, so seeded sampling is the same on any cluster."""
+    balanced = math.sqrt(n_rows / _ROWS_PER_SQUARED_TASK)
+    tasks = math.ceil(max(2, balanced, n_rows / _MAX_ROWS_PER_TASK))
     return records.repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
 
 
@@ -40,6 +40,7 @@ class TrainingSet:
     preprocessor: PreprocessorModel
     rows: DataFrame
     n_fit: int
+    classes: tuple[str, ...]
     _quantiles: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -50,15 +51,15 @@ class TrainingSet:
         n_fit = sum(sizes.values())
         if n_fit == 0:
             raise ValueError("There are no labelled records to learn from.")
-        nominal = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
+        nominal = {"ml_attr": {"type": "nominal", "vals": list(sizes)}}
         rows = preprocessor.encode(clean).select(
             ROW_ID,
             LABEL,
-            class_code().alias(LABEL_CODE, metadata=nominal),
+            class_code(LABEL, sizes).alias(LABEL_CODE, metadata=nominal),
             F.when(is_fit, balanced_weight(sizes)).alias(WEIGHT),
             *preprocessor.encoder.columns,
         )
-        return cls(preprocessor, checkpoint(rows), n_fit)
+        return cls(preprocessor, checkpoint(rows), n_fit, tuple(sizes))
 
     @property
     def encoder(self) -> Encoder:
@@ -82,10 +83,11 @@ class TrainingSet:
     def held_out_rows(self) -> DataFrame:
         return self.rows.where(F.col(WEIGHT).isNull())
 
-    def input_quantiles(self, n_parts: int) -> np.ndarray:
-        """The values [input, edge] that cut each tree input into equal parts, found only once."""
+    def number_quantiles(self, n_parts: int) -> np.ndarray:
+        """The values [feature, edge] that cut each number into equal parts, found only once."""
         if n_parts not in self._quantiles:
-            values = self.fit_rows.select(F.posexplode(self.encoder.tree_inputs).alias("no", VALUE))
+            numbers = F.array(*self.encoder.scales)
+            values = self.fit_rows.select(F.posexplode(numbers).alias("no", VALUE))
             shares = {f"edge_{step}": step / n_parts for step in range(1, n_parts)}
             edges = exact_quantiles(values, "no", shares, n_rows=self.n_fit)
             rows = sorted(edges.selectExpr("no", *shares).collect())

@@ -22,6 +22,7 @@ from riskframe.schema import (
     LABEL,
     NUMBER_FIELDS,
     ROW_ID,
+    field_name,
 )
 
 Rule = Callable[[Column], Column]
@@ -102,6 +103,20 @@ def align_inputs(records: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     return records.selectExpr(*extra, *inputs)
 
 
+def extra_features(records: DataFrame, types: Mapping[str, str]) -> list[str]:
+    """SQL for a user's own feature columns, which are not cleaned.
+
+    Text stays as it is. An absent column is null, and so is anything that is no finite number.
+    """
+    given = {field_name(name): quoted(name) for name in reversed(records.columns)}
+
+    def read(name: str, kind: str) -> str:
+        value = f"try_cast({given.get(name, 'NULL')} AS {kind})"
+        return value if kind == "string" else f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+    return [f"{read(name, kind)} AS {name}" for name, kind in types.items()]
+
+
 def read_numbers(records: DataFrame, fields: Sequence[str] = NUMBER_FIELDS) -> DataFrame:
     """Make number fields finite doubles or null, whether they come as text or as numbers."""
     readers = {

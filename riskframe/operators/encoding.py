@@ -9,12 +9,13 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskframe.functions.numbers import or_default
 from riskframe.functions.sql import quoted, sql_double, with_formulas
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.ordering import with_position
-from riskframe.operators.quantiles import VALUE, QuantileMethod, column_quantiles
+from riskframe.operators.quantiles import QuantileMethod, column_quantiles
 from riskframe.schema import CATEGORY_FEATURES, NUMBER_FEATURES
 from riskframe.session import checkpoint, max_broadcast_bytes
 
@@ -63,15 +64,7 @@ def number_scales(
 
     The moments after filling follow from those before, so they need no pass of their own.
     """
-    profile = column_quantiles(
-        features,
-        names,
-        {"fill_value": 0.5},
-        quantiles,
-        F.avg(VALUE).alias("mean"),
-        F.var_pop(VALUE).alias("variance"),
-        (F.min(VALUE) == F.max(VALUE)).alias("is_constant"),
-    )
+    profile = column_quantiles(features, names, {"fill_value": 0.5}, quantiles, moments=True)
     n_filled = F.col("n_rows") - F.col("n_values")
     filled = F.try_divide(n_filled, F.col("n_rows"))
     gap = F.col("fill_value") - F.col("mean")
@@ -110,7 +103,8 @@ class Vocabulary:
     @classmethod
     def learn(cls, table: DataFrame, names: Sequence[str] = CATEGORY_FEATURES) -> "Vocabulary":
         """Number each feature's categories in code point order, and find the most frequent."""
-        counts = checkpoint(category_counts(table).where(F.col("feature_name").isin(*names)))
+        counts = category_counts(table, names or CATEGORY_FEATURES)
+        counts = checkpoint(counts.where(F.col("feature_name").isin(*names)))
         numbered = with_position(counts, "slot_no", ["feature_name"], ["category"], start=0)
         slots = Lookup.pin(numbered.withColumn("slot_no", F.col("slot_no").cast("int")))
         commonest = F.min_by("category", F.struct(-F.col("n_rows"), "slot_no"))
@@ -157,14 +151,11 @@ class Encoder:
         return [*self.scales, *self.slot_columns]
 
     @property
-    def tree_inputs(self) -> Column:
-        """The encoded columns as one array, with -1 for the slot of an unseen category.
-
-        Trees keep a dense copy of every row, so they split on a category's slot instead of on a
-        one-hot block whose width grows with the data.
-        """
-        slots = (f"double(nvl({name}, -1))" for name in self.slot_columns)
-        return F.expr(f"array({', '.join([*self.scales, *slots])})")
+    def block_starts(self) -> dict[str, int]:
+        """Where in the vector each category feature's one-hot block begins."""
+        blocks = self.vocabulary.blocks
+        starts = accumulate((block.size for block in blocks.values()), initial=len(self.scales))
+        return dict(zip(blocks, starts))
 
     @property
     def vector_size(self) -> int:
@@ -172,7 +163,7 @@ class Encoder:
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Replace all features by the encoded columns. Other columns pass through, first."""
-        replaced = NUMBER_FEATURES + CATEGORY_FEATURES
+        replaced = {*NUMBER_FEATURES, *CATEGORY_FEATURES, *self.scales, *self.vocabulary.blocks}
         others = [quoted(name) for name in features.columns if name not in replaced]
         numbers = {name: scale.standardised(name) for name, scale in self.scales.items()}
         encoded = with_formulas(self.vocabulary.encode(features), numbers)
@@ -198,14 +189,13 @@ class Encoder:
         return assembler.transform(encoded).drop(*levels, *one_hots)
 
     def _nameless_vector(self) -> Column:
-        """The same vector, built as the struct in which Spark stores it and then given its type."""
-        n_numbers, blocks = len(self.scales), self.vocabulary.blocks.values()
-        starts = accumulate((block.size for block in blocks), initial=n_numbers)
-        places = ", ".join(f"{start} + {slot}" for slot, start in zip(self.slot_columns, starts))
+        """The same vector, built as the struct that Spark stores and read back under its type."""
+        n_numbers, starts = len(self.scales), self.block_starts
+        places = ", ".join(f"{start} + {slot_column(name)}" for name, start in starts.items())
         ones = f"array_compact(array({places}))"
         sparse = f"""struct(
             0Y AS type,
             {self.vector_size} AS size,
             sequence(0, {n_numbers - 1}) || {ones} AS indices,
             array({", ".join(self.scales)}) || array_repeat(1D, size({ones})) AS `values`)"""
-        return F.arrow_udf(lambda structs: structs, VectorUDT())(F.expr(sparse))
+        return F.from_json(F.to_json(F.array(F.expr(sparse))), ArrayType(VectorUDT()))[0]

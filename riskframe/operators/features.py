@@ -9,26 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import quoted, sql_double, with_formulas
-from riskframe.operators.statistics import CAPPED_INPUTS, INCOME_BRACKETS, Statistics
+from riskframe.functions.sql import quoted, sql_double, sql_text, with_formulas
+from riskframe.operators.statistics import INCOME_BRACKETS, Recipe, Statistics
 from riskframe.schema import CLEAN_FIELDS, DERIVED_FEATURES, FEATURES
 
-_KNOWN_MIX = "CASE credit_mix WHEN 'Bad' THEN 0D WHEN 'Standard' THEN 1D WHEN 'Good' THEN 2D END"
-_MIX = f"nvl({_KNOWN_MIX}, {{usual_mix}})"
+_MIX = "nvl({known_mix}, {usual_mix})"
 _PAYS_ONLY_MINIMUM = r"payment_of_min_amount RLIKE r'(?i)\Ayes\z'"
 
-# Each derived feature before its cap. Names in braces are learned stand-ins for missing values.
-# Adding one to a divisor keeps a ratio defined for customers without income or history.
+# Each derived feature before its cap. Names in braces are thresholds of the recipe, or learned
+# stand-ins for missing values.
 FORMULAS = {
-    "debt_to_income_ratio": "try_divide(outstanding_debt, annual_income + 1)",
-    "emi_to_income_ratio": "try_divide(total_emi_per_month, monthly_inhand_salary + 1)",
-    "invest_to_income_ratio": "try_divide(amount_invested_monthly, monthly_inhand_salary + 1)",
+    "debt_to_income_ratio": "try_divide(outstanding_debt, annual_income + {offset})",
+    "emi_to_income_ratio": "try_divide(total_emi_per_month, monthly_inhand_salary + {offset})",
+    "invest_to_income_ratio": """try_divide(
+        amount_invested_monthly, monthly_inhand_salary + {offset})""",
     "financial_stress_index": "nvl(delay_from_due_date, 0) * nvl(num_of_delayed_payment, 0)",
     "credit_hunger_score": """try_divide(
         nvl(num_credit_card, 0) + nvl(num_credit_inquiries, 0),
-        nvl(credit_history_age_months, {usual_history}) + 1)""",
-    "struggling_flag": f"if({_PAYS_ONLY_MINIMUM} AND num_of_delayed_payment > 2, 1, 0)",
-    "high_risk_utilization": "if(credit_utilization_ratio > 35, 1, 0)",
+        nvl(credit_history_age_months, {usual_history}) + {offset})""",
+    "struggling_flag": f"if({_PAYS_ONLY_MINIMUM} AND num_of_delayed_payment > {{delays}}, 1, 0)",
+    "high_risk_utilization": "if(credit_utilization_ratio > {utilization}, 1, 0)",
     "credit_start_age": """if(
         age < credit_history_age_months / 12, 0, age - credit_history_age_months / 12)""",
     "credit_mix_ordinal": _MIX,
@@ -44,15 +44,17 @@ def inputs_of(names: Sequence[str]) -> list[str]:
     return [field for field in CLEAN_FIELDS if field in words]
 
 
-def known_mix_ordinal() -> Column:
-    """The rank of a record's credit mix, from 0 for the worst; null if missing or unlisted."""
-    return F.expr(_KNOWN_MIX)
+def known_mix_ordinal(recipe: Recipe) -> str:
+    """SQL for the rank of a record's credit mix; null if it is missing or unlisted."""
+    ranks = (f"WHEN {sql_text(mix)} THEN {sql_double(n)}" for mix, n in recipe.mix_ordinals.items())
+    return f"CASE credit_mix {' '.join(ranks)} END"
 
 
 def apply_caps(
-    table: DataFrame, statistics: Statistics, columns: Sequence[str] = CAPPED_INPUTS
+    table: DataFrame, statistics: Statistics, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Lower each of the columns that has a learned cap to that cap. Nulls stay."""
+    """Lower columns, by default the recipe's inputs, to their learned cap if any. Nulls stay."""
+    columns = statistics.recipe.capped_inputs if columns is None else columns
     caps = {name: sql_double(cap) for name in columns if (cap := statistics.cap(name)) is not None}
     lowered = {name: f"if({name} > {cap}, {cap}, {name})" for name, cap in caps.items()}
     return with_formulas(table, lowered)
@@ -80,10 +82,16 @@ def income_bracket(statistics: Statistics) -> Column:
 
 def fill_balance(clean: DataFrame, statistics: Statistics) -> DataFrame:
     """Fill ``monthly_balance`` from the most specific median known, named in ``balance_source``."""
-    if statistics.occupation_balances is None:
+    clean = apply_caps(clean, statistics, ("annual_income", "monthly_balance"))
+    medians, is_missing = statistics.occupation_balances, F.col("monthly_balance").isNull()
+    if medians is None:
         joined = clean.withColumn("occupation_balance", F.lit(None))
+    elif medians.is_small:
+        joined = medians.attach(clean, ["occupation"])
     else:
-        joined = statistics.occupation_balances.attach(clean, ["occupation"])
+        # This lookup shuffles, which only the few records without a balance need.
+        lacking = medians.attach(clean.where(is_missing), ["occupation"])
+        joined = lacking.unionByName(clean.where(~is_missing), allowMissingColumns=True)
     bracket_medians = [sql_double(statistics.bracket_balance(name)) for name in INCOME_BRACKETS]
     sources = {
         "own": "monthly_balance",
@@ -103,13 +111,18 @@ def derive_features(
     clean: DataFrame, statistics: Statistics, names: Sequence[str] = DERIVED_FEATURES
 ) -> DataFrame:
     """Cap the outlying inputs, then add the named derived features, each within its own cap."""
-    stand_ins = {
+    recipe = statistics.recipe
+    constants = {
+        "offset": sql_double(recipe.divisor_offset),
+        "delays": sql_double(recipe.tolerated_delays),
+        "utilization": sql_double(recipe.high_utilization),
+        "known_mix": known_mix_ordinal(recipe),
         "usual_mix": sql_double(statistics.mix_mode),
         "usual_history": sql_double(statistics.median("credit_history_age_months")),
         "usual_debt": sql_double(statistics.median("outstanding_debt")),
         "usual_interest": sql_double(statistics.median("interest_rate")),
     }
-    formulas = {name: FORMULAS[name].format(**stand_ins) for name in names}
+    formulas = {name: FORMULAS[name].format(**constants) for name in names}
     return apply_caps(with_formulas(apply_caps(clean, statistics), formulas), statistics, names)
 
 

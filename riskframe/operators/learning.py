@@ -1,6 +1,7 @@
 """Learning the caps, medians, quartiles and mode that feature making applies."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,24 +15,20 @@ from riskframe.operators.statistics import (
     BRACKET_BALANCE,
     CAP,
     CAPPED_FEATURES,
-    CAPPED_INPUTS,
     DEFAULT_BALANCE,
     DEFAULT_MIX_ORDINAL,
-    FENCED_INPUTS,
     INCOME_BRACKETS,
     INCOME_QUARTILES,
     MEDIAN,
     MEDIAN_INPUTS,
     MIX_MODE,
+    Recipe,
     Statistics,
 )
 from riskframe.session import side_by_side
 
-# The upper Tukey fence lies this many interquartile ranges above the third quartile.
-FENCE_WIDTH = 1.5
-
 _PERCENTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
-_PROFILED_INPUTS = (*CAPPED_INPUTS, *MEDIAN_INPUTS, "annual_income")
+_SUMMARISED_INPUTS = (*MEDIAN_INPUTS, "annual_income")
 
 
 class StatisticsLearner:
@@ -41,14 +38,18 @@ class StatisticsLearner:
     into ``Statistics``, and skip a statistic whose column is absent.
     """
 
-    def __init__(self, clean: DataFrame, approximate: bool = False) -> None:
+    def __init__(
+        self, clean: DataFrame, approximate: bool = False, recipe: Recipe = Recipe()
+    ) -> None:
         self.quantiles = quantile_method(clean, approximate)
         self._clean = clean
+        self._approximate = approximate
+        self._recipe = recipe
         self._spark = clean.sparkSession
 
     def outlier_caps(self) -> DataFrame:
         """The cap of each outlier-prone input, with the percentiles that it is made from."""
-        profile = self._profile(CAPPED_INPUTS)
+        profile = self._profile(self._recipe.capped_inputs)
         return profile.select("feature_name", "n_values", "q1", "q3", "p99", "cap")
 
     def fallback_values(self) -> DataFrame:
@@ -82,25 +83,35 @@ class StatisticsLearner:
     def learn_inputs(self) -> Statistics:
         """The statistics that depend on no others: input caps, medians, quartiles and the mode."""
         percentiles, mode = side_by_side(self._spark, self._input_percentiles, self._input_mode)
-        return Statistics(_known(percentiles | mode))
+        return Statistics(_known(percentiles | mode), recipe=self._recipe)
 
     def learn(self, capped: Sequence[str] = CAPPED_FEATURES) -> Statistics:
         """The statistics of the inputs, the balance medians, and the caps of the named features."""
+        if set(self._recipe.capped_inputs) & set(_SUMMARISED_INPUTS):
+            return self._learn_after_capping(capped)
         scalars, occupations = side_by_side(
             self._spark, partial(self._scalars, capped), self._occupation_lookup
         )
-        return Statistics(scalars, occupations)
+        return Statistics(scalars, occupations, self._recipe)
+
+    def _learn_after_capping(self, capped: Sequence[str]) -> Statistics:
+        """Where medians or quartiles are taken of capped inputs, the caps must be known first."""
+        caps = _known({CAP + row.feature_name: row.cap for row in self.outlier_caps().collect()})
+        lowered = features.apply_caps(self._clean, Statistics(caps, recipe=self._recipe))
+        without_caps = replace(self._recipe, fenced=(), percentile_capped=())
+        rest = StatisticsLearner(lowered, self._approximate, without_caps).learn(capped)
+        return Statistics({**caps, **rest.scalars}, rest.occupation_balances, self._recipe)
 
     def _profile(self, columns: Sequence[str]) -> DataFrame:
         name, q1, q3 = F.col("feature_name"), F.col("q1"), F.col("q3")
-        fence = F.when(name.isin(*FENCED_INPUTS), q3 + FENCE_WIDTH * (q3 - q1))
+        fence = F.when(name.isin(*self._recipe.fenced), q3 + self._recipe.fence_width * (q3 - q1))
         default = F.when(name == "monthly_balance", DEFAULT_BALANCE)
         return column_quantiles(self._clean, columns, _PERCENTILES, self.quantiles).withColumns(
             {"cap": fence.otherwise(F.col("p99")), "fill_value": F.coalesce("median", default)}
         )
 
     def _mix_mode(self) -> DataFrame:
-        ordinals = self._clean.select(features.known_mix_ordinal().alias(VALUE))
+        ordinals = self._clean.select(F.expr(features.known_mix_ordinal(self._recipe)).alias(VALUE))
         return ordinals.agg(
             F.lit("credit_mix_ordinal").alias("feature_name"),
             F.count(VALUE).alias("n_values"),
@@ -113,14 +124,15 @@ class StatisticsLearner:
         return medians.withColumnRenamed("n_values", "n_balances")
 
     def _input_percentiles(self) -> dict[str, float | None]:
-        columns = [name for name in _PROFILED_INPUTS if name in self._clean.columns]
+        profiled = {*self._recipe.capped_inputs, *_SUMMARISED_INPUTS}
+        columns = [name for name in self._clean.columns if name in profiled]
         scalars = {}
         for row in self._profile(columns).collect() if columns else ():
-            if row.feature_name in CAPPED_INPUTS:
+            if row.feature_name in self._recipe.capped_inputs:
                 scalars[CAP + row.feature_name] = row.cap
-            elif row.feature_name in MEDIAN_INPUTS:
+            if row.feature_name in MEDIAN_INPUTS:
                 scalars[MEDIAN + row.feature_name] = row.fill_value
-            else:
+            if row.feature_name == "annual_income":
                 scalars.update(zip(INCOME_QUARTILES, (row.q1, row.median, row.q3)))
         return scalars
 

@@ -1,7 +1,7 @@
 """Classification metrics.
 
-Pairs of ``truth`` and ``predicted`` class codes are reduced to a ``confusion`` array of nine counts
-per group, truth by prediction, before any shuffle. Every metric is an expression on that array.
+Pairs of ``truth`` and ``predicted`` class codes are reduced to a ``confusion`` array of counts per
+group, truth by prediction, before any shuffle. Every metric is an expression on that array.
 """
 
 from collections.abc import Sequence
@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.classes import class_code
 from riskframe.functions.numbers import reported, share
-from riskframe.schema import CLASSES, METRICS
+from riskframe.functions.sql import sql_texts
+from riskframe.schema import CLASSES, LABEL, METRICS
 
-_CODES = range(len(CLASSES))
 _SCORES = ("precision_score", "recall_score", "f1_score")
 
 
-def class_pairs(scored: DataFrame) -> DataFrame:
+def class_pairs(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Add the class codes ``truth`` and ``predicted`` to labelled and scored records."""
-    return scored.withColumns({"truth": class_code(), "predicted": class_code("predicted_class")})
+    named = {"truth": LABEL, "predicted": "predicted_class"}
+    return scored.withColumns({code: class_code(name, classes) for code, name in named.items()})
 
 
 def confusion_counts(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -30,22 +31,20 @@ def confusion_counts(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*keys).agg(*totals).where(F.col("n_rows") > 0)
 
 
-def _with_class_lines(counts: DataFrame) -> DataFrame:
+def _with_class_lines(counts: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Add ``lines``: the counts of each of the classes, whether it occurs or not."""
+    k = len(classes)
 
-    def cell(truth: int, predicted: int) -> str:
-        return f"confusion[{truth * len(CLASSES) + predicted}]"
-
-    lines = ", ".join(
-        f"""struct(
-            '{name}' AS class_name,
-            {cell(code, code)} AS n_hits,
-            {" + ".join(cell(code, other) for other in _CODES)} AS n_true,
-            {" + ".join(cell(other, code) for other in _CODES)} AS n_predicted,
-            array({", ".join(cell(code, other) for other in _CODES)}) AS by_prediction)"""
-        for code, name in enumerate(CLASSES)
-    )
-    return counts.withColumn("lines", F.expr(f"array({lines})"))
+    def total(cell: str) -> str:
+        return f"aggregate(sequence(0, {k - 1}), 0L, (n, other) -> n + confusion[{cell}])"
+
+    lines = f"""transform({sql_texts(classes)}, (class_name, code) -> struct(
+        class_name AS class_name,
+        confusion[code * {k} + code] AS n_hits,
+        {total(f"code * {k} + other")} AS n_true,
+        {total(f"other * {k} + code")} AS n_predicted,
+        slice(confusion, code * {k} + 1, {k}) AS by_prediction))"""
+    return counts.withColumn("lines", F.expr(lines))
 
 
 def _occurs(line: Column) -> Column:
@@ -62,10 +61,10 @@ def _scored(line: Column) -> Column:
     )
 
 
-def _with_class_scores(counts: DataFrame) -> DataFrame:
+def _with_class_scores(counts: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Add ``scores``: precision, recall and F1 of each class among the truths or predictions."""
     scores = F.transform(F.filter("lines", _occurs), _scored)
-    return _with_class_lines(counts).withColumn("scores", scores)
+    return _with_class_lines(counts, classes).withColumn("scores", scores)
 
 
 def _macro(score: str) -> Column:
@@ -77,10 +76,10 @@ def _weighted(score: str) -> Column:
     return F.expr(f"aggregate(scores, 0D, {step}) / n_rows")
 
 
-def with_metrics(counts: DataFrame) -> DataFrame:
+def with_metrics(counts: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Add accuracy and the three macro metrics to confusion counts, unrounded."""
     n_hits = F.expr("aggregate(lines, 0L, (total, line) -> total + line.n_hits)")
-    return _with_class_scores(counts).select(
+    return _with_class_scores(counts, classes).select(
         *counts.columns,
         (n_hits / F.col("n_rows")).alias("accuracy"),
         _macro("f1_score").alias("macro_f1"),
@@ -95,7 +94,9 @@ def reported_metrics(counts: DataFrame) -> DataFrame:
     return with_metrics(counts).withColumns(rounded).drop("confusion")
 
 
-def class_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def class_report(
+    counts: DataFrame, keys: Sequence[str] = (), classes: Sequence[str] = CLASSES
+) -> DataFrame:
     """A line of scores for each class that occurs, then their plain and their weighted means."""
     averages = (
         F.struct(
@@ -106,7 +107,7 @@ def class_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         for name, average in (("macro avg", _macro), ("weighted avg", _weighted))
     )
     lines = F.concat("scores", F.array(*averages))
-    return _with_class_scores(counts).select(*keys, F.inline(lines))
+    return _with_class_scores(counts, classes).select(*keys, F.inline(lines))
 
 
 def confusion_rows(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -6,13 +6,14 @@ them in the cells of a histogram, and the next pass looks only inside the cells
 rank. Two passes usually settle millions of values, and three a trillion.
 
 All functions read a column named ``value`` and skip its nulls. They return one row per key with
-``n_rows``, ``n_values``, one column per named share, and any further aggregates asked for.
+``n_rows``, ``n_values``, and one column per named share. With ``moments``, the same passes also
+give ``mean``, ``variance`` and ``is_constant``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import quoted, sql_double, sql_doubles, sql_texts
@@ -28,6 +29,8 @@ _SKETCH_ACCURACY = 2_000
 _FIRST_CELL = f"rint(128 * signum({VALUE}) * nvl(ln(abs({VALUE})) + 746, 0))"
 _PARTS_PER_CELL = 4_096
 
+_MOMENTS = ("mean", "variance", "is_constant")
+
 Shares = Mapping[str, float]
 QuantileMethod = Callable[..., DataFrame]
 
@@ -38,49 +41,73 @@ def quantile_method(table: DataFrame, approximate: bool = False) -> QuantileMeth
 
 
 def column_quantiles(
-    table: DataFrame, columns: Sequence[str], shares: Shares, method: QuantileMethod, *also: Column
+    table: DataFrame,
+    columns: Sequence[str],
+    shares: Shares,
+    method: QuantileMethod,
+    moments: bool = False,
 ) -> DataFrame:
     """Quantiles of whole columns, keyed by ``feature_name``. Every column gets a row."""
     numbers = ", ".join(f"double({quoted(name)})" for name in columns)
     values = table.selectExpr(f"posexplode(array({numbers})) AS (column_no, {VALUE})")
     # One null per column keeps its row in the result when the table is empty.
     nulls = table.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id)", "NULL")
-    return method(values.union(nulls), "column_no", shares, *also).selectExpr(
+    return method(values.union(nulls), "column_no", shares, moments).selectExpr(
         f"{sql_texts(columns)}[column_no] AS feature_name",
         "n_rows - 1 AS n_rows",
         "* EXCEPT (column_no, n_rows)",
     )
 
 
-def estimated_quantiles(values: DataFrame, key: str, shares: Shares, *also: Column) -> DataFrame:
+def estimated_quantiles(
+    values: DataFrame, key: str, shares: Shares, moments: bool = False
+) -> DataFrame:
     """Quantiles from one pass, each off by at most a two-thousandth of its group's values."""
     wanted = sql_doubles(shares.values())
     estimates = F.expr(f"percentile_approx({VALUE}, {wanted}, {_SKETCH_ACCURACY}) AS found")
     named = (f"found[{index}] AS {name}" for index, name in enumerate(shares))
-    groups = values.groupBy(key).agg(*_counts(), *also, estimates)
+    groups = values.groupBy(key).agg(*_summary(moments), estimates)
     return groups.selectExpr("* EXCEPT (found)", *named)
 
 
 def exact_quantiles(
-    values: DataFrame, key: str, shares: Shares, *also: Column, n_rows: int
+    values: DataFrame, key: str, shares: Shares, moments: bool = False, *, n_rows: int
 ) -> DataFrame:
     """Quantiles interpolated at position (n - 1) * share. No group exceeds ``n_rows`` values."""
     if n_rows <= max_group_rows(values.sparkSession):
         in_order = F.sort_array(F.collect_list(VALUE)).alias("found")
-        groups = values.groupBy(key).agg(*_counts(), *also, in_order)
+        groups = values.groupBy(key).agg(*_summary(moments), in_order)
         value_at = "get(found, {rank})"
     else:
         cells = F.collect_list(F.struct("n_below", "lower")).alias("found")
-        groups = _find_ranks(values, key, shares).groupBy(key, "n_rows", "n_values").agg(cells)
-        if also:
-            groups = groups.join(values.groupBy(key).agg(*also), key)
+        ranked = _find_ranks(values, key, shares, moments).groupBy(key, "n_rows", "n_values")
+        groups = ranked.agg(*(F.first(name).alias(name) for name in _MOMENTS if moments), cells)
         value_at = "array_max(filter(found, cell -> cell.n_below <= {rank})).lower"
     quantiles = (f"{_interpolated(share, value_at)} AS {name}" for name, share in shares.items())
     return groups.selectExpr("* EXCEPT (found)", *quantiles)
 
 
-def _counts() -> list[Column]:
-    return [F.count("*").alias("n_rows"), F.count(VALUE).alias("n_values")]
+def _summary(moments: bool) -> list[Column]:
+    counts = [F.count("*").alias("n_rows"), F.count(VALUE).alias("n_values")]
+    return counts + _moments() if moments else counts
+
+
+def _moments() -> list[Column]:
+    found = F.avg(VALUE), F.var_pop(VALUE), F.min(VALUE) == F.max(VALUE)
+    return [column.alias(name) for column, name in zip(found, _MOMENTS)]
+
+
+def _with_pooled_moments(cells: DataFrame, group: WindowSpec) -> DataFrame:
+    """Replace the moments of each cell by those of its whole group."""
+
+    def pooled(value: Column) -> Column:
+        return F.sum(value * F.try_divide("n_inside", "n_values")).over(group)
+
+    gap = F.col("mean") - F.col("pooled_mean")
+    is_constant = F.min("lower").over(group) == F.max("upper").over(group)
+    whole = F.col("pooled_mean"), pooled(F.col("variance") + gap * gap), is_constant
+    centred = cells.withColumn("pooled_mean", pooled(F.col("mean")))
+    return centred.withColumns(dict(zip(_MOMENTS, whole))).drop("pooled_mean")
 
 
 def _position(share: float) -> str:
@@ -94,25 +121,31 @@ def _interpolated(share: float, value_at: str) -> str:
     return f"if({low} = {high}, {low}, {low} * (1 - {weight}) + {high} * {weight})"
 
 
-def _find_ranks(values: DataFrame, key: str, shares: Shares) -> DataFrame:
+def _find_ranks(values: DataFrame, key: str, shares: Shares, moments: bool) -> DataFrame:
     """Narrow the cells around the wanted ranks until each holds one distinct value.
 
     A cell is the ``n_inside`` values from ``lower`` to ``upper``, which come after ``n_below``
-    others of their group. A group keeps at most two cells per share.
+    others of their group. A group keeps at most two cells per share. Values find them by a join on
+    the ``first_cell`` that they were cut from.
     """
     group = Window.partitionBy(key)
     totals = {"n_rows": F.sum("n_rows").over(group), "n_values": F.sum("n_inside").over(group)}
-    histogram = values.groupBy(key, F.expr(_FIRST_CELL)).agg(F.count("*").alias("n_rows"), *_span())
-    cells = _wanted(histogram.withColumns(totals).withColumn("n_below", F.lit(0)), key, shares)
+    values = values.withColumn("first_cell", F.expr(_FIRST_CELL))
+    measures = F.count("*").alias("n_rows"), *_span(), *(_moments() if moments else ())
+    histogram = values.groupBy(key, "first_cell").agg(*measures).withColumns(totals)
+    if moments:
+        histogram = _with_pooled_moments(histogram, group)
+    cells = _wanted(histogram.withColumn("n_below", F.lit(0)), key, shares)
+    inherited = [name for name in cells.columns if name not in ("n_inside", "lower", "upper")]
     is_open = F.col("lower") < F.col("upper")
     is_crowded = F.col("n_inside") > max_group_rows(values.sparkSession)
     position = (F.col(VALUE) - F.col("lower")) / (F.col("upper") - F.col("lower"))
     finer_cell = F.when(is_crowded, F.rint(position * _PARTS_PER_CELL)).otherwise(F.col(VALUE))
     while True:
         known = Lookup.pin(cells)
-        candidates = known.part(is_open, "*").attach(values, [key], "inner")
+        candidates = known.part(is_open, "*").attach(values, [key, "first_cell"], "inner")
         inside = candidates.where(F.col(VALUE).between(F.col("lower"), F.col("upper")))
-        histogram = inside.groupBy(key, "n_rows", "n_values", "n_below", finer_cell).agg(*_span())
+        histogram = inside.groupBy(*inherited, finer_cell.alias("part")).agg(*_span()).drop("part")
         settled = known.table.where(F.col("lower").eqNullSafe(F.col("upper")))
         cells = settled.unionByName(_wanted(histogram, key, shares))
         if known.table.where(is_open & is_crowded).isEmpty():
@@ -132,7 +165,5 @@ def _wanted(histogram: DataFrame, key: str, shares: Shares) -> DataFrame:
         f"({_position(share)} > n_below - 1 AND {_position(share)} < n_below + n_inside)"
         for share in shares.values()
     )
-    ranked = histogram.select(
-        key, "n_rows", "n_values", n_below.alias("n_below"), "n_inside", "lower", "upper"
-    )
+    ranked = histogram.withColumn("n_below", n_below)
     return ranked.where(f"n_values = 0 OR (n_inside > 0 AND ({is_near}))")

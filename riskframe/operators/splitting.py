@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.classes import class_code, has_valid_label
 from riskframe.functions.numbers import flag
-from riskframe.functions.sql import sql_double
+from riskframe.functions.sql import sql_double, sql_text
 from riskframe.operators.ordering import with_position
 from riskframe.schema import CLASSES, LABEL, ROW_ID, require_label
 from riskframe.session import checkpoint
@@ -31,6 +31,9 @@ TEST_SHARE = 0.2
 N_FOLDS = 5
 TRAIN, TEST = "train", "test"
 
+# A column with more distinct values than this is taken for no label at all.
+MAX_CLASSES = 1_000
+
 # Keys are uniform, so the key at a rank lies within this many times the root of its class's size
 # of where it is expected: six standard deviations. Only the keys that near are ever sorted.
 _SEARCH_RADIUS = 3
@@ -66,25 +69,36 @@ class Folds:
     def sizes_without(self, fold_no: int) -> ClassSizes:
         """The class sizes of all other folds together."""
         held_out = self.sizes[fold_no]
-        return {name: sum(fold[name] for fold in self.sizes) - held_out[name] for name in CLASSES}
+        return {name: sum(fold[name] for fold in self.sizes) - held_out[name] for name in held_out}
+
+
+def learn_classes(records: DataFrame) -> tuple[str, ...]:
+    """The distinct labels that are not null, in code point order."""
+    labels = require_label(records).select(LABEL).dropna().distinct()
+    classes = sorted(label for (label,) in labels.limit(MAX_CLASSES + 1).collect())
+    if not classes:
+        raise ValueError("There are no labelled records to learn from.")
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"The label column has more than {MAX_CLASSES} distinct values.")
+    return tuple(classes)
 
 
-def labelled(records: DataFrame) -> DataFrame:
+def labelled(records: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The records whose label is exactly one of the classes."""
-    return require_label(records).where(has_valid_label())
+    return require_label(records).where(has_valid_label(classes))
 
 
-def set_aside(records: DataFrame) -> DataFrame:
+def set_aside(records: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The row numbers and labels of the records that ``labelled`` leaves out."""
-    return require_label(records).where(class_code().isNull()).select(ROW_ID, LABEL)
+    return require_label(records).where(class_code(LABEL, classes).isNull()).select(ROW_ID, LABEL)
 
 
-def class_sizes(records: DataFrame) -> ClassSizes:
+def class_sizes(records: DataFrame, classes: Sequence[str] = CLASSES) -> ClassSizes:
     """Count the records of each class, and report how many belong to none."""
-    counts = dict(require_label(records).groupBy(class_code()).count().collect())
+    counts = dict(require_label(records).groupBy(class_code(LABEL, classes)).count().collect())
     if None in counts:
         logger.info("Set aside %d records without a valid label", counts[None])
-    return {name: counts.get(code, 0) for code, name in enumerate(CLASSES)}
+    return {name: counts.get(code, 0) for code, name in enumerate(classes)}
 
 
 def balanced_weight(sizes: ClassSizes) -> Column:
@@ -114,26 +128,33 @@ def stable_side(test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
     return F.when(shuffle_key("split", seed) < _key_at_share(test_share), TEST).otherwise(TRAIN)
 
 
-def stratified_split(records: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
+def stratified_split(
+    records: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    classes: Sequence[str] = CLASSES,
+) -> Split:
     """Hold out a share of the labelled records, rounded up, evenly from every class."""
-    sizes = class_sizes(records)
+    sizes = class_sizes(records, classes)
     quotas = {name: size * Fraction(str(test_share)) for name, size in sizes.items()}
     n_test = {name: math.floor(quota) for name, quota in quotas.items()}
     n_left = math.ceil(sum(quotas.values())) - sum(n_test.values())
-    for name in sorted(CLASSES, key=lambda name: quotas[name] % 1, reverse=True)[:n_left]:
+    for name in sorted(classes, key=lambda name: quotas[name] % 1, reverse=True)[:n_left]:
         n_test[name] += 1
-    n_train = {name: sizes[name] - n_test[name] for name in CLASSES}
+    n_train = {name: sizes[name] - n_test[name] for name in classes}
     stretch = _stretch_no(records, shuffle_key("split", seed), [n_test, n_train])
     split = Split(F.get(F.lit([TEST, TRAIN]), stretch), n_train, n_test)
     logger.info("Split into %d training and %d test records", split.n_train, split.n_test)
     return split
 
 
-def stratified_folds(records: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> Folds:
+def stratified_folds(
+    records: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED, classes: Sequence[str] = CLASSES
+) -> Folds:
     """Deal the labelled records into folds that differ by at most one, per class and in all."""
     folds: list[dict[str, int]] = [{} for _ in range(n_folds)]
     n_dealt = 0
-    for name, size in class_sizes(records).items():
+    for name, size in class_sizes(records, classes).items():
         for fold_no, fold in enumerate(folds):
             fold[name] = len(range((fold_no - n_dealt) % n_folds, size, n_folds))
         n_dealt += size
@@ -152,8 +173,8 @@ def _key_at_share(share: float) -> int:
 
 def _by_class(values: Mapping[str, str]) -> Column:
     """Pick one of several SQL values by a record's class; null for a class without a value."""
-    choices = " ".join(f"WHEN '{name}' THEN {values.get(name, 'NULL')}" for name in CLASSES)
-    return F.expr(f"CASE {LABEL} {choices} END")
+    choices = " ".join(f"WHEN {sql_text(name)} THEN {value}" for name, value in values.items())
+    return F.expr(f"CASE {LABEL} {choices} END" if values else "NULL")
 
 
 def _stretch_no(records: DataFrame, key: Column, stretches: Sequence[ClassSizes]) -> Column:
@@ -167,7 +188,7 @@ def _stretch_no(records: DataFrame, key: Column, stretches: Sequence[ClassSizes]
         if radius**2 > max(sizes.values()) and cuts - first_keys.keys():
             raise RuntimeError("The records changed while they were being split.")
         radius *= 4
-    stretch_no = F.when(has_valid_label(), 0)
+    stretch_no = F.when(has_valid_label(stretches[0]), 0)
     for start in starts:
         bounds = {name: f"{first_keys[name, rank]}L" for name, rank in cuts if rank == start[name]}
         stretch_no += flag(key >= _by_class(bounds))

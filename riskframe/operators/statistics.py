@@ -1,6 +1,6 @@
 """The learned statistics behind the features, and their stored form of names and values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from riskframe.catalog import SCHEMAS
 from riskframe.functions.numbers import finite
 from riskframe.operators.lookup import Lookup
+from riskframe.schema import CLEAN_FIELDS, NUMBER_FEATURES
 from riskframe.sources.local import local_table
 
-# Inputs capped at their upper Tukey fence, and inputs and features capped at their 99th percentile.
+# What is capped by default: some inputs at their Tukey fence, the rest at their 99th percentile.
 FENCED_INPUTS = ("num_bank_accounts", "num_credit_card", "num_credit_inquiries")
 CAPPED_INPUTS = (*FENCED_INPUTS, "total_emi_per_month")
 RATIO_FEATURES = ("debt_to_income_ratio", "emi_to_income_ratio", "invest_to_income_ratio")
@@ -40,7 +41,7 @@ BRACKET_BALANCE = "bracket_balance:"
 OCCUPATION_BALANCE = "occupation_balance:"
 
 _SCALAR_NAMES = (
-    *(CAP + name for name in CAPPED_INPUTS + CAPPED_FEATURES),
+    *(CAP + name for name in CAPPED_FEATURES),
     *(MEDIAN + name for name in MEDIAN_INPUTS),
     MIX_MODE,
     *INCOME_QUARTILES,
@@ -48,17 +49,49 @@ _SCALAR_NAMES = (
 )
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """The choices and thresholds by which features are made.
+
+    ``fenced`` inputs are capped ``fence_width`` interquartile ranges above their third quartile.
+    ``divisor_offset`` keeps ratios defined for customers without income or history. A payer
+    struggles beyond ``tolerated_delays``, and card use is heavy above ``high_utilization`` percent.
+    """
+
+    fenced: Sequence[str] = FENCED_INPUTS
+    fence_width: float = 1.5
+    percentile_capped: Sequence[str] = CAPPED_INPUTS[len(FENCED_INPUTS) :]
+    divisor_offset: float = 1.0
+    mix_ordinals: Mapping[str, float] = field(
+        default_factory=lambda: {"Bad": 0, "Standard": 1, "Good": 2}
+    )
+    tolerated_delays: float = 2
+    high_utilization: float = 35
+
+    def __post_init__(self) -> None:
+        numbers = [name for name in CLEAN_FIELDS if name in NUMBER_FEATURES]
+        if unknown := [name for name in self.capped_inputs if name not in numbers]:
+            raise ValueError(f"Cannot cap {unknown}. Choose from {numbers}.")
+        if len(set(self.capped_inputs)) < len(self.capped_inputs) or not self.mix_ordinals:
+            raise ValueError("An input can have only one cap, and credit mixes need ordinals.")
+
+    @property
+    def capped_inputs(self) -> tuple[str, ...]:
+        return (*self.fenced, *self.percentile_capped)
+
+
 @dataclass(frozen=True)
 class Statistics:
     """Everything that feature making needs to know about the training data.
 
-    The at most 23 scalars go into plans as constants. Occupations are free text without a bound
+    The few dozen scalars go into plans as constants. Occupations are free text without a bound
     on their number, so their medians stay a table of ``occupation`` and ``occupation_balance``.
     An absent statistic caps nothing and stands in for nothing.
     """
 
     scalars: Mapping[str, float] = field(default_factory=dict)
     occupation_balances: Lookup | None = None
+    recipe: Recipe = Recipe()
 
     def cap(self, feature: str) -> float | None:
         return self.scalars.get(CAP + feature)
@@ -93,7 +126,7 @@ class Statistics:
         return table.union(self.occupation_balances.table.select(names, "occupation_balance"))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Statistics":
+    def from_table(cls, table: DataFrame, recipe: Recipe = Recipe()) -> "Statistics":
         """Load stored statistics. Unknown names and values that are not finite are ignored."""
         name = F.col("stat_name")
         usable = usable_statistics(table)
@@ -101,8 +134,9 @@ class Statistics:
             F.substr(name, F.lit(len(OCCUPATION_BALANCE) + 1)).alias("occupation"),
             F.col("stat_value").alias("occupation_balance"),
         )
-        scalars = usable.where(name.isin(*_SCALAR_NAMES)).collect()
-        return cls(dict(scalars), Lookup.pin(balances))
+        input_caps = (CAP + feature for feature in recipe.capped_inputs)
+        scalars = usable.where(name.isin(*_SCALAR_NAMES, *input_caps)).collect()
+        return cls(dict(scalars), Lookup.pin(balances), recipe)
 
 
 def usable_statistics(table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.catalog import SCHEMAS
 from riskframe.models import examples
 from riskframe.models.trained import load_model
 from riskframe.operators import metrics
@@ -13,7 +14,8 @@ from riskframe.plans.inputs import raw_applications, raw_records, uploaded_files
 from riskframe.plans.intake import read_case_files
 from riskframe.schema import LABEL, OK, PREDICTION, PROBABILITIES
 from riskframe.session import checkpoint, output_folder
-from riskframe.sources import uploads
+from riskframe.sources import files, uploads
+from riskframe.sources.local import local_table
 from riskframe.sources.tables import table_path, write_table
 
 logger = logging.getLogger(__name__)
@@ -78,11 +80,15 @@ def extract_class_examples(
     """Find each class's most confident correct record, and write them as an example file.
 
     Real records that the model is sure of make good test cases for a deployment. The file is
-    written under ``examples``.
+    written under ``examples``. Without the export, it gets invented records and no row is returned.
     """
+    path = f"{output_folder(spark, out_dir)}/examples"
+    if not files.exists(spark, table_path(data_dir, "credit_records")):
+        examples.save_illustrations(spark, path)
+        return examples.with_fields([], local_table(spark, [], SCHEMAS["credit_records"]))
     model = load_model(spark, model_dir or data_dir)
     found = checkpoint(examples.find_examples(raw_records(spark, data_dir), model))
-    examples.save_examples(found, f"{output_folder(spark, out_dir)}/examples")
+    examples.save_examples(found, path)
     return found
 
 

@@ -4,17 +4,20 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from riskframe.models.boosting.classifier import Boosted, BoostedTrees
 from riskframe.models.boosting.growth import Saplings
-from riskframe.models.boosting.trees import NO_SPLIT, to_bins
+from riskframe.models.boosting.trees import margins
+from riskframe.models.classifiers import Forest
 from riskframe.models.preprocessing import Preprocessor
 from riskframe.models.training_set import TrainingSet, lay_out_for_training
 from riskframe.operators.cleaning import clean
 from riskframe.operators.splitting import class_sizes
 from riskframe.schema import CLASSES
-from tests.support import rows_of, table_of
+from riskframe.session import MAX_GROUP_ROWS
+from tests.support import rows_of, session_settings, table_of
 
 
 @pytest.fixture(scope="module")
@@ -27,19 +30,30 @@ def data(spark):
         fields = {"age": str(age), "interest_rate": str(rate), "occupation": job}
         label = CLASSES[np.searchsorted([-0.8, 0.3], risk)]
         records.append({"row_id": row_id, **(fields if row_id % 50 else {}), "credit_score": label})
-    table = clean(lay_out_for_training(table_of(spark, "credit_records", records), 900))
-    is_fit = F.col("row_id") < 600
+    return training_set(spark, records, n_fit=600)
+
+
+@pytest.fixture
+def in_many_tasks(spark):
+    with session_settings(spark, {MAX_GROUP_ROWS: "599"}):
+        yield
+
+
+def training_set(spark, records, n_fit):
+    table = clean(lay_out_for_training(table_of(spark, "credit_records", records), len(records)))
+    is_fit = F.col("row_id") < n_fit
     learned = Preprocessor(["age", "interest_rate"], ["occupation"]).fit(table.where(is_fit))
     return TrainingSet.encode(learned, table, is_fit, class_sizes(table.where(is_fit)))
 
 
 class PlainBoosting:
-    """One tree after another, each by trying every split on the rows themselves."""
+    """One tree after another, each by trying every split of the numbers and one-hot columns."""
 
-    def __init__(self, data, settings, cuts):
+    def __init__(self, data, settings, binning):
         rows = data.rows.toPandas()
         self.settings = settings
-        self.bins = to_bins(cuts, rows[data.encoder.columns].to_numpy(float))
+        self.bins = binning.bins(rows[data.encoder.columns].to_numpy(float))
+        self.columns = [*self.bins[:2], *(rows.occupation_slot.to_numpy() == [[0], [1], [2]])]
         self.labels = rows.label_code.to_numpy()
         self.weights = rows.sample_weight.fillna(0).to_numpy()
 
@@ -55,7 +69,7 @@ class PlainBoosting:
     def tree(self, derivatives, rows, depth):
         step, own_gain = self.leaf(derivatives[:, rows])
         best_gain, best_sides = max(self.settings.gamma, 1e-6), None
-        for column in self.bins if depth < self.settings.max_depth else ():
+        for column in self.columns if depth < self.settings.max_depth else ():
             for threshold in np.unique(column[rows & (self.weights > 0)]):
                 sides = rows & (column <= threshold), rows & (column > threshold)
                 lightest = min(derivatives[1, side].sum() for side in sides)
@@ -88,58 +102,88 @@ class PlainBoosting:
 def test_one_round_equals_an_exhaustive_search(data, penalties):
     settings = Boosted(n_estimators=1, max_depth=3, **penalties)
     fitted = settings.fit(data)
-    plain = PlainBoosting(data, settings, fitted.cuts)
-    assert fitted.trees.margins(plain.bins) == pytest.approx(plain.margins(), abs=1e-12)
+    plain = PlainBoosting(data, settings, fitted.binning)
+    assert margins(fitted.rounds, plain.bins) == pytest.approx(plain.margins(), abs=1e-12)
 
 
-@pytest.mark.parametrize("learning_rate", [0.1, 0.02])
-def test_staggered_rounds_learn_as_well_as_one_after_another(data, learning_rate):
+@pytest.mark.parametrize("learning_rate", [0.1, 0.005])
+def test_fifty_rounds_equal_plain_boosting(data, learning_rate):
     settings = Boosted(n_estimators=50, max_depth=3, learning_rate=learning_rate, max_bins=8)
     fitted = settings.fit(data)
-    plain = PlainBoosting(data, settings, fitted.cuts)
-    loss = plain.held_out_loss(fitted.trees.margins(plain.bins))
-    assert fitted.trees.n_rounds == 50
-    assert loss < 1.03 * plain.held_out_loss(plain.margins())
+    plain = PlainBoosting(data, settings, fitted.binning)
+    assert len(fitted.rounds) == 50
+    assert margins(fitted.rounds, plain.bins) == pytest.approx(plain.margins(), abs=1e-10)
 
 
-def test_early_stopping_keeps_the_best_round(data):
+def test_early_stopping_keeps_the_best_round(data, at_both_sizes):
     settings = Boosted(max_depth=4, learning_rate=0.5, patience=5)
     fitted = settings.fit(data)
-    plain, best = PlainBoosting(data, settings, fitted.cuts), fitted.trees.n_rounds
+    plain, best = PlainBoosting(data, settings, fitted.binning), len(fitted.rounds)
     assert (fitted.n_valid, len(fitted.valid_losses)) == (300, best + 5)
     assert np.argmin(fitted.valid_losses) + 1 == best
-    by_round = (fitted.trees.first_rounds(n).margins(plain.bins) for n in range(1, best + 1))
+    by_round = (margins(fitted.rounds[:n], plain.bins) for n in range(1, best + 1))
     assert fitted.valid_losses[:best] == pytest.approx(list(map(plain.held_out_loss, by_round)))
     assert len(replace(settings, n_estimators=3).fit(data).valid_losses) == 3
 
 
 def test_a_tree_uses_only_its_share_of_the_features(data):
-    trees = Boosted(n_estimators=4, max_depth=2, colsample_bytree=0.4).fit(data).trees
-    roots, children = trees.levels
-    splits = children.threshold != NO_SPLIT
-    assert (children.feature == roots.feature.repeat(2))[splits].all()
-    assert len(set(roots.feature)) > 1
+    rounds = Boosted(n_estimators=4, max_depth=2, colsample_bytree=0.4).fit(data).rounds
+    for roots, children in (each.levels for each in rounds):
+        assert (children.feature == roots.feature.repeat(2))[children.high > 0].all()
+    assert len({feature for each in rounds for feature in each.levels[0].feature}) > 1
 
 
-def test_losing_the_cached_rows_changes_nothing(spark, data, monkeypatch):
+def leaves_of(fitted):
+    return np.concatenate([each.leaves.ravel() for each in fitted.rounds])
+
+
+def test_losing_the_cached_rows_changes_nothing(spark, data, in_many_tasks, monkeypatch):
     settings = Boosted(n_estimators=50, max_depth=1, subsample=0.7)
-    undisturbed = settings.fit(data).trees
+    undisturbed = settings.fit(data)
     sprout = Saplings.__init__
 
-    def lose_cache_and_sprout(self, rounds, *args):
-        if rounds.start in (10, 47):
+    def lose_cache_and_sprout(self, round_no, *args):
+        if round_no in (10, 47):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-        sprout(self, rounds, *args)
+        sprout(self, round_no, *args)
 
     monkeypatch.setattr(Saplings, "__init__", lose_cache_and_sprout)
-    assert (settings.fit(data).trees.leaves == undisturbed.leaves).all()
+    assert (leaves_of(settings.fit(data)) == leaves_of(undisturbed)).all()
 
 
-def test_many_partitions_give_the_same_trees_as_two(data):
-    settings = Boosted(n_estimators=2, max_depth=2, subsample=0.8)
+def test_many_partitions_give_the_same_trees_as_one_task(data, request):
+    settings = Boosted(n_estimators=4, max_depth=3, subsample=0.8, colsample_bynode=0.7)
+    in_one_task = leaves_of(settings.fit(data))
+    request.getfixturevalue("in_many_tasks")
     scattered = replace(data, rows=data.rows.repartition(20))
-    assert settings.fit(scattered).trees.leaves == pytest.approx(settings.fit(data).trees.leaves)
+    assert leaves_of(settings.fit(scattered)) == pytest.approx(in_one_task, abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    "classifier",
+    [Boosted(n_estimators=10, max_depth=2), Forest(n_estimators=100, max_depth=4)],
+    ids=lambda classifier: classifier.name,
+)
+def test_a_rare_category_is_told_from_its_neighbours_and_from_unseen_ones(spark, classifier):
+    def record(row_id, job):
+        label = "Poor" if job == "job 101" else ("Good", "Standard")[row_id // 200 % 2]
+        return {"row_id": row_id, "occupation": job, "credit_score": label}
+
+    jobs = [f"job {no % 200:03d}" for no in range(2_000)] + ["job 100", "job 101", "job 102", "new"]
+    rare = training_set(spark, [record(*numbered) for numbered in enumerate(jobs)], n_fit=2_000)
+    predicted = classifier.fit(rare).predict(rare.held_out_rows, rare.encoder).orderBy("row_id")
+    before, itself, after, unseen = (row.p_poor for row in predicted.collect())
+    assert itself > max(before, after, unseen) + 0.03
+
+
+def test_the_forest_does_not_depend_on_the_number_of_cores(data, monkeypatch):
+    def predictions(n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        dealt = replace(data, rows=lay_out_for_training(data.rows, 20_000))
+        return rows_of(Forest(n_estimators=3).fit(dealt).predict(data.rows, data.encoder))
+
+    assert predictions(2) == predictions(64)
 
 
 def test_saved_trees_predict_the_same(spark, data, tmp_path):

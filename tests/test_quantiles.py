@@ -45,6 +45,14 @@ def test_exact_quantiles_equal_numpy(values, at_both_sizes):
     }
 
 
+def test_moments_come_with_the_quantiles(values, at_both_sizes):
+    rows = rows_of(quantile_method(values)(values, "key", {"median": 0.5}, moments=True))
+    found = {row["key"]: (row["mean"], row["variance"], row["is_constant"]) for row in rows}
+    for key in ("a third of all rows", "both signs", "mostly tied", "far apart", "single"):
+        assert found[key] == pytest.approx((GROUPS[key].mean(), GROUPS[key].var(), key == "single"))
+    assert found["only null"] == (None, None, None)
+
+
 def test_estimates_are_within_a_thousandth_of_the_rank(values):
     found = {row["key"]: row for row in rows_of(estimated_quantiles(values, "key", SHARES))}
     for key, group in GROUPS.items():

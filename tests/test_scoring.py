@@ -8,7 +8,7 @@ import pytest
 from riskframe.models import examples
 from riskframe.models.deployed import DeployedModel
 from riskframe.models.trained import load_model
-from riskframe.plans.scoring import score_applications
+from riskframe.plans.scoring import extract_class_examples, score_applications
 from riskframe.schema import CLASSES, INPUT_HEADERS, NUMBER_TEXTS, PREDICTION
 from riskframe.sources.json_records import unreadable_case_files
 from riskframe.sources.local import local_table
@@ -51,6 +51,11 @@ def test_a_table_and_a_single_record_get_the_same_prediction(spark, deployed):
         deployed.score_one(spark, [record])
 
 
+def test_nan_in_a_single_record_is_a_missing_value(spark, deployed):
+    with_nan = dict.fromkeys(INPUT_HEADERS, float("nan"))
+    assert deployed.score_one(spark, with_nan) == deployed.score_one(spark, {})
+
+
 def test_scoring_again_leaves_every_application_once(spark, tiny_dir, tmp_path):
     for _ in range(2):
         score_applications(spark, tiny_dir, str(tmp_path))
@@ -87,6 +92,13 @@ def test_without_data_the_illustrative_examples_get_their_classes(spark, deploye
     assert sorted(replayed.collect()) == [(name, "illustrative", True) for name in CLASSES]
 
 
+def test_the_example_job_falls_back_without_an_export(spark, tmp_path):
+    found = extract_class_examples(spark, str(tmp_path), str(tmp_path))
+    assert found.isEmpty() and len(found.columns) == 3 + len(INPUT_HEADERS)
+    (written,) = tmp_path.glob(f"examples/*/{examples.EXAMPLE_FILE}")
+    assert json.loads(written.read_text()) == examples.ILLUSTRATIVE_EXAMPLES
+
+
 def test_unreadable_example_files_come_with_a_reason(spark):
     unreadable = unreadable_case_files(table_of(spark, "case_files", ODD_ROWS["case_files"]))
     expected = ["no text", "not a JSON object", "not a JSON object", "no cases"]

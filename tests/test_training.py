@@ -1,5 +1,6 @@
 """The training jobs from end to end. Ensembles are small, since size changes only the waiting."""
 
+import inspect
 import math
 import shutil
 import statistics
@@ -11,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from riskframe.models import search
 from riskframe.models.boosting.classifier import Boosted
 from riskframe.models.classifiers import Forest, Logistic, NotTrainedError
 from riskframe.models.deployed import WEIGHTS
@@ -19,7 +21,7 @@ from riskframe.models.search import SEARCH_SPACE, Range, SearchSettings
 from riskframe.models.settings import TrainingSettings
 from riskframe.models.trained import load_model
 from riskframe.operators.splitting import stratified_split
-from riskframe.plans import features_sql, streams, tracking, training
+from riskframe.plans import features_sql, scoring, streams, tracking, training
 from riskframe.schema import CLASSES, INPUT_HEADERS, NUMBER_TEXTS, PLAIN_NUMBERS
 from riskframe.sources.tables import read_table
 from tests.predictions import assert_beats_credit_mix_rule, assert_lawful, macro_f1, pairs_of
@@ -160,21 +162,27 @@ def test_a_reloaded_model_scores_as_before(spark, odd_dir):
     assert {row["saved_macro_f1"] for row in rows} == {round(test_f1, 4)}
 
 
-def test_a_stream_gets_the_same_classes_as_a_batch(spark, odd_dir):
-    rows = rows_of(streams.stream_boosted_scoring(spark, odd_dir, settings=QUICK))
+def test_a_resumed_stream_gets_the_same_classes_as_a_batch(spark, odd_dir, tmp_path):
+    records, inbox = stored_rows(odd_dir, "credit_records"), str(tmp_path / "in")
+    for arrived in (records[::2], records[1::2]):
+        deliver(inbox, "credit_records", arrived)
+        rows = rows_of(streams.stream_boosted_scoring(spark, inbox, str(tmp_path), QUICK))
+    assert len(list((tmp_path / "served_model").iterdir())) == 1
     assert_lawful(rows)
-    assert len(rows) == len(stored_rows(odd_dir, "credit_records"))
+    assert sorted(row["row_id"] for row in rows) == sorted(row["row_id"] for row in records)
     assert all(row["predicted_class"] == row["batch_class"] for row in rows)
-    assert all((row["split"] is None) == (row["credit_score"] not in CLASSES) for row in rows)
+    trained_on = {row["row_id"] for row in records[::2] if row["credit_score"] in CLASSES}
+    assert {row["row_id"] for row in rows if row["split"]} == trained_on
 
 
 def test_tuning_refits_and_logs_its_best_trial(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(SEARCH_SPACE, "n_estimators", Range(4, 8, step=2))
-    row = training.tune_and_refit_boosted(spark, odd_dir, str(tmp_path), QUICK).first()
+    settings = replace(QUICK, baselines=(), tune=True)
+    row = training.tune_and_refit_boosted(spark, odd_dir, str(tmp_path), settings).first()
     best = tracking.best_trial_per_search(spark, str(tmp_path), QUICK.n_folds).first()
     assert (row.n_trials, row.best_trial_no) == (best.n_trials, best.trial_no)
     assert (row.best_cv_macro_f1, row.learning_rate) == (best.best_cv_macro_f1, best.learning_rate)
-    assert load_model(spark, f"{tmp_path}/champion").classifier.trees.n_rounds == best.n_estimators
+    assert len(load_model(spark, f"{tmp_path}/champion").classifier.rounds) == best.n_estimators
 
 
 def test_the_tuned_model_is_the_last_candidate(spark, tiny_dir, monkeypatch):
@@ -184,6 +192,75 @@ def test_the_tuned_model_is_the_last_candidate(spark, tiny_dir, monkeypatch):
     assert result.select("run_seq", "run_name").collect() == [(1, "forest"), (2, "boosted_tuned")]
 
 
+def test_a_worse_tuned_model_does_not_take_the_alias(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", Range(1, 1, step=1))
+    monkeypatch.setitem(SEARCH_SPACE, "max_depth", Range(1, 1, step=1))
+    settings = replace(QUICK, baselines=["boosted"], search=SearchSettings(n_trials=1))
+    tuned = training.tune_and_refit_boosted(spark, sample_dir, str(tmp_path), settings).first()
+    champion = tracking.champion_model_info(spark, str(tmp_path)).first()
+    assert (tuned.run_name, champion.run_name) == ("boosted_tuned", "boosted")
+    assert tuned.macro_f1 < champion.macro_f1
+
+
+def test_a_search_learns_from_earlier_trials_and_resumes(spark, tiny_dir, tmp_path, monkeypatch):
+    def run(job, n_trials):
+        own = SearchSettings(n_trials, n_random_trials=2, n_folds=3, fold_seed=7)
+        return job(spark, tiny_dir, str(tmp_path), replace(QUICK, search=own)).collect()
+
+    def counted(classifiers, folds):
+        scored.extend(classifiers)
+        return cross_validate(classifiers, folds)
+
+    scored, cross_validate = [], search.cross_validate
+    monkeypatch.setitem(SEARCH_SPACE, "n_estimators", Range(2, 6, step=2))
+    monkeypatch.setattr(search, "cross_validate", counted)
+    stopped, trials = run(training.search_boosted_params, 2), run(training.adaptive_param_search, 5)
+    assert len(scored) == 5
+    assert [trial.fold_f1 for trial in stopped] == [trial.fold_f1 for trial in trials[:2]]
+    assert [trial.n_informing for trial in trials] == [0, 0, 2, 2, 4]
+    assert {(trial.n_trials, len(trial.fold_f1)) for trial in trials} == {(5, 3)}
+    best = max(trials, key=lambda trial: statistics.fmean(trial.fold_f1))
+    assert [trial for trial in trials if trial.is_best] == [best]
+
+
+@pytest.mark.parametrize(
+    "job", ["adaptive_param_search", "search_boosted_params", "tune_and_refit_boosted"]
+)
+def test_a_search_has_150_trials_unless_told_otherwise(job):
+    default = inspect.signature(getattr(training, job)).parameters["settings"].default
+    assert default.search.n_trials == 150
+
+
+@pytest.mark.parametrize("job", [training.train_logistic, training.train_boosted_trees])
+def test_a_single_model_beats_the_credit_mix_rule(spark, sample_dir, job):
+    rows = rows_of(job(spark, sample_dir, QUICK))
+    assert_lawful(rows)
+    tested = [row for row in rows if row["split"] == "test"]
+    assert len(tested) == math.ceil(len(rows) / 5)
+    assert_beats_credit_mix_rule(macro_f1(pairs_of(tested)), tested, sample_dir)
+
+
+def test_early_stopping_saves_the_model_of_its_best_round(spark, tiny_dir, tmp_path):
+    rounds = training.boosted_early_stopping(spark, tiny_dir, str(tmp_path)).collect()
+    (best,) = (each for each in rounds if each.is_best)
+    assert best == min(rounds, key=lambda each: each.valid_log_loss)
+    assert [each.round_no for each in rounds] == list(range(1, best.round_no + 31))
+    saved = load_model(spark, f"{tmp_path}/models/boosted_early_stopped")
+    assert len(saved.classifier.rounds) == best.round_no
+
+
+def test_redeploying_moves_the_alias_and_compares_both_models(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        rows = training.redeploy_and_rescore(spark, odd_dir, str(tmp_path), settings=QUICK)
+    champion = tracking.champion_model_info(spark, str(tmp_path)).first()
+    assert (champion.n_versions, champion.champion_version_no) == (2, 2)
+    for age, model_dir in (("old", odd_dir), ("new", champion.model_uri)):
+        alone = scoring.score_applications(spark, odd_dir, model_dir=model_dir).collect()
+        together = rows.select("application_id", f"{age}_class", f"{age}_confidence").collect()
+        assert sorted(together) == sorted(row[:3] for row in alone)
+    assert rows.where("class_changed != (old_class != new_class)").isEmpty()
+
+
 def test_overflowing_values_and_a_missing_class_do_not_stop_training(spark):
     # Made-up records whose sums, squares and products exceed the range of a double.
     texts = ["1.7e308", "-1.7e308", "1e-320", "7", None] * 8
@@ -215,7 +292,7 @@ def test_an_untrained_classifier_refuses_to_predict(spark):
 def test_the_example_configuration_shows_the_defaults():
     text = (Path(__file__).parent.parent / "conf" / "training.toml").read_text()
     settings = TrainingSettings.from_mapping(tomllib.loads(text))
-    assert replace(settings, baselines=tuple(settings.baselines)) == TrainingSettings()
+    assert settings == TrainingSettings()
 
 
 @pytest.mark.parametrize(
@@ -225,6 +302,11 @@ def test_the_example_configuration_shows_the_defaults():
         {"forest": {"trees": 5}},
         {"baselines": ["svm"]},
         {"number_features": ["ssn"]},
+        {"number_features": ["occupation"]},
+        {"number_features": ["age", "Age"]},
+        {"label": "band", "category_features": ["Band"]},
+        {"recipe": {"fenced": ["occupation"]}},
+        {"search": {"n_folds": 1}},
         {"test_share": 1.0},
         {"boosted": {"subsample": 0}},
         {"boosted": {"patience": 30}},
