@@ -6,8 +6,8 @@
 4. The components of the confirmed links are the groups.
 
 A large neighbourhood is cut into blocks that share a few anchors, so a huge group of near copies is
-confirmed in linear time. Members that this leaves outside its main group are then compared with all
-of the neighbourhood, block by block, so that no link is lost.
+confirmed in linear time. Members that this leaves outside its main group are then compared, block
+by block, with all that an exact bound cannot rule out, so that no link is lost.
 """
 
 import hashlib
@@ -23,7 +23,7 @@ from riskframe.llm.chosen_paths import Forest, sketches_of
 from riskframe.llm.components import connected_components, local_roots
 from riskframe.llm.shingles import minwise_tokens, shingle_sets, similar_pairs
 from riskframe.llm.tasks import bytes_of, per_group, per_text, pin, row_key
-from riskframe.llm.words import struct_array
+from riskframe.llm.words import list_array, offsets_of, struct_array
 
 _SKETCHED = "set_key binary, n_shingles bigint, sketch binary, nodes array<bigint>"
 # A longer text counts as several members of a block.
@@ -61,13 +61,13 @@ def _grouped(docs: DataFrame, width: int, forest: Forest, block_size: int) -> Da
 
     neighbourhoods = connected_components(forest.suspect_links(sets))
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_MEMBER, F.lit(1)) / block_size
-    suspects = sets.join(neighbourhoods, "vertex").select(
-        "row_key", "vertex", F.col("root").alias("neighbourhood"), weight.alias("weight")
+    suspects = sets.join(neighbourhoods.toDF("vertex", "neighbourhood"), "vertex").select(
+        "row_key", "vertex", "neighbourhood", "n_shingles", weight.alias("weight")
     )
     texts = docs.select(row_key(), bytes_of().alias("text"))
     members = texts.join(suspects.hint("shuffle_hash"), "row_key").drop("row_key")
-    compare = partial(_compare, width, forest.min_percent)
-    groups = connected_components(_confirmed_links(pin(members.distinct()), compare))
+    links = _confirmed_links(pin(members.distinct()), width, forest.min_percent)
+    groups = connected_components(links)
 
     roots = sets.join(groups, "vertex", "left").select("set_key", F.coalesce("root", "vertex"))
     rows = sketched.drop("sketch", "nodes")
@@ -91,8 +91,9 @@ def _sketched(width: int, forest: Forest, texts: list[bytes]) -> pa.Array:
     )
 
 
-def _confirmed_links(members: DataFrame, compare: partial) -> DataFrame:
+def _confirmed_links(members: DataFrame, width: int, min_percent: int) -> DataFrame:
     """Links that connect exactly the members whose full sets are similar."""
+    compare = partial(_compare, width, min_percent)
 
     def compared(tiled: DataFrame) -> DataFrame:
         tiles = tiled.select("tile", "neighbourhood", "vertex", "is_anchor", "text")
@@ -112,17 +113,49 @@ def _confirmed_links(members: DataFrame, compare: partial) -> DataFrame:
     split = members.where("n_blocks > 1")
     outside = pin(split.join(inside, "vertex", "anti"))
     if outside.count():
-        across = _with_n_blocks(outside, outside, "n_outer").select(
-            "*", _dealt("outer", F.col("n_outer")).alias("outer"), F.explode(_all("n_blocks"))
-        )
-        down = _with_n_blocks(split, outside, "n_outer").select(
-            "*", F.explode(_all("n_outer")).alias("outer"), own_block.alias("col")
-        )
-        tile = F.xxhash64("neighbourhood", "outer", "col")
-        found = found.union(compared(across.unionByName(down).withColumn("tile", tile)))
+        unsettled = split.join(outside.select("neighbourhood").distinct(), "neighbourhood", "semi")
+        marks = outside.select("vertex", F.lit(True).alias("is_outside"))
+        rest = pin(_with_apartness(unsettled, width).join(marks, "vertex", "left"))
+        limit = (100 / min_percent - 1) * (1 + 1e-9)
+        is_central, may_link = F.col("apartness") <= limit / 2, F.col("apartness") <= limit
+        outside = rest.where("is_outside").where(may_link)
+        of_central = _tiles(outside.where(is_central), rest.where(may_link), "central")
+        of_others = _tiles(outside.where(~is_central), rest.where(is_central), "others")
+        found = found.union(compared(of_central.union(of_others)))
     return found.select("vertex", "root")
 
 
+def _with_apartness(members: DataFrame, width: int) -> DataFrame:
+    """Add each member's ratio of the shingles that it has alone to those that it shares.
+
+    A union is at least its intersection times 1 plus both ratios. So the pages of one template,
+    which are suspects of each other without being similar enough, need no comparison at all.
+    """
+
+    def shingles(texts: list[bytes]) -> pa.Array:
+        sets = shingle_sets(texts, width)
+        return list_array(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+
+    listed = members.withColumn("set", per_text(members.sparkSession, shingles, "array<bigint>"))
+    each = listed.select("vertex", "neighbourhood", F.explode("set").alias("shingle"))
+    sole_owner = F.when(F.count("*") == 1, F.min("vertex")).alias("vertex")
+    own = each.groupBy("neighbourhood", "shingle").agg(sole_owner).groupBy("vertex").count()
+    ratio = F.col("count") / F.greatest(F.col("n_shingles") - F.col("count"), F.lit(1))
+    return members.join(own, "vertex", "left").fillna(0, "count").withColumn("apartness", ratio)
+
+
+def _tiles(left: DataFrame, right: DataFrame, name: str) -> DataFrame:
+    """Copy members into tiles, where each left block meets each right one of its neighbourhood."""
+
+    def copied(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = _with_n_blocks(_with_n_blocks(side, left, "n_left"), right, "n_right")
+        block, others = _dealt(own, F.col(f"n_{own}")), F.explode(_all(f"n_{other}"))
+        return counted.select("*", block.alias(own), others.alias(other))
+
+    both = copied(left, "left", "right").unionByName(copied(right, "right", "left"))
+    return both.withColumn("tile", F.xxhash64("neighbourhood", F.lit(name), "left", "right"))
+
+
 def _with_n_blocks(rows: DataFrame, counted: DataFrame, name: str) -> DataFrame:
     """Add how many blocks the counted members of each row's neighbourhood fill."""
     n_blocks = counted.groupBy("neighbourhood").agg(F.ceil(F.sum("weight")).alias(name))
