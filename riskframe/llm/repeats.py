@@ -9,9 +9,10 @@ No task could hold the corpus's suffix array, so it is built in small independen
 3. ``interval_tree`` finds the maximal repeats among the contexts of each anchor, byte for byte. An
    anchor with too many different contexts is first split by more of their bytes.
 
-A repeat that outgrows its context comes out as a chain of overlapping groups, which together cover
-the same bytes. That keeps the output linear in the corpus; whole maximal repeats of a family of
-near copies grow with the cube of its size.
+A repeat that outgrows its context is found as a chain of overlapping pieces, which are joined again
+while they have the same occurrences. Where a stretch inside it has further occurrences, only that
+larger group is reported there. This keeps the output linear in the corpus; listing every nested
+repeat of a family of near copies would grow with the cube of its size.
 """
 
 from collections.abc import Sequence
@@ -44,9 +45,25 @@ def find_repeats(docs: DataFrame, min_length: int = 200, max_contexts: int = 4_0
     copy = F.explode(F.sequence(F.lit(0), F.col("weight") - 1)).alias("copy")
     placed = _contexts_with_groups(docs, min_length, max_contexts).select("*", copy)
     start = F.col("start") + F.col("copy") * F.col("n_windows") + F.col("offset")
-    return placed.select("*", F.inline("groups")).select(
-        "group_id", "n_occurrences", "length", "doc_id", start.alias("start")
+    pieces = placed.select("*", F.inline("groups")).select(
+        "group_id", "n_occurrences", "length", "row_key", "doc_id", start.alias("start")
     )
+    return _joined_chains(pin(pieces))
+
+
+def _joined_chains(pieces: DataFrame) -> DataFrame:
+    """Merge groups that overlap alike at all their occurrences into the first of them."""
+    first = F.min(F.struct("row_key", "start")).start.alias("first")
+    placed = pieces.join(pin(pieces.groupBy("group_id").agg(first)), "group_id")
+    # Groups whose occurrences differ only by one shift get the same signature.
+    place = F.xxhash64("row_key", F.col("start") - F.col("first")).cast("decimal(20)")
+    groups = placed.groupBy("group_id", "first", "length").agg(F.sum(place).alias("signature"))
+    extents = groups.withColumns({"start": F.col("first"), "end": F.expr("first + length")})
+    chains = _numbered_runs(extents, "signature").groupBy("signature", "run")
+    length = (F.max("end") - F.min("start")).alias("length")
+    heads = chains.agg(F.min(F.struct("start", "group_id")).group_id.alias("group_id"), length)
+    joined = pieces.drop("length").join(pin(heads), "group_id")
+    return joined.select("group_id", "n_occurrences", "length", "doc_id", "start")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, max_contexts: int = 4_096) -> DataFrame:
@@ -186,10 +203,14 @@ def _scan(
 
 def _maximal_spans(covered: DataFrame) -> DataFrame:
     """Per row_key, its spans with those that overlap or touch merged, in order."""
-    in_order = Window.partitionBy("row_key").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = covered.distinct().withColumn("opens", F.col("start") > reached)
-    numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
     extent = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("extent")
-    spans = numbered.groupBy("row_key", "span").agg(extent)
+    spans = _numbered_runs(covered.distinct(), "row_key").groupBy("row_key", "run").agg(extent)
     return spans.groupBy("row_key").agg(F.sort_array(F.collect_list("extent")).alias("removed"))
+
+
+def _numbered_runs(spans: DataFrame, key: str) -> DataFrame:
+    """Give spans that overlap or touch the same ``run``. Those of one key lie in one text."""
+    in_order = Window.partitionBy(key).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.col("start") > reached)
+    return marked.withColumn("run", F.count_if("opens").over(in_order))
