@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables ``labels`` and
-``benchmark``. All but the last return the columns that they were given.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables ``labels``
+and ``benchmark``. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession

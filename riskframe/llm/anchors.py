@@ -72,8 +72,8 @@ def _contexts(slices: list[bytes], min_length: int) -> np.ndarray:
     weights = np.diff(firsts, append=len(starts))
     starts, sizes, slice_no = starts[firsts], sizes[firsts], slice_no[firsts]
     anchors = (chosen[starts] & _POSITION_BITS).view(np.int64)
-    buckets = hashes[anchors].view(np.int64)
-    return np.array([slice_no, buckets, starts - bounds[slice_no], anchors - starts, sizes, weights])
+    buckets, leads = hashes[anchors].view(np.int64), anchors - starts
+    return np.array([slice_no, buckets, starts - bounds[slice_no], leads, sizes, weights])
 
 
 def _gram_hashes(data: bytes, gram: int) -> np.ndarray:

@@ -170,7 +170,7 @@ class Forest:
             yield left[is_suspect], right[is_suspect]
 
     def _dense_core(self, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The members that are compared with their whole node and then leave it, and their suspects.
+        """The members that meet their whole node and then leave it, and all their suspects.
 
         That is the first member, together with its suspects if they are most of the node, because
         branching would never part them.

@@ -96,7 +96,7 @@ class Block(NamedTuple):
 def blocks_of(page: str) -> list[Block]:
     """The blocks that have any text, with references decoded and white space made single."""
     reader = _Reader()
-    first_text, *parts = _MARKUP.split(page.removeprefix("﻿"))
+    first_text, *parts = _MARKUP.split(page.removeprefix("\ufeff"))
     reader.add_text(first_text)
     for slash, name, attributes, text in zip(*(parts[place::5] for place in range(1, 5))):
         if name:

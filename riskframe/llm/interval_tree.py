@@ -2,8 +2,8 @@
 
 Sorted suffixes and the common prefixes of neighbours imply a tree of intervals, each holding all
 occurrences of one string that cannot be extended to the right. A stack visits it bottom-up
-(Abouelhoda, Kurtz and Ohlebusch, 2004). An interval whose occurrences also differ in the byte before
-them is a maximal repeat. The edge of a context differs from everything.
+(Abouelhoda, Kurtz and Ohlebusch, 2004). An interval whose occurrences also differ in the byte
+before them is a maximal repeat. The edge of a context differs from everything.
 """
 
 from collections.abc import Iterator, Sequence

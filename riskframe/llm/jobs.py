@@ -1,8 +1,8 @@
 """Each operator applied to a whole table of a folder, with one compact row per document or page.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Bulky results are reported as SHA-256 digests, so
-that runs can be compared cheaply; the operators themselves return spans, ids and texts.
+(item_id, text) and ``pages`` (page_id, url, html). Bulky results are reported as SHA-256 digests,
+so that runs can be compared cheaply; the operators themselves return spans, ids and texts.
 """
 
 import hashlib
@@ -181,3 +181,17 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures, and whether both it and its source pass."""
     return apply_host_rules(read_raw(spark, data_dir, "documents"))
+
+
+JOBS = (
+    extract_main_text,
+    check_quality_rules,
+    rank_quality,
+    score_by_language_model,
+    group_near_duplicates,
+    remove_repeated_spans,
+    find_benchmark_leaks,
+    scan_licenses,
+    scan_secrets,
+    tokenize_round_trip,
+)

@@ -65,7 +65,7 @@ class LanguageModel:
         ranks: Broadcast,
         architecture: Architecture = Architecture(),
     ) -> "LanguageModel":
-        """Train on every token of the texts that ``words`` counts. No texts give a uniform model."""
+        """Train on every token of the texts that ``words`` counts. Without any, it is uniform."""
         counts = count_subwords(words, ranks)
         classes = Classes.of(counts, architecture.n_classes, architecture.n_inputs)
         model = cls(ranks, classes, architecture, architecture.initial_weights(classes.totals))

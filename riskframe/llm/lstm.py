@@ -51,8 +51,8 @@ class BidirectionalLstm:
             enter, keep, show = self._thirds(step.gates)
             d_state = d_states[:, running] + error * weights["output"].mT
             d_cell = d_cells[:, running] + d_state * show * (1 - step.squashed_cell**2)
-            d_gates = d_cell * step.candidate, d_cell * step.cell_before, d_state * step.squashed_cell
-            d_gates = np.concatenate(d_gates, axis=2) * step.gates * (1 - step.gates)
+            each = d_cell * step.candidate, d_cell * step.cell_before, d_state * step.squashed_cell
+            d_gates = np.concatenate(each, axis=2) * step.gates * (1 - step.gates)
             d_sums = np.concatenate([d_gates, d_cell * enter * (1 - step.candidate**2)], axis=2)
             result["gates"] += step.read.mT @ d_sums
             d_states[:, running], d_cells[:, running] = d_sums @ recurrent, d_cell * keep

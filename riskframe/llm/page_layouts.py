@@ -14,7 +14,7 @@ from riskframe.llm.html_blocks import NAME_CUES, Block, blocks_of
 LabelledPage = tuple[list[Block], list[bool]]
 
 # A character for private use, which marks the article's blocks until a page has been parsed.
-_MARK = ""
+_MARK = "\ue000"
 _TAGS_BY_ROLE = {"menu": "nav", "top": "header", "bottom": "footer", "side": "aside"}
 
 

@@ -1,4 +1,4 @@
-"""Words as subword ids of a public vocabulary, and the classes into which corpus counts put them."""
+"""Words as subword ids of a public vocabulary, and classes of those by their corpus counts."""
 
 from collections.abc import Sequence
 from functools import lru_cache

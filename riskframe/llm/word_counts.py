@@ -1,8 +1,8 @@
 """Counts of every word of a corpus, and the smoothed unigram scores that they give.
 
 Words are runs without ASCII white space, with A to Z in lower case, and each text also has one end
-token. Tasks add up their words before the shuffle, so a frequent word is no hot key. When scoring, a
-bounded number of the commonest words is broadcast, and all rarer ones are looked up by a join.
+token. Tasks add up their words before the shuffle, so a frequent word is no hot key. When scoring,
+a bounded number of the commonest words is broadcast, and all rarer ones are looked up by a join.
 """
 
 from collections.abc import Iterator
@@ -86,7 +86,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = pa.chunked_array([Words(few).to_arrow() for few in blocks(texts)]).value_counts()
         words = counted.field("values").cast(pa.binary())
         hashes = Words([b" ".join(words.to_numpy(False))]).hashes.view(np.int64)
-        yield pa.record_batch({"word": words, "word_hash": hashes, "count": counted.field("counts")})
+        counts = counted.field("counts")
+        yield pa.record_batch({"word": words, "word_hash": hashes, "count": counts})
 
 
 def _look_up(lookup: Broadcast, texts: list[bytes]) -> pa.Array:
