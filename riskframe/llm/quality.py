@@ -7,6 +7,7 @@ logistic loss on a bounded sample of pairs. Strengths and their quantiles cover
 
 import math
 import string
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,33 +31,46 @@ _BYTE_CLASSES = (
 )
 _CLASS_OF_BYTE = np.array([[chr(byte) in own for own in _BYTE_CLASSES] for byte in range(256)], int)
 _N_WORD_BUCKETS = 128
-_N_FEATURES = 2 * (len(_BYTE_CLASSES) + 6) + 2 + _N_WORD_BUCKETS
+_N_FEATURES = 2 * (len(_BYTE_CLASSES) + 9) + 2 + _N_WORD_BUCKETS
+
+# Shares count a few imagined ordinary units too, so that one odd unit cannot condemn a tiny text.
+_IMAGINED_BYTES, _IMAGINED_WORDS, _IMAGINED_LINES = 20, 4, 2
 
 _PAIRS_PER_DOCUMENT = 4
-_PENALTY = 1e-4
+_PENALTY = 1e-6
 _MAX_NEWTON_STEPS = 30
 # Strengths are rounded to this step, so that their exact distribution is a small table.
 _STRENGTH_STEP = 2.0**-8
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:
-    """Features [text, feature] near the range 0 to 1: characters, repetition, length and words."""
+    """Features [text, feature] near the range 0 to 1: characters, lines, length and words."""
     words = Words(texts)
-    n_texts, n_words = len(texts), np.maximum(words.counts, 1)[:, None]
+    n_texts, n_words = len(texts), words.counts[:, None] + _IMAGINED_WORDS
     histograms = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
-    characters = histograms @ _CLASS_OF_BYTE / np.maximum(histograms.sum(axis=1), 1)[:, None]
+    characters = histograms @ _CLASS_OF_BYTE / (histograms.sum(axis=1)[:, None] + _IMAGINED_BYTES)
     word_counts = (
         words.total(~starts_run(words.hashes + words.owners.view(np.uint64))),
         words.total(words.lengths <= 3),
         words.total(words.lengths > 15),
         *(words.n_repeated(width) for width in (1, 2, 5)),
     )
-    shares = np.hstack([characters, np.column_stack(word_counts) / n_words])
+    lines = list(map(_line_shares, texts))
+    shares = np.hstack([characters, np.column_stack(word_counts) / n_words, lines])
     cells = words.owners * _N_WORD_BUCKETS + (words.hashes % _N_WORD_BUCKETS).view(np.int64)
     bag = np.bincount(cells, minlength=n_texts * _N_WORD_BUCKETS).reshape(n_texts, -1) / n_words
     return np.hstack([shares, np.sqrt(shares), np.log(n_words) / 10, n_words**-0.5, bag])
 
 
+def _line_shares(text: bytes) -> list[float]:
+    """The shares of lines that come a second time, still more often, and without a closing mark."""
+    counts = Counter(filter(None, map(bytes.strip, text.split(b"\n"))))
+    n_lines, n_again = counts.total(), sum(count > 1 for count in counts.values())
+    n_open = sum(count for line, count in counts.items() if line[-1] not in b'.!?"')
+    found = n_again, n_lines - len(counts) - n_again, n_open
+    return [count / (n_lines + _IMAGINED_LINES) for count in found]
+
+
 class Examples(NamedTuple):
     """A bounded sample of labelled documents: their features, and whether each is good."""
 
@@ -110,12 +124,20 @@ class Ranker:
     @classmethod
     def fit(cls, differences: np.ndarray) -> "Ranker":
         """Minimise the logistic loss of preferred-minus-other features. No pairs, no weights."""
-        weights, n_pairs = np.zeros(_N_FEATURES), max(len(differences), 1)
+        differences, n_pairs = differences.astype(float), max(len(differences), 1)
+
+        def loss(trial: np.ndarray) -> float:
+            mean = np.logaddexp(0, -(differences @ trial)).sum() / n_pairs
+            return mean + _PENALTY * (trial @ trial) / 2
+
+        weights = np.zeros(_N_FEATURES)
         for _ in range(_MAX_NEWTON_STEPS):
-            upsets = (1 - np.tanh(differences @ weights.astype(differences.dtype) / 2)) / 2
+            upsets = (1 - np.tanh(differences @ weights / 2)) / 2
             gradient = _PENALTY * weights - upsets @ differences / n_pairs
             curvature = (differences.T * (upsets * (1 - upsets))) @ differences / n_pairs
             step = np.linalg.solve(curvature + _PENALTY * np.eye(_N_FEATURES), gradient)
+            while loss(weights - step) > loss(weights):
+                step /= 2
             weights -= step
             if np.abs(step).max() < 1e-3:
                 break
@@ -159,7 +181,7 @@ class Cut(NamedTuple):
 def quantile_cuts(ranked: DataFrame) -> list[Cut]:
     """Every way to cut the ranking without parting equals, from rejecting none to rejecting all.
 
-    Bounded features and rounded strengths keep this list at a few thousand for any corpus.
+    Bounded features and rounded strengths keep this list short for any corpus.
     """
     levels = sorted(ranked.groupBy("strength").count().collect()) or [(0.0, 1)]
     strengths, counts = np.array(levels).T

@@ -32,7 +32,7 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     judged = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.97
+    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.98
 
 
 def test_held_out_and_unusable_labels_change_no_score(spark, tmp_path):
