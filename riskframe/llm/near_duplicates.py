@@ -37,17 +37,21 @@ def find_near_duplicates(
 
     A pair exactly at the threshold is linked. Null, empty and blank texts link to nothing, and a
     long text is compared whole. Repeated rows each get their result. A row with a null doc_id
-    links like any other but is never the one kept. Other columns are ignored, and an empty table
+    links like any other, but its ``kept`` is false. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    return _grouped(docs, shingle_words, forest, block_size).drop("row_key")
+    return _grouped(docs, shingle_words, forest, block_size).drop("first_row")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest(), block_size: int = 512
 ) -> DataFrame:
-    """One row of each group, with all its columns: that of the least doc_id, and that only once."""
-    kept = _grouped(docs, shingle_words, forest, block_size).where("kept").select("row_key")
+    """One row of each group, with all its columns: that of the least doc_id, with nulls last.
+
+    Rows without words all stay, but of repeated rows only one does.
+    """
+    grouped = _grouped(docs, shingle_words, forest, block_size)
+    kept = grouped.where("doc_id <=> component_id").select(F.col("first_row").alias("row_key"))
     rows = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
     return rows.join(pin(kept), "row_key", "semi").select("row.*")
 
@@ -72,11 +76,14 @@ def _grouped(docs: DataFrame, width: int, forest: Forest, block_size: int) -> Da
     roots = sets.join(groups, "vertex", "left").select("set_key", F.coalesce("root", "vertex"))
     rows = sketched.drop("sketch", "nodes")
     linked = pin(rows.where("n_shingles > 0").join(roots.toDF("set_key", "root"), "set_key"))
-    firsts = pin(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
+    named = first.doc_id.alias("component_id"), first.row_key.alias("first_row")
+    firsts = pin(linked.groupBy("root").agg(*named))
+    itself = {"component_id": F.col("doc_id"), "first_row": F.col("row_key")}
+    alone = rows.where("n_shingles = 0").withColumns(itself)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")
     return alone.unionByName(linked.join(firsts, "root").drop("root")).select(
-        "doc_id", "n_shingles", "component_id", kept, "row_key"
+        "doc_id", "n_shingles", "component_id", kept, "first_row"
     )
 
 

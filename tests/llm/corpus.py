@@ -19,7 +19,8 @@ PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 # Names that the operators use for their own results or on the way there.
 CLASHING = """row row_key count score strength kept host vertex node root bucket start weight
-    overlap matches secrets token_ids decoded measures base_failed label found removed n_words""".split()
+    overlap matches secrets token_ids decoded measures base_failed label found removed n_words
+""".split()
 
 _SYLLABLES = "ka lo mi ne su ta ri ve on el ar is um é ñu ßa".split()
 

@@ -95,10 +95,10 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose("kept", 200)
     pairs = [(3, text), (3, text), (4, edited(text, 0, 1)), (None, text), (5, None), (6, None)]
-    docs = documents(spark, pairs)
+    docs = documents(spark, [*pairs, (None, "without an id"), (None, "without an id")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept, [(3, text), (5, None), (6, None)])
+    assert_rows(kept, [(3, text), (5, None), (6, None), (None, "without an id")])
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):

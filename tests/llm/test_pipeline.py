@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 
@@ -39,7 +41,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     stages = [read_table(spark, f"{folder}/out", name) for name, _ in corpus_pipeline.STAGES[:-1]]
     ids = [{doc_id for doc_id, _ in pairs}] + [{row[0] for row in s.collect()} for s in stages]
     dropped = [before - after - {9005} for before, after in zip(ids, ids[1:])]
-    assert dropped == [set(range(100, 130)), {200, 201, None}, {300}, set()]
+    assert dropped == [set(range(100, 130)), {200, 201}, {300}, set()]
     assert all(stage.dtypes == read_table(spark, folder, "documents").dtypes for stage in stages)
 
     final = stages[-1].collect()
@@ -48,7 +50,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     redacted = secret[1].replace("password=opensesame", "[REDACTED]")
     assert changed == [(redacted, len(redacted))]
     assert [row.doc_id for row in final].count(9007) == 1
-    assert sorted(row.doc_id for row in tokens) == sorted(row.doc_id for row in final)
+    assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in final)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in tokens)
 
 
