@@ -1,16 +1,13 @@
 """Byte-level byte pair encoding by a table of ranks, and its inverse.
 
-A text is cut into pieces by a pattern. Within a piece, the neighbours whose joined bytes have the
-lowest rank are merged, leftmost first, until no pair has a rank. A segment tree over the byte
-positions holds that pair at its root, so a piece of n bytes takes n log n steps however long it is.
-Tasks remember the ids of the short pieces they have met. Nothing is shuffled.
+A text is cut into pieces by a pattern, and ``pair_merging`` turns each piece into tokens. Within a
+batch of texts, every distinct piece is merged only once. Nothing is shuffled.
 """
 
 import base64
 import os
-import struct
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tasks import per_text, prepare
+from riskframe.llm.pair_merging import PairMerger
+from riskframe.llm.tasks import blocks, per_text, prepare
 from riskframe.llm.words import list_array, offsets_of
 from riskframe.sources import files
 
@@ -29,79 +27,9 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pattern that goes with the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = 1 << 62
 _MAX_RANK_FILE_BYTES = 32 * 2**20
-_MAX_REMEMBERED_PIECES = 500_000
-_MAX_REMEMBERED_LENGTH = 40
-
-
-class MinimumTree:
-    """A segment tree whose root is the least of its leaves."""
-
-    def __init__(self, leaves: list[int]) -> None:
-        self._n_leaves = len(leaves)
-        self._nodes = nodes = leaves + leaves
-        for node in range(len(leaves) - 1, 0, -1):
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
-
-    def least(self) -> int:
-        return self._nodes[1]
-
-    def update(self, leaf: int, value: int) -> None:
-        nodes, node = self._nodes, leaf + self._n_leaves
-        while node and nodes[node] != value:
-            nodes[node] = value
-            if nodes[node ^ 1] < value:
-                value = nodes[node ^ 1]
-            node >>= 1
-
-
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece. A piece that has a rank of its own is one token."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # Live tokens are known by their first byte, and linked to their neighbours.
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-
-    def pair_at(start: int) -> int:
-        """Rank and position in one number, so that the least is the leftmost of lowest rank."""
-        middle = after[start]
-        rank = ranks.get(piece[start : after[middle]]) if middle < size else None
-        return _NO_PAIR if rank is None else rank * size + start
-
-    pairs = MinimumTree([pair_at(start) for start in range(size)])
-    while (best := pairs.least()) != _NO_PAIR:
-        left = best % size
-        right = after[left]
-        after[left] = after[right]
-        before[after[right]] = left
-        pairs.update(right, _NO_PAIR)
-        pairs.update(left, pair_at(left))
-        if left:
-            pairs.update(before[left], pair_at(before[left]))
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
-
-
-class _PackedIds(dict):
-    """The ids of pieces as little-endian bytes, computed on first use. Its size is bounded."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_pairs(piece.encode(), self._ranks)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _MAX_REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _MAX_REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
+_BLOCK_BYTES = 4 * 2**20
+_PIECES = pa.list_(pa.string())
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -121,15 +49,25 @@ class Vocabulary:
         by_id = {rank: token for token, rank in ranks.items()}
         self._size = max(by_id) + 1
         self._tokens = pa.array(map(by_id.get, range(self._size)), pa.binary())
-        self._packed = _PackedIds(ranks)
+        self._merger = PairMerger(ranks)
 
     def ids_of_texts(self, texts: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> pa.Array:
         """One list of ids per text. Bytes that are not UTF-8 count as U+FFFD."""
-        split, packed = regex.compile(pattern).findall, self._packed.__getitem__
-        pieces = (split(text.decode(errors="replace"), concurrent=False) for text in texts)
-        by_text = [b"".join(map(packed, own)) for own in pieces]
-        offsets = offsets_of(list(map(len, by_text))) // 4
-        return list_array(offsets, np.frombuffer(b"".join(by_text), "<i4"))
+        split = partial(regex.compile(pattern).findall, concurrent=False)
+
+        def pieces_of(few: list[bytes]) -> pa.Array:
+            return pa.array([split(text.decode(errors="replace")) for text in few], _PIECES)
+
+        by_text = pa.concat_arrays(list(map(pieces_of, blocks(texts))))
+        pieces = by_text.flatten().dictionary_encode()
+        by_piece = self._ids_of_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+        return list_array(by_piece.offsets.take(by_text.offsets), by_piece.values)
+
+    def _ids_of_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A piece that has a rank of its own is one token, whether or not merges lead to it."""
+        whole = pc.index_in(pieces, self._tokens)
+        single = list_array(np.arange(len(pieces) + 1), whole)
+        return pc.if_else(whole.is_valid(), single, self._merger.merge(pieces))
 
     def bytes_of(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or has an unknown id."""
@@ -142,7 +80,7 @@ class Vocabulary:
 
 @lru_cache(maxsize=1)
 def _vocabulary_of(rank_file: bytes) -> Vocabulary:
-    """Parse a rank file once per Python worker, which also keeps what it has merged so far."""
+    """Parse a rank file once per Python worker."""
     return Vocabulary(rank_file)
 
 
@@ -169,7 +107,8 @@ def encode(docs: DataFrame, ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> D
     def ids(texts: list[bytes]) -> pa.Array:
         return _vocabulary_of(ranks.value).ids_of_texts(texts, pattern)
 
-    return docs.withColumn("token_ids", per_text(docs.sparkSession, ids, "array<int>"))
+    token_ids = per_text(docs.sparkSession, ids, "array<int>", block_bytes=_BLOCK_BYTES)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(rows: DataFrame, ranks: Broadcast) -> DataFrame:

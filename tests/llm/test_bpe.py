@@ -1,11 +1,13 @@
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskframe.llm import bpe, jobs
+from riskframe.llm.pair_merging import MinimumTree, PairMerger, merge_one
 from riskframe.sources.local import local_table
 from tests.llm.corpus import ODD, assert_rows, numbered, sha256, store_documents, stored_pairs
 from tests.support import column_of
@@ -25,13 +27,24 @@ def vocabulary(rank_file):
 
 @given(st.lists(st.integers(0, 9), min_size=1), st.lists(st.tuples(st.integers(0), st.integers(0))))
 def test_the_root_of_the_tree_is_its_least_leaf(leaves, updates):
-    tree = bpe.MinimumTree(list(leaves))
+    tree = MinimumTree(list(leaves))
     for leaf, value in updates:
         leaves[leaf % len(leaves)] = value % 10
         tree.update(leaf % len(leaves), value % 10)
         assert tree.least() == min(leaves)
 
 
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
+    st.lists(st.text("ab", min_size=1, max_size=70), max_size=5),
+)
+def test_pieces_merge_alike_together_and_alone_under_any_ranks(tokens, texts):
+    known = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
+    ranks, pieces = {token: rank for rank, token in enumerate(known)}, list(map(str.encode, texts))
+    together = PairMerger(ranks).merge(pa.array(pieces, pa.binary()))
+    assert together.to_pylist() == [merge_one(piece, ranks) for piece in pieces]
+
+
 @settings(max_examples=500, deadline=None)
 @given(text=st.text("ab 's\n\t\x1c\x85\u00a0é1٣!😀"))
 def test_any_text_is_encoded_like_the_standard_and_decoded_again(vocabulary, standard, text):
