@@ -5,14 +5,15 @@ rectified hidden layer and a softmax. It is small on purpose: it is trained on,
 every token of a corpus on ordinary cores.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
 from riskframe.llm.optimiser import Shapes, n_weights, named_views
 
-# Scores are clipped here instead of being shifted by their maximum, which would cost two passes.
-_MAX_SCORE = 20.0
+# Scores are in bits. They are clipped here instead of being shifted by the maximum of each row.
+_MAX_SCORE = 40.0
 
 
 class Architecture(NamedTuple):
@@ -39,14 +40,18 @@ class Architecture(NamedTuple):
         vector = np.random.default_rng(seed).normal(0, 0.25, n_weights(self.shapes)).astype("f4")
         output = named_views(vector, self.shapes)["output"]
         output[:] = 0
-        output[0] = np.log(class_shares / class_shares.max() + 1e-8)
+        output[0] = np.log2(class_shares / class_shares.max() + 1e-8)
         return vector
 
 
 class _Activations(NamedTuple):
+    """All as [window, position, ...], but for ``keys``, which is ``embedded`` transposed."""
+
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    attention_scale: np.ndarray
     attended: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
@@ -55,81 +60,100 @@ class _Activations(NamedTuple):
 
 
 class AttentionNetwork:
-    """The network over a flat weight vector. Inputs and targets are [window, position]."""
+    """The network over a flat weight vector. Inputs and targets are [window, position].
+
+    Products are taken window by window, since BLAS has its fastest kernels for matrices that small.
+    """
 
     def __init__(self, architecture: Architecture, vector: np.ndarray) -> None:
-        self._shapes, self._vector = architecture.shapes, vector
-        self._weights = named_views(vector, self._shapes)
-        self._visible = np.tri(architecture.window, dtype=vector.dtype)
+        window, width = architecture.window, architecture.width
+        self._weights = named_views(vector, architecture.shapes)
+        self._gradient = np.empty_like(vector)
+        self._gradients = named_views(self._gradient, architecture.shapes)
+        self._visible = np.tri(window, dtype=vector.dtype)
+        # A product with ones sums a short axis far faster than ``sum`` does.
+        self._window_ones = np.ones((window, width), vector.dtype)
+        self._class_ones = np.ones(architecture.n_classes, vector.dtype)
+        self._zeros = np.zeros((window, architecture.hidden), vector.dtype)
+        # Scattered additions cost the same for a complex number, which carries two weights.
+        self._scattered = vector.dtype if width % 2 else np.result_type(vector, 1j)
+        cells = self._gradients["inputs"].view(self._scattered)
+        self._input_cells = np.arange(cells.size).reshape(cells.shape)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each target, given the inputs up to its position."""
-        seen = self._forward(inputs)
-        odds = seen.odds[np.arange(targets.size), targets.ravel()]
-        return np.log(odds / seen.total_odds).reshape(targets.shape)
+        """The natural log probability of each target, given the inputs up to its position.
+
+        With fewer targets than inputs, they are those of the last positions of each window.
+        """
+        seen = self._forward(inputs, inputs.shape[1] - targets.shape[1])
+        return np.log(seen.odds.take(self._cells_of(targets)) / seen.total_odds)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log probability of the targets that count."""
-        seen, weights, flat = self._forward(inputs), self._weights, np.empty_like(self._vector)
-        result = named_views(flat, self._shapes)
-        shares = counts.ravel().astype(flat.dtype) / max(int(counts.sum()), 1)
-        d_scores = np.multiply(seen.odds, (shares / seen.total_odds)[:, None], out=seen.odds)
-        d_scores[np.arange(targets.size), targets.ravel()] -= shares
-        result["output"][:] = seen.hidden.T @ d_scores
-
-        d_hidden = d_scores @ weights["output"].T
+        """The gradient of the mean negative log probability of the targets that count.
+
+        The next call overwrites it.
+        """
+        seen, weights, result = self._forward(inputs, 0), self._weights, self._gradients
+        n_parts = math.gcd(inputs.size, 8)
+        parts = n_parts, inputs.size // n_parts, -1
+
+        def backward(name: str, given: np.ndarray, d_product: np.ndarray) -> np.ndarray:
+            """Record the gradient of the weights in a product, and return that of its input."""
+            np.add.reduce(given.reshape(parts).mT @ d_product.reshape(parts), out=result[name])
+            return d_product @ weights[name].T.copy()
+
+        share = math.log(2) / max(int(np.count_nonzero(counts)), 1)
+        d_scores = seen.odds
+        d_scores.ravel()[self._cells_of(targets)] -= seen.total_odds
+        d_scores *= (share / seen.total_odds * counts)[..., None]
+        d_hidden = backward("output", seen.hidden, d_scores)
         d_hidden *= seen.hidden > 0
-        d_hidden[:, 0] = 0
-        result["hidden"][:] = seen.mixed.T @ d_hidden
-        d_embedded = d_hidden @ weights["hidden"].T
-        result["value"][:] = seen.attended.T @ d_embedded
-
-        by_window = (*inputs.shape, -1)
-        embedded, queries = seen.embedded.reshape(by_window), seen.queries.reshape(by_window)
-        d_attended = d_embedded @ weights["value"].T
-        d_affinity = d_attended.reshape(by_window) @ embedded.mT
-        d_affinity -= _row_sums(d_attended * seen.attended).reshape(by_window)
+        d_hidden[..., 0] = 0
+        d_embedded = backward("hidden", seen.mixed, d_hidden)
+
+        d_attended = backward("value", seen.attended, d_embedded)
+        d_attended /= seen.attention_scale
+        d_embedded += seen.attention.mT @ d_attended
+        d_attended *= math.log(2)
+        d_affinity = d_attended @ seen.keys
+        d_affinity -= (d_attended * seen.attended) @ self._window_ones.reshape(-1, inputs.shape[1])
         d_affinity *= seen.attention
-        d_queries = (d_affinity @ embedded).reshape(d_embedded.shape)
-        result["query_key"][:] = seen.embedded.T @ d_queries
-        d_embedded += d_queries @ weights["query_key"].T
-        d_embedded = d_embedded.reshape(by_window)
-        d_embedded += seen.attention.mT @ d_attended.reshape(by_window)
-        d_embedded += d_affinity.mT @ queries
-
-        result["positions"][:] = d_embedded.sum(axis=0)
-        n_inputs, width = self._shapes["inputs"]
-        cells = (inputs.astype(np.intp) * width)[..., None] + np.arange(width)
-        result["inputs"].flat = np.bincount(cells.ravel(), d_embedded.ravel(), n_inputs * width)
-        return flat
-
-    def _forward(self, inputs: np.ndarray) -> _Activations:
+        d_embedded += backward("query_key", seen.embedded, d_affinity @ seen.embedded)
+        d_embedded += d_affinity.mT @ seen.queries
+
+        np.add.reduce(d_embedded, out=result["positions"])
+        result["inputs"].fill(0)
+        cells = self._input_cells.take(inputs, axis=0)
+        sums, terms = (own.ravel().view(self._scattered) for own in (result["inputs"], d_embedded))
+        np.add.at(sums, cells.ravel(), terms)
+        return self._gradient
+
+    def _forward(self, inputs: np.ndarray, first: int) -> _Activations:
+        """Run the positions from ``first`` on. The earlier ones are only attended to."""
         weights = self._weights
-        by_window = weights["inputs"].take(inputs, axis=0)
-        by_window += weights["positions"]
-        embedded = by_window.reshape(inputs.size, -1)
-        queries = embedded @ weights["query_key"]
-        attention = _odds(queries.reshape(by_window.shape) @ by_window.mT)
-        attention *= self._visible
-        attention /= _row_sums(attention)[..., None]
-        attended = (attention @ by_window).reshape(embedded.shape)
+        embedded = weights["inputs"].take(inputs, axis=0)
+        embedded += weights["positions"]
+        keys, queries = embedded.mT.copy(), embedded[:, first:] @ weights["query_key"]
+        attention = _odds(queries @ keys)
+        attention *= self._visible[first:]
+        attended, scale = attention @ embedded, attention @ self._window_ones
+        attended /= scale
         mixed = attended @ weights["value"]
-        mixed += embedded
+        mixed += embedded[:, first:]
         hidden = mixed @ weights["hidden"]
-        np.maximum(hidden, 0, out=hidden)
+        np.maximum(hidden, self._zeros[first:], out=hidden)
         # The first hidden unit is constant, so its outputs are the bias of each class.
-        hidden[:, 0] = 1
+        hidden[..., 0] = 1
         odds = _odds(hidden @ weights["output"])
-        return _Activations(
-            embedded, queries, attention, attended, mixed, hidden, odds, _row_sums(odds)
-        )
+        attending = embedded, keys, queries, attention, scale, attended
+        return _Activations(*attending, mixed, hidden, odds, odds @ self._class_ones)
 
-
-def _odds(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+    def _cells_of(self, targets: np.ndarray) -> np.ndarray:
+        n_classes = len(self._class_ones)
+        return np.arange(0, targets.size * n_classes, n_classes).reshape(targets.shape) + targets
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product takes far faster than ``sum``."""
-    length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(values.shape[:-1])
+def _odds(scores: np.ndarray) -> np.ndarray:
+    if max(scores.max(), -scores.min()) > _MAX_SCORE:
+        scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+    return np.exp2(scores, out=scores)

@@ -117,7 +117,7 @@ def score_by_language_model(
     held_out = in_fold(5, 1)
     words = WordCounts.of(docs.where(~held_out))
     model = LanguageModel.fit(docs.where(~held_out), words, bpe.load_ranks(spark, ranks_path))
-    return words.score(model.score(docs), "doc_id", "score").select(
+    return words.score(docs, "doc_id", model.score(spark)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -20,20 +20,20 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.attention import Architecture, AttentionNetwork
 from riskframe.llm.optimiser import Adam
-from riskframe.llm.subwords import Classes, count_subwords, subwords_of
+from riskframe.llm.subwords import Classes, Lexicon, count_subwords
 from riskframe.llm.tasks import blocks, bytes_of, per_text, texts_in
 from riskframe.llm.word_counts import WordCounts
-from riskframe.llm.words import owners_of, ranges
+from riskframe.llm.words import owners_of, ranges, starts_run
 
 # Each round takes the texts whose hash falls between two of these. Early rounds are short, because
 # copies that drift far from random weights do not average well.
 _ROUND_BOUNDS = (0, 1, 4, 16, 64)
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2**19
 _WINDOWS_AT_ONCE = 48
 _LEARNING_RATE = 0.01
 _STEPS_TO_HALVE_RATE = 1_000
@@ -50,9 +50,9 @@ class _Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vocabulary, its classes and the network's weights. None grows with the corpus."""
+    """The vocabulary, its classes and the network's weights, all of bounded size."""
 
-    ranks: Broadcast
+    lexicon: Broadcast
     classes: Classes
     architecture: Architecture
     weights: np.ndarray
@@ -68,15 +68,16 @@ class LanguageModel:
         """Train on every token of the texts that ``words`` counts. Without any, it is uniform."""
         counts = count_subwords(words, ranks)
         classes = Classes.of(counts, architecture.n_classes, architecture.n_inputs)
-        model = cls(ranks, classes, architecture, architecture.initial_weights(classes.totals))
+        lexicon = docs.sparkSession.sparkContext.broadcast(Lexicon.of(words, ranks))
+        model = cls(lexicon, classes, architecture, architecture.initial_weights(classes.totals))
         texts = docs.select(bytes_of().alias("text"))
         lot = F.pmod(F.xxhash64("text"), F.lit(_ROUND_BOUNDS[-1]))
         for first, end in pairwise(_ROUND_BOUNDS):
             model = model._after_round(texts.where(lot.between(first, end - 1)))
         return model
 
-    def score(self, docs: DataFrame, min_context: int = 8) -> DataFrame:
-        """Add ``score``: the log10 probability of each whole text, its end included.
+    def score(self, spark: SparkSession, min_context: int = 8) -> Column:
+        """The column ``score``: the log10 probability of each whole ``text``, its end included.
 
         Windows overlap by ``min_context`` subwords, which give context but are not scored again.
         A null or empty text is an end alone, equal texts score alike, and an empty table stays so.
@@ -87,22 +88,22 @@ class LanguageModel:
         def scores(texts: list[bytes]) -> pa.Array:
             return pa.array(self.log_probabilities(texts, min_context) / math.log(10))
 
-        column = per_text(docs.sparkSession, scores, "double", block_bytes=_BLOCK_BYTES)
-        return docs.withColumn("score", column)
+        return per_text(spark, scores, "double", block_bytes=_BLOCK_BYTES).alias("score")
 
     def log_probabilities(self, texts: list[bytes], min_context: int) -> np.ndarray:
         """The natural log probability of each of a task's texts."""
-        ids, offsets = subwords_of(self.ranks.value).of_texts(texts)
-        windows = self._windows(ids, offsets, min_context)
-        network, sums = AttentionNetwork(self.architecture, self.weights), []
-        for first in range(0, len(windows.owners), _WINDOWS_AT_ONCE):
-            inputs, targets, counts, _ = (own[first : first + _WINDOWS_AT_ONCE] for own in windows)
-            sums.append((network.log_probabilities(inputs, targets) * counts).sum(axis=1))
+        ids, offsets = self.lexicon.value.ids_of(texts)
+        inputs, targets, counts, owners = self._windows(ids, offsets, min_context)
+        network = AttentionNetwork(self.architecture, self.weights)
+        logs, opens_text = np.zeros(targets.shape, np.float32), starts_run(owners)
+        for chosen, first in ((opens_text, 0), (~opens_text, min_context)):
+            for some in _batches(np.flatnonzero(chosen)):
+                logs[some, first:] = network.log_probabilities(inputs[some], targets[some, first:])
         within_classes = np.add.reduceat(self.classes.log_share[ids], offsets[:-1])
-        return np.bincount(windows.owners, np.concatenate(sums)) + within_classes
+        return np.bincount(owners, (logs * counts).sum(axis=1)) + within_classes
 
     def _windows(self, ids: np.ndarray, offsets: np.ndarray, overlap: int) -> _Windows:
-        """Cover each text with windows in which each of its ids counts exactly once."""
+        """Cover each text with overlapping windows. Positions past its end do not count."""
         width, sizes = self.architecture.window, np.diff(offsets)
         n_windows = np.maximum(-((overlap - sizes) // (width - overlap)), 1)
         owners, skipped = owners_of(n_windows), ranges(0, n_windows) * (width - overlap)
@@ -110,9 +111,7 @@ class LanguageModel:
         def cut(values: np.ndarray) -> np.ndarray:
             return sliding_window_view(np.pad(values, (0, width)), width)[offsets[owners] + skipped]
 
-        places = np.arange(width)
-        counts = places < (sizes[owners] - skipped)[:, None]
-        counts[skipped > 0, :overlap] = False
+        counts = np.arange(width) < (sizes[owners] - skipped)[:, None]
         # Rolling puts an end before each text, which serves as its start.
         inputs = np.roll(self.classes.input_of[ids], 1)
         return _Windows(cut(inputs), cut(self.classes.class_of[ids]), counts, owners)
@@ -127,13 +126,16 @@ class LanguageModel:
         weights, n_steps = self.weights.copy(), 0
         network, optimiser = AttentionNetwork(self.architecture, weights), Adam(weights)
         for texts in blocks(texts_in(batches), _BLOCK_BYTES):
-            *parts, owners = self._windows(*subwords_of(self.ranks.value).of_texts(texts), 0)
-            order = np.random.default_rng(n_steps).permutation(len(owners))
-            for first in range(0, len(order), _WINDOWS_AT_ONCE):
-                some = order[first : first + _WINDOWS_AT_ONCE]
+            *parts, owners = self._windows(*self.lexicon.value.ids_of(texts), 0)
+            for some in _batches(np.random.default_rng(n_steps).permutation(len(owners))):
                 rate = _LEARNING_RATE / math.sqrt(1 + 3 * n_steps / _STEPS_TO_HALVE_RATE)
                 optimiser.step(network.gradient(*(part[some] for part in parts)), rate)
                 n_steps += 1
         if n_steps:
             places, steps = np.arange(len(weights)), np.full(len(weights), n_steps)
             yield pa.record_batch({"place": places, "weight": weights, "n_steps": steps})
+
+
+def _batches(windows: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+        yield windows[first : first + _WINDOWS_AT_ONCE]

@@ -23,12 +23,18 @@ class Adam:
 
     def __init__(self, vector: np.ndarray) -> None:
         self._vector, self._n_steps = vector, 0
-        self._mean, self._square = np.zeros_like(vector), np.zeros_like(vector)
+        self._sum, self._square_sum = np.zeros_like(vector), np.zeros_like(vector)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self._n_steps += 1
-        # The offsets keep the averages of unused weights from decaying into slow subnormals.
-        self._mean += 0.1 * (gradient - self._mean + 1e-20)
-        self._square += 0.01 * (gradient * gradient - self._square + 1e-16)
+        # The offset keeps the sums of unused weights from decaying into slow subnormal numbers.
+        change = gradient + 1e-15
+        self._sum *= 0.9
+        self._sum += change
+        self._square_sum *= 0.99
+        self._square_sum += np.square(change, out=change)
+        np.sqrt(self._square_sum, out=change)
+        change += 1e-7
+        # The sums stand for ten times the mean and a hundred times the mean square, which cancels.
         size = rate * math.sqrt(1 - 0.99**self._n_steps) / (1 - 0.9**self._n_steps)
-        self._vector -= size * self._mean / np.sqrt(self._square)
+        self._vector -= size * np.divide(self._sum, change, out=change)

@@ -5,9 +5,11 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.llm.bpe import parse_ranks
@@ -17,6 +19,7 @@ from riskframe.llm.words import Words, list_array, offsets_of, ranges
 # Each word is merged by itself, behind one space. Longer words are merged in parts of this length.
 _WORD_PART = " ?[^ ]{1,100}"
 _SMOOTHING = 0.01
+_MAX_LISTED_BYTES = 24
 
 
 class Subwords:
@@ -37,35 +40,70 @@ class Subwords:
         ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
         return ids, np.r_[np.flatnonzero(self._opens_word[ids]), len(ids)]
 
-    def of_texts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the lower-cased words and the end of some texts, and each text's offsets."""
-        words = Words(texts)
-        distinct = words.to_arrow().dictionary_encode()
-        ids, offsets = self.of_words(distinct.dictionary)
-        which = distinct.indices.to_numpy()
-        sizes = np.diff(offsets)[which]
-        n_ids = words.total(sizes)
-        ended = np.insert(ids[ranges(offsets[which], sizes)], n_ids.cumsum(), self.end)
-        return ended, offsets_of(n_ids + 1)
-
 
 @lru_cache(maxsize=1)
-def subwords_of(rank_file: bytes) -> Subwords:
+def _splitter(rank_file: bytes) -> Subwords:
     """Parse a rank file once per Python worker."""
     return Subwords(rank_file)
 
 
-def count_subwords(words: WordCounts, ranks: Broadcast) -> np.ndarray:
-    """How often each id occurs in a counted corpus. Each distinct word is cut only once."""
-
+def _subword_ids(ranks: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
-    def subwords(some: pa.Array) -> pa.Array:
-        ids, offsets = subwords_of(ranks.value).of_words(some)
+    def subwords(words: pa.Array) -> pa.Array:
+        ids, offsets = _splitter(ranks.value).of_words(words)
         return list_array(offsets, ids)
 
-    each = words.table.select(F.explode(subwords("word")).alias("id"), "count")
+    return subwords("word")
+
+
+class Lexicon(NamedTuple):
+    """A vocabulary, with the subwords of a corpus's common short words listed by their hash.
+
+    The list only saves cutting these words again and again. All others are cut when they are met.
+    """
+
+    rank_file: bytes
+    hashes: pd.Index
+    bounds: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, words: WordCounts, ranks: Broadcast) -> "Lexicon":
+        listed = words.table.where(words.is_common & (F.length("word") <= _MAX_LISTED_BYTES))
+        rows = listed.select("word_hash", "count", _subword_ids(ranks).alias("ids")).toArrow()
+        # The commonest words lie together, and so stay in a core's cache.
+        rows = rows.sort_by([("count", "descending")])
+        rows = rows.filter(~pd.Index(rows["word_hash"].to_numpy()).duplicated())
+        lists, hashes = rows["ids"].combine_chunks(), pd.Index(rows["word_hash"].to_numpy())
+        ids, bounds = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+        narrow = np.min_scalar_type(_splitter(ranks.value).end)
+        return cls(ranks.value, hashes, bounds.astype(np.int32), ids.astype(narrow))
+
+    def ids_of(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the lower-cased words and the end of some texts, and each text's offsets."""
+        subwords, words = _splitter(self.rank_file), Words(texts)
+        places = self.hashes.get_indexer(words.hashes.view(np.int64))
+        unlisted, starts = np.flatnonzero(places < 0), self.bounds[places]
+        cut, cut_offsets = subwords.of_words(words.to_arrow(unlisted))
+        sizes = self.bounds[places + 1] - starts
+        sizes[unlisted] = 0
+        listed = self.ids[ranges(starts, sizes)]
+        sizes[unlisted] = np.diff(cut_offsets)
+
+        before = offsets_of(sizes)
+        offsets = before[words.offsets] + np.arange(len(texts) + 1)
+        cut_places = ranges(before[unlisted] + words.owners[unlisted], sizes[unlisted])
+        ids, is_listed = np.full(offsets[-1], subwords.end), np.ones(offsets[-1], bool)
+        is_listed[cut_places] = is_listed[offsets[1:] - 1] = False
+        ids[is_listed], ids[cut_places] = listed, cut
+        return ids, offsets
+
+
+def count_subwords(words: WordCounts, ranks: Broadcast) -> np.ndarray:
+    """How often each id occurs in a counted corpus. Each distinct word is cut only once."""
+    each = words.table.select(F.explode(_subword_ids(ranks)).alias("id"), "count")
     found = each.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(max(parse_ranks(ranks.value).values()) + 2)
+    counts = np.zeros(_splitter(ranks.value).end + 1)
     counts[found["id"].to_numpy()], counts[-1] = found["count"].to_numpy(), words.n_texts
     return counts
 

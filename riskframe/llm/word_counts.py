@@ -25,33 +25,41 @@ _LOOKED_UP = "n_words bigint, n_common bigint, log_counts double, rare array<big
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A table (word, word_hash, count), and totals in which ends of texts count as tokens."""
+    """A table (word, word_hash, count), and totals in which ends of texts count as tokens.
+
+    Words with at least ``common_count`` are few enough to be broadcast.
+    """
 
     table: DataFrame
     n_texts: int
     n_tokens: int
     n_distinct: int
+    common_count: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "WordCounts":
-        """Count all words of all rows. A null text is an end alone; repeated rows count again."""
+    def of(cls, docs: DataFrame, max_common: int = 2**20) -> "WordCounts":
+        """Count all words of all rows. A null text is an end alone; repeated rows count again.
+
+        ``max_common`` bounds the words that are broadcast, and changes no result.
+        """
         prepare(docs.sparkSession)
         ddl = "word binary, word_hash bigint, count bigint"
         partial_counts = docs.select(bytes_of()).mapInArrow(_count, ddl)
         table = pin(partial_counts.groupBy("word_hash", "word").agg(F.sum("count").alias("count")))
         n_words, n_distinct = table.agg(F.sum("count"), F.count("*")).first()
         n_texts = docs.count()
-        return cls(table, n_texts, (n_words or 0) + n_texts, n_distinct + (n_texts > 0))
+        totals = (n_words or 0) + n_texts, n_distinct + (n_texts > 0)
+        return cls(table, n_texts, *totals, _least_common_count(table, max_common))
 
-    def score(self, docs: DataFrame, *carried: str | Column, max_common: int = 2**20) -> DataFrame:
-        """Per row: the carried columns, n_tokens, n_known and base_score, a log10 probability.
+    @property
+    def is_common(self) -> Column:
+        return F.col("count") >= self.common_count
 
-        ``max_common`` bounds the broadcast, at 16 bytes a word, and does not change the result.
-        """
+    def score(self, docs: DataFrame, *carried: str | Column) -> DataFrame:
+        """Per row: the carried columns, n_tokens, n_known and base_score, a log10 probability."""
         spark = docs.sparkSession
-        floor = self._least_common_count(max_common)
         counts = self.table.select("word_hash", "count")
-        common = counts.where(F.col("count") >= floor).toArrow().to_pandas()
+        common = counts.where(self.is_common).toArrow().to_pandas()
         lookup = spark.sparkContext.broadcast(common.groupby("word_hash")["count"].sum())
         found = per_text(spark, partial(_look_up, lookup), _LOOKED_UP)
         rows = docs.select(F.struct(*carried).alias("carried"), found.alias("found"))
@@ -59,7 +67,7 @@ class WordCounts:
 
         wanted = rows.select("row", F.explode("rare").alias("word_hash"))
         gain = F.log10(F.col("count") / _SMOOTHING + 1)
-        rare = wanted.join(counts.where(F.col("count") < floor), "word_hash").groupBy("row")
+        rare = wanted.join(counts.where(~self.is_common), "word_hash").groupBy("row")
         rare = rare.agg(F.count("*").alias("n_rare"), F.sum(gain).alias("rare_gain"))
         n_tokens = F.col("n_words") + 1
         n_known = F.col("n_common") + F.col("n_rare") + int(self.n_texts > 0)
@@ -70,15 +78,15 @@ class WordCounts:
         named = n_tokens.alias("n_tokens"), n_known.alias("n_known"), score.alias("base_score")
         return joined.select("carried.*", *named)
 
-    def _least_common_count(self, max_common: int) -> int:
-        """The least power of two that at most ``max_common`` words reach as their count."""
-        magnitude = F.length(F.bin("count")).alias("n_bits")
-        n_words = 0
-        for n_bits, n_more in sorted(self.table.groupBy(magnitude).count().collect(), reverse=True):
-            n_words += n_more
-            if n_words > max_common:
-                return 2**n_bits
-        return 1
+
+def _least_common_count(table: DataFrame, max_common: int) -> int:
+    """The least power of two that at most ``max_common`` words reach as their count."""
+    magnitude, n_words = F.length(F.bin("count")).alias("n_bits"), 0
+    for n_bits, n_more in sorted(table.groupBy(magnitude).count().collect(), reverse=True):
+        n_words += n_more
+        if n_words > max_common:
+            return 2**n_bits
+    return 1
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,11 +100,11 @@ class Words:
         np.add.at(hashes, word, scrambled(parts ^ scrambled(skipped)))
         return hashes
 
-    def to_arrow(self) -> pa.Array:
-        """The words themselves."""
+    def to_arrow(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The words themselves: all, or those with the chosen numbers."""
         buffers = [None, pa.py_buffer(np.r_[0, self._edges]), pa.py_buffer(self._data)]
         gaps_and_words = pa.Array.from_buffers(pa.large_binary(), len(self._edges), buffers)
-        return gaps_and_words.take(np.arange(1, len(self._edges), 2))
+        return gaps_and_words.take(2 * (np.arange(len(self)) if chosen is None else chosen) + 1)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and a 64-bit hash of every run of ``width`` words within one text."""

@@ -8,14 +8,15 @@ import pytest
 
 from riskframe.llm import jobs
 from riskframe.llm.attention import Architecture, AttentionNetwork
+from riskframe.llm.bpe import parse_ranks
 from riskframe.llm.language_model import LanguageModel
 from riskframe.llm.optimiser import n_weights
-from riskframe.llm.subwords import subwords_of
+from riskframe.llm.subwords import Lexicon
 from riskframe.llm.word_counts import WordCounts
 from tests.llm.corpus import ODD, SPACED_WORD, documents, lowered, numbered, prose, store_documents
 from tests.llm.gradients import numeric_gradient
 
-TINY = Architecture(n_inputs=6, n_classes=4, window=5, width=3, hidden=4)
+TINY = Architecture(n_inputs=6, n_classes=4, window=5, width=4, hidden=3)
 
 
 def tokens(text):
@@ -84,9 +85,9 @@ def test_the_model_learns_to_look_back(model):
 
 
 @pytest.mark.parametrize("n_words", [0, 1, 7, 8, 31, 32, 55, 56, 200])
-def test_overlapping_windows_score_each_token_once(model, rank_file, n_words):
+def test_overlapping_windows_score_each_token_once(model, n_words):
     text = " ".join(echoes(0).split()[:n_words]).encode()
-    ids, classes = subwords_of(rank_file).of_texts([text])[0], model.classes
+    ids, classes = model.lexicon.value.ids_of([text])[0], model.classes
     network, expected = AttentionNetwork(model.architecture, model.weights), 0
     for at, token in enumerate(ids):
         start = max(at - 8, 0) // 24 * 24
@@ -112,13 +113,21 @@ def test_the_job_counts_training_documents_only(spark, tmp_path):
 @pytest.mark.parametrize("max_common", [0, 50])
 def test_words_beyond_the_broadcast_are_joined(spark, max_common):
     training = numbered(prose(seed, 300) for seed in range(20))
-    counts = WordCounts.of(documents(spark, training))
-    rows = counts.score(documents(spark, ODD), "doc_id", max_common=max_common).collect()
+    counts = WordCounts.of(documents(spark, training), max_common)
+    rows = counts.score(documents(spark, ODD), "doc_id").collect()
     assert_base_scores(rows, ODD, training)
 
 
+def test_listed_and_unlisted_words_spell_the_text(spark, ranks):
+    lexicon = Lexicon.of(WordCounts.of(documents(spark, [(0, prose(0, 500))])), ranks)
+    ids, offsets = lexicon.ids_of([(text or "").encode() for _, text in ODD])
+    spelling = {rank: token for token, rank in parse_ranks(ranks.value).items()} | {50_256: b"$"}
+    spelt = [b"".join(map(spelling.get, own)).decode() for own in np.split(ids, offsets[1:-1])]
+    assert spelt == ["".join(f" {word}" for word in tokens(text)[:-1]) + "$" for _, text in ODD]
+
+
 def test_without_training_texts_every_subword_is_alike(spark, ranks):
     nothing = documents(spark, [])
     blank = LanguageModel.fit(nothing, WordCounts.of(nothing), ranks)
-    score = blank.score(documents(spark, [(0, "the")])).first().score
+    score = documents(spark, [(0, "the")]).select(blank.score(spark)).first().score
     assert score == pytest.approx(-2 * math.log10(50_257), rel=1e-4)
