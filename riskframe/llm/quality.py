@@ -37,6 +37,7 @@ _N_FEATURES = 2 * (len(_BYTE_CLASSES) + 9) + 2 + _N_WORD_BUCKETS
 _IMAGINED_BYTES, _IMAGINED_WORDS, _IMAGINED_LINES = 20, 4, 2
 
 _PAIRS_PER_DOCUMENT = 4
+_PAIRS_AT_ONCE = 2_000
 _PENALTY = 1e-6
 _MAX_NEWTON_STEPS = 30
 # Strengths are rounded to this step, so that their exact distribution is a small table.
@@ -124,18 +125,21 @@ class Ranker:
     @classmethod
     def fit(cls, differences: np.ndarray) -> "Ranker":
         """Minimise the logistic loss of preferred-minus-other features. No pairs, no weights."""
-        differences, n_pairs = differences.astype(float), max(len(differences), 1)
+        n_pairs = max(len(differences), 1)
+        parts = np.array_split(differences, n_pairs // _PAIRS_AT_ONCE + 1)
 
         def loss(trial: np.ndarray) -> float:
-            mean = np.logaddexp(0, -(differences @ trial)).sum() / n_pairs
-            return mean + _PENALTY * (trial @ trial) / 2
+            total = sum(np.logaddexp(0, -(part @ trial)).sum() for part in parts)
+            return total / n_pairs + _PENALTY * (trial @ trial) / 2
 
         weights = np.zeros(_N_FEATURES)
         for _ in range(_MAX_NEWTON_STEPS):
-            upsets = (1 - np.tanh(differences @ weights / 2)) / 2
-            gradient = _PENALTY * weights - upsets @ differences / n_pairs
-            curvature = (differences.T * (upsets * (1 - upsets))) @ differences / n_pairs
-            step = np.linalg.solve(curvature + _PENALTY * np.eye(_N_FEATURES), gradient)
+            gradient, curvature = _PENALTY * weights, _PENALTY * np.eye(_N_FEATURES)
+            for part in parts:
+                upsets = (1 - np.tanh(part @ weights / 2)) / 2
+                gradient -= upsets @ part / n_pairs
+                curvature += (part.T * (upsets * (1 - upsets))) @ part / n_pairs
+            step = np.linalg.solve(curvature, gradient)
             while loss(weights - step) > loss(weights):
                 step /= 2
             weights -= step
