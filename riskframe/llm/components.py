@@ -1,7 +1,7 @@
 """Connected components of a table of links, and of the few links that one task holds."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.tasks import pin
@@ -22,25 +22,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(vertex, root) for every vertex with a link to another; the root is its component's least.
 
     ``links`` has two bigint columns. Large-star and small-star steps (Kiveris et al., 2014)
-    alternate until only stars are left, which takes about log n rounds even for long chains. Both
-    are a minimum and a join, so the neighbours of a hub are never gathered in one place.
+    alternate until only stars are left, which takes about log n rounds even for long chains. The
+    many larger neighbours of a hub meet it through a minimum and a join, and are never gathered.
     """
-    edges = pin(_downward(links))
+    ends = links.columns
+    downward = links.select(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("other"))
+    edges = pin(downward.where("vertex > other"))
     while True:
         both_ways = edges.union(edges.select("other", "vertex"))
-        least_and_degree = F.min("other").alias("least"), F.count("*").alias("degree")
-        around = pin(both_ways.groupBy("vertex").agg(*least_and_degree))
+        extremes = F.min("other").alias("least"), F.max("other").alias("greatest")
+        around = pin(both_ways.groupBy("vertex").agg(*extremes))
         roots = around.select("vertex", F.least("vertex", "least").alias("root"))
-        if not around.where("least < vertex AND degree > 1").count():
+        if around.where("least < vertex AND least < greatest").isEmpty():
             return roots
-        upward = edges.select(F.col("other").alias("vertex"), F.col("vertex").alias("larger"))
-        edges = upward.join(roots, "vertex").select("larger", "root").toDF("vertex", "other")
-        least = edges.groupBy("vertex").agg(F.min("other").alias("least"))
-        edges = pin(_downward(edges.join(least, "vertex").select("other", "least").union(least)))
+        moved = edges.join(roots.toDF("other", "root"), "other").select("vertex", "root")
+        edges = pin(_small_stars(moved))
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link once, from its larger ``vertex`` to the ``other``."""
-    ends = links.columns
-    ordered = links.select(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("other"))
-    return ordered.where("vertex > other").distinct()
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Link each vertex and its few smaller neighbours, given as ``root``, to the least of those."""
+    least = F.min("root").over(Window.partitionBy("vertex"))
+    linked = edges.repartition("vertex").distinct().withColumn("other", least)
+    return linked.selectExpr("if(root = other, vertex, root) AS vertex", "other")

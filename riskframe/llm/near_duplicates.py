@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.chosen_paths import Forest, sketches_of
 from riskframe.llm.components import connected_components, local_roots
+from riskframe.llm.expressions import indexes
 from riskframe.llm.shingles import minwise_tokens, shingle_sets, similar_pairs
 from riskframe.llm.tasks import bytes_of, per_group, per_text, pin, row_key
 from riskframe.llm.words import list_array, offsets_of, struct_array
@@ -69,8 +70,8 @@ def _grouped(docs: DataFrame, width: int, forest: Forest, block_size: int) -> Da
         "row_key", "vertex", "neighbourhood", "n_shingles", weight.alias("weight")
     )
     texts = docs.select(row_key(), bytes_of().alias("text"))
-    members = texts.join(suspects.hint("shuffle_hash"), "row_key").drop("row_key")
-    links = _confirmed_links(pin(members.distinct()), width, forest.min_percent)
+    members = texts.join(suspects.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"])
+    links = _confirmed_links(pin(members.drop("row_key")), width, forest.min_percent)
     groups = connected_components(links)
 
     roots = sets.join(groups, "vertex", "left").select("set_key", F.coalesce("root", "vertex"))
@@ -102,34 +103,34 @@ def _confirmed_links(members: DataFrame, width: int, min_percent: int) -> DataFr
     """Links that connect exactly the members whose full sets are similar."""
     compare = partial(_compare, width, min_percent)
 
-    def compared(tiled: DataFrame) -> DataFrame:
-        tiles = tiled.select("tile", "neighbourhood", "vertex", "is_anchor", "text")
-        return per_group(tiles, "tile", compare, "neighbourhood bigint, vertex bigint, root bigint")
-
-    members = _with_n_blocks(members, members, "n_blocks")
-    # About a sixteenth of a block's worth of members are in every block.
-    members = members.withColumn("is_anchor", _dealt("anchor", 16 * F.col("n_blocks")) == 0)
-    own_block = _dealt("block", F.col("n_blocks"))
-    in_blocks = F.when(F.col("is_anchor"), _all("n_blocks")).otherwise(F.array(own_block))
-    blocked = members.withColumn("block", F.explode(in_blocks))
-    found = pin(compared(blocked.withColumn("tile", F.xxhash64("neighbourhood", "block"))))
-
-    sizes = found.groupBy("neighbourhood", "root").count()
-    main = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "root")).root.alias("root"))
-    inside = found.join(main, ["neighbourhood", "root"]).select("vertex")
-    split = members.where("n_blocks > 1")
-    outside = pin(split.join(inside, "vertex", "anti"))
-    if outside.count():
-        unsettled = split.join(outside.select("neighbourhood").distinct(), "neighbourhood", "semi")
-        marks = outside.select("vertex", F.lit(True).alias("is_outside"))
-        rest = pin(_with_apartness(unsettled, width).join(marks, "vertex", "left"))
-        limit = (100 / min_percent - 1) * (1 + 1e-9)
-        is_central, may_link = F.col("apartness") <= limit / 2, F.col("apartness") <= limit
-        outside = rest.where("is_outside").where(may_link)
-        of_central = _tiles(outside.where(is_central), rest.where(may_link), "central")
-        of_others = _tiles(outside.where(~is_central), rest.where(is_central), "others")
-        found = found.union(compared(of_central.union(of_others)))
-    return found.select("vertex", "root")
+    def compared(rows: DataFrame, tiles: Column) -> DataFrame:
+        copies = rows.select(F.explode(tiles).alias("tile"), "vertex", "is_anchor", "text")
+        return per_group(copies, "tile", compare, "vertex bigint, root bigint, is_outside boolean")
+
+    sizes = members.groupBy("neighbourhood").agg(_n_blocks(F.lit(True)).alias("n_blocks"))
+    n_blocks = F.col("n_blocks")
+    # About a sixteenth of a block's worth of members are in every block. Null if there is only one.
+    is_anchor = F.when(n_blocks > 1, _dealt("anchor", 16 * n_blocks) == 0)
+    members = members.join(pin(sizes), "neighbourhood").withColumn("is_anchor", is_anchor)
+    blocks = F.when(is_anchor, indexes(n_blocks)).otherwise(F.array(_dealt("block", n_blocks)))
+    found = pin(compared(members, F.transform(blocks, lambda block: _tile("first", block))))
+
+    outside = found.where("is_outside").drop("root")
+    if outside.isEmpty():
+        return found.drop("is_outside")
+    split = _with_apartness(members.where(n_blocks > 1), width)
+    split = pin(split.join(outside.distinct(), "vertex", "left"))
+    limit = (100 / min_percent - 1) * (1 + 1e-9)
+    is_central, may_link = F.col("apartness") <= limit / 2, F.col("apartness") <= limit
+    # Two members can be linked only if at least one of them is central.
+    meetings = {
+        "central": (F.col("is_outside") & is_central, may_link),
+        "others": (F.col("is_outside") & ~is_central & may_link, is_central),
+    }
+    counts = (F.array(*map(_n_blocks, sides)).alias(name) for name, sides in meetings.items())
+    counted = split.join(pin(split.groupBy("neighbourhood").agg(*counts)), "neighbourhood")
+    tiles = F.concat(*(_crossing_tiles(name, *sides) for name, sides in meetings.items()))
+    return found.union(compared(counted, tiles)).drop("is_outside")
 
 
 def _with_apartness(members: DataFrame, width: int) -> DataFrame:
@@ -151,40 +152,46 @@ def _with_apartness(members: DataFrame, width: int) -> DataFrame:
     return members.join(own, "vertex", "left").fillna(0, "count").withColumn("apartness", ratio)
 
 
-def _tiles(left: DataFrame, right: DataFrame, name: str) -> DataFrame:
-    """Copy members into tiles, where each left block meets each right one of its neighbourhood."""
+def _crossing_tiles(name: str, is_left: Column, is_right: Column) -> Column:
+    """A member's tiles, such that each block of the left ones meets each block of the right ones.
 
-    def copied(side: DataFrame, own: str, other: str) -> DataFrame:
-        counted = _with_n_blocks(_with_n_blocks(side, left, "n_left"), right, "n_right")
-        block, others = _dealt(own, F.col(f"n_{own}")), F.explode(_all(f"n_{other}"))
-        return counted.select("*", block.alias(own), others.alias(other))
-
-    both = copied(left, "left", "right").unionByName(copied(right, "right", "left"))
-    return both.withColumn("tile", F.xxhash64("neighbourhood", F.lit(name), "left", "right"))
+    The column ``name`` holds the numbers of blocks of both sides.
+    """
+    n_left, n_right = F.col(name)[0], F.col(name)[1]
+    left, right = _dealt("left", n_left), _dealt("right", n_right)
+    return F.concat(
+        F.transform(indexes(F.when(is_left, n_right)), lambda other: _tile(name, left, other)),
+        F.transform(indexes(F.when(is_right, n_left)), lambda other: _tile(name, other, right)),
+    )
 
 
-def _with_n_blocks(rows: DataFrame, counted: DataFrame, name: str) -> DataFrame:
-    """Add how many blocks the counted members of each row's neighbourhood fill."""
-    n_blocks = counted.groupBy("neighbourhood").agg(F.ceil(F.sum("weight")).alias(name))
-    return rows.join(pin(n_blocks), "neighbourhood")
+def _n_blocks(is_counted: Column) -> Column:
+    return F.ceil(F.sum(F.when(is_counted, F.col("weight")))).cast("int")
 
 
 def _dealt(purpose: str, n_piles: Column) -> Column:
-    return F.pmod(F.xxhash64("vertex", F.lit(purpose)), n_piles)
+    return F.pmod(F.xxhash64("vertex", F.lit(purpose)), n_piles).cast("int")
 
 
-def _all(n_piles: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n_piles) - 1)
+def _tile(name: str, *blocks: Column) -> Column:
+    return F.xxhash64("neighbourhood", F.lit(name), *blocks)
 
 
 def _compare(
     width: int, min_percent: int, tiles: pa.RecordBatch, offsets: np.ndarray
 ) -> pa.RecordBatch:
-    """Give the members of each tile a root: the first anchor, or else member, that they reach."""
-    vertices, is_anchor = tiles["vertex"].to_numpy(), np.array(tiles["is_anchor"])
+    """Give the members of each tile a root, and tell those that do not reach the main anchor.
+
+    That is the anchor with the most links to other anchors, and so is the same in every block.
+    """
+    vertices, is_anchor = tiles["vertex"].to_numpy(), np.array(tiles["is_anchor"].fill_null(False))
     sets, roots = shingle_sets(tiles["text"].to_pylist(), width), vertices.copy()
+    is_outside = np.array(tiles["is_anchor"].is_valid())
     for start, end in pairwise(offsets.tolist()):
-        rows = start + np.lexsort((vertices[start:end], ~is_anchor[start:end]))
-        links = similar_pairs([sets[row] for row in rows], min_percent)
+        rows = start + vertices[start:end].argsort()
+        links = np.array(similar_pairs([sets[row] for row in rows], min_percent))
         roots[rows] = vertices[rows[local_roots(len(rows), *links)]]
-    return tiles.select(["neighbourhood", "vertex"]).append_column("root", pa.array(roots))
+        if (anchors := is_anchor[rows]).any():
+            degrees = np.bincount(links[:, anchors[links].all(axis=0)].ravel(), minlength=len(rows))
+            is_outside[rows] = roots[rows] != roots[rows[(degrees + anchors).argmax()]]
+    return pa.record_batch({"vertex": vertices, "root": roots, "is_outside": is_outside})

@@ -8,6 +8,7 @@ from riskframe.llm import jobs, near_duplicates
 from riskframe.llm.chosen_paths import Forest
 from riskframe.llm.components import connected_components, local_roots
 from riskframe.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from riskframe.llm.tasks import per_group
 from tests.llm.corpus import (
     ODD,
     SPACED_WORD,
@@ -65,19 +66,18 @@ def test_large_families_and_odd_rows_are_grouped_as_by_brute_force(spark, limits
 
 
 def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
-    def counted(*sides):
-        tiled = tiles(*sides)
-        n_copies.append(tiled.count())
-        return tiled
+    def counted(copies, *arguments):
+        n_copies.append(copies.count())
+        return per_group(copies, *arguments)
 
-    n_copies, tiles = [], near_duplicates._tiles
-    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    n_copies = []
+    monkeypatch.setattr(near_duplicates, "per_group", counted)
     # Every page is similar enough to the bare template, but to no other page.
     template = prose("template", 200)
     pairs = numbered([*(f"{template} {prose(n, 35)}" for n in range(400)), template])
     grouped = find_near_duplicates(documents(spark, pairs), block_size=16)
     assert {row.component_id for row in grouped.collect()} == {0}
-    assert 0 < sum(n_copies) < 3 * len(pairs)
+    assert len(n_copies) == 2 and max(n_copies) < 3 * len(pairs)
 
 
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
