@@ -13,10 +13,10 @@ from riskframe.functions.sql import quoted, sql_double, sql_text, with_formulas
 from riskframe.operators.statistics import INCOME_BRACKETS, Recipe, Statistics
 from riskframe.schema import CLEAN_FIELDS, DERIVED_FEATURES, FEATURES
 
-_MIX = "nvl({known_mix}, {usual_mix})"
+_MIX = "nvl({credit_mix}, {usual_mix})"
 _PAYS_ONLY_MINIMUM = r"payment_of_min_amount RLIKE r'(?i)\Ayes\z'"
 
-# Each derived feature before its cap. Names in braces are thresholds of the recipe, or learned
+# Each derived feature before its cap. Names in braces are set by the recipe, or are learned
 # stand-ins for missing values.
 FORMULAS = {
     "debt_to_income_ratio": "try_divide(outstanding_debt, annual_income + {offset})",
@@ -116,7 +116,7 @@ def derive_features(
         "offset": sql_double(recipe.divisor_offset),
         "delays": sql_double(recipe.tolerated_delays),
         "utilization": sql_double(recipe.high_utilization),
-        "known_mix": known_mix_ordinal(recipe),
+        "credit_mix": known_mix_ordinal(recipe),
         "usual_mix": sql_double(statistics.mix_mode),
         "usual_history": sql_double(statistics.median("credit_history_age_months")),
         "usual_debt": sql_double(statistics.median("outstanding_debt")),
