@@ -27,6 +27,7 @@ _BLOCK_BYTES = 2**20
 
 _PAGES_PER_STEP = 32
 _LEARNING_RATE = 0.03
+_WEIGHT_DECAY = 3e-5
 _MAX_WORDS = 5_000
 _MAX_WORD_LENGTH = 40
 
@@ -52,7 +53,7 @@ class BlockLabeller:
     network: BidirectionalLstm
 
     @classmethod
-    def fit(cls, pages: Sequence[LabelledPage], n_steps: int = 250) -> "BlockLabeller":
+    def fit(cls, pages: Sequence[LabelledPage], n_steps: int = 400) -> "BlockLabeller":
         """Learn from pages given as their ``blocks_of`` and one flag per block."""
         examples = [(block_vectors(blocks), np.array(flags)) for blocks, flags in pages if blocks]
         if not examples:
@@ -66,6 +67,7 @@ class BlockLabeller:
             inputs, labels = zip(*examples[first : first + _PAGES_PER_STEP])
             lengths = np.array([len(flags) for flags in labels])
             gradient = network.gradient(np.vstack(inputs), lengths, np.concatenate(labels))
+            gradient += _WEIGHT_DECAY * network.vector
             optimiser.step(gradient, _LEARNING_RATE * (1 - step / n_steps))
         return cls(network)
 

@@ -12,6 +12,9 @@ import numpy as np
 from riskframe.llm.optimiser import n_weights, named_views
 from riskframe.llm.words import offsets_of
 
+# Cells keep at most this share per step, so they cannot drift on sequences longer than any trained.
+_MOST_KEPT = 0.9
+
 
 class _Step(NamedTuple):
     """One step of both directions, as [direction, sequence, ...]."""
@@ -55,7 +58,8 @@ class BidirectionalLstm:
             d_gates = np.concatenate(each, axis=2) * step.gates * (1 - step.gates)
             d_sums = np.concatenate([d_gates, d_cell * enter * (1 - step.candidate**2)], axis=2)
             result["gates"] += step.read.mT @ d_sums
-            d_states[:, running], d_cells[:, running] = d_sums @ recurrent, d_cell * keep
+            d_states[:, running] = d_sums @ recurrent
+            d_cells[:, running] = _MOST_KEPT * d_cell * keep
         return flat
 
     def _steps(self, inputs: np.ndarray, lengths: np.ndarray) -> Iterator[_Step]:
@@ -64,7 +68,7 @@ class BidirectionalLstm:
         rows, stride = np.array([offsets[order], offsets[order + 1] - 1]), np.array([[1], [-1]])
         state = cell = np.zeros((2, len(lengths), n_units), weights.dtype)
         for n_running in len(lengths) - np.bincount(lengths).cumsum()[:-1]:
-            rows, before = rows[:, :n_running], cell[:, :n_running]
+            rows, before = rows[:, :n_running], _MOST_KEPT * cell[:, :n_running]
             read = np.concatenate([inputs[rows], state[:, :n_running]], axis=2)
             sums = read @ weights
             gates, candidate = _logistic(sums[..., :-n_units]), np.tanh(sums[..., -n_units:])

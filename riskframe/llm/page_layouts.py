@@ -1,8 +1,8 @@
 """Labelled pages for the block labeller, for users who bring none of their own.
 
 Pages are composed in many layouts, with telling tags, telling class names or neither, so the role
-of each block is known. Articles and everything around them are filled from the same words. What is
-learned is thus the structure of pages, which holds in any language.
+of each block is known. Articles and everything around them are filled from the same words, so what
+is learned is mostly the structure of pages, which holds in any language.
 """
 
 import html
@@ -36,6 +36,7 @@ class _Composer:
         self._random, self._words = generator, words
         self._tag_chance = generator.choice((0, 0.6, 1, 1))
         self._name_chance = generator.choice((0.2, 0.9, 1) if self._tag_chance < 1 else (0, 1))
+        self._names_all = False
         self._longest = generator.choice((4, 15, 40, 80, 160))
 
     def page(self) -> str:
@@ -60,6 +61,13 @@ class _Composer:
         shuffled = self._random.sample(parts, len(parts))
         return "".join(part() for part in shuffled if self._chance(chance))
 
+    def _inserted(self, chance: float, *parts: Callable[[], str]) -> str:
+        """Within an article, only markup sets a block apart."""
+        self._names_all = True
+        inserted = self._some(chance, *parts)
+        self._names_all = False
+        return inserted
+
     def _several(self, most: int, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._random.randint(1, most)))
 
@@ -69,7 +77,7 @@ class _Composer:
 
     def _element(self, tag: str | None, role: str, inner: str) -> str:
         """Wrap by the page's habits. A role without a tag of its own nearly always has a name."""
-        is_named = self._chance(self._name_chance if tag else 0.93)
+        is_named = self._names_all or self._chance(self._name_chance if tag else 0.93)
         name = self._random.choice(NAME_CUES[role].split()) if is_named else "box"
         if not (tag and self._chance(self._tag_chance)):
             tag = self._random.choice(("div", "div", "div", "section"))
@@ -126,11 +134,14 @@ class _Composer:
         title = self._own(14, self._random.choice(("h1", "h1", "h2"))) if self._chance(0.8) else ""
         if self._tag_chance == 1 and self._chance(0.15):
             title = f"<header>{title}</header>"
-        closing = self._some(0.08, self._comments, self._footer, self._menu, self._form)
+        closing = self._inserted(0.08, self._comments, self._footer, self._menu, self._form)
         return self._element("article", "content", title + self._body() + closing)
 
     def _body(self) -> str:
-        body = self._several(self._random.choice((1, 4, 10, 25)), self._passage)
+        (most,) = self._random.choices((1, 4, 10, 25, 150), (6, 6, 6, 6, 1))
+        body = self._several(most, self._passage)
+        if self._chance(0.1):
+            body += self._own(self._longest, "p") * self._random.randint(2, 40)
         return f"<section>{body}</section>" if self._chance(0.15) else body
 
     def _passage(self) -> str:
@@ -138,7 +149,7 @@ class _Composer:
         tag = "p" if self._chance(0.75) else self._random.choice(others)
         if tag in ("li", "td"):
             return f"<div>{self._several(4, lambda: self._own(12, tag))}</div>"
-        inserted = self._some(0.025, self._advert, self._advert, self._sidebar, self._notice)
+        inserted = self._inserted(0.025, self._advert, self._advert, self._sidebar, self._notice)
         return self._own(8 if tag == "h2" else self._longest, tag) + inserted
 
     def _own(self, most_words: int, tag: str) -> str:
