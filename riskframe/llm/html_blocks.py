@@ -2,7 +2,8 @@
 
 Parsing is one forgiving scan: unclosed elements end with their parent or their next sibling, stray
 end tags are ignored, and no depth or size is too great. Scripts, styles, titles and markup comments
-hold no text. Inline tags do not part words, and a line break is a space.
+hold no text. Inline tags do not part words, unless a span is hidden or an advert, and a line break
+is a space.
 """
 
 import html
@@ -43,17 +44,29 @@ NAME_CUES = {
 }
 CUES = (*TAG_CUES, *NAME_CUES)
 
+# Stock words of the text around articles, by the role that they suggest.
+WORD_CUES = {
+    "bottom": "© copyright impressum imprint reserved",
+    "notice": "consent cookie cookies datenschutz privacy",
+    "advert": "advertisement anzeige publicidad publicité sponsored",
+    "signup": "login newsletter subscribe unsubscribe",
+    "comment": "comentarios comment commentaires comments kommentare replies reply",
+}
+
 _TAG_BITS, _NAME_BITS = (
     {word: 1 << CUES.index(cue) for cue, words in cues.items() for word in words.split()}
     for cues in (TAG_CUES, NAME_CUES)
 )
 
+_APART_FROM_ITS_LINE = _NAME_BITS["hidden"] | _NAME_BITS["advert"]
+
 # Elements by how HTML treats them.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
     rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = frozenset("area base col embed frame hr input link meta param track".split())
+_WITHIN_PARAGRAPH = frozenset(("button", "label", "select", "span", "textarea"))
 _WHOLE_PAGE = frozenset(("html", "head", "body"))
 _UNREAD = "script|style|title|noscript|template|iframe|svg"
 _ENDED_BY_SIBLING = {
@@ -76,6 +89,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" and "tag-social" say what is near an element or what it is about.
+_INDIRECT_NAME = re.compile(r"(?<![\w-])(?:category|has|no|overflow|tag|with|without)[-_][\w-]*+")
 _OVERLONG_NUMBER = re.compile(r"&#(?=\d{10})0*(\d{0,9})\d*")
 _MAX_REMEMBERED_LENGTH = 200
 
@@ -104,7 +119,20 @@ def blocks_of(page: str) -> list[Block]:
         if text:
             reader.add_text(text)
     reader.end_block()
-    return reader.blocks
+    return _without_page_form(reader.blocks)
+
+
+def _without_page_form(blocks: list[Block]) -> list[Block]:
+    """Some sites wrap each whole page in a form, which then says nothing about any block."""
+    form, content = _TAG_BITS["form"], path_of("article", "main", "content")
+    if all(block.path & form for block in blocks) and any(block.path & content for block in blocks):
+        return [block._replace(path=block.path & ~form) for block in blocks]
+    return blocks
+
+
+def path_of(*cues: str) -> int:
+    """The bits of some cues."""
+    return sum(1 << CUES.index(cue) for cue in cues)
 
 
 class _Reader:
@@ -114,6 +142,7 @@ class _Reader:
         self._pieces: list[str] = []
         self._in_link, self._n_linked = False, 0
         self._last_depth = self._least_depth = 1
+        self._spans_apart: list[bool] = []
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -127,7 +156,7 @@ class _Reader:
             self._in_link = not is_end
         elif name == "br":
             self._pieces.append(" ")
-        elif name not in _INLINE:
+        elif name not in _INLINE or (name == "span" and self._is_apart(attributes, is_end)):
             self.end_block()
             if is_end:
                 self._close(name)
@@ -145,13 +174,19 @@ class _Reader:
             self._in_link = False
         self._pieces, self._n_linked = [], 0
 
+    def _is_apart(self, attributes: str, is_end: bool) -> bool:
+        """Whether the span that this tag opens or closes is a block of its own."""
+        if is_end:
+            return bool(self._spans_apart) and self._spans_apart.pop()
+        self._spans_apart.append(bool(_name_bits(attributes) & _APART_FROM_ITS_LINE))
+        return self._spans_apart[-1]
+
     def _enter(self, name: str, attributes: str) -> None:
-        while self._open[-1] == "p" or self._open[-1] in _ENDED_BY_SIBLING.get(name, ()):
+        ended = () if name in _WITHIN_PARAGRAPH else ("p", *_ENDED_BY_SIBLING.get(name, ()))
+        while self._open[-1] in ended:
             self._close(self._open[-1])
-        is_short = len(attributes) <= _MAX_REMEMBERED_LENGTH
-        named = _remembered_name_bits(attributes) if is_short else _name_bits(attributes)
         self._open.append(name)
-        self._paths.append(self._paths[-1] | _TAG_BITS.get(name, 0) | named)
+        self._paths.append(self._paths[-1] | _TAG_BITS.get(name, 0) | _name_bits(attributes))
         self._n_open[name] += 1
 
     def _close(self, name: str) -> None:
@@ -164,15 +199,20 @@ class _Reader:
 
 
 def _name_bits(attributes: str) -> int:
+    is_short = len(attributes) <= _MAX_REMEMBERED_LENGTH
+    return _remembered_name_bits(attributes) if is_short else _read_name_bits(attributes)
+
+
+def _read_name_bits(attributes: str) -> int:
     bits = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(_INDIRECT_NAME.sub("", value)):
                 bits |= _NAME_BITS.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             bits |= _NAME_BITS["hidden"]
     return bits
 
 
-_remembered_name_bits = lru_cache(maxsize=2**14)(_name_bits)
+_remembered_name_bits = lru_cache(maxsize=2**14)(_read_name_bits)

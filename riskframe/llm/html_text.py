@@ -10,19 +10,20 @@ from dataclasses import dataclass
 from itertools import chain, compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.html_blocks import CUES, Block, blocks_of
+from riskframe.llm.html_blocks import CUES, WORD_CUES, Block, blocks_of, path_of
 from riskframe.llm.lstm import BidirectionalLstm
 from riskframe.llm.optimiser import Adam
 from riskframe.llm.page_layouts import LabelledPage, composed_pages
 from riskframe.llm.tasks import per_text
-from riskframe.llm.words import Words, offsets_of
+from riskframe.llm.words import ALPHANUMERIC, Words, offsets_of
 
 _N_WORD_BUCKETS = 16
-_N_INPUTS = len(CUES) + _N_WORD_BUCKETS + 4
+_N_INPUTS = len(CUES) + _N_WORD_BUCKETS + len(WORD_CUES) + 5
 _BLOCK_BYTES = 2**20
 
 _PAGES_PER_STEP = 32
@@ -31,21 +32,47 @@ _WEIGHT_DECAY = 3e-5
 _MAX_WORDS = 5_000
 _MAX_WORD_LENGTH = 40
 
+_STOCK_WORDS = Words([words.encode() for words in WORD_CUES.values()], ALPHANUMERIC)
+_STOCK_HASHES = pd.Index(_STOCK_WORDS.hashes)
+_ARTICLE, _BESIDE_ARTICLE = path_of("article"), path_of("aside", "side", "comment", "advert")
 
-def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """Inputs [block, input]: tag path, hashed words, length, links, tags left, and a constant."""
+
+def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """Inputs [block, input] for the blocks of some pages, one page after another.
+
+    They are the tag path, hashed words, length, links, tags left, whether the page marks any
+    article, and a constant.
+    """
+    blocks = list(chain.from_iterable(pages))
     vectors = np.ones((len(blocks), _N_INPUTS), np.float32)
     if blocks:
         texts, paths, link_shares, n_left = zip(*blocks)
-        words = Words([text.encode(errors="replace") for text in texts])
-        cells = words.owners * _N_WORD_BUCKETS + (words.hashes % _N_WORD_BUCKETS).view(np.int64)
-        bag = np.bincount(cells, minlength=len(blocks) * _N_WORD_BUCKETS).reshape(len(blocks), -1)
+        words = Words([text.encode(errors="replace") for text in texts], ALPHANUMERIC)
         path_bits = np.array(paths)[:, None] >> np.arange(len(CUES)) & 1
         sizes = np.log1p(words.counts) / 3, link_shares, np.minimum(n_left, 4) / 2
-        vectors[:, :-1] = np.column_stack([path_bits, bag / (words.counts[:, None] + 4), *sizes])
+        is_marked = np.repeat(list(map(_marks_article, pages)), list(map(len, pages)))
+        vectors[:, :-1] = np.column_stack([path_bits, *_word_vectors(words), *sizes, is_marked])
     return vectors
 
 
+def _word_vectors(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The shares of hashed words, and the stock words by role, in buckets that no others share."""
+
+    def counted(owners: np.ndarray, buckets: np.ndarray, n_buckets: int) -> np.ndarray:
+        counts = np.bincount(owners * n_buckets + buckets, minlength=len(words.counts) * n_buckets)
+        return counts.reshape(-1, n_buckets)
+
+    bag = counted(words.owners, (words.hashes % _N_WORD_BUCKETS).view(np.int64), _N_WORD_BUCKETS)
+    places = _STOCK_HASHES.get_indexer(words.hashes)
+    found = np.flatnonzero(places >= 0)
+    stock = counted(words.owners[found], _STOCK_WORDS.owners[places[found]], len(WORD_CUES))
+    return bag / (words.counts[:, None] + 4), np.sqrt(np.minimum(stock, 3))
+
+
+def _marks_article(blocks: Sequence[Block]) -> bool:
+    return any(block.path & _ARTICLE and not block.path & _BESIDE_ARTICLE for block in blocks)
+
+
 @dataclass(frozen=True)
 class BlockLabeller:
     """Tells the blocks of an article from menus, adverts, comments and other surroundings."""
@@ -55,7 +82,7 @@ class BlockLabeller:
     @classmethod
     def fit(cls, pages: Sequence[LabelledPage], n_steps: int = 400) -> "BlockLabeller":
         """Learn from pages given as their ``blocks_of`` and one flag per block."""
-        examples = [(block_vectors(blocks), np.array(flags)) for blocks, flags in pages if blocks]
+        examples = [(block_vectors([page]), np.array(flags)) for page, flags in pages if page]
         if not examples:
             raise ValueError("There is no labelled block to learn from.")
         # Pages of like length go together, because a step lasts as long as its longest page.
@@ -92,7 +119,7 @@ class BlockLabeller:
     def label(self, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
         """For each page, whether each of its blocks is main text."""
         lengths = np.array([len(blocks) for blocks in pages])
-        logits = self.network.logits(block_vectors(list(chain.from_iterable(pages))), lengths)
+        logits = self.network.logits(block_vectors(pages), lengths)
         return np.split(logits > 0, offsets_of(lengths)[1:-1])
 
     def extract(self, pages: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Pages are composed in many layouts, with telling tags, telling class names or neither, so the role
 of each block is known. Articles and everything around them are filled from the same words, so what
-is learned is mostly the structure of pages, which holds in any language.
+is learned is mostly the structure of pages, which holds in any language. Some notices, adverts and
+comments are told only by their stock words, and some articles are about those very things.
 """
 
 import html
 import random
 from collections.abc import Callable, Sequence
 
-from riskframe.llm.html_blocks import NAME_CUES, Block, blocks_of
+from riskframe.llm.html_blocks import NAME_CUES, WORD_CUES, Block, blocks_of
 
 LabelledPage = tuple[list[Block], list[bool]]
 
@@ -38,6 +39,8 @@ class _Composer:
         self._name_chance = generator.choice((0.2, 0.9, 1) if self._tag_chance < 1 else (0, 1))
         self._names_all = False
         self._longest = generator.choice((4, 15, 40, 80, 160))
+        self._topic = generator.choice(list(WORD_CUES))
+        self._topic_chance = generator.choice((0, 0, 0, 0.03, 0.03, 0.4))
 
     def page(self) -> str:
         head = self._some(0.6, self._notice, self._header, self._menu, self._advert)
@@ -46,6 +49,8 @@ class _Composer:
         if self._chance(0.08):
             return self._article() if self._chance(0.5) else self._body()
         article = self._article() + self._some(0.3, self._advert, self._comments, self._form)
+        if self._tag_chance == 1:
+            article += self._some(0.15, self._unmarked_thread)
         if self._chance(0.3):
             article = self._element("main", "content", article)
         middle = self._some(0.2, self._sidebar) + article + self._some(0.35, self._sidebar)
@@ -71,8 +76,12 @@ class _Composer:
     def _several(self, most: int, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._random.randint(1, most)))
 
-    def _text(self, most_words: int, tag: str = "") -> str:
-        text = " ".join(self._random.choices(self._words, k=self._random.randint(1, most_words)))
+    def _text(self, most_words: int, tag: str = "", topic: str | None = None) -> str:
+        words = self._random.choices(self._words, k=self._random.randint(1, most_words))
+        if topic:
+            n_stock = self._random.choice((1, 1, 2, 3))
+            words[:n_stock] = self._random.choices(WORD_CUES[topic].split(), k=n_stock)
+        text = " ".join(words)
         return f"<{tag}>{text}</{tag}>" if tag else text
 
     def _element(self, tag: str | None, role: str, inner: str) -> str:
@@ -86,8 +95,15 @@ class _Composer:
     def _region(self, role: str, inner: str) -> str:
         return self._element(_TAGS_BY_ROLE.get(role), role, inner)
 
-    def _prose(self, most_words: int) -> str:
-        return self._text(most_words, self._random.choice(("", "p", "p", "div")))
+    def _worded(self, role: str, inner: Callable[[str | None], str]) -> str:
+        """A region that may have the stock words of its role, and then needs no telling markup."""
+        if role not in WORD_CUES or self._chance(0.5):
+            return self._region(role, inner(None))
+        is_marked = self._names_all or self._chance(0.5)
+        return self._region(role, inner(role)) if is_marked else f"<div>{inner(role)}</div>"
+
+    def _prose(self, most_words: int, topic: str | None = None) -> str:
+        return self._text(most_words, self._random.choice(("", "p", "p", "div")), topic)
 
     def _links(self, most_words: int) -> str:
         form = self._random.choice(("<li>{}</li>", "<li>{}</li>", "{} ", "<p>{}</p>"))
@@ -101,7 +117,8 @@ class _Composer:
         return self._region("top", name + self._some(0.4, self._menu, lambda: self._prose(20)))
 
     def _footer(self) -> str:
-        return self._region("bottom", self._prose(30) + self._some(0.3, lambda: self._links(3)))
+        links = self._some(0.3, lambda: self._links(3))
+        return self._worded("bottom", lambda topic: self._prose(30, topic) + links)
 
     def _sidebar(self) -> str:
         extras = self._some(0.5, lambda: self._text(4, "h3"), self._advert, self._form)
@@ -110,11 +127,13 @@ class _Composer:
 
     def _notice(self) -> str:
         button = self._some(0.5, lambda: self._text(2, "button"))
-        return self._region("notice", self._prose(50) + button)
+        return self._worded("notice", lambda topic: self._prose(50, topic) + button)
 
     def _advert(self) -> str:
         role = self._random.choice(("advert", "advert", "advert", "signup", "hidden"))
-        return self._region(role, self._text(12, "a") if self._chance(0.3) else self._prose(40))
+        if self._chance(0.3):
+            return self._region(role, self._text(12, "a"))
+        return self._worded(role, lambda topic: self._prose(40, topic))
 
     def _form(self) -> str:
         fields = self._some(0.5, lambda: self._prose(25), lambda: self._text(4, "label"))
@@ -127,8 +146,16 @@ class _Composer:
             author = self._some(0.5, lambda: self._text(3, "div"))
             return f"<{tag}>{author}{self._prose(self._longest)}</{tag}>"
 
-        heading = self._some(0.5, lambda: self._text(3, "h3"))
-        return self._region("comment", heading + self._several(4, comment))
+        def thread(topic: str | None) -> str:
+            heading = self._text(3, self._random.choice(("h2", "h3")), topic)
+            return (heading if topic or self._chance(0.4) else "") + self._several(4, comment)
+
+        return self._worded("comment", thread)
+
+    def _unmarked_thread(self) -> str:
+        """Comments that differ from an article only by lying outside the one that is marked."""
+        most = self._random.choice((3, 10, 80))
+        return f"<div>{self._several(most, lambda: self._text(self._longest, 'p'))}</div>"
 
     def _article(self) -> str:
         title = self._own(14, self._random.choice(("h1", "h1", "h2"))) if self._chance(0.8) else ""
@@ -154,4 +181,10 @@ class _Composer:
 
     def _own(self, most_words: int, tag: str) -> str:
         link = f" {self._text(3, 'a')}" if self._chance(0.15) else ""
-        return f"<{tag}>{_MARK}{self._text(most_words)}{link}</{tag}>"
+        topic = self._topic if self._chance(self._topic_chance) else None
+        text = f"{_MARK}{self._text(most_words, topic=topic)}{link}"
+        if self._chance(0.02):
+            name = self._random.choice(("ad", "hidden"))
+            rest = self._some(0.5, lambda: _MARK + self._text(most_words))
+            text += f'<span class="{name}">{self._text(6)}</span>{rest}'
+        return f"<{tag}>{text}</{tag}>"

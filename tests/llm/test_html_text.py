@@ -18,6 +18,7 @@ from tests.support import stored_rows
 
 A, B, C, NOISE = (" ".join(prose(seed, 35).split()) for seed in range(4))
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About</a>'
+COOKIES = "We use cookies to improve this site. By going on you consent to our privacy policy."
 PAGES = {
     f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div id=cookieNotice>{NOISE}</div><main>
     <article><h1>Title</h1><p>{A}<div class="ad-slot">{NOISE}</div><ul><li>one<li>two</ul><p>{B}
@@ -28,6 +29,17 @@ PAGES = {
     f"""<div class=menu>{LINKS}</div><div class=post-body><p>{A}<p>{B}<p>{C}</div>
     <div class=sidebar><p>{NOISE}</div><div id=footer>{NOISE}</div>""": f"{A} {B} {C}",
     f"<div>{LINKS}</div><div><h1>Title</h1><p>{A}<p>{B}<p>{C}</div>": f"Title {A} {B} {C}",
+    f"""<div>{COOKIES}</div><div>{LINKS}</div><div><h1>Title</h1><p>{A}<p>{B}</div>
+    <div><h3>3 Comments</h3><div><p>{NOISE}</div><div><p>{NOISE}</div></div>
+    <div>Copyright 2020 Someone. All rights reserved.</div>""": f"Title {A} {B}",
+    f"<article><h1>Cookies</h1><p>{COOKIES}<p>{A}</article>": f"Cookies {COOKIES} {A}",
+    f"<article><p>{A}<p>{B}</article><div>{f'<p>{NOISE}' * 200}</div>": f"{A} {B}",
+    f"""<div class="page has-sidebar overflow-hidden"><nav>{LINKS}</nav>
+    <article class="post category-social"><p>{A}<p>{B}</article><aside>{NOISE}""": f"{A} {B}",
+    f"""<form><nav>{LINKS}</nav><article><h1>Title</h1><p>{A}<p>{B}</article>
+    <footer>{NOISE}</footer></form>""": f"Title {A} {B}",
+    f"""<article><p>{A} <span class=advert>Buy <span>it</span> now</span>{B}<span hidden>no</span>
+    <p>{C} <span class=highlight>kept</span></article>""": f"{A} {B} {C} kept",
     f"<article>{f'<p>{A}</p>' * 3_000}</article>": " ".join([A] * 3_000),
     f"{'<div>' * 20_000}<article><p>{A}": A,
     "<script>var x = '<p>never closed": "",
