@@ -94,12 +94,17 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
 
 
 def judge_hosts(checked: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
-    """Per ``host``: its counts, its shrunk ``host_failure_rate`` and whether that is too high."""
+    """Per ``host``: its counts, its shrunk ``host_failure_rate`` and whether that is too high.
+
+    The prior can only speak for a host. One whose own rate is within the limit passes, however
+    badly the rest of the corpus does.
+    """
     counts = F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed")
     hosts = pin(checked.where(F.col("host").isNotNull()).groupBy("host").agg(*counts))
     prior = fit_prior(hosts)
     rate = (F.col("n_failed") + prior.failed) / (F.col("n_docs") + sum(prior))
-    return hosts.withColumns({"host_failure_rate": rate, "host_failed": rate > max_failure_rate})
+    fails = F.least(rate, F.col("n_failed") / F.col("n_docs")) > max_failure_rate
+    return hosts.withColumns({"host_failure_rate": rate, "host_failed": fails})
 
 
 def apply_host_rules(

@@ -53,6 +53,13 @@ def test_a_failing_host_takes_its_good_pages_along_unless_it_is_small(spark, at_
     assert passing.count() == 607
 
 
+def test_a_small_clean_host_is_not_condemned_by_a_bad_corpus(spark):
+    rows = [dict(text="too short", source=f"spam{n % 10}.example") for n in range(300)]
+    rows += [dict(text=prose(n, 30), source=host) for n, host in enumerate(("spam0.example", "ok"))]
+    kept = apply_host_rules(local_table(spark, rows, DOCUMENTS)).where("kept").collect()
+    assert [(row.host, row.host_failure_rate > 0.5) for row in kept] == [("ok", True)]
+
+
 def test_the_prior_of_simulated_hosts_is_recovered(spark):
     draw = np.random.default_rng(0)
     n_docs = draw.integers(1, 200, 4_000)
