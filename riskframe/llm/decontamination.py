@@ -1,14 +1,14 @@
 """Finding benchmark passages in a corpus through suffix arrays of its shards.
 
 Each task cuts its documents into shards of a few megabytes, sorts the word suffixes of a shard, and
-binary-searches every suffix of every benchmark item in it. The corpus is never shuffled. The items
-are broadcast, in blocks of a measured size if they are many. Words are compared as they are, not by
+binary-searches every suffix of every benchmark item in it, without a shuffle. The items are
+broadcast, in blocks of a measured size if they are many. Words are compared as they are, not by
 hash: they are runs of letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from riskframe.llm.words import (
     starts_run,
     struct_array,
 )
+from riskframe.operators.lookup import Lookup
 
 _SHARD_BYTES = 2 * 2**20
 _OCCURRENCES_AT_ONCE = 2**20
@@ -158,24 +159,43 @@ def find_overlaps(
     items, match nothing. Repeated items count once, and one with a null id matches like any other.
     Repeated documents get the same result, and either table may be empty.
 
-    Each ``max_block_bytes`` of the benchmark take one pass over the documents.
+    Each ``max_block_bytes`` of the benchmark take one pass over the documents. All passes but one
+    write down only the matches that they find, which then come back through a measured lookup.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), bytes_of().alias("text")).distinct()
     row_bytes = F.length("text") + F.coalesce(F.length("item_id"), F.lit(0)) + 1
     n_blocks = math.ceil((items.agg(F.sum(row_bytes)).first()[0] or 1) / max_block_bytes)
-    for block_no in range(n_blocks):
+
+    def overlap_with(block_no: int) -> Column:
         block = items.where(F.pmod(F.hash("item_id", "text"), F.lit(n_blocks)) == block_no)
         rows = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
         prepared = Items(rows["item_id"].combine_chunks(), rows["text"].to_pylist(), window)
         search = partial(_search, spark.sparkContext.broadcast(prepared))
-        overlap = per_text(spark, search, _OVERLAP, block_bytes=_SHARD_BYTES)
-        if block_no:
-            docs = pin(docs).withColumn("overlap", F.array("overlap", overlap))
-            both = F.sort_array(F.flatten("overlap.matches"))
-            overlap = F.col("overlap")[0].withField("matches", both)
-        docs = docs.withColumn("overlap", overlap)
-    return docs
+        return per_text(spark, search, _OVERLAP, block_bytes=_SHARD_BYTES)
+
+    searched = docs.withColumn("overlap", overlap_with(0))
+    further = [_matching_texts(docs, overlap_with(block_no)) for block_no in range(1, n_blocks)]
+    return _with_matches(searched, reduce(DataFrame.union, further)) if further else searched
+
+
+def _text_key() -> Column:
+    return F.unhex(F.md5(bytes_of())).alias("text_key")
+
+
+def _matching_texts(docs: DataFrame, overlap: Column) -> DataFrame:
+    """The key and the matches of each distinct text that has any."""
+    found = docs.select(_text_key(), overlap.alias("overlap")).select("text_key", "overlap.matches")
+    return pin(found.where(F.size("matches") > 0).dropDuplicates(["text_key"]))
+
+
+def _with_matches(searched: DataFrame, found: DataFrame) -> DataFrame:
+    """Merge matches that are listed by text into the ``overlap`` of every row with that text."""
+    by_text = found.groupBy("text_key").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    keyed = searched.select(_text_key(), F.struct("*").alias("row"))
+    both = F.sort_array(F.concat("row.overlap.matches", F.coalesce("matches", F.array())))
+    merged = F.col("row").withField("overlap.matches", both).alias("row")
+    return Lookup.pin(by_text).attach(keyed, ["text_key"]).select(merged).select("row.*")
 
 
 def _search(items: Broadcast, texts: list[bytes]) -> pa.Array:

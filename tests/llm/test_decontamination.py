@@ -79,6 +79,15 @@ def test_matches_are_as_long_as_they_can_be(spark, max_block_bytes):
     assert_rows(longest_matches(searched), [("0", 4, 0, 5, 2), ("1", 3, 2, 0, 0)])
 
 
+def test_a_benchmark_in_blocks_finds_the_same_and_keeps_all_columns(spark, at_both_sizes):
+    pairs = ODD + numbered(["x b c d u v w", "u v w", "c d e"] * 5, 5_000)
+    docs = documents(spark, pairs).selectExpr("*", "1 AS text_key", "2 AS matches")
+    items = benchmark(spark, ["a b c d e f", "u v w", "d u v", "x b c"])
+    at_once, in_blocks = (find_overlaps(docs, items, 3, size) for size in (2**20, 12))
+    assert in_blocks.columns == at_once.columns
+    assert sorted(map(repr, in_blocks.collect())) == sorted(map(repr, at_once.collect()))
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     docs = documents(spark, ODD)
     assert_rows(remove_contaminated(docs, benchmark(spark, [])), map(tuple, docs.collect()))
