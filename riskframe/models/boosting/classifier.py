@@ -2,14 +2,14 @@
 
 import io
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +31,15 @@ _TREES_FILE = "rounds.npz"
 class BoostedTrees(FittedClassifier):
     """Trained rounds of trees, and the bins that they split on.
 
-    After early stopping, also the validation loss of every round that was run.
+    After early stopping, also the validation loss of every round that was run, and the validation
+    rows' counts of truth by prediction as of the best round.
     """
 
     binning: Binning
     rounds: Sequence[Round]
     valid_losses: Sequence[float] = ()
     n_valid: int = 0
+    valid_confusion: Sequence[int] = ()
 
     def with_probabilities(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
         ship_package(encoded.sparkSession)
@@ -85,16 +87,12 @@ class Boosted(TreeSettings, Classifier):
     patience: int | None = None
 
     def fit(self, data: TrainingSet) -> BoostedTrees:
-        spark, rows = data.rows.sparkSession, data.rows if self.patience else data.fit_rows
-        ship_package(spark)
-        sizes = np.array([block.size for block in data.encoder.vocabulary.blocks.values()], int)
-        binning = Binning(_bin_cuts(data.number_quantiles(self.max_bins)), sizes)
-        problem = Problem(binning, len(data.classes), data.n_fit)
-        if rows.count() <= max_group_rows(spark):
-            blocks = _blocks(rows.coalesce(1), data.encoder, problem, self.seed).glom()
-            return blocks.map(lambda few: self._boost(PassesInTask(few), problem)).collect()[0]
-        with closing(Passes(_blocks(rows, data.encoder, problem, self.seed))) as passes:
-            return self._boost(passes, problem)
+        with closing(BinnedRows(data, self)) as rows:
+            return rows.run(self._boost)
+
+    def validate(self, rows: "BinnedRows") -> BoostedTrees:
+        """Boost only to learn how the validation rows fare. The result has no trees."""
+        return rows.run(lambda passes, problem: replace(self._boost(passes, problem), rounds=()))
 
     def _boost(self, passes: Passes | PassesInTask, problem: Problem) -> BoostedTrees:
         rounds: list[Round] = []
@@ -102,13 +100,45 @@ class Boosted(TreeSettings, Classifier):
             # The pass for a round's roots also brings the validation loss of the round before.
             saplings = Saplings(len(rounds), self, problem)
             saplings.grow(passes.run(rounds, saplings.request()))
-            n_best = int(np.argmin(passes.losses)) + 1 if rounds and passes.n_valid else len(rounds)
+            losses = [each.loss / passes.n_valid for each in passes.outcomes if passes.n_valid]
+            n_best = losses.index(min(losses)) + 1 if losses else len(rounds)
             if len(rounds) == self.n_estimators or 0 < len(rounds) - n_best == self.patience:
-                losses = [loss / passes.n_valid for loss in passes.losses if passes.n_valid]
-                return BoostedTrees(problem.binning, rounds[:n_best], losses, passes.n_valid)
+                break
             while saplings.are_growing:
                 saplings.grow(passes.run(rounds, saplings.request()))
             rounds.append(saplings.finish())
+        confusion = passes.outcomes[n_best - 1].confusion.tolist()
+        return BoostedTrees(problem.binning, rounds[:n_best], losses, passes.n_valid, confusion)
+
+
+class BinnedRows:
+    """A training set that is binned and cached once, for any number of fits.
+
+    They must agree in ``max_bins``, in ``seed`` and in whether they validate.
+    """
+
+    def __init__(self, data: TrainingSet, settings: Boosted) -> None:
+        spark, rows = data.rows.sparkSession, data.rows if settings.patience else data.fit_rows
+        ship_package(spark)
+        sizes = np.array([block.size for block in data.encoder.vocabulary.blocks.values()], int)
+        binning = Binning(_bin_cuts(data.number_quantiles(settings.max_bins)), sizes)
+        self._problem = Problem(binning, len(data.classes), data.n_fit)
+        self._is_small = rows.count() <= max_group_rows(spark)
+        laid_out = rows.coalesce(1) if self._is_small else rows
+        blocks = _blocks(laid_out, data.encoder, self._problem, settings.seed)
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(self, boost: Callable[[Passes | PassesInTask, Problem], BoostedTrees]) -> BoostedTrees:
+        """Boost by one Spark job per pass, or within one task if the rows are that few."""
+        problem = self._problem
+        if self._is_small:
+            fitted = self._blocks.mapPartitions(lambda few: [boost(PassesInTask(few), problem)])
+            return fitted.collect()[0]
+        with closing(Passes(self._blocks)) as passes:
+            return boost(passes, problem)
+
+    def close(self) -> None:
+        self._blocks.unpersist()
 
 
 def _bin_cuts(quantiles: np.ndarray) -> np.ndarray:

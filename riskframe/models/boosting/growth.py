@@ -78,7 +78,9 @@ class Saplings:
         highest_ticket = np.uint64(int(self._settings.subsample * 2**64) - 1)
         nodes = tuple(self._levels), self._is_open, self._is_summed
         binning, grain = self._problem.binning, self._problem.grain
-        return Request(binning, *nodes, self._lottery, highest_ticket, grain)
+        # The first feature's histogram also gives the total of each node.
+        is_wanted = np.r_[True, self._tree_features[:, 1:].any(axis=0)]
+        return Request(binning, *nodes, is_wanted, self._lottery, highest_ticket, grain)
 
     def grow(self, sums: Sums) -> None:
         """Add the next level from the answer to the last request."""
@@ -88,11 +90,11 @@ class Saplings:
             histograms = np.repeat(self._of_parents - sums.histograms, 2, axis=1)
             histograms[:, self._is_summed[nodes]] = sums.histograms
         self._totals[nodes] = histograms[0].sum(axis=1)
-        best_by_feature = zip(self._number_splits(histograms, nodes), self._category_splits(sums))
-        gains, lows, highs, rights = (np.hstack(both) for both in best_by_feature)
-
         by_level = self._draw(self._tree_features, self._settings.colsample_bylevel)
         drawn = self._draw(by_level[nodes >> len(self._levels)], self._settings.colsample_bynode)
+
+        best_by_feature = zip(self._number_splits(histograms, drawn), self._category_splits(sums))
+        gains, lows, highs, rights = (np.hstack(both) for both in best_by_feature)
         features = (gains * drawn).argmax(axis=1)
         net_gains = (gains * drawn).max(axis=1) - self._steps_and_gains(self._totals[nodes])[1]
         splitting = np.flatnonzero(net_gains > max(self._settings.gamma, _MIN_GAIN))
@@ -120,31 +122,28 @@ class Saplings:
         tickets = np.where(allowed, self._random.random(allowed.shape), np.inf)
         return tickets <= np.sort(tickets)[:, [max(1, int(allowed[0].sum() * share)) - 1]]
 
-    def _number_splits(self, histograms: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
-        """Gain, bounds and right side of the best split, as [open node, number feature]."""
-        whole = self._totals[nodes, None]
-        rights = whole - histograms.cumsum(axis=2)
-        # Only a bin with rows starts a new split, and deep nodes have few of those.
-        filled, gains = np.nonzero(histograms), np.zeros(histograms.shape)
-        gains[filled] = self._split_gains(whole[filled[1], 0], rights[filled])
-        lows = gains.argmax(axis=2)
-        best = np.take_along_axis(rights, lows[..., None], axis=2)[..., 0]
-        return [gains.max(axis=2).T, lows.T, np.full_like(lows.T, histograms.shape[2]), best.T]
+    def _number_splits(self, histograms: np.ndarray, drawn: np.ndarray) -> list[np.ndarray]:
+        """Gain, bounds and right side of the best split, as [open node, drawn number feature]."""
+        drawn = drawn[:, : len(histograms)]
+        nodes, features = np.nonzero(drawn)
+        whole, sums = self._totals[self._is_open][nodes, None], histograms[features, nodes]
+        rights = whole - sums.cumsum(axis=1)
+        gains = self._split_gains(whole, rights)
+        lows = gains.argmax(axis=1)
+        best = np.arange(len(lows)), lows
+        splits = gains[best], lows, np.full_like(lows, sums.shape[1]), rights[best]
+        return [_table(drawn.shape, np.flatnonzero(drawn), values) for values in splits]
 
     def _category_splits(self, sums: Sums) -> list[np.ndarray]:
         """The same for categories, where one value goes right. Ties go to the lowest slot."""
-        binning = self._problem.binning
-        shape = len(self._totals), len(binning.category_sizes)
-        blocks, bins = np.divmod(sums.cells, binning.n_category_bins)
-        gains = self._split_gains(self._totals.repeat(shape[1])[blocks], sums.cell_sums)
-        ranked = np.lexsort((-gains, blocks))
-        best = ranked[np.diff(blocks, prepend=-1) > 0]
-        tables = []
-        for values in (gains, bins - 1, bins, sums.cell_sums):
-            table = np.zeros(shape, values.dtype)
-            table.flat[blocks[best]] = values[best]
-            tables.append(table[self._is_open])
-        return tables
+        binning, totals = self._problem.binning, self._totals[self._is_open]
+        shape = len(totals), len(binning.category_sizes)
+        is_heavy = sums.cell_sums.imag >= self._settings.min_child_weight
+        blocks, bins = np.divmod(sums.cells[is_heavy], binning.n_category_bins)
+        rights = sums.cell_sums[is_heavy]
+        gains = self._split_gains(totals.repeat(shape[1])[blocks], rights)
+        best = np.lexsort((-gains, blocks))[np.diff(blocks, prepend=-1) > 0]
+        return [_table(shape, blocks[best], each[best]) for each in (gains, bins - 1, bins, rights)]
 
     def _split_gains(self, whole: np.ndarray, right: np.ndarray) -> np.ndarray:
         """What two sides gain together; 0 if either is too light."""
@@ -162,3 +161,10 @@ class Saplings:
             return steps, steps * pull
         steps = np.minimum(pull / resistance, settings.max_delta_step)
         return steps, steps * (2 * pull - resistance * steps)
+
+
+def _table(shape: tuple[int, int], cells: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A table with values in some cells, numbered row by row, and 0 in the others."""
+    table = np.zeros(shape, values.dtype)
+    table.put(cells, values)
+    return table

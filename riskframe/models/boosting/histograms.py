@@ -4,12 +4,15 @@ A gradient and its hessian travel as one complex number, so that one scattered a
 """
 
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 
 from riskframe.models.boosting.trees import Binning, Level, Round, log_softmax, route
 
+_DENSE_CELLS_PER_VALUE = 4
+
 
 class Block(NamedTuple):
     """Some rows, along the last axis. Validation rows have weight 0 and never shape a tree."""
@@ -24,15 +27,17 @@ class Block(NamedTuple):
 class Request(NamedTuple):
     """The sums that the growing trees of a round need next.
 
-    Categories are summed in all open nodes, and numbers only where ``is_summed``. A tree sees the
-    rows whose random key, times the tree's ``lottery`` number, is at most ``highest_ticket``: the
-    same rows in every pass and on every retry of a task. Gradients are multiples of ``grain``.
+    Categories are summed in all open nodes. Numbers are summed only for the features of
+    ``is_wanted``, in the nodes of ``is_summed``. A tree sees the rows whose random key, times the
+    tree's ``lottery`` number, is at most ``highest_ticket``: the same rows in every pass and on
+    every retry of a task. Gradients are multiples of ``grain``.
     """
 
     binning: Binning
     levels: Sequence[Level]
     is_open: np.ndarray
     is_summed: np.ndarray
+    is_wanted: np.ndarray
     lottery: np.ndarray
     highest_ticket: np.uint64
     grain: float
@@ -41,7 +46,7 @@ class Request(NamedTuple):
 class Sums(NamedTuple):
     """Histograms [number feature, summed node, bin], and sparse sums for the categories.
 
-    ``cells`` numbers the combinations of node, category feature and bin that have any rows.
+    ``cells`` numbers the combinations of open node, category feature and bin that have any rows.
     """
 
     histograms: np.ndarray
@@ -53,41 +58,60 @@ class Sums(NamedTuple):
         return Sums(self.histograms + other.histograms, *_sparse_sums(cells, values))
 
 
+class Outcome(NamedTuple):
+    """The validation rows after a round: their summed log loss, and truth by prediction."""
+
+    loss: float
+    confusion: np.ndarray
+
+    def merge(self, other: "Outcome") -> "Outcome":
+        return Outcome(self.loss + other.loss, self.confusion + other.confusion)
+
+
 class Rows:
     """A block while it is boosted. It keeps its gradients and nodes from one level to the next."""
 
     def __init__(self, block: Block) -> None:
         self.block = block
         self.n_valid = int((block.weights == 0).sum())
-        self._depth: int | None = None
-
-    def advance(self, finished: Round) -> float:
-        """Add a round to the margins, and return the validation rows' summed log loss."""
-        block = self.block
-        self.block = block._replace(margins=block.margins + finished.step(block.bins))
-        self._depth, valid = None, np.flatnonzero(block.weights == 0)
-        log_probabilities = log_softmax(self.block.margins[:, valid])
-        return -float(log_probabilities[block.labels[valid], np.arange(len(valid))].sum())
+        self._row_of = np.tile(np.arange(len(block.labels)), len(block.margins))
+        self._start_round()
+
+    def _start_round(self) -> None:
+        self._gradients: np.ndarray | None = None
+        self._depth, self._nodes = 0, np.arange(len(self.block.margins))[:, None]
+
+    def advance(self, finished: Round) -> Outcome:
+        """Add a round to the margins, and tell how the validation rows fare with it."""
+        block, n_classes = self.block, len(finished.leaves)
+        leaves = route(finished.levels[self._depth :], self._nodes, block.bins)
+        self.block = block._replace(margins=block.margins + finished.leaves.take(leaves))
+        self._start_round()
+        valid = np.flatnonzero(block.weights == 0)
+        labels, logs = block.labels[valid], log_softmax(self.block.margins.take(valid, axis=1))
+        confusion = np.bincount(labels * n_classes + logs.argmax(axis=0), minlength=n_classes**2)
+        return Outcome(-float(logs[labels, np.arange(len(valid))].sum()), confusion)
 
     def sums(self, request: Request) -> Sums:
         bins, binning = self.block.bins, request.binning
-        if self._depth is None:
-            self._depth, self._gradients = 0, self._drawn_gradients(request).ravel()
-            self._nodes = np.arange(len(request.lottery))[:, None]
+        if self._gradients is None:
+            self._gradients = self._drawn_gradients(request).ravel()
+            self._is_drawn = self._gradients != 0
         self._nodes = route(request.levels[self._depth :], self._nodes, bins)
-        self._depth, nodes, counts = len(request.levels), self._nodes.ravel(), self._gradients != 0
+        self._depth, nodes, counts = len(request.levels), self._nodes.ravel(), self._is_drawn
         numbers, categories = np.split(bins, [len(binning.cuts)])
 
         chosen = np.flatnonzero(request.is_summed.take(nodes) & counts)
         first_cells = ((request.is_summed.cumsum() - 1) * binning.n_bins).take(nodes[chosen])
         histograms = np.zeros((len(numbers), request.is_summed.sum(), binning.n_bins), complex)
-        gradients, rows = self._gradients[chosen], chosen % bins.shape[1]
-        for histogram, column in zip(histograms, numbers):
+        gradients, rows = self._gradients[chosen], self._row_of[chosen]
+        for histogram, column in compress(zip(histograms, numbers), request.is_wanted):
             np.add.at(histogram.ravel(), first_cells + column.take(rows), gradients)
 
         chosen = np.flatnonzero(request.is_open.take(nodes) & counts)
-        blocks = nodes[chosen] * len(categories) + np.arange(len(categories))[:, None]
-        cells = blocks * binning.n_category_bins + categories.take(chosen % bins.shape[1], axis=1)
+        first_blocks = ((request.is_open.cumsum() - 1) * len(categories)).take(nodes[chosen])
+        blocks = first_blocks + np.arange(len(categories))[:, None]
+        cells = blocks * binning.n_category_bins + categories.take(self._row_of[chosen], axis=1)
         gradients = np.tile(self._gradients[chosen], len(categories))
         return Sums(histograms, *_sparse_sums(cells.ravel(), gradients))
 
@@ -103,7 +127,7 @@ class Rows:
 
 def _sparse_sums(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells in order, and the sum of each. Few possible cells need no sort."""
-    if cells.max(initial=0) < len(cells):
+    if cells.max(initial=0) < _DENSE_CELLS_PER_VALUE * len(cells):
         distinct, places = np.arange(cells.max() + 1), cells
     else:
         distinct, places = np.unique(cells, return_inverse=True)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from riskframe.models.boosting.histograms import Block, Request, Rows, Sums
+from riskframe.models.boosting.histograms import Block, Outcome, Request, Rows, Sums
 from riskframe.models.boosting.trees import Round, margins
 
 _ROUNDS_PER_REFRESH = 2
@@ -29,11 +29,11 @@ class PassesInTask:
     def __init__(self, blocks: Iterable[Block]) -> None:
         self._rows = Rows(Block(*(np.concatenate(parts, axis=-1) for parts in zip(*blocks))))
         self.n_valid = self._rows.n_valid
-        self.losses: list[float] = []
+        self.outcomes: list[Outcome] = []
 
     def run(self, finished: Sequence[Round], request: Request) -> Sums:
-        """Answer a request from all rows, and record each finished round's validation loss."""
-        self.losses += map(self._rows.advance, finished[len(self.losses) :])
+        """Answer a request from all rows, and record the outcome of each finished round."""
+        self.outcomes += map(self._rows.advance, finished[len(self.outcomes) :])
         return self._rows.sums(request)
 
 
@@ -42,31 +42,33 @@ class Passes:
 
     The newest rounds are applied on the fly. Every few rounds they are folded into a new cached
     copy, and every few copies are checkpointed, so that a lost executor costs only a short replay.
+    The given rows stay as they are, so that other fits can start from them.
     """
 
     def __init__(self, blocks: RDD) -> None:
         self.n_valid = 0
-        self.losses: list[float] = []
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self.outcomes: list[Outcome] = []
+        self._blocks = self._given = blocks
         self._n_partitions = blocks.getNumPartitions()
         self._n_folded = 0
 
     def run(self, finished: Sequence[Round], request: Request) -> Sums:
-        """Answer a request from all rows, and record each finished round's validation loss."""
+        """Answer a request from all rows, and record the outcome of each finished round."""
         earlier_copy = self._blocks
-        if len(self.losses) - self._n_folded >= _ROUNDS_PER_REFRESH:
-            self._refresh(finished[self._n_folded : len(self.losses)])
+        if len(self.outcomes) - self._n_folded >= _ROUNDS_PER_REFRESH:
+            self._refresh(finished[self._n_folded : len(self.outcomes)])
         tallies = self._blocks.mapPartitions(partial(_tally, finished[self._n_folded :], request))
         try:
             total = self._add_up(tallies, request)
         finally:
-            if earlier_copy is not self._blocks:
+            if earlier_copy not in (self._blocks, self._given):
                 earlier_copy.unpersist()
-        self.n_valid, self.losses[self._n_folded :] = total.n_valid, total.losses.tolist()
+        self.n_valid, self.outcomes[self._n_folded :] = total.n_valid, total.outcomes
         return total.sums
 
     def close(self) -> None:
-        self._blocks.unpersist()
+        if self._blocks is not self._given:
+            self._blocks.unpersist()
 
     def _add_up(self, tallies: RDD, request: Request) -> "_Tally":
         """Add tallies up on the executors, level by level, until few and small enough are left."""
@@ -91,19 +93,19 @@ class Passes:
 
 class _Tally(NamedTuple):
     n_valid: int
-    losses: np.ndarray
+    outcomes: list[Outcome]
     sums: Sums
 
     def merge(self, other: "_Tally") -> "_Tally":
-        sums = self.sums.merge(other.sums)
-        return _Tally(self.n_valid + other.n_valid, self.losses + other.losses, sums)
+        outcomes = list(map(Outcome.merge, self.outcomes, other.outcomes))
+        return _Tally(self.n_valid + other.n_valid, outcomes, self.sums.merge(other.sums))
 
 
 def _tally(recent: Sequence[Round], request: Request, blocks: Iterable[Block]) -> Iterator[_Tally]:
     """Answer a request from a partition whose margins do not yet include the recent rounds."""
     _freeze_libraries()
     tallies = (
-        _Tally(rows.n_valid, np.array(list(map(rows.advance, recent))), rows.sums(request))
+        _Tally(rows.n_valid, list(map(rows.advance, recent)), rows.sums(request))
         for rows in map(Rows, blocks)
     )
     if first := next(tallies, None):

@@ -1,28 +1,37 @@
 """Searching the parameters of boosted trees for the highest cross-validated macro-F1.
 
 The first trials are drawn at random. Later ones are proposed where good trials have been dense and
-poor ones sparse, following Bergstra, Bardenet, Bengio and Kégl (2011).
+poor ones sparse, following Bergstra, Bardenet, Bengio and Kégl (2011). One trial can take forty
+times the passes over the data of another, so a proposal's expected improvement is weighed against
+its expected cost, following Snoek, Larochelle and Adams (2012). Every trial is run in full.
 """
 
 import hashlib
 import logging
 import math
+import threading
+from collections import deque
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 
-from riskframe.models.boosting.classifier import Boosted
-from riskframe.models.evaluation import CrossValidation, Evaluation, cross_validate
+from riskframe.models.boosting.classifier import BinnedRows, Boosted, BoostedTrees
+from riskframe.models.evaluation import CrossValidation, Evaluation, evaluations_of
 from riskframe.models.training_set import TrainingSet
+from riskframe.session import concurrently
 from riskframe.sources import files, versions
 
 logger = logging.getLogger(__name__)
 
 _GOOD_SHARE = 0.25
 _CANDIDATES_PER_PROPOSAL = 24
+_COST_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -63,14 +72,16 @@ SEARCH_SPACE = {
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The budget of a search. Trials run in groups, each proposed from all groups before it.
+    """The budget of a search. A trial is proposed from all but those that may still be running.
 
+    With ``weigh_cost``, proposals favour parameters that promise as much for fewer passes.
     Without ``n_folds`` and ``fold_seed``, trials are scored on the folds of the baselines.
     """
 
     n_trials: int = 150
     n_random_trials: int = 10
-    trials_at_once: int = 2
+    trials_at_once: int = 4
+    weigh_cost: bool = True
     patience: int = 30
     seed: int = 42
     n_folds: int | None = None
@@ -85,12 +96,16 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class Trial:
-    """One set of parameters and its scores. ``position`` places it in the unit cube."""
+    """One set of parameters and its scores.
+
+    ``position`` places it in the unit cube. ``cost`` is the rounds of all folds times their depth.
+    """
 
     trial_no: int
     position: np.ndarray
     n_informing: int
     validation: CrossValidation
+    cost: int
     finished_at: datetime
 
     @property
@@ -103,14 +118,33 @@ def parameters_at(position: np.ndarray) -> dict[str, float]:
     return {name: span.at(x) for (name, span), x in zip(SEARCH_SPACE.items(), position.tolist())}
 
 
-def propose(positions: np.ndarray, scores: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Draw points near the best trials, and take the one most like them and least like others."""
+def propose(
+    positions: np.ndarray,
+    scores: np.ndarray,
+    random: np.random.Generator,
+    costs: np.ndarray | None = None,
+) -> np.ndarray:
+    """Draw points near the best trials, and take the one most like them and least like others.
+
+    Given the trials' costs, take the point that promises the most improvement for its cost.
+    """
     ranked = positions[np.argsort(-scores, kind="stable")]
     good, poor = np.split(ranked, [math.ceil(_GOOD_SHARE * len(ranked))])
     around = good[random.integers(len(good), size=_CANDIDATES_PER_PROPOSAL)]
     # Draws that leave the cube are mirrored back into it.
     candidates = 1 - np.abs(random.normal(around, _bandwidth(good)) % 2 - 1)
-    return candidates[np.argmax(_log_density(candidates, good) - _log_density(candidates, poor))]
+    odds = np.exp(_log_density(candidates, poor) - _log_density(candidates, good))
+    improvement = 1 / (_GOOD_SHARE + (1 - _GOOD_SHARE) * odds)
+    if costs is not None:
+        improvement /= _relative_costs(candidates, positions, costs)
+    return candidates[np.argmax(improvement)]
+
+
+def _relative_costs(candidates: np.ndarray, positions: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Expected costs up to a common factor, by a ridge regression of the trials' log costs."""
+    centred = positions - positions.mean(axis=0)
+    curvature = centred.T @ centred + _COST_PENALTY * np.eye(positions.shape[1])
+    return np.exp(candidates @ np.linalg.solve(curvature, centred.T @ np.log(costs)))
 
 
 def _bandwidth(positions: np.ndarray) -> float:
@@ -125,32 +159,51 @@ def _log_density(candidates: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.log((kernels.sum(axis=1) + 1) / (len(positions) + 1)).sum(axis=1)
 
 
-class _Journal:
-    """The scores of finished trials, filed by their parameters and by a checksum of their folds."""
+class _Trials:
+    """Runs trials on folds that are binned once, and keeps a journal of the finished ones.
 
-    def __init__(self, folder: str, folds: Sequence[TrainingSet]) -> None:
-        self._spark, self._folds = folds[0].rows.sparkSession, folds
-        # Single precision hides the last bits, which depend on the order in which sums were taken.
-        rows = [fold.rows for fold in folds]
-        numbers = [F.col(n).cast("float" if t == "double" else t) for n, t in rows[0].dtypes]
-        checksums = [each.agg(F.bit_xor(F.xxhash64(*numbers))).first()[0] for each in rows]
-        self._folder = f"{folder}/{_digest(checksums)}"
-
-    def cross_validate(self, classifiers: Sequence[Boosted]) -> list[CrossValidation]:
-        """Score the trials that have not been scored before, and write down each."""
-        paths = {classifier: f"{self._folder}/{_digest(classifier)}" for classifier in classifiers}
-        new = [c for c in paths if not any(versions.complete_versions(self._spark, paths[c]))]
-        for classifier, validation in zip(new, cross_validate(new, self._folds)):
-            folder = versions.next_folder(self._spark, paths[classifier])
-            entry = {"params": asdict(classifier), **asdict(validation)}
-            files.write_json(self._spark, f"{folder}/trial.json", entry)
-            versions.mark_complete(self._spark, folder)
-        return [self._read(paths[classifier]) for classifier in classifiers]
+    They are filed by their parameters and by a checksum of the folds.
+    """
 
-    def _read(self, path: str) -> CrossValidation:
-        folder = versions.current_folder(self._spark, path)
-        entry = files.read_json(self._spark, f"{folder}/trial.json")
-        return CrossValidation([Evaluation(**fold) for fold in entry["folds"]])
+    def __init__(self, base: Boosted, folds: Sequence[TrainingSet], folder: str) -> None:
+        self.spark, self._base, self._folds = folds[0].rows.sparkSession, base, folds
+        self._folder = f"{folder}/{_digest(concurrently(self.spark, _checksum, folds))}"
+        self._binned = concurrently(self.spark, lambda fold: BinnedRows(fold, base), folds)
+        self._room = threading.Semaphore(folds[0].fits_at_once)
+
+    def run(self, trial_no: int, position: np.ndarray, n_informing: int) -> Trial:
+        """Score a trial and write it down, unless it has been scored before."""
+        classifier = replace(self._base, **parameters_at(position))
+        path = f"{self._folder}/{_digest(classifier)}"
+        if not any(versions.complete_versions(self.spark, path)):
+            entry, folder = self._scored(classifier), versions.next_folder(self.spark, path)
+            files.write_json(self.spark, f"{folder}/trial.json", entry)
+            versions.mark_complete(self.spark, folder)
+        folder = versions.current_folder(self.spark, path)
+        entry = files.read_json(self.spark, f"{folder}/trial.json")
+        validation = CrossValidation([Evaluation(**fold) for fold in entry["folds"]])
+        logger.info("Trial %d scored %.4f and cost %d", trial_no, validation.mean, entry["cost"])
+        return Trial(trial_no, position, n_informing, validation, entry["cost"], datetime.now(UTC))
+
+    def close(self) -> None:
+        for rows in self._binned:
+            rows.close()
+
+    def _scored(self, classifier: Boosted) -> dict[str, object]:
+        def validate(rows: BinnedRows) -> BoostedTrees:
+            with self._room:
+                return classifier.validate(rows)
+
+        fits = concurrently(self.spark, validate, self._binned)
+        evaluations = evaluations_of([fit.valid_confusion for fit in fits], self._folds)
+        cost = classifier.max_depth * sum(len(fit.valid_losses) for fit in fits)
+        return {"params": asdict(classifier), "folds": list(map(asdict, evaluations)), "cost": cost}
+
+
+def _checksum(fold: TrainingSet) -> int:
+    """Single precision hides the last bits, which depend on the order in which sums were taken."""
+    numbers = [F.col(n).cast("float" if t == "double" else t) for n, t in fold.rows.dtypes]
+    return fold.rows.agg(F.bit_xor(F.xxhash64(*numbers))).first()[0]
 
 
 def _digest(value: object) -> str:
@@ -165,31 +218,38 @@ def search(
     Finished trials are written under ``search_journal``. Proposals are seeded, so a search that was
     stopped finds its earlier trials there and goes on from the first that is missing.
     """
-    journal = _Journal(f"{out_dir}/search_journal", folds)
-    random = np.random.default_rng(settings.seed)
-    trials: list[Trial] = []
-    while len(trials) < settings.n_trials:
-        informing = list(trials) if len(trials) >= settings.n_random_trials else []
-        n_next = min(settings.trials_at_once, settings.n_trials - len(trials))
-        positions = [_next_position(informing, random) for _ in range(n_next)]
-        classifiers = [
-            replace(base, **parameters_at(position), patience=settings.patience)
-            for position in positions
-        ]
-        for position, validation in zip(positions, journal.cross_validate(classifiers)):
-            trial = Trial(len(trials), position, len(informing), validation, datetime.now(UTC))
-            logger.info("Trial %d scored %.4f", trial.trial_no, validation.mean)
-            trials.append(trial)
+    base = replace(base, patience=settings.patience)
+    with closing(_Trials(base, folds, f"{out_dir}/search_journal")) as runner:
+        trials = _run_all(runner, settings)
     best = best_trial(trials)
     logger.info("Trial %d is best with %.4f: %s", best.trial_no, best.validation.mean, best.params)
     return trials
 
 
-def _next_position(informing: Sequence[Trial], random: np.random.Generator) -> np.ndarray:
+def _run_all(runner: _Trials, settings: SearchSettings) -> list[Trial]:
+    """Keep a few trials running. Awaiting them in order keeps proposals independent of timing."""
+    random, finished = np.random.default_rng(settings.seed), []
+    running: deque[Future[Trial]] = deque()
+    with ThreadPoolExecutor(settings.trials_at_once) as pool:
+        for trial_no in range(settings.n_trials):
+            is_first_proposal = trial_no == settings.n_random_trials
+            while len(running) >= (1 if is_first_proposal else settings.trials_at_once):
+                finished.append(running.popleft().result())
+            informing = finished if trial_no >= settings.n_random_trials else []
+            position = _next_position(informing, random, settings.weigh_cost)
+            run = inheritable_thread_target(runner.spark)(runner.run)
+            running.append(pool.submit(run, trial_no, position, len(informing)))
+    return finished + [future.result() for future in running]
+
+
+def _next_position(
+    informing: Sequence[Trial], random: np.random.Generator, weigh_cost: bool
+) -> np.ndarray:
     if not informing:
         return random.random(len(SEARCH_SPACE))
-    positions = np.array([trial.position for trial in informing])
-    return propose(positions, np.array([trial.validation.mean for trial in informing]), random)
+    seen = ((trial.position, trial.validation.mean, trial.cost) for trial in informing)
+    positions, scores, costs = map(np.array, zip(*seen))
+    return propose(positions, scores, random, costs if weigh_cost else None)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

@@ -1,5 +1,6 @@
 """Boosted trees against plain, slow versions of the same computation, on made-up rows."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -7,10 +8,11 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from riskframe.models.boosting.classifier import Boosted, BoostedTrees
+from riskframe.models.boosting.classifier import BinnedRows, Boosted, BoostedTrees
 from riskframe.models.boosting.growth import Saplings
 from riskframe.models.boosting.trees import margins
 from riskframe.models.classifiers import Forest
+from riskframe.models.evaluation import evaluate
 from riskframe.models.preprocessing import Preprocessor
 from riskframe.models.training_set import TrainingSet, lay_out_for_training
 from riskframe.operators.cleaning import clean
@@ -126,6 +128,15 @@ def test_early_stopping_keeps_the_best_round(data, at_both_sizes):
     assert len(replace(settings, n_estimators=3).fit(data).valid_losses) == 3
 
 
+def test_fits_that_share_binned_rows_count_what_their_models_would_predict(data, at_both_sizes):
+    first = Boosted(n_estimators=6, max_depth=2, learning_rate=2.0, patience=1)
+    second = replace(first, n_estimators=3, subsample=0.7, colsample_bytree=0.4)
+    with closing(BinnedRows(data, first)) as rows:
+        for settings in (first, second):
+            expected = evaluate(settings.fit(data), data).confusion
+            assert settings.validate(rows).valid_confusion == expected
+
+
 def test_a_tree_uses_only_its_share_of_the_features(data):
     rounds = Boosted(n_estimators=4, max_depth=2, colsample_bytree=0.4).fit(data).rounds
     for roots, children in (each.levels for each in rounds):

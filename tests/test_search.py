@@ -31,3 +31,19 @@ def test_proposals_find_a_peak_sooner_than_random_draws():
         assert 0 <= proposed.min() and proposed.max() <= 1
         n_wins += height(proposed).max() > height(drawn).max()
     assert n_wins >= 16
+
+
+def test_weighing_costs_saves_where_scores_do_not_care_and_still_finds_the_peak():
+    def height(positions):
+        return -((positions[:, 0] - 0.8) ** 2)
+
+    def cost(positions):
+        return np.exp(positions[:, 0] + 3 * positions[:, 1])
+
+    for seed in range(5):
+        random = np.random.default_rng(seed)
+        tried = random.random((10, N_PARAMETERS))
+        while len(tried) < 100:
+            tried = np.vstack([tried, propose(tried, height(tried), random, cost(tried))])
+        assert tried[50:, 1].mean() < 0.2
+        assert abs(tried[height(tried).argmax(), 0] - 0.8) < 0.02

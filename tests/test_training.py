@@ -12,7 +12,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from riskframe.models import search
 from riskframe.models.boosting.classifier import Boosted
 from riskframe.models.classifiers import Forest, Logistic, NotTrainedError
 from riskframe.models.deployed import WEIGHTS
@@ -204,20 +203,20 @@ def test_a_worse_tuned_model_does_not_take_the_alias(spark, sample_dir, tmp_path
 
 def test_a_search_learns_from_earlier_trials_and_resumes(spark, tiny_dir, tmp_path, monkeypatch):
     def run(job, n_trials):
-        own = SearchSettings(n_trials, n_random_trials=2, n_folds=3, fold_seed=7)
+        own = SearchSettings(n_trials, n_random_trials=2, trials_at_once=2, n_folds=3, fold_seed=7)
         return job(spark, tiny_dir, str(tmp_path), replace(QUICK, search=own)).collect()
 
-    def counted(classifiers, folds):
-        scored.extend(classifiers)
-        return cross_validate(classifiers, folds)
+    def counted(classifier, rows):
+        fitted.append(classifier)
+        return validate(classifier, rows)
 
-    scored, cross_validate = [], search.cross_validate
+    fitted, validate = [], Boosted.validate
     monkeypatch.setitem(SEARCH_SPACE, "n_estimators", Range(2, 6, step=2))
-    monkeypatch.setattr(search, "cross_validate", counted)
+    monkeypatch.setattr(Boosted, "validate", counted)
     stopped, trials = run(training.search_boosted_params, 2), run(training.adaptive_param_search, 5)
-    assert len(scored) == 5
+    assert (len(set(fitted)), len(fitted)) == (5, 5 * 3)
     assert [trial.fold_f1 for trial in stopped] == [trial.fold_f1 for trial in trials[:2]]
-    assert [trial.n_informing for trial in trials] == [0, 0, 2, 2, 4]
+    assert [trial.n_informing for trial in trials] == [0, 0, 2, 2, 3]
     assert {(trial.n_trials, len(trial.fold_f1)) for trial in trials} == {(5, 3)}
     best = max(trials, key=lambda trial: statistics.fmean(trial.fold_f1))
     assert [trial for trial in trials if trial.is_best] == [best]
