@@ -1,10 +1,13 @@
 """Connected components of a table of links, and of the few links that one task holds."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.tasks import pin
+from riskframe.session import max_group_rows
 
 
 def local_roots(n_vertices: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -24,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two bigint columns. Large-star and small-star steps (Kiveris et al., 2014)
     alternate until only stars are left, which takes about log n rounds even for long chains. The
     many larger neighbours of a hub meet it through a minimum and a join, and are never gathered.
+    Many smaller ones are dealt into salted groups, each of which leaves the hub one link.
     """
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("vertex"), F.least(*ends).alias("other"))
@@ -31,16 +35,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both_ways = edges.union(edges.select("other", "vertex"))
         extremes = F.min("other").alias("least"), F.max("other").alias("greatest")
-        around = pin(both_ways.groupBy("vertex").agg(*extremes))
+        n_smaller = F.count_if(F.col("other") < F.col("vertex")).alias("n_smaller")
+        around = pin(both_ways.groupBy("vertex").agg(*extremes, n_smaller))
         roots = around.select("vertex", F.least("vertex", "least").alias("root"))
-        if around.where("least < vertex AND least < greatest").isEmpty():
+        unsettled = F.count_if(F.expr("least < vertex AND least < greatest"))
+        n_unsettled, most_smaller = around.agg(unsettled, F.max("n_smaller")).first()
+        if not n_unsettled:
             return roots
         moved = edges.join(roots.toDF("other", "root"), "other").select("vertex", "root")
-        edges = pin(_small_stars(moved))
-
-
-def _small_stars(edges: DataFrame) -> DataFrame:
-    """Link each vertex and its few smaller neighbours, given as ``root``, to the least of those."""
-    least = F.min("root").over(Window.partitionBy("vertex"))
-    linked = edges.repartition("vertex").distinct().withColumn("other", least)
+        n_salts = math.ceil(most_smaller / max(max_group_rows(links.sparkSession), 2))
+        edges = pin(_small_stars(moved, n_salts))
+
+
+def _small_stars(edges: DataFrame, n_salts: int) -> DataFrame:
+    """Link each vertex and its smaller neighbours (``root``) to the least of those in each salt."""
+    group = [F.col("vertex")]
+    if n_salts > 1:
+        # No salt parts the copies of one link, so they are merged before they are dealt.
+        edges = edges.distinct()
+        group.append(F.pmod(F.xxhash64("root"), F.lit(n_salts)))
+    else:
+        edges = edges.repartition("vertex").distinct()
+    linked = edges.withColumn("other", F.min("root").over(Window.partitionBy(*group)))
     return linked.selectExpr("if(root = other, vertex, root) AS vertex", "other")

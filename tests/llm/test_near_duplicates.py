@@ -4,11 +4,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from riskframe.llm import jobs, near_duplicates
+from riskframe.llm import components, jobs, near_duplicates
 from riskframe.llm.chosen_paths import Forest
 from riskframe.llm.components import connected_components, local_roots
 from riskframe.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from riskframe.llm.tasks import per_group
+from riskframe.session import MAX_GROUP_ROWS
 from tests.llm.corpus import (
     ODD,
     SPACED_WORD,
@@ -20,6 +21,7 @@ from tests.llm.corpus import (
     prose,
     stored_pairs,
 )
+from tests.support import session_settings
 
 
 def brute_force(pairs, width):
@@ -111,3 +113,16 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     links = spark.createDataFrame(np.column_stack([left, right]))
     linked = np.unique(np.r_[left[left != right], right[left != right]]).tolist()
     assert_rows(connected_components(links), ((vertex, int(roots[vertex])) for vertex in linked))
+
+
+def test_the_smaller_neighbours_of_a_hub_are_dealt_into_groups(spark, monkeypatch):
+    def watched(edges, n_salts):
+        salts.append(n_salts)
+        return small_stars(edges, n_salts)
+
+    salts, small_stars = [], components._small_stars
+    monkeypatch.setattr(components, "_small_stars", watched)
+    links = spark.range(1_000).selectExpr("id", "1000 + id % 2 AS hub")
+    with session_settings(spark, {MAX_GROUP_ROWS: "50"}):
+        assert_rows(connected_components(links), ((vertex, vertex % 2) for vertex in range(1_002)))
+    assert salts[0] == 10
