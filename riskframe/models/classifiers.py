@@ -1,5 +1,6 @@
-"""The interface of classifiers, and the two that Spark ML provides."""
+"""The interface of classifiers, the logistic regression and the random forest."""
 
+import io
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,7 +13,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     ProbabilisticClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.catalog import SCHEMAS
 from riskframe.functions.classes import with_prediction
 from riskframe.functions.sql import quoted, sql_text
+from riskframe.models.blocks import cached_blocks, learn_binning, probabilities_from_bins
+from riskframe.models.boosting.trees import Binning
 from riskframe.models.deployed import INTERCEPT, WEIGHTS
+from riskframe.models.forest import Grower, Tree, mean_shares
 from riskframe.models.training_set import LABEL_CODE, WEIGHT, TrainingSet
 from riskframe.operators.encoding import VECTOR, Encoder, Scale
 from riskframe.schema import CLASSES, prediction_columns
+from riskframe.session import ship_package
+from riskframe.sources import files
 from riskframe.sources.local import local_table
 
 PROBABILITY = "_probability"
@@ -38,6 +43,8 @@ _COLUMNS = {
 # With fewer rows, a task of the logistic regression takes longer to start than to run.
 _MIN_LOGISTIC_TASK_ROWS = 10_000
 
+_FOREST_FILE = "forest.npz"
+
 
 class NotTrainedError(RuntimeError):
     """A classifier was asked to predict before it had been trained."""
@@ -125,11 +132,43 @@ class Logistic(Classifier):
         return SparkMlClassifier(estimator.fit(data.encoder.with_vector(rows)))
 
 
+@dataclass(frozen=True)
+class ForestTrees(FittedClassifier):
+    """The trees of a trained forest, none deeper than ``depth``, and the bins they split on."""
+
+    binning: Binning
+    trees: Sequence[Tree]
+    depth: int
+
+    def with_probabilities(self, encoded: DataFrame, encoder: Encoder) -> DataFrame:
+        ship_package(encoded.sparkSession)
+        trees, depth = encoded.sparkSession.sparkContext.broadcast(self.trees), self.depth
+        probabilities = probabilities_from_bins(
+            encoder, self.binning, lambda bins: mean_shares(trees.value, depth, bins)
+        )
+        return encoded.withColumn(PROBABILITY, probabilities)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        content, sizes = io.BytesIO(), [len(tree.left) for tree in self.trees]
+        nodes = dict(zip(Tree._fields, map(np.concatenate, zip(*self.trees))))
+        arrays = nodes | self.binning._asdict()
+        np.savez_compressed(content, depth=self.depth, sizes=sizes, **arrays)
+        files.write_bytes(spark, f"{path}/{_FOREST_FILE}", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ForestTrees":
+        files.require(spark, f"{path}/{_FOREST_FILE}", "the saved trees")
+        saved = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_FOREST_FILE}")))
+        fields = (np.split(saved[name], saved["sizes"].cumsum()[:-1]) for name in Tree._fields)
+        binning = Binning(*(saved[name] for name in Binning._fields))
+        return cls(binning, list(map(Tree, *fields)), int(saved["depth"]))
+
+
 @dataclass(frozen=True)
 class Forest(Classifier):
     """A random forest, whose probabilities are the means over its trees.
 
-    ``max_memory_mb`` is what a task may spend on the sums of one pass. More means fewer passes.
+    ``max_memory_mb`` is what a task may spend on the sums of one pass. Less means more tasks.
     """
 
     name: ClassVar[str] = "forest"
@@ -139,18 +178,24 @@ class Forest(Classifier):
     max_memory_mb: int = 256
     seed: int = 42
 
-    def fit(self, data: TrainingSet) -> SparkMlClassifier:
-        # Cached node ids keep the growing trees out of every task's closure.
-        estimator = RandomForestClassifier(
-            **_COLUMNS,
-            numTrees=self.n_estimators,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            maxMemoryInMB=self.max_memory_mb,
-            seed=self.seed,
-            cacheNodeIds=True,
-        )
-        return SparkMlClassifier(estimator.fit(data.encoder.with_vector(data.fit_rows)))
+    def __post_init__(self) -> None:
+        if min(self.n_estimators, self.max_memory_mb) < 1:
+            raise ValueError("n_estimators and max_memory_mb must be positive.")
+        if self.max_depth < 0 or self.max_bins < 2:
+            raise ValueError("max_depth must be at least 0, and max_bins at least 2.")
+
+    def fit(self, data: TrainingSet) -> ForestTrees:
+        binning, rows = learn_binning(data, self.max_bins), data.fit_rows
+        by_class = dict(rows.groupBy(LABEL_CODE).max(WEIGHT).collect())
+        weights = np.array([by_class.get(code, 0.0) for code in range(len(data.classes))])
+        blocks = cached_blocks(rows, data.encoder, binning, self.seed, data.tasks_per_pass)
+        try:
+            trees = Grower(binning, weights, self.seed).grow(
+                blocks, self.n_estimators, self.max_depth, self.max_memory_mb * 2**20
+            )
+        finally:
+            blocks.unpersist()
+        return ForestTrees(binning, trees, self.max_depth)
 
 
 def logistic_terms(model: LogisticRegressionModel, encoder: Encoder) -> DataFrame:

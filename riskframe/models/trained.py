@@ -6,14 +6,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.boosting.classifier import BoostedTrees
-from riskframe.models.classifiers import FittedClassifier, SparkMlClassifier
+from riskframe.models.classifiers import FittedClassifier, ForestTrees, SparkMlClassifier
 from riskframe.models.deployed import DeployedModel
 from riskframe.models.preprocessing import PreprocessorModel
 from riskframe.models.scorer import Scorer
 from riskframe.sources import files, versions
 
 _PIECES = _METADATA, _PREPROCESSOR, _CLASSIFIER = "metadata.json", "preprocessor", "classifier"
-_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (SparkMlClassifier, BoostedTrees)}
+_CLASSIFIER_TYPES = {kind.__name__: kind for kind in (SparkMlClassifier, ForestTrees, BoostedTrees)}
 
 
 @dataclass(frozen=True)

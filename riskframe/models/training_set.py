@@ -69,6 +69,12 @@ class TrainingSet:
     def n_partitions(self) -> int:
         return self.rows.rdd.getNumPartitions()
 
+    @property
+    def tasks_per_pass(self) -> int:
+        """Every task of a tree fit sends whole histograms, so one per core, if its rows fit."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(2, min(cores, self.n_partitions), math.ceil(self.n_fit / _MAX_ROWS_PER_TASK))
+
     @property
     def fits_at_once(self) -> int:
         """How many fits of this size keep the cores busy. More would only crowd the cache."""
