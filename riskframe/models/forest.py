@@ -11,7 +11,7 @@ Counts are whole numbers and draws follow from the seed, so partitioning never c
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,11 @@ _TINY = np.finfo(float).tiny
 _BYTES_PER_COUNT = 8
 _SIEVE_PLACES_PER_KEY = 16
 
+# A split on packed bits takes as long as a lookup of this many rows. A row's path fits in a byte.
+_LOOKUPS_PER_PACKED_SPLIT = 600
+_MAX_PACKED_LEVELS = 7
+_MAX_KEPT_SPLITS = 768
+
 # How often a row is drawn into a bootstrap, by the highest bits of its ticket.
 _TICKET_BITS = 16
 _TIMES_DRAWN = np.searchsorted(
@@ -46,22 +51,62 @@ class Tree(NamedTuple):
     left: np.ndarray
     shares: np.ndarray
 
-    def route(self, bins: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
-        """The nodes that some rows of bins [feature, row] reach within so many levels."""
+    def route(
+        self, bins: np.ndarray, rows: np.ndarray, depth: int, nodes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Where some rows of bins [feature, row] are so many levels below the root or ``nodes``."""
         starts, left = self.feature * np.intp(bins.shape[1]), self.left.astype(np.intp)
-        nodes = np.zeros(1, np.intp)
+        nodes = np.zeros(len(rows), np.intp) if nodes is None else nodes
         for _ in range(depth):
             values = bins.take(starts.take(nodes) + rows)
             goes_right = (values > self.low.take(nodes)) & (values <= self.high.take(nodes))
             nodes = left.take(nodes) + goes_right
-        return nodes if depth else np.zeros_like(rows)
+        return nodes
+
+
+class Router:
+    """Routes the rows of bins [feature, row] through many trees.
+
+    Near the roots, where nodes are few, a node's rows are one bit each, and all trees share the
+    bits of the splits that they have in common.
+    """
+
+    def __init__(self, bins: np.ndarray) -> None:
+        self._bins, self._everyone = bins, np.packbits(np.ones(bins.shape[1], bool))
+        self._right_side = lru_cache(_MAX_KEPT_SPLITS)(partial(_right_side, bins))
+
+    def route(self, tree: Tree, rows: np.ndarray, depth: int) -> np.ndarray:
+        """The nodes that some rows reach within so many levels."""
+        n_worthwhile = (len(rows) // _LOOKUPS_PER_PACKED_SPLIT).bit_length()
+        n_packed = min(depth, n_worthwhile, _MAX_PACKED_LEVELS)
+        fields = tree.feature, tree.low, tree.high, tree.left
+        splits = list(zip(*(field[: 2**n_packed].tolist() for field in fields)))
+        paths, reached = np.zeros(self._bins.shape[1], np.uint8), {0: (0, self._everyone)}
+        for _ in range(n_packed):
+            went_right, below = np.zeros_like(self._everyone), {}
+            for path, (node, members) in reached.items():
+                feature, low, high, left = splits[node]
+                if high:
+                    right = members & self._right_side(feature, low, high)
+                    went_right |= right
+                    below[2 * path + 1], members = (left + 1, right), members ^ right
+                below[2 * path] = left, members
+            paths, reached = paths + paths + np.unpackbits(went_right, count=len(paths)), below
+        ends = np.zeros(2**n_packed, np.intp)
+        ends[list(reached)] = [node for node, _ in reached.values()]
+        return tree.route(self._bins, rows, depth - n_packed, ends.take(paths.take(rows)))
+
+
+def _right_side(bins: np.ndarray, feature: int, low: int, high: int) -> np.ndarray:
+    return np.packbits((bins[feature] > low) & (bins[feature] <= high))
 
 
 def mean_shares(trees: Sequence[Tree], depth: int, bins: np.ndarray) -> np.ndarray:
     """The class probabilities [row, class], as the mean over the leaves that a row reaches."""
     rows, total = np.arange(bins.shape[1]), np.zeros((bins.shape[1], trees[0].shares.shape[1]))
+    router = Router(bins)
     for tree in trees:
-        total += tree.shares.take(tree.route(bins, rows, depth), axis=0)
+        total += tree.shares.take(router.route(tree, rows, depth), axis=0)
     return total / len(trees)
 
 
