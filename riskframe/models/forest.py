@@ -19,6 +19,7 @@ from pyspark import RDD, Broadcast
 
 from riskframe.models.boosting.histograms import Block
 from riskframe.models.boosting.trees import Binning, Level
+from riskframe.models.memory import reuse_freed_memory
 
 _MIN_GAIN = 1e-12
 _TINY = np.finfo(float).tiny
@@ -251,21 +252,22 @@ class Grower:
     def _count_all(
         self, growing: Broadcast, depth: int, blocks: Iterable[Block]
     ) -> Iterator[tuple[int, _Counts]]:
-        blocks = list(blocks)
+        reuse_freed_memory()
+        routed = [(block, Router(block.bins)) for block in blocks]
         for tree_no, sapling in growing.value.items():
-            yield tree_no, _Counts.of(self._count(tree_no, depth, sapling, blocks))
+            yield tree_no, _Counts.of(self._count(tree_no, depth, sapling, routed))
 
     def _count(
-        self, tree_no: int, depth: int, sapling: _Sapling, blocks: Sequence[Block]
+        self, tree_no: int, depth: int, sapling: _Sapling, blocks: Sequence[tuple[Block, Router]]
     ) -> np.ndarray:
         candidates = self._draw(tree_no, depth, sapling)
         counts = np.zeros(len(self.class_weights) * candidates.n_cells, np.int32)
         open_nos = np.full(len(sapling.tree.left), -1)
         open_nos[sapling.open_nodes] = np.arange(candidates.n_nodes)
-        for block in blocks:
+        for block, router in blocks:
             times = times_drawn(block.random_keys, self.seed, tree_no)
             rows = np.flatnonzero(times > 0)
-            nodes = open_nos.take(sapling.tree.route(block.bins, rows, depth))
+            nodes = open_nos.take(router.route(sapling.tree, rows, depth))
             is_open = nodes >= 0
             rows, nodes = rows[is_open], nodes[is_open]
             times = times.take(rows).astype(np.int32)
