@@ -3,10 +3,12 @@
 from unittest.mock import Mock
 
 import numpy as np
+import pytest
 
 from riskframe.models.boosting import histograms
 from riskframe.models.boosting.growth import Problem, Saplings, TreeSettings
 from riskframe.models.boosting.histograms import Rows
+from riskframe.models.boosting.trees import log_softmax, route
 from tests.binned_rows import made_up_block
 
 
@@ -30,3 +32,42 @@ def test_nodes_too_light_for_two_children_are_not_searched(monkeypatch):
     monkeypatch.setattr(saplings, "_split_gains", weighed := Mock(wraps=saplings._split_gains))
     saplings.grow(sums)
     assert sum(call.args[1].size for call in weighed.call_args_list) == 5 * binning.n_bins
+
+
+@pytest.mark.parametrize("n_rows", [300, 20_000])
+def test_a_tree_sums_only_the_numbers_that_it_has_drawn(n_rows):
+    binning, block = made_up_block(n_rows, ())
+    settings = TreeSettings(max_depth=3, colsample_bytree=0.6)
+    saplings = Saplings(0, settings, Problem(binning, 3, n_rows))
+    p = np.exp(log_softmax(block.margins))
+    gradients = p - (block.labels == [[0], [1], [2]]) + 2j * p * (1 - p)
+    assert saplings._tree_features.any(axis=0).sum() > 3
+    for depth in range(3):
+        request = saplings.request()
+        sums, nodes = Rows(block).sums(request), route(request.levels, np.c_[:3], block.bins)
+        assert len(sums.histograms) == 3
+        for place, node in enumerate(np.flatnonzero(request.is_summed)):
+            tree, expected = node >> depth, np.zeros((3, binning.n_bins), complex)
+            for histogram, column in zip(expected, block.bins[saplings._tree_features[tree]]):
+                np.add.at(histogram, column, gradients[tree] * (nodes[tree] == node))
+            assert sums.histograms[:, place] == pytest.approx(expected, abs=1e-8)
+        saplings.grow(sums)
+
+
+def test_children_too_light_to_split_take_no_further_pass():
+    binning, block = made_up_block(1_000, ())
+    block, problem = block._replace(margins=np.zeros((3, 1_000))), Problem(binning, 3, 1_000)
+    # Each root weighs 444, which is enough for two children of 150 but not for three.
+    saplings = Saplings(0, TreeSettings(min_child_weight=150), problem)
+    saplings.grow(Rows(block).sums(saplings.request()))
+    assert (saplings.finish().levels[0].high > 0).all()
+    assert not saplings.are_growing
+
+
+def test_categories_too_light_for_a_child_are_not_carried_down():
+    binning, block = made_up_block(3_000)
+    saplings = Saplings(0, TreeSettings(min_child_weight=10), Problem(binning, 3, 3_000))
+    saplings.grow(sums := Rows(block).sums(saplings.request()))
+    heavy = sums.cells[sums.cell_sums.imag >= 10]
+    assert 0 < len(heavy) < len(sums.cells)
+    assert np.array_equal(saplings._of_parents.cells, heavy)
